@@ -33,6 +33,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def in_range(timestamp: str, start: datetime, end: datetime) -> Column:
+    """Whether a timestamp lies from ``start`` up to but excluding ``end``."""
+    return (F.expr(timestamp) >= instant(start)) & (F.expr(timestamp) < instant(end))
+
+
 def shifted(timestamp: str, duration: timedelta) -> Column:
     """A timestamp moved by elapsed time, regardless of clock changes."""
     return F.expr(f"timestamp_micros(unix_micros({timestamp}) + {micros(duration)})")
@@ -94,9 +99,7 @@ def in_regular_hours(timestamp: str, *, include_close: bool) -> Column:
     """
     last_second = _second_of_day(CLOSING_TIME) - (0 if include_close else 1)
     on_weekday = F.weekday(exchange_date(timestamp)) < 5
-    return on_weekday & exchange_second_of_day(timestamp).between(
-        _second_of_day(OPENING_TIME), last_second
-    )
+    return on_weekday & exchange_second_of_day(timestamp).between(_second_of_day(OPENING_TIME), last_second)
 
 
 def _exchange_micros(timestamp: str) -> str:

@@ -33,6 +33,11 @@ def relative_change(price: str, earlier: str, places: int) -> Column:
     return rounded_ratio(step, _ticks(earlier), places)
 
 
+def unrounded_change(price: str, earlier: str) -> Column:
+    """The double nearest to ``price / earlier - 1``, so equal ratios give equal results."""
+    return F.expr(f"({_ticks(price)} - {_ticks(earlier)}) / nullif({_ticks(earlier)}, 0)")
+
+
 def rounded_units(units: str, places: int) -> Column:
     """A double that counts units of the given decimal place, rounded half away from zero."""
     return F.expr(f"CAST(({units}) + signum({units}) * 0.5D AS BIGINT) / 1e{places}")

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+from barsignals.sources.sizing import fits_broadcast, scanned_bytes
+
+MIN_SALTS = 4
+MAX_SALTS = 1_024
 
 
 def lookup(
@@ -16,22 +19,18 @@ def lookup(
     *,
     spread_by: str = "fetched_at",
 ) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` that is unique by ``on``.
+    """Join ``rows`` to a ``dimension`` that is unique by ``on`` and no larger than its inputs.
 
-    A dimension under the session's broadcast limit is left for Spark to broadcast. A larger
-    one is joined on the key and a salt taken from the ``spread_by`` column. The salt divides a
-    hot key and keeps later steps from relying on the join's distribution, which leaves adaptive
-    execution free to divide it further.
+    A dimension within the session's broadcast limit is broadcast. A larger one is joined on
+    the key and a salt taken from the ``spread_by`` column, which divides a hot key among
+    tasks. There are as many salts as keep the dimension's copies to a quarter of ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(dimension):
-        return rows.join(dimension, keys, how)
-    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({spread_by}), {SALTS}) AS INT)"))
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    execution = rows._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), keys, how)
+    affordable = scanned_bytes(rows) // (4 * scanned_bytes(dimension) + 1)
+    salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
+    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT) AS _salt")
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    # Spark's estimate overlooks the copies, so without the hint it might still broadcast them.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

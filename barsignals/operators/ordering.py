@@ -5,33 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignals.operators.segments import Segments
+from barsignals.operators.segments import Compute, Segments
 
 NEWEST_FIRST = "-unix_micros(fetched_at)"
 
 
+def along_history(bars: DataFrame, compute: Compute, *, before: int = 0, after: int = 0) -> DataFrame:
+    """Run ``compute(bars, window)`` over each ticker's bars in time order.
+
+    Its frames may reach ``before`` bars back and ``after`` bars ahead.
+    """
+    return Segments(bars, ["ticker_id"], ["fetched_at"], before=before, after=after).apply(bars, compute)
+
+
 def keep_highest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """One row per key: the last by the ``order`` columns. Rows that tie must be copies."""
+    """One row per key: the last by the ``order`` expressions. Rows that tie must be copies."""
     values = [name for name in rows.columns if name not in keys]
     if len(order) == 1:
         # One aggregate per column keeps the buffers fixed-width, so no sort is needed.
         winners = [F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in values]
         return rows.groupBy(*keys).agg(*winners)
-    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")
+    winner = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS winner")
+    return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str = "_place"
 ) -> DataFrame:
-    """Each key's first ``count`` rows, with their ``place`` from 1.
+    """Each key's first ``count`` rows and, if named, their ``place`` from 1.
 
     For counts below 1,000 Spark applies the limit in every task before it shuffles, so a hot
     key never gathers in one place.
     """
     ranking = Window.partitionBy(*keys).orderBy(*order)
-    placed = rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
-    return placed.drop("_place")
+    return rows.withColumn(place, F.row_number().over(ranking)).where(f"{place} <= {count}").drop("_place")
 
 
 def newest_bars(bars: DataFrame, count: int, place: str = "_place") -> DataFrame:
@@ -41,22 +48,27 @@ def newest_bars(bars: DataFrame, count: int, place: str = "_place") -> DataFrame
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps and without gathering them in one task."""
-    # A constant key would be folded away and turn the joins on it into nested loops.
-    single_series = rows.withColumn("_series", F.expr(f"({order[0]}) IS NULL"))
-    return Segments(single_series, ["_series"], order).numbered(single_series, name).drop("_series")
+    series = _as_one_series(rows, order)
+    return Segments(series, ["_series"], order).numbered(series, name).drop("_series")
+
+
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and including each one."""
+    series = _as_one_series(rows, order)
+    return Segments(series, ["_series"], order).running(series, "sum", value, name).drop("_series")
 
 
 def with_ids(rows: DataFrame, order: Sequence[str], name: str, stored: DataFrame) -> DataFrame:
     """Give ``rows`` consecutive ids, in ``order``, above all that ``stored`` has in that column."""
-    highest = stored.agg(F.max(name)).first()[0] or 0
-    return number_all(rows, order, name).withColumn(name, F.col(name) + highest)
+    highest = stored.selectExpr(f"coalesce(max({name}), 0)").scalar()
+    return number_all(rows, order, name).withColumn(name, F.expr(name) + highest)
 
 
-def flag_overtaken(bars: DataFrame, key: str, arrival: str, name: str) -> DataFrame:
-    """Flag each bar for which a later bar of the same ``key`` arrived strictly earlier."""
-    newest_first = Segments(bars, [key], [NEWEST_FIRST])
+def flag_overtaken(bars: DataFrame, arrival: str, name: str) -> DataFrame:
+    """Flag each bar for which a later bar of the same ticker arrived strictly earlier."""
+    newest_first = Segments(bars, ["ticker_id"], [NEWEST_FIRST])
     flagged = newest_first.running(bars, "min", arrival, "_first_arrival")
-    return flagged.withColumn(name, F.expr(f"_first_arrival < {arrival}")).drop("_first_arrival")
+    return flagged.selectExpr(*bars.columns, f"_first_arrival < {arrival} AS {name}")
 
 
 def with_latest_bar(events: DataFrame, bars: DataFrame, at: Column, tiebreak: str) -> DataFrame:
@@ -65,13 +77,14 @@ def with_latest_bar(events: DataFrame, bars: DataFrame, at: Column, tiebreak: st
     Events and bars are merged into one ordered series, so the work is linear in both.
     ``tiebreak`` is a non-null integer column that lets simultaneous events be divided.
     """
-    values = [name for name in bars.columns if name not in ("ticker_id", "fetched_at")]
-    merged = bars.select(
-        "ticker_id",
-        F.col("fetched_at").alias("_at"),
-        F.struct("fetched_at", *values).alias("_bar"),
-    ).unionByName(events.withColumn("_at", at), allowMissingColumns=True)
+    values = ", ".join(name for name in bars.columns if name not in ("ticker_id", "fetched_at"))
+    packed = bars.selectExpr("ticker_id", "fetched_at AS _at", f"struct(fetched_at, {values}) AS _bar")
+    merged = packed.unionByName(events.withColumn("_at", at), allowMissingColumns=True)
     # A bar has a null tiebreak, which sorts it before the events of the same instant.
-    series = Segments(merged, ["ticker_id"], ["_at", tiebreak])
-    matched = series.running(merged, "max", "_bar", "bar")
-    return matched.where(F.col(tiebreak).isNotNull()).select(*events.columns, "bar")
+    matched = Segments(merged, ["ticker_id"], ["_at", tiebreak]).running(merged, "max", "_bar", "bar")
+    return matched.where(f"{tiebreak} IS NOT NULL").selectExpr(*events.columns, "bar")
+
+
+def _as_one_series(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # A constant key would be folded away and turn the joins on it into nested loops.
+    return rows.selectExpr("*", f"({order[0]}) IS NULL AS _series")

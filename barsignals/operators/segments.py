@@ -12,34 +12,42 @@ The cuts follow the data, not the calendar, so bursts and outages do not unbalan
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barsignals.sources.sizing import SMALL_BYTES, scanned_bytes
+
 SEGMENT = "_segment"
-OWN = "_own"
 
 SEGMENT_ROWS_SETTING = "spark.barsignals.segmentRows"
 MIN_SEGMENT_ROWS = 20_000
 MAX_SEGMENT_ROWS = 2_000_000
 SEGMENTS_PER_CORE = 8
+TYPICAL_ROW_BYTES = 16
 
 # Segments grow once there would be more cuts than this, which bounds all that is broadcast here.
-MAX_CUTS = 32_768
+MAX_CUTS = 65_536
 MARKS_PER_SEGMENT = 1_024
 
-_MERGE = {"sum": "{here} + coalesce({earlier}, 0)", "min": "least({here}, {earlier})", "max": "greatest({here}, {earlier})"}
+_UNKNOWN_BYTES = 2**62
+_MERGE = {
+    "sum": "{here} + coalesce(_earlier, 0)",
+    "min": "least({here}, _earlier)",
+    "max": "greatest({here}, _earlier)",
+}
+
+Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 class Segments:
     """A way to cut the series that ``keys`` identify and ``order`` sorts.
 
     ``order`` holds SQL expressions, all ascending. ``before`` and ``after`` say how many rows
-    a frame may reach; if either is set, the order must be unique within a series.
+    a frame may reach; if either is set, the order must be unique within a series. ``size`` is the
+    number of rows that a segment should hold; by default it suits the input and the cluster.
 
-    Choosing the cuts reads ``rows`` twice, so they should be cheap to evaluate. The cuts also
+    Choosing the cuts reads ``rows`` once, so they should be cheap to evaluate. The cuts also
     hold for any superset of ``rows`` and for any unbroken stretch of each series.
     """
 
@@ -51,52 +59,50 @@ class Segments:
         *,
         before: int = 0,
         after: int = 0,
+        size: int | None = None,
     ):
         self.keys = list(keys)
-        self.window = Window.partitionBy(*keys, SEGMENT).orderBy(*map(F.expr, order))
         fields = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
         self._place = f"({order[0]})" if len(order) == 1 else f"struct({fields})"
         self._before, self._after = before, after
-        self._cuts, self._most_cuts = self._choose_cuts(rows)
+        self._cuts, self._most_cuts = self._choose_cuts(rows, _segment_rows(rows, size))
+        self._unit = [*keys, SEGMENT] if self.any_cut else self.keys
+        self.window = Window.partitionBy(*self._unit).orderBy(*map(F.expr, order))
 
     @property
     def any_cut(self) -> bool:
         return self._most_cuts > 0
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``SEGMENT``, distributed by it."""
+        """``rows`` with their ``SEGMENT``. Rows that already have one stay where they are."""
+        if SEGMENT in rows.columns:
+            return rows
+        if not self.any_cut:
+            return rows.selectExpr("*", f"0 AS {SEGMENT}")
         return self._distribute(self._locate(rows).drop("_cuts"))
 
-    def overlap(self, rows: DataFrame) -> DataFrame:
-        """Like ``split``, but rows near a cut are copied across it. ``OWN`` is false on copies."""
-        if not self.any_cut:
-            return self.split(rows).withColumn(OWN, F.lit(True))
-        first = last = SEGMENT
-        if self._after:
-            reaches_back = f"coalesce({self._place} <= get(_cuts, {SEGMENT} - 1).lead_out, true)"
-            first = f"IF({SEGMENT} > 0 AND {reaches_back}, {SEGMENT} - 1, {SEGMENT})"
-        if self._before:
-            last = f"IF({self._place} >= get(_cuts, {SEGMENT}).lead_in, {SEGMENT} + 1, {SEGMENT})"
-        copies = self._locate(rows).selectExpr(
-            *rows.columns, f"{SEGMENT} AS _home", f"explode(sequence({first}, {last})) AS {SEGMENT}"
-        )
-        return self._distribute(copies.selectExpr(*rows.columns, SEGMENT, f"_home = {SEGMENT} AS {OWN}"))
+    def apply(self, rows: DataFrame, compute: Compute, *, keep_segment: bool = False) -> DataFrame:
+        """Run ``compute(rows, window)`` as if ``window`` spanned each whole series.
 
-    def apply(self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
-        """Run ``compute(rows, window)`` as if ``window`` spanned each whole series."""
-        return compute(self.overlap(rows), self.window).where(OWN).drop(SEGMENT, OWN)
+        ``compute`` must pass on the columns that it does not know. With ``keep_segment`` the
+        result can go through a running aggregate without being shuffled again.
+        """
+        if not self.any_cut:
+            return compute(self.split(rows) if keep_segment else rows, self.window)
+        own = compute(self._overlap(rows), self.window).where(f"_home = {SEGMENT}").drop("_home")
+        return own if keep_segment else own.drop(SEGMENT)
 
     def running(self, rows: DataFrame, how: str, value: str, name: str) -> DataFrame:
         """Add the ``sum``, ``min`` or ``max`` of ``value`` over the series up to each row.
 
-        Rows that already have a ``SEGMENT`` stay where they are. A summed value is never null.
+        A summed value is never null.
         """
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        placed = rows if SEGMENT in rows.columns else self.split(rows)
-        placed = placed.withColumn(name, F.expr(f"{how}({value})").over(so_far))
-        merged = F.expr(_MERGE[how].format(here=name, earlier="_earlier"))
-        result = self._with_totals(placed, rows, how, value).withColumn(name, merged)
-        return result.drop(SEGMENT, "_earlier", "_overall")
+        placed = self.split(rows).withColumn(name, F.expr(f"{how}({value})").over(so_far))
+        if self.any_cut:
+            merged = F.expr(_MERGE[how].format(here=name))
+            placed = self.attach(placed, self._totals(rows, how, value)).withColumn(name, merged)
+        return placed.drop(SEGMENT, "_earlier", "_overall")
 
     def numbered(self, rows: DataFrame, name: str, size: str | None = None) -> DataFrame:
         """Add each row's position in its series from 1 and, if named, the series' ``size``."""
@@ -110,101 +116,119 @@ class Segments:
         """The rows of only those series that are cut."""
         return self._join(rows, self._cuts.select(*self.keys), self.keys, "left_semi")
 
+    def whole_series(self, rows: DataFrame) -> DataFrame:
+        """The rows of only those series that are short enough to stay in one piece."""
+        return self._join(rows, self._cuts.select(*self.keys), self.keys, "left_anti")
+
     def attach(self, placed: DataFrame, per_segment: DataFrame) -> DataFrame:
         """Add columns that have one row per segment of a cut series; other rows get nulls."""
-        return self._join(placed, per_segment, [*self.keys, SEGMENT], "left")
+        return self._join(placed, per_segment, self._unit, "left")
 
     def _counted(self, rows: DataFrame, function: str, name: str, size: str | None) -> DataFrame:
         whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        placed = self.split(rows).withColumns(
-            {name: F.expr(function).over(self.window), "_size": F.expr("count(1)").over(whole)}
-        )
-        columns = {name: F.expr(f"{name} + coalesce(_earlier, 0L)")}
+        within = {name: F.expr(function).over(self.window).cast("bigint")}
+        across = {name: F.expr(f"{name} + coalesce(_earlier, 0)")}
         if size:
-            columns[size] = F.coalesce("_overall", "_size")
-        result = self._with_totals(placed, rows, "sum", "1L").withColumns(columns)
-        return result.drop(SEGMENT, "_earlier", "_overall", "_size")
-
-    def _with_totals(self, placed: DataFrame, rows: DataFrame, how: str, value: str) -> DataFrame:
-        """Add the aggregate over the ``_earlier`` segments and the one ``_overall``."""
-        if not self.any_cut:
-            return placed.withColumns({"_earlier": F.lit(None), "_overall": F.lit(None)})
+            within[size] = F.expr("count(1)").over(whole)
+            across[size] = F.expr(f"coalesce(_overall, {size})")
+        placed = self.split(rows).withColumns(within)
+        if self.any_cut:
+            placed = self.attach(placed, self._totals(rows, "sum", "1")).withColumns(across)
+        return placed.drop(SEGMENT, "_earlier", "_overall")
+
+    def _totals(self, rows: DataFrame, how: str, value: str) -> DataFrame:
+        """Per segment of a cut series, the aggregate over the ``_earlier`` ones and ``_overall``."""
         located = self.cut_series(rows) if SEGMENT in rows.columns else self._locate(rows, "inner")
         series = Window.partitionBy(*self.keys).orderBy(SEGMENT)
+        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+        overall = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         total = F.expr(f"{how}(_total)")
-        totals = (
-            located.groupBy(*self.keys, SEGMENT)
-            .agg(F.expr(f"{how}({value})").alias("_total"))
-            .select(
-                *self.keys,
-                SEGMENT,
-                total.over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-                total.over(
-                    series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ).alias("_overall"),
-            )
+        return (
+            located.groupBy(*self._unit)
+            .agg(F.expr(f"{how}({value}) AS _total"))
+            .select(*self._unit, total.over(earlier).alias("_earlier"), total.over(overall).alias("_overall"))
         )
-        return self.attach(placed, totals)
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(self, rows: DataFrame, size: int | None) -> tuple[DataFrame | None, int]:
+        """One row per cut series with its sorted ``_cuts``, and the greatest number of them."""
+        while size:
+            cuts = self._cuts_every(rows, max(size, 2 * (self._before + self._after)))
+            chosen = cuts.toArrow()
+            counts = [len(series_cuts) for series_cuts in chosen["_cuts"]]
+            if not counts:
+                break
+            if sum(counts) <= MAX_CUTS:
+                return rows.sparkSession.createDataFrame(chosen, cuts.schema), max(counts)
+            size *= 4
+        return None, 0
+
+    def _cuts_every(self, rows: DataFrame, size: int) -> DataFrame:
         """Cut at every n-th of a thin random choice of rows, the marks.
 
         Every mark is a real row, so the stretch back to the ``before``-th mark holds at least
-        that many rows, however unevenly they are spread. The marks decide only where the work
-        is divided; all rows take part in it.
+        that many rows, however unevenly they are spread. As in range partitioning, the marks
+        decide only where the work is divided; all rows take part in it.
         """
-        spark, total = rows.sparkSession, rows.count()
-        size = max(_segment_rows(spark, total), total // MAX_CUTS + 1, 2 * (self._before + self._after))
-        if total <= size:
-            return None, 0
         spacing = min(size, max(MARKS_PER_SEGMENT, 2 * (self._before + self._after)))
         marks = rows.selectExpr(*self.keys, f"{self._place} AS start").sample(spacing / size, seed=0)
         series = Window.partitionBy(*self.keys).orderBy("start")
-        cuts = (
-            marks.withColumns(
-                {
-                    "lead_in": F.lag("start", self._before).over(series),
-                    "lead_out": F.lead("start", max(self._after - 1, 0)).over(series),
-                    "_mark": F.row_number().over(series),
-                }
+        return (
+            marks.select(
+                "*",
+                F.lag("start", self._before).over(series).alias("lead_in"),
+                F.lead("start", max(self._after - 1, 0)).over(series).alias("lead_out"),
+                F.row_number().over(series).alias("_mark"),
             )
             .where(f"_mark > 1 AND (_mark - 1) % {spacing} = 0")
+            .limit(MAX_CUTS + 1)
             .groupBy(*self.keys)
             .agg(F.expr("sort_array(collect_list(struct(start, lead_in, lead_out))) AS _cuts"))
         )
-        chosen = cuts.toArrow()
-        most = max((len(series_cuts) for series_cuts in chosen["_cuts"]), default=0)
-        return (spark.createDataFrame(chosen, cuts.schema), most) if most else (None, 0)
 
     def _locate(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add ``SEGMENT``, the number of cuts at or before each row, by binary search."""
-        if not self.any_cut:
-            return rows.withColumn(SEGMENT, F.lit(0))
-        located = self._join(rows, self._cuts, self.keys, how).withColumn(SEGMENT, F.lit(0))
+        located = self._join(rows, self._cuts, self.keys, how).selectExpr("*", f"0 AS {SEGMENT}")
         for power in reversed(range(self._most_cuts.bit_length())):
             further = f"{SEGMENT} + {2**power}"
             passed = f"get(_cuts, {further} - 1).start <= {self._place}"
             located = located.withColumn(SEGMENT, F.expr(f"IF({passed}, {further}, {SEGMENT})"))
         return located
 
+    def _overlap(self, rows: DataFrame) -> DataFrame:
+        """Like ``split``, but rows near a cut are copied across it; ``_home`` is their own segment."""
+        first = last = SEGMENT
+        if self._after:
+            reaches_back = f"coalesce({self._place} <= get(_cuts, {SEGMENT} - 1).lead_out, true)"
+            first = f"IF({SEGMENT} > 0 AND {reaches_back}, {SEGMENT} - 1, {SEGMENT})"
+        if self._before:
+            last = f"IF({self._place} >= get(_cuts, {SEGMENT}).lead_in, {SEGMENT} + 1, {SEGMENT})"
+        copies = self._locate(rows).selectExpr(
+            *rows.columns, f"{SEGMENT} AS _home", f"explode(sequence({first}, {last})) AS {SEGMENT}"
+        )
+        return self._distribute(copies)
+
     def _distribute(self, located: DataFrame) -> DataFrame:
         # Without this, Spark would keep an earlier distribution by the keys alone.
-        return located.repartition(*self.keys, SEGMENT)
+        return located.repartition(*self._unit)
 
     @staticmethod
     def _join(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         """Join a frame of at most one row per segment. Null keys form a series like any other."""
         renamed = {name: f"_series_{name}" for name in on}
-        matches = [F.expr(f"{name} <=> {other}") for name, other in renamed.items()]
-        joined = rows.join(
-            F.broadcast(bounded.withColumnsRenamed(renamed)), reduce(and_, matches), how
-        )
+        matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+        joined = rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), matches, how)
         return joined.drop(*renamed.values())
 
 
-def _segment_rows(spark: SparkSession, total: int) -> int:
+def _segment_rows(rows: DataFrame, wanted: int | None) -> int | None:
+    """How many rows a segment should hold; ``None`` if the input is too small to be worth cutting."""
+    spark = rows.sparkSession
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
     if configured:
         return int(configured)
+    scanned = scanned_bytes(rows)
+    if scanned <= SMALL_BYTES:
+        return None
+    total = rows.count() if scanned >= _UNKNOWN_BYTES else scanned // TYPICAL_ROW_BYTES
     share = total // (spark.sparkContext.defaultParallelism * SEGMENTS_PER_CORE)
-    return min(max(share, MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
+    return max(wanted or min(share, MAX_SEGMENT_ROWS), MIN_SEGMENT_ROWS, total // MAX_CUTS)

@@ -5,64 +5,95 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.sources import schemas
+from barsignals.sources.landing import read_landed
+
+SCHEMAS = {
+    "tickers": schemas.TICKERS,
+    "ticker_listings": schemas.TICKER_LISTINGS,
+    "watchlists": schemas.WATCHLISTS,
+    "market_calendar": schemas.MARKET_CALENDAR,
+    "raw_prices": schemas.RAW_PRICES,
+    "bar_feed": schemas.BAR_FEED,
+    "backfill_responses": schemas.BACKFILL_RESPONSES,
+    "fetch_calls": schemas.FETCH_CALLS,
+    "trades": schemas.TRADES,
+    "alert_history": schemas.ALERT_HISTORY,
+}
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one ``<name>.parquet`` file or directory per table."""
+    """A folder with one ``<name>.parquet`` file or directory per table.
+
+    With ``landing``, the feed comes from that landing area of JSON and CSV files instead.
+    """
 
     spark: SparkSession
     folder: str
+    landing: str | None = None
 
     @property
     def tickers(self) -> DataFrame:
         """The instrument dimension."""
-        return self._read("tickers", schemas.TICKERS)
+        return self.read("tickers")
 
     @property
     def ticker_listings(self) -> DataFrame:
         """Rows offered for insertion into the dimension."""
-        return self._read("ticker_listings", schemas.TICKER_LISTINGS)
+        return self.read("ticker_listings")
 
     @property
     def watchlists(self) -> DataFrame:
         """Comma-separated lists of the symbols to poll."""
-        return self._read("watchlists", schemas.WATCHLISTS)
+        return self.read("watchlists")
 
     @property
     def market_calendar(self) -> DataFrame:
         """One row per trading day, with its opening and closing instant."""
-        return self._read("market_calendar", schemas.MARKET_CALENDAR)
+        return self.read("market_calendar")
 
     @property
     def raw_prices(self) -> DataFrame:
         """Stored bars, before validation."""
-        return self._read("raw_prices", schemas.RAW_PRICES)
+        return self.read("raw_prices")
 
     @property
     def bar_feed(self) -> DataFrame:
         """Landed provider rows that await ingest."""
-        return self._read("bar_feed", schemas.BAR_FEED)
+        if self.landing:
+            return read_landed(self.spark, self.landing).drop("landed_on", "file_format")
+        return self.read("bar_feed")
 
     @property
     def backfill_responses(self) -> DataFrame:
         """Raw answers to manual history calls."""
-        return self._read("backfill_responses", schemas.BACKFILL_RESPONSES)
+        return self.read("backfill_responses")
 
     @property
     def fetch_calls(self) -> DataFrame:
         """The log of provider calls, one row per attempt."""
-        return self._read("fetch_calls", schemas.FETCH_CALLS)
+        return self.read("fetch_calls")
 
     @property
     def trades(self) -> DataFrame:
         """Single trades."""
-        return self._read("trades", schemas.TRADES)
+        return self.read("trades")
 
     @property
     def alert_history(self) -> DataFrame:
         """The older alert log with its notification state."""
-        return self._read("alert_history", schemas.ALERT_HISTORY)
+        return self.read("alert_history")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of its files, oldest first; by default a batch takes all that wait."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A stream refuses the path of a single file, but takes a pattern that matches it.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

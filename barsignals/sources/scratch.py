@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
 A result that several later steps read is written once as Parquet. Unlike a cache it survives
-the loss of executors, and the planner learns its true size.
+the loss of executors, and its true size becomes known.
 """
 
 import tempfile
@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.sources.location import Location
+from barsignals.sources.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,13 +25,13 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/barsignals-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a folder of their own and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a folder of their own and read them back, in their session or in ``reader``.
 
     The folder is removed when the enclosing ``scratch_scope`` ends or, outside of one, when
     the application does.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = new_shared_folder(spark, "scratch")
     rows.write.parquet(path)
     folder, scope = Location(spark, path), _made_in_scope.get()
@@ -41,6 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """``materialize``, unless the input is so small that computing it again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the folders that ``materialize`` made inside the block."""

@@ -15,11 +15,10 @@ lists what a retention policy may expire. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsignals.functions.clock import utc_date, utc_month
@@ -52,14 +51,18 @@ def by_day(column: str) -> Partitioning:
 
 @dataclass(frozen=True)
 class _Version:
+    """What a table consists of. ``rewritten`` names the partitions no longer read from ``adopted``."""
+
     number: int = 0
-    folders: tuple[str, ...] = ()
+    folders: list[str] = field(default_factory=list)
+    adopted: str | None = None
+    rewritten: list[str] = field(default_factory=list)
     batch: int = -1
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table with declared columns and key, optionally partitioned.
+    """A table with declared columns and key, optionally partitioned by one of the key's columns.
 
     The writing methods accept a stream's ``batch`` number. It is published together with the
     rows, and a batch that the table already holds is skipped, so a replay changes nothing.
@@ -86,7 +89,7 @@ class Table:
         return self._current().batch >= batch
 
     def partitions(self) -> list[str]:
-        """The partitions that exist, empty ones included."""
+        """The partitions that were written or registered, empty ones included."""
         return sorted({_partition_of(folder) for folder in self._current().folders})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -97,16 +100,14 @@ class Table:
         """The table's rows. With ``partitions``, no other folder is even listed."""
         return self._read(self._current(), partitions)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The partitions in which the keys of ``rows`` can lie."""
-        return self.read(self.partitions_of(rows) if self.partitioning else None)
+    def create(self, adopt: str | None = None) -> None:
+        """Publish the table if it is absent: empty, or with the Parquet files at ``adopt``.
 
-    def create(self) -> bool:
-        """Publish the empty table if it is absent, and tell whether it was."""
+        Adopted files are read where they lie. They are neither copied nor ever changed.
+        """
         current = self._current()
         if current.number == 0:
-            self._publish(current, ())
-        return current.number == 0
+            self._publish(replace(current, adopted=adopt))
 
     def add_partitions(self, partitions: Iterable[str]) -> list[str]:
         """Register those of the given partitions that are missing, and return them."""
@@ -117,43 +118,41 @@ class Table:
         for folder in folders:
             self._at(folder).make_folder()
         if folders:
-            self._publish(current, [*current.folders, *folders])
+            self._publish(replace(current, folders=current.folders + folders))
         return missing
 
-    def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace the whole table."""
-        self._change(self._current(), rows, lambda folder: False, batch)
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._publish(_without(self._current(), None))
+
+    def overwrite(
+        self, rows: DataFrame, batch: int | None = None, partitions: Collection[str] | None = None
+    ) -> None:
+        """Replace the whole table, or only the ``partitions`` that ``rows`` fall into."""
+        self._add(_without(self._current(), partitions), rows, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows without touching the stored ones."""
-        self._change(self._current(), rows, lambda folder: True, batch)
+        self._add(self._current(), rows, batch)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
         current = self._current()
-        stored = self._read(current).select(*self.key)
-        self._change(current, rows.join(stored, list(self.key), "left_anti"), lambda folder: True)
+        stored = self._read(current, None).selectExpr(*self.key)
+        self._add(current, rows.join(stored, list(self.key), "left_anti"))
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, delete: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` by key and drop the keys in ``delete``.
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or replace ``rows`` by key, rewriting only the partitions that they fall into.
 
-        Only the partitions that hold one of the keys are rewritten. ``rows`` is read more than
-        once, so it should be cheap to evaluate.
+        ``rows`` is read more than once, so it should be cheap to evaluate.
         """
         current = self._current()
-        keys = rows.select(*self.key)
-        if delete is not None:
-            keys = keys.unionByName(delete.select(*self.key))
-        touched = self.partitions_of(keys) if self.partitioning else None
-        if touched == []:
+        if not current.folders and not current.adopted:
+            self._add(current, rows, batch)
             return
-        untouched_rows = self._read(current, touched).join(keys, list(self.key), "left_anti")
-        self._change(
-            current,
-            untouched_rows.unionByName(rows.select(*self.columns)),
-            lambda folder: touched is not None and _partition_of(folder) not in touched,
-            batch,
-        )
+        touched = self.partitions_of(rows) if self.partitioning else None
+        others = self._read(current, touched).join(rows.selectExpr(*self.key), list(self.key), "left_anti")
+        self._add(_without(current, touched), others.unionByName(rows.selectExpr(*self.columns)), batch)
 
     def retired_folders(self) -> list[str]:
         """The folders that the current version does not use, a running write's included."""
@@ -162,44 +161,46 @@ class Table:
         folders = [folder for write in writes for folder in self._folders_of(write)]
         return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
-    def _read(self, version: _Version, partitions: Collection[str] | None = None) -> DataFrame:
+    def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
         paths = [
             f"{self.path}/{folder}"
             for folder in version.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
-        if not paths:
-            return self.spark.range(0).selectExpr(*self._typed(lambda name: "NULL")).limit(0)
-        ddl = f"{self.ddl}, {self.partitioning.name} STRING" if self.partitioning else self.ddl
-        rows = self.spark.read.schema(ddl).option("basePath", self.path).parquet(*paths)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(*partitions))
-        return rows.select(*self.columns)
-
-    def _change(
-        self,
-        current: _Version,
-        rows: DataFrame,
-        keeps: Callable[[str], bool],
-        batch: int | None = None,
-    ) -> None:
-        if batch is not None and current.batch >= batch:
+        if paths:
+            rows = self.spark.read.schema(self.ddl).parquet(*paths)
+        else:
+            rows = self.spark.sql(f"SELECT {', '.join(self._typed('NULL'))} LIMIT 0")
+        if version.adopted:
+            adopted = self.spark.read.schema(self.ddl).parquet(version.adopted)
+            if version.rewritten:
+                adopted = adopted.where(~self.partitioning.value().isin(version.rewritten))
+            if partitions is not None:
+                adopted = adopted.where(self.partitioning.value().isin(list(partitions)))
+            rows = rows.union(adopted.selectExpr(*self.columns))
+        return rows
+
+    def _add(self, kept: _Version, rows: DataFrame, batch: int | None = None) -> None:
+        """Publish what is ``kept`` of the table together with ``rows``, unless that changes nothing."""
+        if batch is not None and kept.batch >= batch:
             return
-        folders = [*filter(keeps, current.folders), *self._write(rows)]
-        if current.number == 0 or batch is not None or tuple(folders) != current.folders:
-            self._publish(current, folders, batch)
+        version = replace(kept, folders=kept.folders + self._write(rows))
+        if batch is not None:
+            version = replace(version, batch=batch)
+        if version.number == 0 or version != self._current():
+            self._publish(version)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = _new_write()
-        rows = rows.selectExpr(*self._typed(lambda name: f"`{name}`"))
+        rows = rows.selectExpr(*self._typed())
         if self.partitioning:
+            # Rebalancing gives files of a good size: small periods share a task, large ones are divided.
             name = self.partitioning.name
-            rows = rows.withColumn(name, self.partitioning.value())
-            rows.sortWithinPartitions(name, *self.key).write.partitionBy(name).parquet(
-                f"{self.path}/{write}"
-            )
+            arranged = rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
+            writer = arranged.sortWithinPartitions(name, *self.key).write.partitionBy(name)
         else:
-            rows.write.parquet(f"{self.path}/{write}")
+            writer = rows.write
+        writer.parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -208,30 +209,29 @@ class Table:
         prefix = f"{self.partitioning.name}="
         return [f"{write}/{name}" for name in self._at(write).entries() if name.startswith(prefix)]
 
-    def _typed(self, value_of: Callable[[str], str]) -> list[str]:
+    def _typed(self, value: str | None = None) -> list[str]:
         return [
-            f"CAST({value_of(field.name)} AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in self.schema
+            f"CAST({value or column.name} AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in self.schema
         ]
 
     def _current(self) -> _Version:
         number = self._at("_versions").entry_count()
         if number == 0:
             return _Version()
-        stored = json.loads(self._version_file(number).read_text())
-        return _Version(number, tuple(stored["folders"]), stored["batch"])
+        return _Version(**json.loads(self._version_file(number).read_text())["version"])
 
-    def _publish(self, current: _Version, folders: Iterable[str], batch: int | None = None) -> None:
+    def _publish(self, changed: _Version) -> None:
+        version = replace(changed, number=changed.number + 1)
         description = {
             "columns": self.schema.simpleString(),
             "partitioned_by": self.partitioning and self.partitioning.name,
-            "folders": list(folders),
-            "batch": current.batch if batch is None else batch,
+            "version": asdict(version),
         }
         draft = self._at(f"_draft-{uuid.uuid4().hex}.json")
         draft.write_text(json.dumps(description, indent=1))
         self._at("_versions").make_folder()
-        if not draft.move_if_absent(self._version_file(current.number + 1)):
+        if not draft.move_if_absent(self._version_file(version.number)):
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again.")
 
     def _version_file(self, number: int) -> Location:
@@ -241,6 +241,17 @@ class Table:
         return Location(self.spark, f"{self.path}/{name}")
 
 
+def _without(version: _Version, partitions: Collection[str] | None) -> _Version:
+    """What is left of a version without the given partitions; ``None`` stands for all."""
+    if partitions is None:
+        return _Version(version.number, batch=version.batch)
+    return replace(
+        version,
+        folders=[folder for folder in version.folders if _partition_of(folder) not in partitions],
+        rewritten=sorted({*version.rewritten, *partitions}) if version.adopted else [],
+    )
+
+
 def _new_write() -> str:
     return f"write=w{uuid.uuid4().hex}"
 

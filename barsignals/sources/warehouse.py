@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from barsignals.sources import schemas
+from barsignals.sources.inputs import Inputs
 from barsignals.sources.scratch import new_shared_folder
 from barsignals.sources.table import Table, by_month
 
@@ -12,10 +13,12 @@ ALERT_KEY = (*BAR_KEY, "alert_type")
 _INGEST_LOG = """
     run_at TIMESTAMP, symbol STRING, ticker_id BIGINT, status STRING, watermark_was TIMESTAMP,
     rows_dropped BIGINT, rows_upserted BIGINT, new_high_ts TIMESTAMP"""
-_CLEAN_FEED = f"""
-    feed_id BIGINT, symbol STRING, received_at TIMESTAMP, fetched_at TIMESTAMP,
-    {schemas.BAR_VALUES}"""
+_ALERT_LOG = f"{schemas.ALERT_MART}, logged_in_run INT"
+_FEED_REJECTS = f"{schemas.BAR_FEED}, reason STRING, bad_columns STRING"
+_LISTING_REJECTS = f"{schemas.TICKER_LISTINGS}, reason STRING"
+_BACKFILL_PROBLEMS = "response_id BIGINT, symbol STRING, problem STRING, error_message STRING"
 _TEST_RESULTS = "model STRING, test STRING, rows_checked BIGINT, failures BIGINT, passed BOOLEAN"
+_VIOLATIONS = "model STRING, test STRING, record STRING"
 
 
 class Warehouse:
@@ -24,64 +27,43 @@ class Warehouse:
     ``raw`` is written by ingest only and ``mart`` by the transforms only, so a faulty transform
     can always be redone from intact raw data. ``audit`` holds logs and quarantined rows. The
     raw and mart layers may be placed elsewhere, for instance on other storage.
+
+    Without a ``root``, the warehouse is a new, empty one in the cluster's shared checkpoint
+    folder, which suits a trial run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, raw: str | None = None, mart: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, *, raw: str | None = None, mart: str | None = None
+    ):
         self.spark = spark
-        self.root = root
-        raw, mart, audit = raw or f"{root}/raw", mart or f"{root}/mart", f"{root}/audit"
+        self.root = root or new_shared_folder(spark, "warehouse")
+        raw, mart, audit = raw or f"{self.root}/raw", mart or f"{self.root}/mart", f"{self.root}/audit"
         monthly = by_month("fetched_at")
 
         self.tickers = Table(spark, f"{raw}/dim_tickers", schemas.TICKERS, ("ticker_id",))
         self.stored_bars = Table(spark, f"{raw}/stg_prices", schemas.RAW_PRICES, BAR_KEY, monthly)
-        self.clean_feed = Table(spark, f"{raw}/clean_feed", _CLEAN_FEED, ("feed_id",))
 
         self.prices = Table(spark, f"{mart}/fact_prices", schemas.PRICE_MART, BAR_KEY, monthly)
-        self.indicators = Table(
-            spark, f"{mart}/fact_indicators", schemas.INDICATOR_MART, BAR_KEY, monthly
-        )
+        self.indicators = Table(spark, f"{mart}/fact_indicators", schemas.INDICATOR_MART, BAR_KEY, monthly)
         # The notification history cannot be derived from bars, so rebuilds get their own table.
         self.alert_history = Table(spark, f"{mart}/fact_alerts", schemas.ALERT_HISTORY, ("alert_id",))
         self.alerts = Table(spark, f"{mart}/fact_alerts_current", schemas.ALERT_MART, ALERT_KEY)
-        self.alert_log = Table(
-            spark, f"{mart}/alert_log", f"{schemas.ALERT_MART}, logged_in_run INT", ALERT_KEY, monthly
-        )
+        self.alert_log = Table(spark, f"{mart}/alert_log", _ALERT_LOG, ALERT_KEY)
 
         self.ingest_log = Table(spark, f"{audit}/ingest_log", _INGEST_LOG, ("run_at", "symbol"))
-        self.feed_rejects = Table(
-            spark,
-            f"{audit}/feed_rejects",
-            f"{schemas.BAR_FEED}, reason STRING, bad_columns STRING",
-            ("feed_id",),
-        )
+        self.feed_rejects = Table(spark, f"{audit}/feed_rejects", _FEED_REJECTS, ("feed_id",))
+        self.listing_rejects = Table(spark, f"{audit}/listing_rejects", _LISTING_REJECTS, ("listing_id",))
         self.backfill_problems = Table(
-            spark,
-            f"{audit}/backfill_problems",
-            "response_id BIGINT, symbol STRING, problem STRING, error_message STRING",
-            ("response_id",),
-        )
-        self.listing_rejects = Table(
-            spark, f"{audit}/listing_rejects", f"{schemas.TICKER_LISTINGS}, reason STRING", ("listing_id",)
-        )
-        self.load_rejects = Table(
-            spark,
-            f"{audit}/load_rejects",
-            "table_name STRING, reason STRING, record STRING",
-            ("table_name", "record"),
+            spark, f"{audit}/backfill_problems", _BACKFILL_PROBLEMS, ("response_id",)
         )
+        self.load_rejects = Table(spark, f"{audit}/load_rejects", _VIOLATIONS, ("model", "test", "record"))
         self.test_results = Table(spark, f"{audit}/test_results", _TEST_RESULTS, ("model", "test"))
-        self.test_failures = Table(
-            spark,
-            f"{audit}/test_failures",
-            "model STRING, test STRING, record STRING",
-            ("model", "test", "record"),
-        )
+        self.test_failures = Table(spark, f"{audit}/test_failures", _VIOLATIONS, ("model", "test", "record"))
 
     @classmethod
-    def disposable(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, new_shared_folder(spark, "warehouse"))
-
-    def stream_folder(self, stream: str) -> str:
-        """Where a stream keeps its checkpoint and its own tables."""
-        return f"{self.root}/streams/{stream}"
+    def starting_from(cls, inputs: Inputs, root: str | None = None) -> "Warehouse":
+        """A warehouse whose raw tables, where still absent, adopt the tickers and bars of ``inputs``."""
+        warehouse = cls(inputs.spark, root)
+        warehouse.tickers.create(adopt=inputs.path("tickers"))
+        warehouse.stored_bars.create(adopt=inputs.path("raw_prices"))
+        return warehouse

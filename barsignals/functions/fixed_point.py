@@ -1,16 +1,19 @@
 """Exact arithmetic on prices.
 
 Prices have four decimals and are mostly whole cents, so means and returns often fall exactly
-on a rounding tie, where a floating-point quotient lands on either side by chance. Prices are
-therefore turned into whole ticks, summed and divided as 64-bit integers, and only the rounded
-result becomes a double.
+on a rounding tie, where a sum of binary fractions lands on either side by chance. Prices are
+therefore turned into whole ticks and summed as integers. Rounding is half away from zero.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TICKS_PER_UNIT = 10_000
 
+_JUST_ABOVE_ONE = math.nextafter(1, 2)
+
 
 def ticks(price: str) -> Column:
     """A decimal price as a whole number of ten-thousandths."""
@@ -18,7 +21,7 @@ def ticks(price: str) -> Column:
 
 
 def rounded_quotient(numerator: str, denominator: str) -> Column:
-    """The exact quotient of two integers, rounded half away from zero; null if dividing by 0."""
+    """The exact quotient of two integers, rounded to an integer; null if dividing by 0."""
     return F.expr(_rounded_quotient(numerator, denominator))
 
 
@@ -27,6 +30,16 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
     return F.expr(f"{_rounded_quotient(numerator, denominator)} / 1e{places}")
 
 
+def rounded_units(units: str, places: int) -> Column:
+    """Round a double that counts units of the given decimal place, such as a sum of ticks over a count.
+
+    A tie is then a whole number and a half, which a double holds exactly. ``rint`` would take it
+    to the even side, so it is first moved outwards by the smallest possible step. That is many
+    times cheaper than Spark's ``round``. Adding 0 turns a negative zero into a plain one.
+    """
+    return F.expr(f"rint(({units}) * {_JUST_ABOVE_ONE}D) / 1e{places} + 0D")
+
+
 def relative_change(price: str, earlier: str, places: int) -> Column:
     """``price / earlier - 1`` for two decimal prices, rounded exactly."""
     step = f"({_ticks(price)} - {_ticks(earlier)}) * {10**places}"
@@ -35,12 +48,7 @@ def relative_change(price: str, earlier: str, places: int) -> Column:
 
 def unrounded_change(price: str, earlier: str) -> Column:
     """The double nearest to ``price / earlier - 1``, so equal ratios give equal results."""
-    return F.expr(f"({_ticks(price)} - {_ticks(earlier)}) / nullif({_ticks(earlier)}, 0)")
-
-
-def rounded_units(units: str, places: int) -> Column:
-    """A double that counts units of the given decimal place, rounded half away from zero."""
-    return F.expr(f"CAST(({units}) + signum({units}) * 0.5D AS BIGINT) / 1e{places}")
+    return F.expr(f"try_divide({_ticks(price)} - {_ticks(earlier)}, {_ticks(earlier)})")
 
 
 def price_difference(left: str, right: str) -> Column:

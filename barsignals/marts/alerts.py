@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 
-from barsignals.marts.indicators import bars_with_indicators
+from barsignals.marts.indicators import BANDS, LOOKBACK, MACD, RSI, VOLUME_ZSCORE, with_indicators
+from barsignals.operators.ordering import along_history
 
 OVERBOUGHT = 70
 OVERSOLD = 30
@@ -39,7 +40,17 @@ EVERY_BAR = AlertRule("all_bars", "true")
 
 def alert_facts(bars: DataFrame) -> DataFrame:
     """The rows of the alert mart: one per valid bar and rule that it meets."""
-    return raise_alerts(bars_with_indicators(bars)).selectExpr(*ALERT_COLUMNS)
+    return raise_alerts(evaluate(bars)).selectExpr(*ALERT_COLUMNS)
+
+
+def evaluate(bars: DataFrame) -> DataFrame:
+    """Valid ``bars`` with the indicators that the rules test."""
+    return along_history(bars, with_tested_indicators, before=LOOKBACK)
+
+
+def with_tested_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """The window step of ``evaluate``, for jobs that add steps of their own to the same sort."""
+    return with_indicators(bars, window, (RSI, BANDS, VOLUME_ZSCORE, MACD))
 
 
 def raise_alerts(evaluated: DataFrame, rules: tuple[AlertRule, ...] = RULES) -> DataFrame:

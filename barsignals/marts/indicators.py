@@ -4,13 +4,16 @@ Windows count bars, not time, and include the current bar; early bars use what h
 have. ``ema_12``, ``ema_26`` and ``macd_signal`` are plain means that stand in for exponential
 ones; ``barsignals.research.averages`` has the recursive forms.
 
-Two window passes over one sort collect whole-number sums, and each indicator is rounded once,
-from its exact value. Spark drops the sums that a query does not use.
+All indicators share one sort. They are made from whole-number moving sums, and each is rounded
+once, from its exact value.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 from math import lcm
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsignals.functions.fixed_point import (
@@ -21,7 +24,9 @@ from barsignals.functions.fixed_point import (
     ticks,
 )
 from barsignals.marts.prices import RETURN_PLACES
+from barsignals.operators.moving import MovingMoments, MovingSum, with_moving_sums
 from barsignals.operators.ordering import along_history
+from barsignals.operators.segments import Compute
 
 INDICATORS = (
     "sma_20",
@@ -43,103 +48,121 @@ LOOKBACK = 49
 
 # Every length that the two means of the MACD line can have divides this.
 _LINE_DENOMINATOR = lcm(*range(1, 27))
-_LOW_BITS = 20
 
+_PRICE_SUMS = {length: MovingSum(f"_sum{length}", "_price", length) for length in (12, 20, 26, 50)}
+_PRICES = MovingMoments("_price", 20, digits=2)
+_VOLUMES = MovingMoments("_volume", 20)
+_RETURNS = MovingMoments("_return", 20)
 
-def indicator_facts(bars: DataFrame) -> DataFrame:
-    """The rows of the indicator mart, one per valid bar."""
-    return bars_with_indicators(bars).selectExpr("ticker_id", "fetched_at", *INDICATORS)
 
+@dataclass(frozen=True)
+class Family:
+    """Related indicators: the moving ``sums`` that they need, and the step that makes their columns.
 
-def bars_with_indicators(bars: DataFrame) -> DataFrame:
-    """Valid ``bars`` with the columns of ``with_indicators``."""
-    return along_history(bars, with_indicators, before=LOOKBACK)
+    That step also finds ``_n<length>``, the number of bars in each window so far.
+    """
 
+    sums: Sequence[MovingSum]
+    finish: Compute
 
-def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the ``INDICATORS``, ``macd_histogram``, ``prev_histogram`` and ``avg_volume_20``."""
-    summed = _with_change_sums(_with_level_sums(bars, window), window)
-    band = "sqrt(4 * _n20 * _scatter / nullif(_n20 - 1, 0))"
-    rounded = summed.withColumns(
-        {
-            "sma_20": rounded_ratio("_sum20", "_n20", 4),
-            "sma_50": rounded_ratio("_sum50", "_n50", 4),
-            "ema_12": rounded_ratio("_sum12", "_n12", 4),
-            "ema_26": rounded_ratio("_sum26", "_n26", 4),
-            "rsi_14": F.coalesce(rounded_ratio("10000 * _gains", "_moves", 2), F.lit(100.0)),
-            "macd_value": rounded_ratio("_sum12 * _n26 - _sum26 * _n12", "_n12 * _n26", 4),
-            "macd_signal": rounded_units(f"(_wholes + _rests / {_LINE_DENOMINATOR}) / _n9", 4),
-            "bb_upper": rounded_units(f"(_sum20 + {band}) / _n20", 4),
-            "bb_lower": rounded_units(f"(_sum20 - {band}) / _n20", 4),
-            "volume_zscore": rounded_units("1e4 * (volume - avg_volume_20) / nullif(_volume_spread, 0)", 4),
-            "volatility_20": rounded_units(f"1e{6 - RETURN_PLACES} * _return_spread", 6),
-        }
-    ).withColumns(
-        {"bb_middle": F.expr("sma_20"), "macd_histogram": price_difference("macd_value", "macd_signal")}
-    )
-    wanted = rounded.selectExpr(*bars.columns, *INDICATORS, "macd_histogram", "avg_volume_20")
-    return wanted.withColumn("prev_histogram", F.lag("macd_histogram").over(window))
 
+def _averages(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    lengths = {"sma_20": 20, "sma_50": 50, "ema_12": 12, "ema_26": 26}
+    return bars.withColumns({name: rounded_units(f"_sum{n} / _n{n}", 4) for name, n in lengths.items()})
 
-def _with_level_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    """First pass: sums of prices (``_sum<n>``, over ``_n<n>`` bars) and the spread of prices and volumes.
 
-    ``_scatter`` is ``n * sum(x * x) - sum(x) ** 2``. A squared price overflows 64 bits and loses
-    small moves as a double, so the price is split into high and low bits, whose sums are exact.
-    """
-    split = bars.withColumn("_price", ticks("adj_close")).selectExpr(
-        "*", f"shiftright(_price, {_LOW_BITS}) AS _high", f"_price & {2**_LOW_BITS - 1} AS _low"
-    )
-    summed = split.withColumns(
+def _rsi(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """The share of gains in all moves. Without losses it is 100, even for a flat price or a first bar."""
+    return bars.withColumn("rsi_14", F.coalesce(rounded_ratio("10000 * _gains", "_moves", 2), F.lit(100.0)))
+
+
+def _bands(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    spread = bars.selectExpr("*", f"{_PRICES.spread('_n20')} AS _spread")
+    return spread.withColumns(
         {
-            "_seen": F.row_number().over(window),
-            "_previous": F.lag("_price").over(window),
-            **{f"_sum{n}": _trailing("sum(_price)", n, window) for n in (12, 20, 26, 50)},
-            "_highs": _trailing("sum(_high)", 20, window),
-            "_high_high": _trailing("sum(_high * _high)", 20, window),
-            "_high_low": _trailing("sum(_high * _low)", 20, window),
-            "_low_low": _trailing("sum(_low * _low)", 20, window),
-            "avg_volume_20": _trailing("avg(volume)", 20, window),
-            "_volume_spread": _trailing("stddev_samp(volume)", 20, window),
+            "bb_upper": rounded_units("(_sum20 + 2 * _spread) / _n20", 4),
+            "bb_middle": rounded_units("_sum20 / _n20", 4),
+            "bb_lower": rounded_units("(_sum20 - 2 * _spread) / _n20", 4),
         }
     )
-    return summed.selectExpr(
-        "*",
-        *(f"least(_seen, {n}) AS _n{n}" for n in (9, 12, 20, 26, 50)),
-        f"_sum20 - shiftleft(_highs, {_LOW_BITS}) AS _lows",
-    ).selectExpr(
-        "*",
-        f"""(_n20 * _high_high - _highs * _highs) * {4**_LOW_BITS}D
-            + (_n20 * _high_low - _highs * _lows) * {2 * 2**_LOW_BITS}D
-            + (_n20 * _low_low - _lows * _lows) AS _scatter""",
-    )
 
 
-def _with_change_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    """Second pass: sums of price changes and of the MACD line, and the spread of returns.
+def _volume_zscore(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """Adds the unrounded ``avg_volume_20`` as well."""
+    zscore = f"try_divide({_VOLUMES.excess('_n20')}, {_VOLUMES.spread('_n20')})"
+    mean = F.expr(f"{_VOLUMES.total()} / _n20")
+    return bars.withColumns({"volume_zscore": rounded_units(f"1e4 * {zscore}", 4), "avg_volume_20": mean})
+
 
-    The line is a difference of two fractions. It is summed as whole ticks and a rest over a
-    common denominator, so that nothing is rounded before the signal is.
+def _volatility(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """The deviation of the rounded returns. A first bar has none, so they are one fewer at first."""
+    counted = bars.selectExpr("*", "least(_n50 - 1, 20) AS _returns")
+    millionths = f"try_divide(1e{6 - RETURN_PLACES} * {_RETURNS.spread('_returns')}, _returns)"
+    return counted.withColumn("volatility_20", rounded_units(millionths, 6))
+
+
+def _macd(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """Adds ``macd_histogram``, the difference of the two rounded values, and ``prev_histogram`` as well.
+
+    The line is a difference of two fractions. For the signal it is summed as whole ticks and a
+    rest over a common denominator, so that nothing is rounded before the signal is.
     """
-    derived = bars.withColumn(
-        "_return", rounded_quotient(f"(_price - _previous) * {10**RETURN_PLACES}", "_previous")
-    ).selectExpr(
-        "*",
-        "coalesce(_price - _previous, 0) AS _change",
-        "_sum12 div _n12 - _sum26 div _n26 AS _whole",
-        f"""_sum12 % _n12 * ({_LINE_DENOMINATOR} div _n12)
-            - _sum26 % _n26 * ({_LINE_DENOMINATOR} div _n26) AS _rest""",
+    wholes = "_sum12 div _n12 - _sum26 div _n26"
+    rests = " - ".join(f"_sum{n} % _n{n} * ({_LINE_DENOMINATOR} div _n{n})" for n in (12, 26))
+    recent = window.rowsBetween(-8, 0)
+    summed = bars.withColumns(
+        {"_wholes": F.expr(f"sum({wholes})").over(recent), "_rests": F.expr(f"sum({rests})").over(recent)}
     )
-    return derived.withColumns(
+    rounded = summed.withColumns(
         {
-            "_gains": _trailing("sum(greatest(_change, 0))", 14, window),
-            "_moves": _trailing("sum(abs(_change))", 14, window),
-            "_wholes": _trailing("sum(_whole)", 9, window),
-            "_rests": _trailing("sum(_rest)", 9, window),
-            "_return_spread": _trailing("stddev_samp(_return)", 20, window),
+            "macd_value": rounded_units("(_sum12 * _n26 - _sum26 * _n12) / (_n12 * _n26)", 4),
+            "macd_signal": rounded_units(f"(_wholes + _rests / {_LINE_DENOMINATOR}) / _n9", 4),
         }
     )
+    histogram = rounded.withColumn("macd_histogram", price_difference("macd_value", "macd_signal"))
+    return histogram.withColumn("prev_histogram", F.lag("macd_histogram").over(window))
+
+
+AVERAGES = Family(list(_PRICE_SUMS.values()), _averages)
+RSI = Family(
+    [MovingSum("_gains", "_change", 14, "greatest({0}, 0)"), MovingSum("_moves", "_change", 14, "abs({0})")],
+    _rsi,
+)
+BANDS = Family([_PRICE_SUMS[20], *_PRICES.sums], _bands)
+VOLUME_ZSCORE = Family(_VOLUMES.sums, _volume_zscore)
+VOLATILITY = Family(_RETURNS.sums, _volatility)
+MACD = Family([_PRICE_SUMS[12], _PRICE_SUMS[26]], _macd)
+
+# The window of the MACD signal divides the formulas in two. In one piece, their generated code
+# would exceed the 8,000 bytes up to which the JVM compiles a method.
+ALL_FAMILIES = (VOLUME_ZSCORE, VOLATILITY, MACD, BANDS, AVERAGES, RSI)
+
+
+def with_indicators(bars: DataFrame, window: WindowSpec, families: Sequence[Family] = ALL_FAMILIES) -> DataFrame:
+    """Add the columns of the given families to valid bars, which ``window`` orders per ticker."""
+    stepped = (
+        bars.withColumn("_price", ticks("adj_close"))
+        .withColumns({"_seen": F.row_number().over(window), "_previous": F.lag("_price").over(window)})
+        .selectExpr(
+            "*",
+            "volume AS _volume",
+            "coalesce(_price - _previous, 0) AS _change",
+            *(f"least(_seen, {length}L) AS _n{length}" for length in (9, 12, 20, 26, 50)),
+        )
+        .withColumn("_return", rounded_quotient(f"_change * {10**RETURN_PLACES}", "coalesce(_previous, 1)"))
+    )
+    result = with_moving_sums(stepped, window, (moving for family in families for moving in family.sums))
+    for family in families:
+        result = family.finish(result, window)
+    kept = set(bars.columns)
+    return result.selectExpr(*(name for name in result.columns if name in kept or not name.startswith("_")))
+
+
+def bars_with_indicators(bars: DataFrame, families: Sequence[Family] = ALL_FAMILIES) -> DataFrame:
+    """Valid ``bars`` with the columns of the given families."""
+    return along_history(bars, partial(with_indicators, families=families), before=LOOKBACK)
 
 
-def _trailing(aggregate: str, bars: int, window: WindowSpec) -> Column:
-    return F.expr(aggregate).over(window.rowsBetween(1 - bars, 0))
+def indicator_facts(bars: DataFrame) -> DataFrame:
+    """The rows of the indicator mart, one per valid bar."""
+    return bars_with_indicators(bars).selectExpr("ticker_id", "fetched_at", *INDICATORS)

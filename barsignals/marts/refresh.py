@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsignals.functions.clock import instant, utc_month
-from barsignals.marts.alerts import ALERT_COLUMNS, alert_facts, raise_alerts
-from barsignals.marts.indicators import INDICATORS, LOOKBACK, bars_with_indicators, with_indicators
+from barsignals.marts.alerts import ALERT_COLUMNS, alert_facts, evaluate, raise_alerts, with_tested_indicators
+from barsignals.marts.indicators import INDICATORS, LOOKBACK, with_indicators
 from barsignals.marts.prices import BAR_VALUES, with_return
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import along_history, first_rows
@@ -86,14 +86,16 @@ def refresh_prices(mart: Table, bars: DataFrame) -> DataFrame:
 
 def refresh_indicators(mart: Table, bars: DataFrame) -> DataFrame:
     """Upsert the indicators of all affected bars, and return them."""
-    affected = materialize(_affected_signals(bars).selectExpr(*BAR_KEY, "is_new", *INDICATORS))
-    mart.upsert(affected)
-    return affected
+    affected = recompute_affected(bars.selectExpr(*_SIGNAL_INPUTS), with_indicators, LOOKBACK)
+    recomputed = materialize(affected.selectExpr(*BAR_KEY, "is_new", *INDICATORS))
+    mart.upsert(recomputed)
+    return recomputed
 
 
 def alerts_near_new_bars(bars: DataFrame) -> DataFrame:
     """The current alerts of all affected bars. Those of the other bars are what they were."""
-    return raise_alerts(_affected_signals(bars)).selectExpr(*ALERT_COLUMNS)
+    affected = recompute_affected(bars.selectExpr(*_SIGNAL_INPUTS), with_tested_indicators, LOOKBACK)
+    return raise_alerts(affected).selectExpr(*ALERT_COLUMNS)
 
 
 def log_alerts(log: Table, alerts: DataFrame, run: int) -> None:
@@ -109,7 +111,7 @@ def corrected_alerts(bars: DataFrame) -> DataFrame:
     """
     stretch = materialize(surroundings(bars.selectExpr(*_SIGNAL_INPUTS), LOOKBACK))
     before = alert_facts(stretch.where("NOT is_new"))
-    after = raise_alerts(bars_with_indicators(stretch).where("NOT is_new"))
+    after = raise_alerts(evaluate(stretch).where("NOT is_new"))
     old = before.selectExpr(*ALERT_KEY, "true AS _before", "metric_value AS old_metric")
     new = after.selectExpr(*ALERT_KEY, "true AS _after", "metric_value AS new_metric")
     change = """CASE WHEN _before IS NULL THEN 'raised'
@@ -117,7 +119,3 @@ def corrected_alerts(bars: DataFrame) -> DataFrame:
                      WHEN old_metric IS DISTINCT FROM new_metric THEN 'changed' END AS change"""
     compared = old.join(new, list(ALERT_KEY), "full")
     return compared.selectExpr(*ALERT_KEY, change, "old_metric", "new_metric").where("change IS NOT NULL")
-
-
-def _affected_signals(bars: DataFrame) -> DataFrame:
-    return recompute_affected(bars.selectExpr(*_SIGNAL_INPUTS), with_indicators, LOOKBACK)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsignals.marts.alerts import RULES
-from barsignals.marts.indicators import LOOKBACK, with_indicators
+from barsignals.marts.indicators import BANDS, LOOKBACK, VOLUME_ZSCORE, with_indicators
 from barsignals.marts.prices import with_previous_close
-from barsignals.models.forecasts import LOG_VOLUME
+from barsignals.models.forecasts import LOG_RETURN, LOG_VOLUME
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import along_history
 from barsignals.sources.scratch import materialize, reusable
@@ -61,9 +61,9 @@ def unusual_bars(bars: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
 
 def _with_measures(bars: DataFrame, window: WindowSpec) -> DataFrame:
     caught = " OR ".join(rule.condition for rule in RULES if rule.alert_type in _OUTLIER_ALERTS)
-    return with_previous_close(with_indicators(bars, window), window).selectExpr(
+    return with_previous_close(with_indicators(bars, window, [BANDS, VOLUME_ZSCORE]), window).selectExpr(
         "*",
-        "ln(CAST(adj_close AS DOUBLE) / previous_close) AS log_return",
+        f"{LOG_RETURN} AS log_return",
         "ln(high) - ln(low) AS log_range",
         f"{LOG_VOLUME} AS log_volume",
         f"({caught}) IS NOT TRUE AS missed_by_rules",

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsignals.functions.clock import exchange_second_of_day, instant, seconds_between
-from barsignals.marts.indicators import LOOKBACK, with_indicators
+from barsignals.marts.indicators import LOOKBACK, RSI, VOLATILITY, with_indicators
 from barsignals.marts.prices import with_previous_close
 from barsignals.operators.ordering import along_history
 from barsignals.sources.scratch import materialize
 from barsignals.sources.warehouse import BAR_KEY
 
+LOG_RETURN = "ln(CAST(adj_close AS DOUBLE) / previous_close)"
 LOG_VOLUME = "ln(1 + CAST(greatest(volume, 0) AS DOUBLE))"
 
 # A light ridge penalty keeps the fit defined when features are constant or collinear.
@@ -32,12 +33,11 @@ _SESSION_HOURS = range(9, 16)
 def direction_forecast(bars: DataFrame, holdout_from: datetime) -> DataFrame:
     """For each held-out bar with a successor, the ``label`` (1 if that closes higher) and ``p_up``."""
     features = [
-        _clipped("move / (usual_move + 1e-6)", 3),
-        _clipped("move_before / (usual_move + 1e-6)", 3),
-        _clipped("flat_share", 1),
+        _clipped("move / (volatility_20 + 1e-4)", 3),
+        _clipped("move_before / (volatility_20 + 1e-4)", 3),
+        _clipped("signum(move)", 1),
         _clipped("rsi_14 / 50 - 1", 1),
-        _clipped("(adj_close - bb_middle) / nullif(bb_upper - bb_middle, 0)", 2),
-        _clipped("volume_zscore", 3),
+        "IF(move = 0, 1, 0) + IF(move_before = 0, 1, 0)",
     ]
     described = along_history(bars, _with_price_history, before=LOOKBACK, after=1)
     training, held_out = _split(described, features, ["label"], holdout_from)
@@ -77,15 +77,10 @@ def absolute_errors(forecast: DataFrame) -> tuple[float | None, float | None]:
 
 
 def _with_price_history(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    moves = with_previous_close(with_indicators(bars, window), window).selectExpr(
-        "*", "ln(CAST(adj_close AS DOUBLE) / previous_close) AS move"
-    )
-    recent = window.rowsBetween(-19, 0)
-    return moves.withColumns(
+    described = with_previous_close(with_indicators(bars, window, [RSI, VOLATILITY]), window)
+    return described.selectExpr("*", f"{LOG_RETURN} AS move").withColumns(
         {
             "move_before": F.lag("move").over(window),
-            "usual_move": F.expr("avg(least(abs(move), 0.05D))").over(recent),
-            "flat_share": F.expr("avg(IF(move = 0, 1, 0))").over(recent),
             "next_at": F.lead("fetched_at").over(window),
             "label": (F.lead("adj_close").over(window) > F.expr("adj_close")).cast("int"),
         }

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.clock import DAY, utc_date
 from barsignals.ingest.tickers import with_details
-from barsignals.marts.alerts import ALERT_COLUMNS, EVERY_BAR, RULES, raise_alerts
-from barsignals.marts.indicators import LOOKBACK, bars_with_indicators, with_indicators
+from barsignals.marts.alerts import (
+    ALERT_COLUMNS,
+    EVERY_BAR,
+    RULES,
+    evaluate,
+    raise_alerts,
+    with_tested_indicators,
+)
+from barsignals.marts.indicators import LOOKBACK
 from barsignals.operators.ordering import NEWEST_FIRST, along_history, number_all
 from barsignals.operators.segments import Segments
 from barsignals.operators.throttle import throttle
@@ -18,7 +25,7 @@ from barsignals.sources.warehouse import ALERT_KEY
 
 def paged_log(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """All alerts of valid ``bars`` with symbol and price, numbered from the newest."""
-    alerts = reusable(raise_alerts(bars_with_indicators(bars)).selectExpr(*ALERT_COLUMNS, "adj_close"))
+    alerts = reusable(raise_alerts(evaluate(bars)).selectExpr(*ALERT_COLUMNS, "adj_close"))
     numbered = number_all(alerts, [NEWEST_FIRST, "ticker_id", "alert_type"], "position")
     return with_details(numbered, tickers, "symbol", how="left").selectExpr(
         "position", "ticker_id", "symbol", *ALERT_COLUMNS[1:], "adj_close"
@@ -28,7 +35,7 @@ def paged_log(bars: DataFrame, tickers: DataFrame) -> DataFrame:
 def daily_counts(bars: DataFrame) -> DataFrame:
     """Alerts per ticker, UTC date and type, with the number of valid ``bars`` evaluated that day."""
     counted = (
-        raise_alerts(bars_with_indicators(bars), (*RULES, EVERY_BAR))
+        raise_alerts(evaluate(bars), (*RULES, EVERY_BAR))
         .groupBy("ticker_id", utc_date("fetched_at").alias("alert_date"), "alert_type")
         .agg(
             F.expr("count(1) AS alerts"),
@@ -52,7 +59,7 @@ def episodes(bars: DataFrame) -> DataFrame:
 
     def with_neighbours(rows: DataFrame, window: WindowSpec) -> DataFrame:
         neighbours = {"_before": F.lag("fetched_at").over(window), "_after": F.lead("fetched_at").over(window)}
-        return with_indicators(rows, window).withColumns(neighbours)
+        return with_tested_indicators(rows, window).withColumns(neighbours)
 
     def with_onset(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("_continues", F.lag("fetched_at").over(window) == F.expr("_before"))

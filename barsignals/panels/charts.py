@@ -1,6 +1,7 @@
 """Per-ticker series and signals. All functions take valid bars."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,7 +10,17 @@ from barsignals.functions.clock import in_range, instant
 from barsignals.functions.fixed_point import price_difference
 from barsignals.ingest.tickers import with_details
 from barsignals.marts.alerts import OVERBOUGHT, OVERSOLD, VOLUME_SPIKE
-from barsignals.marts.indicators import INDICATORS, LOOKBACK, bars_with_indicators, with_indicators
+from barsignals.marts.indicators import (
+    AVERAGES,
+    BANDS,
+    INDICATORS,
+    LOOKBACK,
+    MACD,
+    RSI,
+    VOLUME_ZSCORE,
+    bars_with_indicators,
+    with_indicators,
+)
 from barsignals.marts.prices import with_return
 from barsignals.operators.ordering import along_history, newest_bars
 from barsignals.operators.segments import Segments
@@ -38,7 +49,8 @@ def rsi_series(bars: DataFrame, tickers: DataFrame, start: datetime, end: dateti
     shown = bars.where(in_range("fetched_at", start, end))
     lead_in = newest_bars(bars.where(F.expr("fetched_at") < instant(start)), RSI_LOOKBACK)
     history = Segments(shown, ["ticker_id"], ["fetched_at"], before=RSI_LOOKBACK)
-    evaluated = history.apply(shown.unionByName(lead_in), with_indicators, keep_segment=True)
+    with_rsi = partial(with_indicators, families=[RSI])
+    evaluated = history.apply(shown.unionByName(lead_in), with_rsi, keep_segment=True)
     points = history.numbered(evaluated.where(F.expr("fetched_at") >= instant(start)), "point")
     zone = f"""CASE WHEN rsi_14 > {OVERBOUGHT} THEN 'overbought'
                     WHEN rsi_14 < {OVERSOLD} THEN 'oversold'
@@ -50,7 +62,7 @@ def rsi_series(bars: DataFrame, tickers: DataFrame, start: datetime, end: dateti
 
 def volume_spikes(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """The bars whose volume z-score exceeds the alert threshold, with the mean that they exceed."""
-    spikes = bars_with_indicators(bars).where(f"volume_zscore > {VOLUME_SPIKE}")
+    spikes = bars_with_indicators(bars, [VOLUME_ZSCORE]).where(f"volume_zscore > {VOLUME_SPIKE}")
     return with_details(spikes, tickers, "symbol", "sector", how="left").selectExpr(
         "ticker_id",
         "symbol",
@@ -66,7 +78,7 @@ def trend_crosses(bars: DataFrame) -> DataFrame:
     """The bars at which the 20-bar average crosses the 50-bar one. Touching it is not crossing."""
 
     def with_sides(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        sided = with_indicators(rows, window).selectExpr("*", "signum(sma_20 - sma_50) AS side")
+        sided = with_indicators(rows, window, [AVERAGES]).selectExpr("*", "signum(sma_20 - sma_50) AS side")
         return sided.withColumn("previous_side", F.lag("side").over(window))
 
     crosses = along_history(bars, with_sides, before=LOOKBACK + 1).where("side * previous_side < 0")
@@ -76,12 +88,12 @@ def trend_crosses(bars: DataFrame) -> DataFrame:
 def macd_series(bars: DataFrame) -> DataFrame:
     """The MACD line, signal and histogram of every bar, with the histogram of the bar before."""
     columns = ("macd_value", "macd_signal", "macd_histogram", "prev_histogram")
-    return bars_with_indicators(bars).selectExpr(*BAR_KEY, *columns)
+    return bars_with_indicators(bars, [MACD]).selectExpr(*BAR_KEY, *columns)
 
 
 def band_breaches(bars: DataFrame) -> DataFrame:
     """The bars that close outside their Bollinger bands, with the bands' width and the distance beyond."""
-    breaches = bars_with_indicators(bars).where("adj_close > bb_upper OR adj_close < bb_lower")
+    breaches = bars_with_indicators(bars, [BANDS]).where("adj_close > bb_upper OR adj_close < bb_lower")
     return breaches.select(
         *BAR_KEY,
         F.expr("IF(adj_close > bb_upper, 'upper', 'lower') AS side"),

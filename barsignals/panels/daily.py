@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barsignals.ingest.tickers import with_details
 from barsignals.market.resampling import last_of_day, with_day_return
 from barsignals.marts.alerts import OVERBOUGHT, OVERSOLD
-from barsignals.marts.indicators import bars_with_indicators
+from barsignals.marts.indicators import AVERAGES, RSI, VOLATILITY, bars_with_indicators
 from barsignals.operators.ordering import first_rows
 from barsignals.operators.segments import Segments
 from barsignals.sources.scratch import reusable
@@ -16,8 +16,8 @@ MOVERS_SHOWN = 10
 
 def risk_ranking(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each ticker's rank by volatility among the ``peers`` of its sector; ties share a rank."""
-    closing = last_of_day(bars_with_indicators(bars), "volatility_20").where("volatility_20 IS NOT NULL")
-    days = reusable(_of_active(closing, tickers, "sector"))
+    closing = last_of_day(bars_with_indicators(bars, [VOLATILITY]), "volatility_20")
+    days = reusable(_of_active(closing.where("volatility_20 IS NOT NULL"), tickers, "sector"))
     ranked = Segments(days, ["trade_date", "sector"], ["-volatility_20"]).ranked(days, "rank", size="peers")
     return ranked.selectExpr(
         "ticker_id", "trade_date", "sector", "volatility_20", "CAST(rank AS INT) AS risk_rank", "peers"
@@ -36,7 +36,7 @@ def biggest_movers(bars: DataFrame, tickers: DataFrame, count: int = MOVERS_SHOW
 
 def breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """How many tickers stand above trend, overbought or oversold, per sector and for the whole market."""
-    closing = last_of_day(bars_with_indicators(bars), "adj_close", "sma_50", "rsi_14")
+    closing = last_of_day(bars_with_indicators(bars, [AVERAGES, RSI]), "adj_close", "sma_50", "rsi_14")
     return (
         _of_active(closing, tickers, "coalesce(sector, 'Unknown') AS named")
         .groupingSets([["trade_date", "named"], ["trade_date"]], "trade_date", "named")

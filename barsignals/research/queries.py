@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals.marts.indicators import indicator_facts
 from barsignals.marts.queries import staged_prices
 from barsignals.research import averages, returns, signals
 from barsignals.sources.inputs import Inputs
@@ -21,7 +20,7 @@ def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def trades_with_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade with the indicators of its ticker's latest finished bar, without looking ahead."""
     inputs = Inputs(spark, folder)
-    return signals.signals_at_trades(inputs.trades, inputs.tickers, indicator_facts(staged_prices(spark, folder)))
+    return signals.signals_at_trades(inputs.trades, inputs.tickers, staged_prices(spark, folder))
 
 
 def true_ema_macd(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,15 @@ from barsignals.functions.clock import HOUR, shifted
 from barsignals.functions.fixed_point import ticks
 from barsignals.ingest.tickers import with_ticker_id
 from barsignals.market.resampling import usable_trades
-from barsignals.marts.alerts import EVERY_BAR, RULES, raise_alerts
-from barsignals.marts.indicators import LOOKBACK, with_indicators
+from barsignals.marts.alerts import EVERY_BAR, RULES, raise_alerts, with_tested_indicators
+from barsignals.marts.indicators import (
+    BANDS,
+    LOOKBACK,
+    RSI,
+    VOLUME_ZSCORE,
+    bars_with_indicators,
+    with_indicators,
+)
 from barsignals.operators.ordering import along_history, with_latest_bar
 from barsignals.sources.scratch import reusable
 
@@ -30,7 +37,7 @@ def forward_returns(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
     """What prices did some bars after each type of alert and, for comparison, after every bar."""
 
     def with_outcomes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        priced = with_indicators(rows, window).withColumn("price", ticks("adj_close"))
+        priced = with_tested_indicators(rows, window).withColumn("price", ticks("adj_close"))
         return priced.withColumns({f"price_{ahead}": F.lead("price", ahead).over(window) for ahead in horizons})
 
     evaluated = along_history(bars, with_outcomes, before=LOOKBACK, after=max(horizons))
@@ -57,7 +64,7 @@ def threshold_sweep(bars: DataFrame) -> DataFrame:
 
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         previous = {f"previous_{metric}": F.lag(metric).over(window) for _, metric, _, _ in SWEEPS}
-        return with_indicators(rows, window).withColumns(previous)
+        return with_indicators(rows, window, [RSI, VOLUME_ZSCORE]).withColumns(previous)
 
     candidates = [
         (alert_type, threshold, f"{metric} {comparison} {threshold}")
@@ -79,10 +86,11 @@ def threshold_sweep(bars: DataFrame) -> DataFrame:
 
 
 def signals_at_trades(
-    trades: DataFrame, tickers: DataFrame, indicators: DataFrame, interval: timedelta = HOUR
+    trades: DataFrame, tickers: DataFrame, bars: DataFrame, interval: timedelta = HOUR
 ) -> DataFrame:
     """Each trade with the indicators of its ticker's latest bar that had already ended."""
     listed = reusable(with_ticker_id(usable_trades(trades), tickers, spread_by="trade_id"))
+    indicators = bars_with_indicators(bars, [RSI, BANDS])
     known = reusable(indicators.selectExpr("ticker_id", "fetched_at", "rsi_14", "bb_upper", "bb_lower"))
     band_side = """CASE WHEN price > bar.bb_upper THEN 'above'
                         WHEN price < bar.bb_lower THEN 'below'

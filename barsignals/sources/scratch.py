@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.sources.location import Location
+from barsignals.sources.parquet import write_options
 from barsignals.sources.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,7 +34,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = new_shared_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.options(**write_options(rows.schema)).parquet(path)
     folder, scope = Location(spark, path), _made_in_scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.hadoop_path)

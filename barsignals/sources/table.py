@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from barsignals.functions.clock import utc_date, utc_month
 from barsignals.sources.location import Location
+from barsignals.sources.parquet import write_options
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -200,7 +201,7 @@ class Table:
             writer = arranged.sortWithinPartitions(name, *self.key).write.partitionBy(name)
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/{write}")
+        writer.options(**write_options(self.schema)).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions.clock import utc_month
-from barsignals.marts.alerts import raise_alerts
-from barsignals.marts.indicators import LOOKBACK, bars_with_indicators, indicator_facts
+from barsignals.marts.alerts import evaluate, raise_alerts
+from barsignals.marts.indicators import LOOKBACK, indicator_facts
 from barsignals.marts.prices import valid_bars
 from barsignals.marts.refresh import refresh_indicators
 from barsignals.operators.ordering import flag_overtaken, newest_bars
@@ -87,5 +87,5 @@ class LiveAlerts(StreamJob):
         judged = materialize(flag_overtaken(bars, arrival, "is_late"))
         accepted = judged.where("NOT is_late")
         self.late_bars.append(judged.where("is_late"), batch)
-        self.log.append(raise_alerts(bars_with_indicators(accepted).where("ingested_at IS NOT NULL")), batch)
+        self.log.append(raise_alerts(evaluate(accepted).where("ingested_at IS NOT NULL")), batch)
         self.recent.overwrite(newest_bars(accepted, LOOKBACK), batch)

@@ -5,7 +5,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from barsignals.definitions import definition
 from barsignals.sources.inputs import SCHEMAS
 
 # Unrounded results depend on the order of summation. All other doubles must be equal to the bit.
@@ -44,3 +46,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, unrounded=()) -> None
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             differing = [(found, wanted) for found, wanted in pairs if found[name] != wanted[name]]
             assert not differing, f"{len(differing)} rows differ in {name}, such as {differing[0]}"
+
+
+def assert_as_defined(result: DataFrame, name: str, folder: Path | str) -> None:
+    """A result must be what the named SQL definition gives over a data folder."""
+    assert_same_rows(result.toArrow(), run_sql(definition(name), folder), UNROUNDED.get(name, ()))

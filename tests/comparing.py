@@ -1,5 +1,6 @@
 """Comparing a job's result with its SQL definition, regardless of row order."""
 
+import math
 from pathlib import Path
 
 import duckdb
@@ -44,10 +45,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, unrounded=()) -> None
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-8, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
-            differing = [(found, wanted) for found, wanted in pairs if found[name] != wanted[name]]
+            differing = [(found, wanted) for found, wanted in pairs if not _same(found[name], wanted[name])]
             assert not differing, f"{len(differing)} rows differ in {name}, such as {differing[0]}"
 
 
 def assert_as_defined(result: DataFrame, name: str, folder: Path | str) -> None:
     """A result must be what the named SQL definition gives over a data folder."""
     assert_same_rows(result.toArrow(), run_sql(definition(name), folder), UNROUNDED.get(name, ()))
+
+
+def _same(found: object, wanted: object) -> bool:
+    # From a billion on, a double no longer holds six decimals, so neither side can be exact.
+    if isinstance(found, float) and isinstance(wanted, float) and abs(wanted) >= 1e9:
+        return math.isclose(found, wanted, rel_tol=1e-14)
+    return found == wanted

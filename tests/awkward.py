@@ -189,7 +189,7 @@ def _responses(random: Random) -> list[dict]:
     return [
         {
             "response_id": response_id,
-            "symbol": random.choice(SYMBOLS),
+            "symbol": SYMBOLS[response_id % len(SYMBOLS)],
             "requested_at": at("2026-04-01") + random.randrange(2) * DAY,
             "body": body,
         }

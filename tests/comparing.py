@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from barsignals.definitions import definition
 from barsignals.sources.inputs import SCHEMAS
+from tests.building import arrow_table
 
 # Unrounded results depend on the order of summation. All other doubles must be equal to the bit.
 UNROUNDED = {
@@ -22,13 +23,15 @@ UNROUNDED = {
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
-    """Run a statement over the tables of a data folder."""
+    """Run a statement over the tables of a data folder; those that it lacks are empty."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name, ddl in SCHEMAS.items():
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            else:
+                connection.register(name, arrow_table([], ddl))
         return connection.sql(sql).to_arrow_table()
 
 

@@ -122,10 +122,12 @@ def test_moving_moments_keep_small_differences_of_any_integers(spark, choices):
         rows, lambda placed, window: with_moving_sums(placed, window, moments.sums)
     )
     found = summed.selectExpr("step", f"{moments.excess(count)} AS excess", f"{moments.spread(count)} AS spread")
-    for row in rows_of(found):
+    first, *others = rows_of(found, "step")
+    assert first == {"step": 0, "excess": 0, "spread": None}
+    for row in others:
         framed = values[max(0, row["step"] - 4) : row["step"] + 1]
         assert row["excess"] == pytest.approx(len(framed) * framed[-1] - sum(framed), rel=1e-15)
-        assert row["spread"] == pytest.approx(len(framed) * statistics.stdev(framed) if row["step"] else None, rel=1e-15)
+        assert row["spread"] == pytest.approx(len(framed) * statistics.stdev(framed), rel=1e-15)
 
 
 def test_exponential_averages_remember_the_whole_history(points, series):

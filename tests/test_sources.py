@@ -90,7 +90,7 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, note
 def test_landed_rows_lose_no_character(spark, tmp_path, file_format):
     # Deliberately troublesome texts, made up for the test.
     texts = [None, "", " ", " padded ", "null", "NULL", "1.5000", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "\\N"]
-    texts += ["line\nbreak", "\n", "\r", "a\r\nb", "\t", "#remark", "Ünï１２𝒳", "﻿mark", " ", "x" * 10_000]
+    texts += ["line\nbreak", "\n", "\r", "a\r\nb", "\t", "#remark", "Ünï１２𝒳", "\ufeffmark", "\u2028", "x" * 10_000]
     rows = [
         feed_row(feed_id, text, START, text, datetime=text, volume=text, received_at=at("2026-03-30 23:59:59.999999"))
         for feed_id, text in enumerate(texts)

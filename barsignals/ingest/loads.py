@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.functions.clock import instant
+from barsignals.functions.parsing import parse_time
 from barsignals.ingest.cleaning import clean_bars, latest_deliveries, typed_bars
 from barsignals.ingest.tickers import watched_symbols, with_symbol_state
 from barsignals.ingest.watermarks import PAST_WATERMARK, active_watermarks
@@ -78,11 +79,11 @@ def catch_up(warehouse: Warehouse, feed: DataFrame) -> None:
     before it, so a bar gets in with its first delivery or never, and it does unless a later bar
     arrived earlier.
     """
-    bars = lookup(clean_bars(feed), _current_watermarks(warehouse), "symbol").where(PAST_WATERMARK)
+    bars = _new_bars(lookup(feed, _current_watermarks(warehouse), "symbol", spread_by="feed_id"))
     versions = bars.selectExpr(*BAR_KEY, "received_at AS ingested_at", "feed_id", *BAR_VALUES)
     first_seen = reusable(keep_highest(versions, BAR_KEY, "-unix_micros(ingested_at)", "feed_id"))
     accepted = flag_overtaken(first_seen, "ingested_at", "is_late").where("NOT is_late")
-    insert_bars(warehouse.stored_bars, reusable(accepted))
+    insert_bars(warehouse.stored_bars, materialize(accepted))
 
 
 def backfill(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> DataFrame:
@@ -99,11 +100,8 @@ def backfill(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> Da
 
     wanted = lookup(responses, _current_watermarks(warehouse), "symbol", spread_by="response_id")
     order = ("requested_at", "response_id", "position")
-    versions = (
-        clean_bars(response_bars(wanted))
-        .where(PAST_WATERMARK)
-        .selectExpr(*BAR_KEY, *order, "watermark IS NULL AS first_load", *BAR_VALUES)
-    )
+    new_bars = _new_bars(response_bars(wanted))
+    versions = new_bars.selectExpr(*BAR_KEY, *order, "watermark IS NULL AS first_load", *BAR_VALUES)
     bars = materialize(keep_highest(versions, BAR_KEY, *order).drop("requested_at", "position"))
     insert_bars(warehouse.stored_bars, bars.withColumn("ingested_at", instant(run_at)))
     return bars
@@ -133,17 +131,24 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame, run_at: datetime) ->
 
 def insert_bars(table: Table, bars: DataFrame) -> None:
     """Add bars that lie past their watermarks. None can be stored yet, so no file is rewritten."""
-    table.append(with_ids(bars, BAR_KEY, "id", table.read()))
+    if not bars.isEmpty():
+        table.append(with_ids(bars, BAR_KEY, "id", table.read()))
 
 
 def upsert_bars(table: Table, bars: DataFrame) -> DataFrame:
     """Insert or replace bars; a replaced bar keeps its id. Returns them with that ``id`` or null."""
-    stored_ids = table.read(table.partitions_of(bars)).selectExpr(*BAR_KEY, "id")
-    matched = reusable(bars.join(stored_ids, list(BAR_KEY), "left"))
+    stored_ids = table.read_near(bars).selectExpr(*BAR_KEY, "id")
+    matched = materialize(bars.join(stored_ids, list(BAR_KEY), "left"))
+    updated = matched.where("id IS NOT NULL")
     inserted = with_ids(matched.where("id IS NULL").drop("id"), BAR_KEY, "id", table.read())
-    table.upsert(matched.where("id IS NOT NULL").unionByName(inserted))
+    table.upsert(updated.unionByName(inserted), replacing=updated)
     return matched
 
 
+def _new_bars(rows: DataFrame) -> DataFrame:
+    """The clean bars past their ``watermark``. Most rows are not, and their prices are never parsed."""
+    return clean_bars(rows.withColumn("fetched_at", parse_time("datetime")).where(PAST_WATERMARK).drop("fetched_at"))
+
+
 def _current_watermarks(warehouse: Warehouse) -> DataFrame:
     return reusable(active_watermarks(warehouse.tickers.read(), warehouse.stored_bars.read()))

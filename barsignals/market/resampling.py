@@ -23,6 +23,11 @@ def usable_trades(trades: DataFrame) -> DataFrame:
     return trades.where(IS_USABLE).selectExpr(*TRADE_COLUMNS).distinct()
 
 
+def before_first_trade(trades: DataFrame, duration: timedelta) -> Column:
+    """The moment ``duration`` before the earliest trade, as a subquery that Spark pushes into a scan."""
+    return trades.agg(F.min(shifted("traded_at", -duration))).scalar()
+
+
 def bar_aggregates() -> list[Column]:
     """Open, high, low, close and volume of a group of trades; ids order simultaneous ones."""
     return [

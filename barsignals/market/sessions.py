@@ -77,17 +77,14 @@ class Slots:
     def locate(self, rows: DataFrame, timestamp: str) -> DataFrame:
         """Add ``slot``, the last one to start at or before a timestamp (0 if none).
 
-        ``in_slot`` tells whether that slot is still running, ``at_slot_start`` whether it starts
-        at that very instant.
+        ``in_slot`` tells whether that slot is still running.
         """
         at = f"unix_micros({timestamp})"
         day = F.least(F.greatest(exchange_date(timestamp), F.lit(self._first)), F.lit(self._last))
         started = f"IF({at} >= _open, least(({at} - _open) div {self._step} + 1, _slots), 0)"
-        running = f"coalesce({at} >= _open AND {at} < _close, false)"
         dated = lookup(rows.withColumn("_day", day), self._days, "_day", "left", spread_by=timestamp)
         return dated.selectExpr(
             *rows.columns,
             f"coalesce(_last_slot - _slots + {started}, 0) AS slot",
-            f"{running} AS in_slot",
-            f"{running} AND ({at} - _open) % {self._step} = 0 AS at_slot_start",
+            f"coalesce({at} >= _open AND {at} < _close, false) AS in_slot",
         )

@@ -61,9 +61,7 @@ def refresh_prices(mart: Table, bars: DataFrame) -> DataFrame:
     """
     priced = bars.selectExpr(*BAR_KEY, "is_new", *BAR_VALUES)
     affected = materialize(recompute_affected(priced, with_return, reach=1))
-    stored = mart.read(mart.partitions_of(affected)).selectExpr(
-        *BAR_KEY, "true AS _stored", "daily_return AS _stored_return"
-    )
+    stored = mart.read_near(affected).selectExpr(*BAR_KEY, "true AS _stored", "daily_return AS _stored_return")
     differing = reusable(
         affected.join(stored, list(BAR_KEY), "left").where(
             "_stored IS NULL OR daily_return IS DISTINCT FROM _stored_return"

@@ -100,7 +100,7 @@ def _with_volume_history(bars: DataFrame, window: WindowSpec) -> DataFrame:
         }
     )
     hour = F.floor(exchange_second_of_day("fetched_at") / 3600)
-    return levels.withColumns({"hour": hour, "spacing": F.coalesce(seconds_between("previous_at", "fetched_at"), F.lit(3600))})
+    return levels.withColumns({"hour": hour, "spacing": seconds_between("previous_at", "fetched_at")})
 
 
 def _split(

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from barsignals.sources.sizing import fits_broadcast, scanned_bytes
 
-MIN_SALTS = 4
-MAX_SALTS = 1_024
+MIN_SALTS = 2
+MAX_SALTS = 64
+
+# The copies of a dimension should stay below this share of the rows that are joined to it.
+COPIES_SHARE = 1 / 16
 
 
 def lookup(
@@ -22,13 +25,14 @@ def lookup(
     """Join ``rows`` to a ``dimension`` that is unique by ``on`` and no larger than its inputs.
 
     A dimension within the session's broadcast limit is broadcast. A larger one is joined on
-    the key and a salt taken from the ``spread_by`` column, which divides a hot key among
-    tasks. There are as many salts as keep the dimension's copies to a quarter of ``rows``.
+    the key and a salt taken from ``spread_by``. The salt divides a hot key, and it keeps later
+    steps from relying on the join's distribution, which leaves adaptive execution free to divide
+    the key further, into tasks of any size.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    affordable = scanned_bytes(rows) // (4 * scanned_bytes(dimension) + 1)
+    affordable = int(COPIES_SHARE * scanned_bytes(rows) / (scanned_bytes(dimension) + 1))
     salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
     salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT) AS _salt")
     copies = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")

@@ -44,28 +44,18 @@ class Segments:
     """A way to cut the series that ``keys`` identify and ``order`` sorts.
 
     ``order`` holds SQL expressions, all ascending. ``before`` and ``after`` say how many rows
-    a frame may reach; if either is set, the order must be unique within a series. ``size`` is the
-    number of rows that a segment should hold; by default it suits the input and the cluster.
+    a frame may reach; if either is set, the order must be unique within a series.
 
     Choosing the cuts reads ``rows`` once, so they should be cheap to evaluate. The cuts also
     hold for any superset of ``rows`` and for any unbroken stretch of each series.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        before: int = 0,
-        after: int = 0,
-        size: int | None = None,
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, before: int = 0, after: int = 0):
         self.keys = list(keys)
         fields = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
         self._place = f"({order[0]})" if len(order) == 1 else f"struct({fields})"
         self._before, self._after = before, after
-        self._cuts, self._most_cuts = self._choose_cuts(rows, _segment_rows(rows, size))
+        self._cuts, self._most_cuts = self._choose_cuts(rows)
         self._unit = [*keys, SEGMENT] if self.any_cut else self.keys
         self.window = Window.partitionBy(*self._unit).orderBy(*map(F.expr, order))
 
@@ -116,10 +106,6 @@ class Segments:
         """The rows of only those series that are cut."""
         return self._join(rows, self._cuts.select(*self.keys), self.keys, "left_semi")
 
-    def whole_series(self, rows: DataFrame) -> DataFrame:
-        """The rows of only those series that are short enough to stay in one piece."""
-        return self._join(rows, self._cuts.select(*self.keys), self.keys, "left_anti")
-
     def attach(self, placed: DataFrame, per_segment: DataFrame) -> DataFrame:
         """Add columns that have one row per segment of a cut series; other rows get nulls."""
         return self._join(placed, per_segment, self._unit, "left")
@@ -149,8 +135,9 @@ class Segments:
             .select(*self._unit, total.over(earlier).alias("_earlier"), total.over(overall).alias("_overall"))
         )
 
-    def _choose_cuts(self, rows: DataFrame, size: int | None) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """One row per cut series with its sorted ``_cuts``, and the greatest number of them."""
+        size = _segment_rows(rows)
         while size:
             cuts = self._cuts_every(rows, max(size, 2 * (self._before + self._after)))
             chosen = cuts.toArrow()
@@ -220,7 +207,7 @@ class Segments:
         return joined.drop(*renamed.values())
 
 
-def _segment_rows(rows: DataFrame, wanted: int | None) -> int | None:
+def _segment_rows(rows: DataFrame) -> int | None:
     """How many rows a segment should hold; ``None`` if the input is too small to be worth cutting."""
     spark = rows.sparkSession
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
@@ -231,4 +218,4 @@ def _segment_rows(rows: DataFrame, wanted: int | None) -> int | None:
         return None
     total = rows.count() if scanned >= _UNKNOWN_BYTES else scanned // TYPICAL_ROW_BYTES
     share = total // (spark.sparkContext.defaultParallelism * SEGMENTS_PER_CORE)
-    return max(wanted or min(share, MAX_SEGMENT_ROWS), MIN_SEGMENT_ROWS, total // MAX_CUTS)
+    return max(min(share, MAX_SEGMENT_ROWS), MIN_SEGMENT_ROWS, total // MAX_CUTS)

@@ -17,11 +17,13 @@ from barsignals.operators.joins import lookup
 from barsignals.operators.segments import Segments
 from barsignals.sources.scratch import materialize, reusable
 
-# Series of up to about this many events are walked in one piece.
-WALKED_EVENTS = 500_000
+# A series with more events than this is never held in one piece.
+LONGEST_WALK = 500_000
 
 
-def throttle(events: DataFrame, keys: Sequence[str], time: str, silence: timedelta) -> DataFrame:
+def throttle(
+    events: DataFrame, keys: Sequence[str], time: str, silence: timedelta, longest_walk: int = LONGEST_WALK
+) -> DataFrame:
     """The events that come at least ``silence`` after the last one of their series that passed.
 
     Adds ``sequence``, their number from 1, and ``suppressed``, the events held back after each.
@@ -29,15 +31,12 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, silence: timedel
     """
     if silence <= timedelta(0):
         raise ValueError("The silence must be positive.")
-    timed = reusable(events).selectExpr(f"unix_micros({time}) AS _at", "*")
-    series = Segments(timed, keys, ["_at"], size=WALKED_EVENTS)
-    if series.any_cut:
-        passed = _walk(series.whole_series(timed), keys, micros(silence)).unionByName(
-            _jump(series, series.cut_series(timed), micros(silence))
-        )
-    else:
-        passed = _walk(timed, keys, micros(silence))
-    return passed.drop("_at")
+    timed = materialize(events).selectExpr(f"unix_micros({time}) AS _at", "*")
+    long_series = reusable(timed.groupBy(*keys).count().where(f"count > {longest_walk}"))
+    if long_series.isEmpty():
+        return _walk(timed, keys, micros(silence)).drop("_at")
+    short, long = (lookup(timed, long_series, keys, how, spread_by="_at") for how in ("left_anti", "left_semi"))
+    return _walk(short, keys, micros(silence)).unionByName(_jump(long, keys, micros(silence))).drop("_at")
 
 
 def _walk(events: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
@@ -57,9 +56,8 @@ def _walk(events: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
     )
 
 
-def _jump(series: Segments, events: DataFrame, silence: int) -> DataFrame:
-    keys = series.keys
-    numbered = materialize(series.numbered(events, "_here"))
+def _jump(events: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
+    numbered = materialize(Segments(events, keys, ["_at"]).numbered(events, "_here"))
     # Each event probes the last instant of its silence; doubled times put probes after events.
     timeline = numbered.selectExpr(
         *keys, "_here", f"stack(2, 2 * _at, false, 2 * (_at + {silence}) - 1, true) AS (_tick, _probe)"

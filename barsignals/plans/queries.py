@@ -18,12 +18,15 @@ def warehouse_setup(spark: SparkSession, folder: str, *, warehouse: str | None =
     return upkeep.set_up(Warehouse(spark, warehouse), inputs.tickers, inputs.raw_prices, inputs.alert_history)
 
 
-def transform_and_test(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
+def transform_and_test(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, raw: str | None = None, mart: str | None = None
+) -> DataFrame:
     """Rebuild the three marts, test what was written, and report every test.
 
-    The raw tables are the warehouse's own or, if it has none, those of the data folder.
+    The raw tables are the warehouse's own or, if it has none, those of the data folder. ``raw``
+    and ``mart`` place those two layers outside the warehouse's root.
     """
-    tables = Warehouse.starting_from(Inputs(spark, folder), warehouse)
+    tables = Warehouse.starting_from(Inputs(spark, folder), warehouse, raw=raw, mart=mart)
     cycle.rebuild_marts(tables)
     return cycle.check_marts(tables)
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,24 +49,21 @@ def set_up(warehouse: Warehouse, tickers: DataFrame, stored: DataFrame, history:
 def prepare_partitions(mart: Table, run_date: date, months: int = REQUIRED_MONTHS) -> DataFrame:
     """Register the missing ones among the coming ``months``, and describe all partitions."""
     created = mart.add_partitions(month_name(month_start(run_date, ahead)) for ahead in range(months))
-    actions = [(month, "create" if month in created else "keep") for month in mart.partitions()]
-    partitions = mart.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(map(list, actions)))))
+    existing = mart.partitions()
+    actions = ["create" if month in created else "keep" for month in existing]
+    partitions = mart.spark.createDataFrame(pa.table({"month": existing, "action": actions}))
     held = (
         mart.read()
         .groupBy(utc_month("fetched_at").alias("month"))
         .agg(F.expr("count(1) AS bars"), F.expr("count(DISTINCT ticker_id) AS tickers"))
     )
-    return (
-        partitions.selectExpr("col[0] AS month", "col[1] AS action")
-        .join(held, "month", "left")
-        .selectExpr(
-            "concat('fact_prices_', month) AS partition_name",
-            "make_date(left(month, 4), right(month, 2), 1) AS from_date",
-            "add_months(from_date, 1) AS to_date",
-            "coalesce(bars, 0) AS bars",
-            "coalesce(tickers, 0) AS tickers",
-            "action",
-        )
+    return partitions.join(held, "month", "left").selectExpr(
+        "concat('fact_prices_', month) AS partition_name",
+        "to_date(month, 'yyyy_MM') AS from_date",
+        "add_months(from_date, 1) AS to_date",
+        "coalesce(bars, 0) AS bars",
+        "coalesce(tickers, 0) AS tickers",
+        "action",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsignals.functions.clock import HOUR, shifted
 from barsignals.ingest.tickers import with_ticker_id
 from barsignals.ingest.watermarks import ROUTINE_DEPTH
-from barsignals.market.resampling import usable_trades
+from barsignals.market.resampling import before_first_trade, usable_trades
 from barsignals.market.sessions import Slots
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import with_latest_bar
@@ -76,7 +76,8 @@ def reconcile_trades(
 ) -> DataFrame:
     """Per valid bar with trades: their number, shares and mean price, and those outside its range."""
     listed = reusable(with_ticker_id(usable_trades(trades), tickers, spread_by="trade_id"))
-    ranges = bars.selectExpr("ticker_id", "fetched_at", "high", "low", "volume")
+    within_reach = bars.where(F.expr("fetched_at") > before_first_trade(trades, interval))
+    ranges = within_reach.selectExpr("ticker_id", "fetched_at", "high", "low", "volume")
     return (
         with_latest_bar(listed, ranges, F.expr("traded_at"), tiebreak="trade_id")
         .where(F.expr("traded_at") < shifted("bar.fetched_at", interval))

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barsignals.operators.joins import lookup
 
@@ -41,7 +40,7 @@ class UniqueKey:
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """Fails for each row whose key ``parent`` lacks."""
 
     key: Sequence[str]
@@ -58,7 +57,7 @@ class Reference:
         return orphans.selectExpr("coalesce(sum(count), 0) AS failures")
 
 
-Rule = RowRule | UniqueKey | Reference
+Rule = RowRule | UniqueKey | ForeignKey
 
 
 def not_null(*columns: str) -> list[RowRule]:

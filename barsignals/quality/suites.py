@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from barsignals.marts.alerts import ALERT_TYPES
 from barsignals.operators.joins import lookup
 from barsignals.quality.rules import (
-    Reference,
+    ForeignKey,
     RowRule,
     Suite,
     UniqueKey,
@@ -33,13 +33,13 @@ def mart_suites(prices: DataFrame, indicators: DataFrame, alerts: DataFrame, tic
         *not_null(*BAR_KEY, "rsi_14"),
         RowRule("rsi_range", "rsi_14 NOT BETWEEN 0 AND 100"),
         UniqueKey(BAR_KEY),
-        Reference(BAR_KEY, prices),
+        ForeignKey(BAR_KEY, prices),
     ]
     alert_rules = [
         *not_null(*BAR_KEY),
         accepted_values("alert_type", ALERT_TYPES),
         UniqueKey(ALERT_KEY),
-        Reference(["ticker_id"], tickers),
+        ForeignKey(["ticker_id"], tickers),
     ]
     return [
         Suite("fact_prices", prices, price_rules),
@@ -56,13 +56,13 @@ def ticker_constraints(tickers: DataFrame) -> Suite:
 
 def stored_bar_constraints(stored: DataFrame, tickers: DataFrame) -> Suite:
     """What a database would enforce on the stored bars."""
-    keys = [UniqueKey(["id"], "unique_id"), UniqueKey(BAR_KEY), Reference(["ticker_id"], tickers)]
+    keys = [UniqueKey(["id"], "unique_id"), UniqueKey(BAR_KEY), ForeignKey(["ticker_id"], tickers)]
     return Suite("stg_prices", stored, [*_required(schemas.RAW_PRICES), *keys])
 
 
 def alert_history_constraints(history: DataFrame, tickers: DataFrame) -> Suite:
     """What a database would enforce on the logged alerts."""
-    keys = [UniqueKey(["alert_id"], "unique_id"), Reference(["ticker_id"], tickers)]
+    keys = [UniqueKey(["alert_id"], "unique_id"), ForeignKey(["ticker_id"], tickers)]
     return Suite("fact_alerts", history, [*_required(schemas.ALERT_HISTORY), *keys])
 
 

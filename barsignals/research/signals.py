@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -11,15 +12,9 @@ from barsignals.functions.fixed_point import ticks
 from barsignals.ingest.tickers import with_ticker_id
 from barsignals.market.resampling import usable_trades
 from barsignals.marts.alerts import EVERY_BAR, RULES, raise_alerts, with_tested_indicators
-from barsignals.marts.indicators import (
-    BANDS,
-    LOOKBACK,
-    RSI,
-    VOLUME_ZSCORE,
-    bars_with_indicators,
-    with_indicators,
-)
-from barsignals.operators.ordering import along_history, with_latest_bar
+from barsignals.marts.indicators import BANDS, LOOKBACK, RSI, VOLUME_ZSCORE, with_indicators
+from barsignals.operators.ordering import along_history, newest_bars, with_latest_bar
+from barsignals.operators.segments import Segments
 from barsignals.sources.scratch import reusable
 
 # One hourly bar, one trading day and one trading week.
@@ -88,9 +83,15 @@ def threshold_sweep(bars: DataFrame) -> DataFrame:
 def signals_at_trades(
     trades: DataFrame, tickers: DataFrame, bars: DataFrame, interval: timedelta = HOUR
 ) -> DataFrame:
-    """Each trade with the indicators of its ticker's latest bar that had already ended."""
+    """Each trade with the indicators of its ticker's latest bar that had already ended.
+
+    Of the history before the first trade, only the last bar and its lookback are evaluated.
+    """
     listed = reusable(with_ticker_id(usable_trades(trades), tickers, spread_by="trade_id"))
-    indicators = bars_with_indicators(bars, [RSI, BANDS])
+    is_recent = F.expr("fetched_at") > before_first_trade(trades, interval)
+    recent, lead_in = bars.where(is_recent), newest_bars(bars.where(~is_recent), LOOKBACK + 1)
+    history = Segments(recent, ["ticker_id"], ["fetched_at"], before=LOOKBACK)
+    indicators = history.apply(recent.unionByName(lead_in), partial(with_indicators, families=[RSI, BANDS]))
     known = reusable(indicators.selectExpr("ticker_id", "fetched_at", "rsi_14", "bb_upper", "bb_lower"))
     band_side = """CASE WHEN price > bar.bb_upper THEN 'above'
                         WHEN price < bar.bb_lower THEN 'below'

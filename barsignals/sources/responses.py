@@ -1,6 +1,6 @@
 """The provider's raw JSON answers: what kind each one is, and the bars inside the good ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.sources import schemas
@@ -19,7 +19,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     JSON object with a known status.
     """
     failed = "answer.status = 'error'"
-    return responses.select("response_id", "symbol", _parsed_body().alias("answer")).selectExpr(
+    return _with_answer(responses).selectExpr(
         "response_id",
         "symbol",
         f"""CASE WHEN answer.status = 'ok' THEN IF(array_size(answer.values) > 0, 'ok', 'empty')
@@ -37,7 +37,7 @@ def response_bars(responses: DataFrame) -> DataFrame:
     """One text row per bar of each good response, with its ``position`` counted from 1."""
     carried = [name for name in responses.columns if name != "body"]
     return (
-        responses.select(*carried, _parsed_body().alias("answer"))
+        _with_answer(responses)
         .select(*carried, F.posexplode(F.expr("IF(answer.status = 'ok', answer.values, NULL)")))
         .select(
             *carried,
@@ -48,12 +48,13 @@ def response_bars(responses: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_body() -> Column:
-    """The body as a struct, or null unless it is exactly one well-formed JSON object.
+def _with_answer(responses: DataFrame) -> DataFrame:
+    """Add ``answer``: the body as a struct, or null unless it is exactly one well-formed JSON object.
 
     Spark stops reading at the end of the first value and would accept any text after it. The
     body is therefore read as the first element of an array whose second is a known mark.
     """
     framed = F.concat(F.lit("["), "body", F.lit(f',{{"status":"{_END_MARK}"}}]'))
-    values = F.from_json(framed, f"ARRAY<{_BODY}>", _STRICT_JSON)
-    return F.when((F.array_size(values) == 2) & (F.get(values, 1).status == _END_MARK), values[0])
+    parsed = responses.withColumn("_read", F.from_json(framed, f"ARRAY<{_BODY}>", _STRICT_JSON))
+    complete = f"array_size(_read) = 2 AND get(_read, 1).status = '{_END_MARK}'"
+    return parsed.selectExpr(*responses.columns, f"IF({complete}, _read[0], NULL) AS answer")

@@ -14,6 +14,7 @@ lists what a retention policy may expire. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -60,6 +61,10 @@ class _Version:
     rewritten: list[str] = field(default_factory=list)
     batch: int = -1
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.folders and not self.adopted
+
 
 @dataclass(frozen=True)
 class Table:
@@ -101,6 +106,11 @@ class Table:
         """The table's rows. With ``partitions``, no other folder is even listed."""
         return self._read(self._current(), partitions)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions in which the keys of ``rows`` can lie."""
+        current = self._current()
+        return self._read(current, () if current.is_empty else self.partitions_of(rows))
+
     def create(self, adopt: str | None = None) -> None:
         """Publish the table if it is absent: empty, or with the Parquet files at ``adopt``.
 
@@ -142,19 +152,30 @@ class Table:
         stored = self._read(current, None).selectExpr(*self.key)
         self._add(current, rows.join(stored, list(self.key), "left_anti"))
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, rewriting only the partitions that they fall into.
 
-        ``rows`` is read more than once, so it should be cheap to evaluate.
+        A caller that knows which of them are stored already passes those as ``replacing``; partitions
+        that merely gain rows are then not rewritten. Both are read more than once.
         """
         current = self._current()
-        if not current.folders and not current.adopted:
+        if current.is_empty:
             self._add(current, rows, batch)
             return
-        touched = self.partitions_of(rows) if self.partitioning else None
-        others = self._read(current, touched).join(rows.selectExpr(*self.key), list(self.key), "left_anti")
+        keys = (rows if replacing is None else replacing).selectExpr(*self.key)
+        touched = self.partitions_of(keys) if self.partitioning else None
+        others = self._read(current, touched).join(keys, list(self.key), "left_anti")
         self._add(_without(current, touched), others.unionByName(rows.selectExpr(*self.columns)), batch)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        current = self._current()
+        folders = Counter(map(_partition_of, current.folders))
+        scattered = [partition for partition, count in folders.items() if count > 1]
+        if scattered:
+            partitions = scattered if self.partitioning else None
+            self._add(_without(current, partitions), self._read(current, partitions))
+
     def retired_folders(self) -> list[str]:
         """The folders that the current version does not use, a running write's included."""
         live = set(self._current().folders)
@@ -258,4 +279,5 @@ def _new_write() -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in a folder's second level; empty in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]

@@ -61,9 +61,9 @@ class Warehouse:
         self.test_failures = Table(spark, f"{audit}/test_failures", _VIOLATIONS, ("model", "test", "record"))
 
     @classmethod
-    def starting_from(cls, inputs: Inputs, root: str | None = None) -> "Warehouse":
+    def starting_from(cls, inputs: Inputs, root: str | None = None, **layers: str | None) -> "Warehouse":
         """A warehouse whose raw tables, where still absent, adopt the tickers and bars of ``inputs``."""
-        warehouse = cls(inputs.spark, root)
+        warehouse = cls(inputs.spark, root, **layers)
         warehouse.tickers.create(adopt=inputs.path("tickers"))
         warehouse.stored_bars.create(adopt=inputs.path("raw_prices"))
         return warehouse

@@ -60,8 +60,7 @@ class ContinuousIngest(StreamJob):
         )
 
     def _newer_than_applied(self, offered: DataFrame) -> DataFrame:
-        applied = self.applied.read(self.applied.partitions_of(offered))
-        highest = applied.groupBy(*BAR_KEY).agg(F.expr("max(feed_id) AS applied_id"))
+        highest = self.applied.read_near(offered).groupBy(*BAR_KEY).agg(F.expr("max(feed_id) AS applied_id"))
         compared = keep_highest(offered, BAR_KEY, "feed_id").join(highest, list(BAR_KEY), "left")
         return compared.where("applied_id IS NULL OR feed_id > applied_id").drop("applied_id")
 
@@ -122,7 +121,7 @@ class FeedHealth(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.ledger.append(typed_bars(rows).selectExpr("*", "IF(is_clean, fetched_at, NULL) AS bar_at"), batch)
         hours = reusable(rows.select("hour_start").distinct())
-        seen = self.ledger.read(self.ledger.partitions_of(hours))
+        seen = self.ledger.read_near(hours)
         distinct_rows = lookup(seen, hours, "hour_start", spread_by="feed_id").groupBy(*seen.columns).count()
         figures = distinct_rows.groupBy("hour_start").agg(
             F.expr("sum(count) AS rows_received"),

@@ -4,8 +4,9 @@ After a stop, Spark replays the unfinished batch under the same number. Tables r
 number that they took, so a job writes its tables one after the other and a replay does only
 what is left.
 
-What a job must remember lies in tables as well, rather than in Spark's per-key state. A batch
-is then an ordinary job, which can divide a hot ticker among many tasks.
+Spark's own state is used for plain aggregates, which fold a hot key before the shuffle. Its other
+stateful operators send all rows of a key to one task. What a job must remember beyond aggregates
+therefore lies in tables, and a batch is an ordinary job that can divide a hot ticker.
 """
 
 from abc import ABC, abstractmethod
@@ -21,6 +22,8 @@ from barsignals.sources.warehouse import Warehouse
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in ``streams/<name>`` of a warehouse."""
 
+    output_mode = "append"
+
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.folder = f"{warehouse.root}/streams/{name}"
@@ -38,7 +41,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self._apply_and_tidy)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -13,7 +13,7 @@ from barsignals.sources.inputs import Inputs
 from barsignals.sources.warehouse import Warehouse
 from barsignals.streaming.calls import DeliveryWatch, calls_and_arrivals
 from barsignals.streaming.feed import ContinuousIngest, FeedHealth, PriceBoard
-from barsignals.streaming.signals import LiveAlerts, LiveIndicators
+from barsignals.streaming.signals import LiveAlerts, LiveIndicators, LiveWatermarks
 from barsignals.streaming.trades import LiveBars
 
 
@@ -70,6 +70,15 @@ def stream_hourly_bars(
     return job.bars.read().drop("first_trade", "last_trade")
 
 
+def stream_watermarks(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each ticker's watermark and number of stored bars current."""
+    job = LiveWatermarks(Warehouse(spark, warehouse))
+    job.drain(Inputs(spark, folder).stream("raw_prices", files_per_batch))
+    return job.marks.read()
+
+
 def stream_indicators(
     spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Indicators and alerts from a stream of stored bars, each of which comes once.
+"""Jobs over a stream of stored bars, each of which comes once.
 
-The two jobs treat late bars in opposite ways: the mart is corrected, the alert log never is.
+Indicators and alerts treat late bars in opposite ways: the mart is corrected, the log never is.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions.clock import utc_month
+from barsignals.ingest.watermarks import watermarks
 from barsignals.marts.alerts import evaluate, raise_alerts
 from barsignals.marts.indicators import LOOKBACK, indicator_facts
 from barsignals.marts.prices import valid_bars
@@ -21,6 +22,23 @@ from barsignals.streaming.job import StreamJob
 _BAR = f"{schemas.BAR_KEY}, adj_close DECIMAL(12, 4), volume BIGINT"
 
 
+class LiveWatermarks(StreamJob):
+    """Keeps ``marks``: each ticker's watermark, so that looking it up needs no scan of the stored bars."""
+
+    output_mode = "update"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "watermarks")
+        self.marks = self.table("marks", "ticker_id BIGINT, watermark TIMESTAMP, stored_bars BIGINT", ("ticker_id",))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return watermarks(stream)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        # Spark saves its state when the batch is evaluated, so that must happen exactly once.
+        self.marks.upsert(materialize(rows), batch)
+
+
 class LiveIndicators(StreamJob):
     """Keeps the warehouse's indicator mart current, however late a bar comes.
 
@@ -54,7 +72,8 @@ class LiveIndicators(StreamJob):
         spans = arrived.groupBy("ticker_id").agg(F.expr("min(month) AS first"), F.expr("max(month) AS last"))
         months = self.counts.read().join(spans, "ticker_id")
         ticker = Window.partitionBy("ticker_id").orderBy("month")
-        later, earlier = ticker.rowsBetween(1, Window.unboundedFollowing), ticker.rowsBetween(Window.unboundedPreceding, -1)
+        later = ticker.rowsBetween(1, Window.unboundedFollowing)
+        earlier = ticker.rowsBetween(Window.unboundedPreceding, -1)
         in_between = F.greatest(
             F.expr("sum(IF(month < first, bars, 0))").over(later),
             F.expr("sum(IF(month > last, bars, 0))").over(earlier),

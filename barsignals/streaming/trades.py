@@ -12,12 +12,8 @@ from barsignals.sources.table import by_day
 from barsignals.sources.warehouse import Warehouse
 from barsignals.streaming.job import StreamJob
 
-# A resent trade has the arrival time of the original, so ids need to be remembered only this long.
-RESEND_MEMORY = "1 day"
-
-_TRADE = """
-    trade_id BIGINT, symbol STRING, traded_at TIMESTAMP, received_at TIMESTAMP, price DECIMAL(12, 4),
-    shares BIGINT"""
+_ARRIVAL = "trade_id BIGINT, received_at TIMESTAMP"
+_TRADE = f"{_ARRIVAL}, symbol STRING, traded_at TIMESTAMP, price DECIMAL(12, 4), shares BIGINT"
 _BAR = """
     symbol STRING, fetched_at TIMESTAMP, open DECIMAL(12, 4), high DECIMAL(12, 4), low DECIMAL(12, 4),
     close DECIMAL(12, 4), volume BIGINT, trades BIGINT,
@@ -26,10 +22,13 @@ _BAR = """
 
 
 class LiveBars(StreamJob):
-    """Keeps ``bars`` current from trades that come in order of arrival.
+    """Keeps ``bars`` current by merging each batch's trades into them.
 
     A trade that arrives more than ``lateness`` after its bar's end goes to ``too_late`` instead.
-    That is judged from the trade's own two timestamps, so batch boundaries play no part in it.
+    That is judged from the trade's own two timestamps. A watermark would judge it by what other
+    rows had been read before, and so make the bars depend on batch boundaries.
+
+    A resent trade has the arrival time of its original, so only that day of ``seen`` is searched.
     """
 
     def __init__(self, warehouse: Warehouse, interval: timedelta = HOUR, lateness: timedelta = HOUR):
@@ -37,29 +36,32 @@ class LiveBars(StreamJob):
         self.interval, self.lateness = interval, lateness
         self.bars = self.table("bars", _BAR, ("symbol", "fetched_at"), by_day("fetched_at"))
         self.too_late = self.table("too_late", _TRADE, ("trade_id",))
+        self.seen = self.table("seen", _ARRIVAL, ("received_at", "trade_id"), by_day("received_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = stream.where(IS_USABLE).selectExpr(*TRADE_COLUMNS, "received_at")
-        return usable.withWatermark("received_at", RESEND_MEMORY).dropDuplicates(["trade_id", "received_at"])
+        return stream.where(IS_USABLE).selectExpr(*TRADE_COLUMNS, "received_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # The session of a stateful stream has no adaptive execution; the warehouse's does.
-        trades = materialize(rows, reader=self.warehouse.spark)
-        if trades.isEmpty():
-            return
-        trades = trades.withColumn("fetched_at", interval_start("traded_at", self.interval))
+        unseen = materialize(rows.distinct().join(self.seen.read_near(rows), list(self.seen.key), "left_anti"))
+        trades = unseen.withColumn("fetched_at", interval_start("traded_at", self.interval))
         in_time = F.expr("received_at") <= shifted("fetched_at", self.interval + self.lateness)
         self.too_late.append(trades.where(~in_time), batch)
 
-        single_trade_bars = trades.where(in_time).selectExpr(
-            *self.bars.key,
-            *(f"price AS {name}" for name in ("open", "high", "low", "close")),
-            "shares AS volume",
-            "1L AS trades",
-            *(f"struct(traded_at, trade_id) AS {name}" for name in ("first_trade", "last_trade")),
-        )
-        days = self.bars.partitions_of(single_trade_bars)
-        self.bars.overwrite(_combine(single_trade_bars.unionByName(self.bars.read(days))), batch, partitions=days)
+        additions = _one_bar_per_trade(trades.where(in_time))
+        days = self.bars.partitions_of(additions)
+        self.bars.overwrite(_combine(additions.unionByName(self.bars.read(days))), batch, partitions=days)
+        self.seen.append(trades, batch)
+
+
+def _one_bar_per_trade(trades: DataFrame) -> DataFrame:
+    return trades.selectExpr(
+        "symbol",
+        "fetched_at",
+        *(f"price AS {name}" for name in ("open", "high", "low", "close")),
+        "shares AS volume",
+        "1L AS trades",
+        *(f"struct(traded_at, trade_id) AS {name}" for name in ("first_trade", "last_trade")),
+    )
 
 
 def _combine(bars: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 def mapped(spark, inputs, ddl_type, expression) -> dict:
     """What an expression over the column ``given`` makes of each input."""
-    rows = frame(spark, ({"row": row, "given": given} for row, given in enumerate(inputs)), f"row INT, given {ddl_type}")
+    numbered = ({"row": row, "given": given} for row, given in enumerate(inputs))
+    rows = frame(spark, numbered, f"row INT, given {ddl_type}")
     return dict(zip(inputs, column_of(rows.select("row", expression.alias("result")), "result", "row"), strict=True))
 
 

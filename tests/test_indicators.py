@@ -66,7 +66,8 @@ def test_indicators_equal_rational_arithmetic(spark):
     levels = [(1, 3), (12_300, 1), (2**21 - 2, 1), (5_000_000, 100), (10**12 - 10, 1)]
     histories = [[(level + step * random.randint(0, 4)) * tick for _ in range(260)] for level, step in levels]
     # A lone move after three or fifteen equal prices puts both bands exactly on a tie.
-    histories += [[Decimal(base)] * flat + [base + size * tick] for base in (7, 551_221) for flat, size in ((3, 2), (15, 8))]
+    for base in (Decimal(7), Decimal(551_221)):
+        histories += [[base] * 3 + [base + 2 * tick], [base] * 15 + [base + 8 * tick]]
     bars, expected = [], []
     for ticker_id, prices in enumerate(histories):
         volumes = [2**62 * (ticker_id % 2) + random.choice([-3, 0, 0, 8]) for _ in prices]

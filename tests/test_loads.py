@@ -65,7 +65,10 @@ def test_a_merge_keeps_ids_and_can_be_repeated(spark, folder, warehouse):
 
 
 def test_catching_up_equals_ingesting_one_delivery_after_the_other(spark, awkward_folder, awkward_tables):
-    table = {(bar["ticker_id"], bar["fetched_at"]): (bar["ingested_at"], bar["close"]) for bar in awkward_tables["raw_prices"]}
+    def by_key(bars: list[dict]) -> dict:
+        return {(bar["ticker_id"], bar["fetched_at"]): (bar["ingested_at"], bar["close"]) for bar in bars}
+
+    table = by_key(awkward_tables["raw_prices"])
     delivered = run_sql(definition("delivered_bars"), awkward_folder).to_pylist()
     delivered.sort(key=itemgetter("ticker_id", "received_at", "feed_id"))
     for (ticker_id, received_at), bars in groupby(delivered, itemgetter("ticker_id", "received_at")):
@@ -75,7 +78,7 @@ def test_catching_up_equals_ingesting_one_delivery_after_the_other(spark, awkwar
                 table[ticker_id, bar["fetched_at"]] = (received_at, bar["close"])
     found = rows_of(queries.ingest_catch_up(spark, awkward_folder))
     assert len(found) == len(table) > len(awkward_tables["raw_prices"])
-    assert {(row["ticker_id"], row["fetched_at"]): (row["ingested_at"], row["close"]) for row in found} == table
+    assert by_key(found) == table
 
 
 def test_catching_up_resumes_from_what_is_stored(spark, tmp_path, warehouse, awkward_folder, awkward_tables):
@@ -93,7 +96,8 @@ def test_a_backfill_takes_the_given_symbols_and_reports_problems(spark, warehous
 
     assert {(row["ticker_id"], row["first_load"]) for row in rows_of(backfill())} == {(9, True)}
     problems = rows_of(warehouse.backfill_problems.read(), "response_id")
-    assert {("GONE", "inactive_symbol"), ("NOPE", "unknown_symbol")} <= {(row["symbol"], row["problem"]) for row in problems}
+    reported = {(row["symbol"], row["problem"]) for row in problems}
+    assert {("GONE", "inactive_symbol"), ("NOPE", "unknown_symbol")} <= reported
     assert backfill().isEmpty()
     assert rows_of(warehouse.backfill_problems.read(), "response_id") == problems
 

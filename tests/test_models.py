@@ -99,7 +99,8 @@ def test_clusters_are_tight(spark, folder, sample_folder):
 
 def test_identical_tickers_share_a_cluster(spark, tmp_path):
     bars = [bar for ticker_id in (1, 2, 3) for bar in hourly_bars([5, 6] * 10, ticker_id=ticker_id)]
-    assert column_of(queries.ticker_profile_clusters(spark, write_tables(tmp_path, raw_prices=bars)), "cluster") == [0] * 3
+    clustered = queries.ticker_profile_clusters(spark, write_tables(tmp_path, raw_prices=bars))
+    assert column_of(clustered, "cluster") == [0] * 3
 
 
 def test_a_wide_range_on_thin_volume_is_flagged_despite_a_gross_error(spark):

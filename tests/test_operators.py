@@ -116,7 +116,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, points, how):
 )
 def test_moving_moments_keep_small_differences_of_any_integers(spark, choices):
     values = Random(3).choices(choices, k=60)
-    rows = frame(spark, ({"key": 1, "step": step, "x": x} for step, x in enumerate(values)), "key INT, step INT, x LONG")
+    steps = ({"key": 1, "step": step, "x": x} for step, x in enumerate(values))
+    rows = frame(spark, steps, "key INT, step INT, x LONG")
     moments, count = MovingMoments("x", 5), "least(step + 1, 5)"
     summed = Segments(rows, ["key"], ["step"], before=4).apply(
         rows, lambda placed, window: with_moving_sums(placed, window, moments.sums)
@@ -144,8 +145,8 @@ def test_exponential_averages_remember_the_whole_history(points, series):
         assert [row[f"ema_{period}"] for row in found] == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("seconds", [40, 100_000])
-def test_throttling_matches_a_walk_through_the_events(points, series, seconds):
+@pytest.mark.parametrize(("seconds", "longest_walk"), [(40, 1_000), (40, 10), (100_000, 10)])
+def test_throttling_matches_a_walk_through_the_events(points, series, seconds, longest_walk):
     expected = []
     for key in ("hot", "short"):
         passed = []
@@ -156,7 +157,7 @@ def test_throttling_matches_a_walk_through_the_events(points, series, seconds):
                 passed.append({**row, "sequence": len(passed) + 1, "suppressed": 0})
         expected += passed
     events = points.dropna().withColumn("time", F.timestamp_seconds(F.col("step") + int(START.timestamp())))
-    found = throttle(events, ["key"], "time", timedelta(seconds=seconds))
+    found = throttle(events, ["key"], "time", timedelta(seconds=seconds), longest_walk)
     assert rows_of(found.drop("time"), "key", "step") == expected
 
 

@@ -53,6 +53,14 @@ def test_a_cycle_that_keeps_stopping_ends_as_if_it_never_had(spark, awkward_fold
     assert [json.loads(record)["ticker_id"] for record in records] == [UNLISTED_ID] * failed["failures"]
 
 
+def test_the_layers_can_lie_apart(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", tickers=[ticker(1, "AAA")], raw_prices=hourly_bars([1, 2]))
+    report = queries.transform_and_test(spark, folder, raw=str(tmp_path / "cold"), mart=str(tmp_path / "fast"))
+    assert all(column_of(report, "passed"))
+    assert (tmp_path / "cold" / "stg_prices").is_dir()
+    assert list((tmp_path / "fast" / "fact_prices").glob("*/month=2026_03/*.parquet"))
+
+
 def test_upkeep_creates_the_coming_months_once(spark, awkward_folder, warehouse):
     def created() -> list[str]:
         report = queries.monthly_partition_maintenance(

@@ -9,7 +9,8 @@ from tests.stopping import stopped_before_changing
 
 def test_a_late_bar_changes_a_return_in_a_later_month(spark, tmp_path, warehouse):
     months = ("2025-10", "2025-11", "2026-01", "2026-02")
-    folder = write_tables(tmp_path, raw_prices=[stored_bar(n, 1, at(f"{month}-15"), 10) for n, month in enumerate(months)])
+    bars = [stored_bar(n, 1, at(f"{month}-15"), 10) for n, month in enumerate(months)]
+    folder = write_tables(tmp_path, raw_prices=bars)
     queries.fact_prices(spark, folder, warehouse=warehouse.root)
     untouched = set(warehouse.prices.read(["2025_10", "2026_02"]).inputFiles())
 

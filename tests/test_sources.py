@@ -39,6 +39,16 @@ def test_an_upsert_rewrites_only_the_months_that_it_touches(table, notes):
     assert [folder[-13:] for folder in table.retired_folders()] == ["month=2026_02"]
 
 
+def test_known_inserts_rewrite_nothing_until_the_table_is_compacted(table, notes):
+    january, february = (set(table.read([month]).inputFiles()) for month in table.partitions())
+    table.upsert(notes((at("2026-02-02"), "c")), replacing=notes())
+    assert february < set(table.read(["2026_02"]).inputFiles())
+    table.compact()
+    assert len(table.read(["2026_02"]).inputFiles()) == 1
+    assert set(table.read(["2026_01"]).inputFiles()) == january
+    assert column_of(table.read(), "note") == ["a", "b", "c"]
+
+
 def test_a_reader_keeps_what_it_saw(table, notes):
     before = table.read()
     table.overwrite(notes((MARCH, "c")))

@@ -19,7 +19,8 @@ def replay(spark, tmp_path, warehouse, awkward_tables, awkward_folder):
     """Land the streamed tables in thirds: the first alone, then the others, with a stop in between."""
 
     def run(job, stop_at: str, **streamed: list[dict]) -> None:
-        folder = write_tables(tmp_path / "data", **{name: rows for name, rows in awkward_tables.items() if name not in streamed})
+        static = {name: rows for name, rows in awkward_tables.items() if name not in streamed}
+        folder = write_tables(tmp_path / "data", **static)
 
         def land(third: int) -> None:
             for name, rows in streamed.items():
@@ -70,13 +71,16 @@ def test_calls_and_rows_whichever_comes_first(replay, awkward_tables, calls_run_
     replay(queries.stream_undelivered_calls, "arrivals", fetch_calls=calls, bar_feed=feed)
 
 
-def test_hourly_bars_set_late_trades_aside(replay, awkward_tables, awkward_folder, warehouse):
-    trades = sorted(awkward_tables["trades"] * 2, key=itemgetter("received_at"))
-    replay(queries.stream_hourly_bars, "bars", trades=trades)
+def test_hourly_bars_in_any_order_set_late_trades_aside(replay, awkward_tables, awkward_folder, warehouse):
+    replay(queries.stream_hourly_bars, "seen", trades=awkward_tables["trades"])
     too_late = "received_at > date_trunc('hour', traded_at) + INTERVAL 2 HOURS"
     assert LiveBars(warehouse).too_late.read().count() == count_defined("usable_trades", awkward_folder, too_late) > 0
 
 
+def test_watermarks_in_any_order(replay, awkward_tables):
+    replay(queries.stream_watermarks, "marks", raw_prices=awkward_tables["raw_prices"])
+
+
 def test_indicators_in_any_order(replay, awkward_tables):
     replay(queries.stream_indicators, "history", raw_prices=awkward_tables["raw_prices"])
 
@@ -84,7 +88,8 @@ def test_indicators_in_any_order(replay, awkward_tables):
 def test_a_late_bar_corrects_indicators_across_sparse_months(spark, tmp_path, warehouse):
     sizes = {"2025-01": 60, "2025-02": 30, "2025-04": 48, "2025-09": 48, "2025-11": 5, "2025-12": 60}
     times = [at(f"{month}-01") + hour * HOUR for month, size in sizes.items() for hour in range(size)]
-    folder = write_tables(tmp_path / "data", raw_prices=[stored_bar(n, 1, time, 10 + n) for n, time in enumerate(times)])
+    bars = [stored_bar(n, 1, time, 10 + n) for n, time in enumerate(times)]
+    folder = write_tables(tmp_path / "data", raw_prices=bars)
     queries.stream_indicators(spark, folder, warehouse=warehouse.root)
     beyond_reach = set(warehouse.indicators.read(["2025_04", "2025_12"]).inputFiles())
 

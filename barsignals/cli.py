@@ -30,10 +30,9 @@ PACKAGES = (
 
 _OPTION_FORMS = {
     int: {"type": int},
-    int | None: {"type": int},
     float: {"type": float},
-    str | None: {"metavar": "PATH"},
-    Sequence[str] | None: {"nargs": "+"},
+    str: {"metavar": "PATH"},
+    Sequence[str]: {"nargs": "+"},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     timedelta: {"type": lambda minutes: timedelta(minutes=float(minutes)), "metavar": "MINUTES"},
 }
@@ -71,7 +70,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="the folder that holds the input tables")
         command.add_argument("--output", metavar="PATH", help="write the result there instead of showing it")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            default = datetime.now(UTC) if option.name == "run_at" else option.default
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=default, help=f"default: {default}", **_OPTION_FORMS[option.annotation])
+            _add_option(command, option)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    form = next(form for kind, form in _OPTION_FORMS.items() if option.annotation in (kind, kind | None))
+    default = datetime.now(UTC) if option.name == "run_at" else option.default
+    command.add_argument("--" + option.name.replace("_", "-"), default=default, help=f"default: {default}", **form)

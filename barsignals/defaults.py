@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 REPORT_AT = datetime(2026, 3, 28, tzinfo=UTC)
 FETCH_AT = datetime(2026, 3, 30, 14, tzinfo=UTC)
 CYCLE_AT = datetime(2026, 4, 2, 19, tzinfo=UTC)
-LOAD_AT = datetime(2026, 4, 4, tzinfo=UTC)
+MERGE_AT = datetime(2026, 4, 4, tzinfo=UTC)
 
 # Bars stored from this moment on are new to the marts.
 LAST_REFRESH = datetime(2026, 3, 27, tzinfo=UTC)

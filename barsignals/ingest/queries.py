@@ -2,12 +2,12 @@
 
 The loads write to ``warehouse``, by default a new one. Where it has no raw tables yet, they
 start from the folder's tickers and stored bars. With ``landing``, the feed is read from a
-landing area of JSON and CSV files instead of the folder.
+landing area of JSON and CSV files instead of the folder. What a load stores is stamped with ``run_at``.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,12 @@ def hourly_ingest(
     *,
     warehouse: str | None = None,
     landing: str | None = None,
-    run_at: datetime = defaults.LOAD_AT,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Store the new bars of every watchlist symbol, and report per symbol what happened."""
     inputs = Inputs(spark, folder, landing)
     tables = Warehouse.starting_from(inputs, warehouse)
-    return loads.ingest_watchlists(tables, inputs.bar_feed, inputs.watchlists, run_at)
+    return loads.ingest_watchlists(tables, inputs.bar_feed, inputs.watchlists, run_at or datetime.now(UTC))
 
 
 def ingest_catch_up(
@@ -51,14 +51,14 @@ def manual_backfill(
     *,
     warehouse: str | None = None,
     symbols: Sequence[str] | None = None,
-    run_at: datetime = defaults.LOAD_AT,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Load history from raw provider responses, for the given ``symbols`` or for all."""
     inputs = Inputs(spark, folder)
     responses = inputs.backfill_responses
     if symbols is not None:
         responses = responses.where(F.col("symbol").isin(list(symbols)))
-    return loads.backfill(Warehouse.starting_from(inputs, warehouse), responses, run_at)
+    return loads.backfill(Warehouse.starting_from(inputs, warehouse), responses, run_at or datetime.now(UTC))
 
 
 def late_bar_upsert(
@@ -67,7 +67,7 @@ def late_bar_upsert(
     *,
     warehouse: str | None = None,
     landing: str | None = None,
-    run_at: datetime = defaults.LOAD_AT,
+    run_at: datetime = defaults.MERGE_AT,
 ) -> DataFrame:
     """Merge all delivered bars into the stored table by bar time, regardless of watermarks."""
     inputs = Inputs(spark, folder, landing)
@@ -75,11 +75,12 @@ def late_bar_upsert(
 
 
 def seed_tickers(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None, run_at: datetime = defaults.LOAD_AT
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
     """Add the listed symbols that are absent to the ticker dimension, and return it."""
     inputs = Inputs(spark, folder)
-    seeded = tickers.seed(Warehouse.starting_from(inputs, warehouse), inputs.ticker_listings, run_at)
+    tables = Warehouse.starting_from(inputs, warehouse)
+    seeded = tickers.seed(tables, inputs.ticker_listings, run_at or datetime.now(UTC))
     return seeded.selectExpr("symbol", "* EXCEPT (symbol, created_at)")
 
 

@@ -38,11 +38,11 @@ def price_facts(bars: DataFrame) -> DataFrame:
 
 
 def create_staging_views(stored: DataFrame) -> DataFrame:
-    """Offer ``stg_prices`` and ``int_price_with_returns`` to SQL users, and return the latter."""
+    """Offer ``staged_prices`` and ``staged_returns`` to SQL users, and return the latter."""
     bars = valid_bars(stored)
     with_returns = price_facts(bars)
-    bars.createOrReplaceTempView("stg_prices")
-    with_returns.createOrReplaceTempView("int_price_with_returns")
+    bars.createOrReplaceTempView("staged_prices")
+    with_returns.createOrReplaceTempView("staged_returns")
     return with_returns
 
 

@@ -39,7 +39,7 @@ def surroundings(bars: DataFrame, reach: int) -> DataFrame:
     sided = lookup(bars, reusable(spans), "ticker_id").selectExpr(
         *bars.columns, "CASE WHEN fetched_at < _first THEN -1 WHEN fetched_at > _last THEN 1 END AS _side"
     )
-    outwards = F.expr("_side * unix_micros(fetched_at)")
+    outwards = "_side * unix_micros(fetched_at)"
     margins = first_rows(sided.where("_side IS NOT NULL"), ["ticker_id", "_side"], [outwards], reach)
     return sided.where("_side IS NULL").unionByName(margins).drop("_side")
 

@@ -30,20 +30,24 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str = "_place"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, place: str = "_place"
 ) -> DataFrame:
-    """Each key's first ``count`` rows and, if named, their ``place`` from 1.
+    """Each key's first ``count`` rows by the ``order`` expressions and, if named, their ``place`` from 1.
 
-    For counts below 1,000 Spark applies the limit in every task before it shuffles, so a hot
-    key never gathers in one place.
+    Spark applies a small limit in every task before it shuffles, so a hot key never gathers in one
+    place. For a larger one it does not, and the series are cut instead.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(ranking)).where(f"{place} <= {count}").drop("_place")
+    if count < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranking = Window.partitionBy(*keys).orderBy(*map(F.expr, order))
+        placed = rows.withColumn(place, F.row_number().over(ranking))
+    else:
+        placed = Segments(rows, keys, order).numbered(rows, place)
+    return placed.where(f"{place} <= {count}").withColumn(place, F.expr(f"CAST({place} AS INT)")).drop("_place")
 
 
 def newest_bars(bars: DataFrame, count: int, place: str = "_place") -> DataFrame:
     """Each ticker's newest ``count`` bars."""
-    return first_rows(bars, ["ticker_id"], [F.desc("fetched_at")], count, place)
+    return first_rows(bars, ["ticker_id"], [NEWEST_FIRST], count, place)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

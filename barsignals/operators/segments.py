@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsignals.sources.sizing import SMALL_BYTES, scanned_bytes
+from barsignals.sources.sizing import is_small, scanned_bytes
 
 SEGMENT = "_segment"
 
@@ -213,9 +213,9 @@ def _segment_rows(rows: DataFrame) -> int | None:
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    scanned = scanned_bytes(rows)
-    if scanned <= SMALL_BYTES:
+    if is_small(rows):
         return None
+    scanned = scanned_bytes(rows)
     total = rows.count() if scanned >= _UNKNOWN_BYTES else scanned // TYPICAL_ROW_BYTES
     share = total // (spark.sparkContext.defaultParallelism * SEGMENTS_PER_CORE)
     return max(min(share, MAX_SEGMENT_ROWS), MIN_SEGMENT_ROWS, total // MAX_CUTS)

@@ -28,10 +28,8 @@ def biggest_movers(bars: DataFrame, tickers: DataFrame, count: int = MOVERS_SHOW
     """Each day's ``count`` biggest gainers and losers. Ties go to the lower ticker id."""
     moves = with_day_return(last_of_day(bars, "adj_close")).where("day_return != 0")
     sided = _of_active(moves, tickers, "symbol").selectExpr("*", "IF(day_return > 0, 'gainer', 'loser') AS side")
-    order = [F.expr("-abs(day_return)"), F.expr("ticker_id")]
-    return first_rows(sided, ["trade_date", "side"], order, count, place="place").selectExpr(
-        "trade_date", "side", "place", "ticker_id", "symbol", "adj_close", "day_return"
-    )
+    top = first_rows(sided, ["trade_date", "side"], ["-abs(day_return)", "ticker_id"], count, place="place")
+    return top.selectExpr("trade_date", "side", "place", "ticker_id", "symbol", "adj_close", "day_return")
 
 
 def breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:

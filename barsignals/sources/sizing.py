@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # An eighth of Spark's default input split: one task takes this much in its stride.
 SMALL_BYTES = 16 * 2**20
+SMALL_BYTES_SETTING = "spark.barsignals.smallBytes"
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -14,7 +15,7 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the inputs are too small for skew or repeated work to matter."""
-    return scanned_bytes(rows) <= SMALL_BYTES
+    return scanned_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

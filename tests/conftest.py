@@ -1,24 +1,25 @@
 """A small local session, and the data folders that the tests read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from barsignals.operators.segments import SEGMENT_ROWS_SETTING
 from barsignals.session import build_session
 from barsignals.sources.inputs import SCHEMAS
 from barsignals.sources.warehouse import Warehouse
 from tests import awkward
 from tests.building import write_tables
+from tests.settings import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
@@ -33,34 +34,15 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark) -> Iterator:
-    """A function that changes session settings for one test."""
-    original = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def configure(spark) -> Iterator[Callable]:
+    """A function that changes session settings for the rest of a test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: cut series and salted joins, in a foreign time zone."""
-    configure(
-        {
-            SEGMENT_ROWS_SETTING: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -1,24 +1,33 @@
-"""Every job that has a SQL definition returns what that says."""
+"""Every job that has a SQL definition returns what that says, on sample, awkward and empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from barsignals.cli import jobs
 from barsignals.definitions import defined_names
 from tests.comparing import assert_as_defined
+from tests.settings import AS_IF_LARGE, configured
 
 JOBS = jobs()
-
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
+SETTINGS = {"sample_folder": {}, "awkward_folder": AS_IF_LARGE, "empty_folder": {}}
 
 
-def test_on_sample_tables(spark, sample_folder, name):
-    assert_as_defined(JOBS[name](spark, sample_folder), name, sample_folder)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected jobs' comparisons. Small jobs mostly wait for planning, so several run side by side."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
+    def compare(name: str) -> None:
+        assert_as_defined(JOBS[name](spark, folder), name, folder)
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_with_the_work_divided(spark, awkward_folder, name):
-    assert_as_defined(JOBS[name](spark, awkward_folder), name, awkward_folder)
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_as_defined(JOBS[name](spark, empty_folder), name, empty_folder)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
+def test_result_is_as_defined(comparisons, name):
+    comparisons[name].result()

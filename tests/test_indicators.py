@@ -120,5 +120,5 @@ def test_a_histogram_that_rests_on_zero_does_not_cross(spark):
 
 def test_staging_views_pass_over_invalid_bars(spark):
     create_staging_views(frame(spark, hourly_bars([10, 0, 99, 11], [1, 1, None, 1]), schemas.RAW_PRICES))
-    assert column_of(spark.table("stg_prices"), "adj_close") == [10, 11]
-    assert column_of(spark.table("int_price_with_returns"), "daily_return", "fetched_at") == [None, 0.1]
+    assert column_of(spark.table("staged_prices"), "adj_close") == [10, 11]
+    assert column_of(spark.table("staged_returns"), "daily_return", "fetched_at") == [None, 0.1]

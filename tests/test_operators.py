@@ -14,7 +14,7 @@ from barsignals.operators.components import component_roots
 from barsignals.operators.correlation import correlated_pairs
 from barsignals.operators.joins import lookup
 from barsignals.operators.moving import MovingMoments, with_moving_sums
-from barsignals.operators.ordering import number_all
+from barsignals.operators.ordering import first_rows, number_all
 from barsignals.operators.segments import SEGMENT, Segments
 from barsignals.operators.smoothing import with_exponential_averages
 from barsignals.operators.throttle import throttle
@@ -103,6 +103,14 @@ def test_all_rows_are_numbered_without_gaps(points):
     assert column_of(numbered, "position", "step", "key") == list(range(1, sum(LENGTHS.values()) + 1))
 
 
+@pytest.mark.parametrize("early_limit", [1_000, 50])
+def test_first_rows_with_and_without_an_early_limit(points, series, configure, early_limit):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": early_limit})
+    assert rows_of(first_rows(points, ["key"], ["-step"], 100, "place"), "key", "place") == [
+        {**row, "place": place} for rows in series.values() for place, row in enumerate(rows[::-1][:100], 1)
+    ]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, points, how):
     labels = frame(spark, [{"key": "hot", "label": 1}, {"key": "absent", "label": 2}], "key STRING, label INT")

@@ -93,7 +93,7 @@ def refresh_indicators(mart: Table, bars: DataFrame) -> DataFrame:
 def alerts_near_new_bars(bars: DataFrame) -> DataFrame:
     """The current alerts of all affected bars. Those of the other bars are what they were."""
     affected = recompute_affected(bars.selectExpr(*_SIGNAL_INPUTS), with_tested_indicators, LOOKBACK)
-    return raise_alerts(affected).selectExpr(*ALERT_COLUMNS)
+    return materialize(raise_alerts(affected).selectExpr(*ALERT_COLUMNS))
 
 
 def log_alerts(log: Table, alerts: DataFrame, run: int) -> None:

@@ -20,10 +20,9 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     stars = edges.selectExpr(
         f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS root"
     ).where("node != root")
-    while True:
+    while not _is_star_forest(stars):
         stars = materialize(_small_star(_large_star(stars)))
-        if _is_star_forest(stars):
-            return stars
+    return stars
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

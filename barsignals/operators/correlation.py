@@ -1,10 +1,13 @@
-"""Finding all strongly correlated pairs of series in a group, without making a row per pair.
+"""Finding the strongly correlated series within each group, without making a row per possible pair.
 
 Each pair is correlated over its own shared days, so no index can rule pairs out beforehand and
-stay exact. Instead a group is dealt into blocks of bounded size, and each task takes two blocks.
-It screens them with a few matrix products and settles the survivors one by one with the stable
-two-pass formula. Only the pairs that qualify ever become rows, and a group of any size spreads
-over the whole cluster.
+stay exact. Instead a group is dealt into blocks of bounded size, and each task takes a tile of two
+blocks. It screens them with a few matrix products and settles the survivors with the stable
+two-pass formula. A group of any size thus spreads over the whole cluster.
+
+Both searches take ``points`` with the columns ``group``, ``id``, ``day`` (an integer) and ``value``,
+one row per id and day. Two series are linked if they share ``min_days`` days, on which neither is
+constant and their Pearson correlation reaches ``min_correlation``.
 """
 
 import sys
@@ -12,7 +15,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barsignals.operators.joins import lookup
@@ -20,8 +23,10 @@ from barsignals.sources.scratch import reusable
 
 BLOCK_SERIES = 2_000
 
-_PAIRS = "id_a BIGINT, id_b BIGINT, group STRING, days BIGINT, correlation DOUBLE"
+# A task works through its tile in steps of these sizes, which bound its memory.
+_SERIES_PER_STEP = 256
 _PAIRS_PER_STEP = 4_096
+
 _SCREENING_MARGIN = 1e-4
 _ILL_CONDITIONED = 1e-8
 
@@ -32,38 +37,53 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def correlated_pairs(
     points: DataFrame, min_correlation: float, min_days: int, block_series: int = BLOCK_SERIES
 ) -> DataFrame:
-    """The pairs ``id_a < id_b`` of one group whose Pearson correlation reaches ``min_correlation``.
+    """The linked pairs ``id_a < id_b``, with their ``group``, shared ``days`` and ``correlation``."""
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        return _linked_pairs(tile, min_correlation, min_days).assign(group=tile["group"].iloc[0])
+
+    columns = "id_a BIGINT, id_b BIGINT, group STRING, days BIGINT, correlation DOUBLE"
+    return _tiles(points, block_series).applyInPandas(search, columns)
+
+
+def condensed_links(
+    points: DataFrame, min_correlation: float, min_days: int, block_series: int = BLOCK_SERIES
+) -> DataFrame:
+    """The same graph with one row per linked ``id`` and tile, however many pairs there are.
 
-    ``points`` has the columns ``group``, ``id``, ``day`` (an integer) and ``value``, with one row
-    per id and day. A pair needs ``min_days`` shared days, on which neither series is constant.
+    ``hub`` is the lowest id to which the tile connects it, and ``links`` counts its pairs in the tile.
     """
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        return _condense(_linked_pairs(tile, min_correlation, min_days))
+
+    return _tiles(points, block_series).applyInPandas(search, "id BIGINT, hub BIGINT, links BIGINT")
+
+
+def _tiles(points: DataFrame, block_series: int) -> GroupedData:
     series = reusable(
         points.groupBy("group", "id")
         .agg(F.expr("collect_list(struct(day, value)) AS points"))
-        .where(f"size(points) >= {min_days}")
         .selectExpr("group", "id", "points.day AS days", "points.value AS values")
     )
     blocks = series.groupBy("group").agg(F.expr(f"ceil(count(1) / {block_series}) AS blocks"))
-    dealt = lookup(series, blocks, "group", spread_by="id").selectExpr(
+    dealt = lookup(series, reusable(blocks), "group", spread_by="id").selectExpr(
         "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner"
     )
-    tiles = dealt.selectExpr(
-        "group", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "id", "days", "values"
-    )
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _search_tile(tile, min_correlation, min_days)
-
-    return tiles.groupBy("group", "low", "high").applyInPandas(search, _PAIRS)
+    paired = dealt.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    # A tile is few bytes but much arithmetic, so adaptive execution must not merge the tasks by size.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return paired.repartition(tasks, "group", "low", "high").groupBy("group", "low", "high")
 
 
-def _search_tile(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.DataFrame:
+def _linked_pairs(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.DataFrame:
     days, columns = np.unique(np.concatenate(tile["days"].to_list()), return_inverse=True)
     matrix = np.full((len(tile), len(days)), np.nan)
     matrix[np.repeat(np.arange(len(tile)), tile["days"].map(len)), columns] = np.concatenate(tile["values"].to_list())
 
     left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low", "high"))
-    promising = _screen(matrix[left], matrix[right], min_correlation, min_days)
+    steps = np.array_split(left, len(left) // _SERIES_PER_STEP + 1)
+    promising = np.vstack([_screen(matrix[step], matrix[right], min_correlation, min_days) for step in steps])
     on_diagonal = tile["low"].iloc[0] == tile["high"].iloc[0]
     in_left, in_right = np.nonzero(np.triu(promising, 1) if on_diagonal else promising)
     first, second = left[in_left], right[in_right]
@@ -73,15 +93,9 @@ def _search_tile(tile: pd.DataFrame, min_correlation: float, min_days: int) -> p
         step = slice(start, start + _PAIRS_PER_STEP)
         shared[step], correlation[step] = _correlate(matrix[first[step]], matrix[second[step]])
 
-    ids = tile["id"].to_numpy()
-    pairs = {
-        "id_a": np.minimum(ids[first], ids[second]),
-        "id_b": np.maximum(ids[first], ids[second]),
-        "group": tile["group"].iloc[0],
-        "days": shared,
-        "correlation": correlation,
-    }
-    return pd.DataFrame(pairs)[correlation >= min_correlation]
+    id_a, id_b = np.sort(tile["id"].to_numpy()[np.array([first, second])], axis=0)
+    pairs = pd.DataFrame({"id_a": id_a, "id_b": id_b, "days": shared, "correlation": correlation})
+    return pairs[correlation >= min_correlation]
 
 
 def _screen(left: np.ndarray, right: np.ndarray, min_correlation: float, min_days: int) -> np.ndarray:
@@ -108,3 +122,12 @@ def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     x, y = centred(left), centred(right)
     with np.errstate(invalid="ignore"):
         return shared.sum(axis=1), (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+
+
+def _condense(pairs: pd.DataFrame) -> pd.DataFrame:
+    ids, ends, links = np.unique(pairs[["id_a", "id_b"]].to_numpy(), return_inverse=True, return_counts=True)
+    ends, hubs = ends.reshape(-1, 2), np.arange(len(ids))
+    while np.ptp(hubs[ends], axis=1).any():
+        np.minimum.at(hubs, ends, hubs[ends].min(axis=1, keepdims=True))
+        hubs = hubs[hubs]
+    return pd.DataFrame({"id": ids, "hub": ids[hubs], "links": links})

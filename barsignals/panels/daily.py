@@ -1,9 +1,11 @@
-"""Daily views across active tickers, taken at each one's last valid bar of a UTC date."""
+"""Daily views across active tickers, taken at each one's last valid bar of a UTC date.
+
+Bars are folded to one row per ticker and date first, so no ticker is hot in the steps that follow.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.ingest.tickers import with_details
 from barsignals.market.resampling import last_of_day, with_day_return
 from barsignals.marts.alerts import OVERBOUGHT, OVERSOLD
 from barsignals.marts.indicators import AVERAGES, RSI, VOLATILITY, bars_with_indicators
@@ -17,7 +19,7 @@ MOVERS_SHOWN = 10
 def risk_ranking(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each ticker's rank by volatility among the ``peers`` of its sector; ties share a rank."""
     closing = last_of_day(bars_with_indicators(bars, [VOLATILITY]), "volatility_20")
-    days = reusable(_of_active(closing.where("volatility_20 IS NOT NULL"), tickers, "sector"))
+    days = reusable(closing.where("volatility_20 IS NOT NULL").join(_active(tickers, "sector"), "ticker_id"))
     ranked = Segments(days, ["trade_date", "sector"], ["-volatility_20"]).ranked(days, "rank", size="peers")
     return ranked.selectExpr(
         "ticker_id", "trade_date", "sector", "volatility_20", "CAST(rank AS INT) AS risk_rank", "peers"
@@ -27,7 +29,8 @@ def risk_ranking(bars: DataFrame, tickers: DataFrame) -> DataFrame:
 def biggest_movers(bars: DataFrame, tickers: DataFrame, count: int = MOVERS_SHOWN) -> DataFrame:
     """Each day's ``count`` biggest gainers and losers. Ties go to the lower ticker id."""
     moves = with_day_return(last_of_day(bars, "adj_close")).where("day_return != 0")
-    sided = _of_active(moves, tickers, "symbol").selectExpr("*", "IF(day_return > 0, 'gainer', 'loser') AS side")
+    named = moves.join(_active(tickers, "symbol"), "ticker_id")
+    sided = named.selectExpr("*", "IF(day_return > 0, 'gainer', 'loser') AS side")
     top = first_rows(sided, ["trade_date", "side"], ["-abs(day_return)", "ticker_id"], count, place="place")
     return top.selectExpr("trade_date", "side", "place", "ticker_id", "symbol", "adj_close", "day_return")
 
@@ -36,7 +39,7 @@ def breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """How many tickers stand above trend, overbought or oversold, per sector and for the whole market."""
     closing = last_of_day(bars_with_indicators(bars, [AVERAGES, RSI]), "adj_close", "sma_50", "rsi_14")
     return (
-        _of_active(closing, tickers, "coalesce(sector, 'Unknown') AS named")
+        closing.join(_active(tickers, "coalesce(sector, 'Unknown') AS named"), "ticker_id")
         .groupingSets([["trade_date", "named"], ["trade_date"]], "trade_date", "named")
         .agg(
             F.expr("IF(grouping(named) = 1, 'market', 'sector') AS level"),
@@ -52,5 +55,5 @@ def breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def _of_active(days: DataFrame, tickers: DataFrame, detail: str) -> DataFrame:
-    return with_details(days, tickers.where("is_active"), detail, spread_by="trade_date")
+def _active(tickers: DataFrame, detail: str) -> DataFrame:
+    return tickers.where("is_active").selectExpr("ticker_id", detail)

@@ -44,8 +44,7 @@ def comovement_groups(
     spark: SparkSession, folder: str, *, min_correlation: float = returns.MIN_CORRELATION
 ) -> DataFrame:
     """Groups of tickers that are linked, directly or through others, by correlated daily returns."""
-    peers = industry_peer_correlation(spark, folder, min_correlation=min_correlation)
-    return returns.linked_groups(peers, Inputs(spark, folder).tickers)
+    return returns.linked_groups(staged_prices(spark, folder), Inputs(spark, folder).tickers, min_correlation)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from barsignals.ingest.tickers import with_details
 from barsignals.market.resampling import last_of_day, with_previous_day
 from barsignals.marts.prices import with_previous_close
 from barsignals.operators.components import component_roots
-from barsignals.operators.correlation import correlated_pairs
+from barsignals.operators.correlation import condensed_links, correlated_pairs
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import along_history
 from barsignals.sources.scratch import materialize
@@ -17,41 +17,35 @@ from barsignals.sources.scratch import materialize
 MIN_CORRELATION = 0.8
 MIN_SHARED_DAYS = 15
 
+# The limit applies to the correlation as it is shown, so one that falls short by this much still counts.
+_ROUNDED_UP = 0.00005
+
 # A quantile estimate is off by at most this share of the group's rows.
 RETURN_RANK_ERROR = 0.0005
 
 
 def correlated_peers(bars: DataFrame, tickers: DataFrame, min_correlation: float = MIN_CORRELATION) -> DataFrame:
     """The pairs of active tickers in one industry whose daily returns correlate strongly."""
-    days = with_previous_day(last_of_day(bars, "adj_close")).where("previous_close IS NOT NULL")
-    classified = tickers.where("is_active AND industry IS NOT NULL")
-    points = with_details(days, classified, "industry", spread_by="trade_date").select(
-        F.expr("industry AS group"),
-        F.expr("ticker_id AS id"),
-        F.expr("unix_date(trade_date) AS day"),
-        unrounded_change("adj_close", "previous_close").alias("value"),
-    )
-    # The limit applies to the correlation as it is shown, so the search starts a little lower.
-    pairs = correlated_pairs(points, min_correlation - 1e-4, MIN_SHARED_DAYS)
+    pairs = correlated_pairs(_day_returns(bars, tickers), min_correlation - _ROUNDED_UP, MIN_SHARED_DAYS)
     return pairs.selectExpr(
         "id_a AS ticker_a", "id_b AS ticker_b", "group AS industry", "days", "round(correlation, 4) AS correlation"
-    ).where(f"correlation >= {min_correlation}")
+    )
 
 
-def linked_groups(peers: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Every active ticker with the group that chains of ``peers`` link it to, named by its lowest id."""
-    edges = materialize(peers.selectExpr("ticker_a", "ticker_b"))
-    members = component_roots(edges, "ticker_a", "ticker_b").selectExpr("node AS ticker_id", "root AS group_id")
+def linked_groups(bars: DataFrame, tickers: DataFrame, min_correlation: float = MIN_CORRELATION) -> DataFrame:
+    """Every active ticker with the group that chains of correlated peers link it to, named by its lowest id."""
+    graph = materialize(condensed_links(_day_returns(bars, tickers), min_correlation - _ROUNDED_UP, MIN_SHARED_DAYS))
+    members = component_roots(graph, "id", "hub").selectExpr("node AS ticker_id", "root AS group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(1) + 1 AS group_size"))
-    links = edges.selectExpr("explode(array(ticker_a, ticker_b)) AS ticker_id").groupBy("ticker_id").count()
+    links = graph.groupBy(F.expr("id AS ticker_id")).agg(F.expr("sum(links) AS links"))
     grouped = (
         tickers.where("is_active")
         .join(members, "ticker_id", "left")
         .join(links, "ticker_id", "left")
-        .selectExpr("ticker_id", "symbol", "coalesce(group_id, ticker_id) AS group_id", "coalesce(count, 0) AS links")
+        .withColumn("group_id", F.coalesce("group_id", "ticker_id"))
     )
     return lookup(grouped, sizes, "group_id", "left", spread_by="ticker_id").selectExpr(
-        "ticker_id", "symbol", "group_id", "coalesce(group_size, 1) AS group_size", "links"
+        "ticker_id", "symbol", "group_id", "coalesce(group_size, 1) AS group_size", "coalesce(links, 0) AS links"
     )
 
 
@@ -66,3 +60,14 @@ def return_quantiles(bars: DataFrame, tickers: DataFrame) -> DataFrame:
         .agg(F.expr("count(1) AS returns"), estimates.alias("at"))
         .selectExpr("sector", "month", "returns", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
     )
+
+
+def _day_returns(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    days = with_previous_day(last_of_day(bars, "adj_close")).where("previous_close IS NOT NULL")
+    classified = tickers.where("is_active AND industry IS NOT NULL")
+    return days.join(classified, "ticker_id").select(
+        F.expr("industry AS group"),
+        F.expr("ticker_id AS id"),
+        F.expr("unix_date(trade_date) AS day"),
+        unrounded_change("adj_close", "previous_close").alias("value"),
+    )

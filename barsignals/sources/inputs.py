@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.sources import schemas
-from barsignals.sources.landing import read_landed
+from barsignals.sources.landing import read_landed, stream_landed
 
 SCHEMAS = {
     "tickers": schemas.TICKERS,
@@ -60,8 +60,6 @@ class Inputs:
     @property
     def bar_feed(self) -> DataFrame:
         """Landed provider rows that await ingest."""
-        if self.landing:
-            return read_landed(self.spark, self.landing).drop("landed_on", "file_format")
         return self.read("bar_feed")
 
     @property
@@ -88,12 +86,15 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if self.landing and name == "bar_feed":
+            return read_landed(self.spark, self.landing).drop("landed_on", "file_format")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first; by default a batch takes all that wait."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        if self.landing and name == "bar_feed":
+            return stream_landed(self.spark, self.landing, **options).drop("landed_on", "file_format")
         # A stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

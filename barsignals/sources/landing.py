@@ -6,8 +6,9 @@ and the empty string is ``""``.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barsignals.functions.clock import utc_date
 from barsignals.sources import schemas
@@ -45,16 +46,25 @@ def land(feed: DataFrame, folder: str, file_format: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """All landed rows, with ``landed_on`` and ``file_format``. A damaged file fails the read."""
-    # Spark turns any field equal to `nullValue` into null, quoted or not. A marker that occurs
-    # nowhere leaves only bare empty fields null.
-    csv_only = {"multiLine": "true", "nullValue": uuid.uuid4().hex, "emptyValue": ""}
-    as_json, as_csv = (
-        spark.read.schema(f"{schemas.BAR_FEED}, landed_on DATE")
-        .options(**_DIALECT[file_format], **(csv_only if file_format == "csv" else {}))
-        .options(pathGlobFilter=f"*.{file_format}", mode="FAILFAST", timeZone="UTC")
+    as_json, as_csv = (_load(spark.read, folder, file_format) for file_format in FORMATS)
+    return as_json.unionByName(as_csv)
+
+
+def stream_landed(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """The rows of ``read_landed`` as a stream of the files that land."""
+    as_json, as_csv = (_load(spark.readStream.options(**options), folder, file_format) for file_format in FORMATS)
+    return as_json.unionByName(as_csv)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, file_format: str) -> DataFrame:
+    if file_format == "csv":
+        # Spark turns any field equal to `nullValue` into null, quoted or not. A marker that occurs
+        # nowhere leaves only bare empty fields null.
+        reader = reader.options(multiLine="true", nullValue=uuid.uuid4().hex, emptyValue="")
+    return (
+        reader.schema(f"{schemas.BAR_FEED}, landed_on DATE")
+        .options(**_DIALECT[file_format], pathGlobFilter=f"*.{file_format}", mode="FAILFAST", timeZone="UTC")
         .format(file_format)
         .load(folder)
         .withColumn("file_format", F.lit(file_format))
-        for file_format in FORMATS
     )
-    return as_json.unionByName(as_csv)

@@ -11,6 +11,10 @@ class Location:
         self.hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in a form that does not depend on the working directory."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

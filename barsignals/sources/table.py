@@ -61,10 +61,6 @@ class _Version:
     rewritten: list[str] = field(default_factory=list)
     batch: int = -1
 
-    @property
-    def is_empty(self) -> bool:
-        return not self.folders and not self.adopted
-
 
 @dataclass(frozen=True)
 class Table:
@@ -109,7 +105,7 @@ class Table:
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The partitions in which the keys of ``rows`` can lie."""
         current = self._current()
-        return self._read(current, () if current.is_empty else self.partitions_of(rows))
+        return self._read(current, self._touched(current, rows))
 
     def create(self, adopt: str | None = None) -> None:
         """Publish the table if it is absent: empty, or with the Parquet files at ``adopt``.
@@ -118,7 +114,7 @@ class Table:
         """
         current = self._current()
         if current.number == 0:
-            self._publish(replace(current, adopted=adopt))
+            self._publish(replace(current, adopted=adopt and Location(self.spark, adopt).absolute()))
 
     def add_partitions(self, partitions: Iterable[str]) -> list[str]:
         """Register those of the given partitions that are missing, and return them."""
@@ -147,9 +143,9 @@ class Table:
         self._add(self._current(), rows, batch)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
+        """Add the rows whose key is not stored yet. They may be read twice."""
         current = self._current()
-        stored = self._read(current, None).selectExpr(*self.key)
+        stored = self._read(current, self._touched(current, rows)).selectExpr(*self.key)
         self._add(current, rows.join(stored, list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, replacing: DataFrame | None = None) -> None:
@@ -159,11 +155,8 @@ class Table:
         that merely gain rows are then not rewritten. Both are read more than once.
         """
         current = self._current()
-        if current.is_empty:
-            self._add(current, rows, batch)
-            return
         keys = (rows if replacing is None else replacing).selectExpr(*self.key)
-        touched = self.partitions_of(keys) if self.partitioning else None
+        touched = self._touched(current, keys)
         others = self._read(current, touched).join(keys, list(self.key), "left_anti")
         self._add(_without(current, touched), others.unionByName(rows.selectExpr(*self.columns)), batch)
 
@@ -183,6 +176,11 @@ class Table:
         folders = [folder for write in writes for folder in self._folders_of(write)]
         return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
+    def _touched(self, version: _Version, rows: DataFrame) -> list[str] | None:
+        """The partitions of ``rows``, or ``None`` for all where there is nothing to choose from."""
+        has_choice = self.partitioning and (version.folders or version.adopted)
+        return self.partitions_of(rows) if has_choice else None
+
     def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
         paths = [
             f"{self.path}/{folder}"

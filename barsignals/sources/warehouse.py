@@ -48,7 +48,7 @@ class Warehouse:
         # The notification history cannot be derived from bars, so rebuilds get their own table.
         self.alert_history = Table(spark, f"{mart}/fact_alerts", schemas.ALERT_HISTORY, ("alert_id",))
         self.alerts = Table(spark, f"{mart}/fact_alerts_current", schemas.ALERT_MART, ALERT_KEY)
-        self.alert_log = Table(spark, f"{mart}/alert_log", _ALERT_LOG, ALERT_KEY)
+        self.alert_log = Table(spark, f"{mart}/alert_log", _ALERT_LOG, ALERT_KEY, monthly)
 
         self.ingest_log = Table(spark, f"{audit}/ingest_log", _INGEST_LOG, ("run_at", "symbol"))
         self.feed_rejects = Table(spark, f"{audit}/feed_rejects", _FEED_REJECTS, ("feed_id",))

@@ -1,7 +1,7 @@
 """Streams over a data folder. Each processes the files that have landed, stops, and returns its table.
 
 Called again with the same ``warehouse``, a stream goes on with the files that have landed since.
-``files_per_batch`` limits the size of a batch.
+``files_per_batch`` limits the size of a batch, and ``landing`` names a landing area to take the feed from.
 """
 
 from datetime import datetime
@@ -18,31 +18,46 @@ from barsignals.streaming.trades import LiveBars
 
 
 def stream_ingest_upsert(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean bars as they land and upsert them into the stored price table."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, landing)
     tables = Warehouse.starting_from(inputs, warehouse)
     ContinuousIngest(tables).drain(inputs.stream("bar_feed", files_per_batch))
     return tables.stored_bars.read().drop("id")
 
 
 def stream_latest_bars(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a live board of each active ticker's newest price and its change from the bar before."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, landing)
     job = PriceBoard(Warehouse.starting_from(inputs, warehouse))
     job.drain(inputs.stream("bar_feed", files_per_batch))
     return job.board.read()
 
 
 def stream_feed_health(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor the landing stream per hour: rows received, resent and dropped, and symbols seen."""
     job = FeedHealth(Warehouse(spark, warehouse))
-    job.drain(Inputs(spark, folder).stream("bar_feed", files_per_batch))
+    job.drain(Inputs(spark, folder, landing).stream("bar_feed", files_per_batch))
     return job.figures.read()
 
 

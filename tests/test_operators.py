@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from barsignals.operators import segments
 from barsignals.operators.components import component_roots
-from barsignals.operators.correlation import correlated_pairs
+from barsignals.operators.correlation import condensed_links, correlated_pairs
 from barsignals.operators.joins import lookup
 from barsignals.operators.moving import MovingMoments, with_moving_sums
 from barsignals.operators.ordering import first_rows, number_all
 from barsignals.operators.segments import SEGMENT, Segments
 from barsignals.operators.smoothing import with_exponential_averages
 from barsignals.operators.throttle import throttle
+from barsignals.sources.scratch import materialize
 from tests.building import START, column_of, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -208,3 +209,19 @@ def test_correlated_pairs_do_not_depend_on_the_blocks(spark, block_series):
     strong = {pair: value for pair, value in expected.items() if value >= 0.8}
     assert 0 < len(found) == len(strong) < len(expected)
     assert {(row["id_a"], row["id_b"], row["days"]): row["correlation"] for row in found} == pytest.approx(strong)
+
+
+@pytest.mark.parametrize("block_series", [100, 1_000])
+def test_a_clique_and_a_chain_are_condensed_to_few_rows(spark, block_series):
+    # Waves correlate by the cosine of their distance in phase: 0.88 for one step, 0.54 for two.
+    phases = {series_id: 0.0 for series_id in range(300)} | {905: 2.0, 901: 2.5, 904: 3.0, 902: 3.5, 903: 5.0}
+    rows = (
+        {"group": "all", "id": series_id, "day": day, "value": np.sin(day * np.pi / 10 + phase)}
+        for series_id, phase in phases.items()
+        for day in range(20)
+    )
+    points = frame(spark, rows, "group STRING, id LONG, day INT, value DOUBLE")
+    graph = materialize(condensed_links(points, 0.8, 15, block_series))
+    assert graph.count() <= 4 * len(phases)
+    assert column_of(graph.groupBy("id").sum("links"), "sum(links)", "id") == [299] * 300 + [2, 1, 2, 1]
+    assert column_of(component_roots(graph, "id", "hub"), "root", "node") == [0] * 299 + [901] * 3

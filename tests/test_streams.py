@@ -5,6 +5,8 @@ from operator import itemgetter
 import pytest
 
 from barsignals.definitions import definition
+from barsignals.sources.inputs import Inputs
+from barsignals.sources.landing import land
 from barsignals.streaming import queries
 from barsignals.streaming.feed import ContinuousIngest
 from barsignals.streaming.signals import LiveAlerts
@@ -56,6 +58,20 @@ def test_ingest_counts_what_it_drops(spark, tmp_path, warehouse):
     assert [tuple(row.values()) for row in dropped] == [(0, "malformed", 1), (0, "unknown_symbol", 1)]
 
 
+def test_a_stream_follows_a_landing_area_that_starts_empty(spark, tmp_path, warehouse, awkward_folder):
+    feed, landing = Inputs(spark, awkward_folder).bar_feed, tmp_path / "landing"
+    landing.mkdir()
+
+    def resume():
+        return queries.stream_feed_health(spark, awkward_folder, warehouse=warehouse.root, landing=str(landing))
+
+    assert resume().isEmpty()
+    land(feed.where("feed_id < 400"), str(landing), "json")
+    resume()
+    land(feed.where("feed_id >= 400"), str(landing), "csv")
+    assert_as_defined(resume(), "stream_feed_health", awkward_folder)
+
+
 def test_the_board_in_any_order(replay, awkward_tables):
     replay(queries.stream_latest_bars, "board", bar_feed=awkward_tables["bar_feed"])
 

@@ -7,6 +7,7 @@ from barsignals.functions.parsing import parse_price, parse_time, parse_volume
 from barsignals.ingest.tickers import with_symbol_state, with_ticker_id
 from barsignals.operators.ordering import keep_highest
 from barsignals.sources.scratch import materialize
+from barsignals.sources.sizing import spread_if_small
 from barsignals.sources.warehouse import BAR_KEY
 
 PRICES = ("open", "high", "low", "close")
@@ -22,7 +23,7 @@ def with_parsed(rows: DataFrame) -> DataFrame:
         parse_volume("volume").alias("volume"),
     )
     # Spark copies a plain column's expression into every later filter; a generator runs once per row.
-    return rows.withColumn("parsed", F.explode(F.array(parsed)))
+    return spread_if_small(rows).withColumn("parsed", F.explode(F.array(parsed)))
 
 
 def typed_bars(rows: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def clean_bars(rows: DataFrame) -> DataFrame:
 
 def clean_and_count(feed: DataFrame) -> tuple[DataFrame, int]:
     """The distinct clean bars of a feed and the number of distinct rows dropped, from one pass."""
-    typed = materialize(typed_bars(feed.selectExpr("feed_id", "symbol", "received_at", *TEXTS).distinct()))
+    typed = materialize(typed_bars(feed.selectExpr("feed_id", "symbol", "received_at", *TEXTS)).distinct())
     return typed.where("is_clean").drop("is_clean"), typed.where("NOT is_clean").count()
 
 

@@ -25,6 +25,7 @@ WITH framed AS (
     FROM measured
     WINDOW recent AS (PARTITION BY bar_set, ticker_id ORDER BY fetched_at ROWS 8 PRECEDING)
 ), rounded AS (
+    -- Adding 0e0 turns a negative zero into a plain one.
     SELECT bar_set, ticker_id, fetched_at, ingested_at, adj_close, volume,
            (2 * list_sum(p20) + len(p20)) // (2 * len(p20)) / 1e4 AS sma_20,
            (2 * list_sum(p50) + len(p50)) // (2 * len(p50)) / 1e4 AS sma_50,
@@ -35,8 +36,8 @@ WITH framed AS (
            sign(lines) * ((2 * abs(lines) + lines_scale) // (2 * lines_scale)) / 1e4 AS macd_signal,
            round((list_sum(p20) + band) / len(p20)) / 1e4 AS bb_upper,
            sma_20 AS bb_middle,
-           round((list_sum(p20) - band) / len(p20)) / 1e4 AS bb_lower,
-           round(-list_avg(volume_gaps) / nullif(list_stddev_samp(volume_gaps), 0), 4) AS volume_zscore,
+           round((list_sum(p20) - band) / len(p20)) / 1e4 + 0e0 AS bb_lower,
+           round(-list_avg(volume_gaps) / nullif(list_stddev_samp(volume_gaps), 0), 4) + 0e0 AS volume_zscore,
            round(list_stddev_samp(returns) / 1000, 6) AS volatility_20,
            round(list_avg(volumes), 4) AS avg_volume_20,
            round(macd_value - macd_signal, 4) AS macd_histogram

@@ -116,9 +116,13 @@ def _split(
 
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """The model's weighted sum as a plain expression, which needs no vector per row."""
-    terms = (f"{weight:.17e} * feature_{index}" for index, weight in enumerate(model.coefficients.toArray()))
-    return F.expr(" + ".join(terms)) + model.intercept
+    """The model's weighted sum as a plain expression, which needs no vector per row.
+
+    The last digits of a weight depend on the order in which tasks finish. They are left out, so
+    that the same training bars give the same forecasts.
+    """
+    terms = (f"{weight:.6e} * feature_{index}" for index, weight in enumerate(model.coefficients.toArray()))
+    return F.expr(" + ".join(terms)) + float(f"{model.intercept:.6e}")
 
 
 def _clipped(value: str, limit: float) -> str:

@@ -72,7 +72,8 @@ def _tiles(points: DataFrame, block_series: int) -> GroupedData:
     )
     paired = dealt.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     # A tile is few bytes but much arithmetic, so adaptive execution must not merge the tasks by size.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = points.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return paired.repartition(tasks, "group", "low", "high").groupBy("group", "low", "high")
 
 

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsignals.sources.sizing import is_small, scanned_bytes
+from barsignals.sources.sizing import is_small, scanned_bytes, spread_if_small
 
 SEGMENT = "_segment"
 
@@ -78,7 +78,8 @@ class Segments:
         result can go through a running aggregate without being shuffled again.
         """
         if not self.any_cut:
-            return compute(self.split(rows) if keep_segment else rows, self.window)
+            whole = spread_if_small(rows, *self.keys)
+            return compute(self.split(whole) if keep_segment else whole, self.window)
         own = compute(self._overlap(rows), self.window).where(f"_home = {SEGMENT}").drop("_home")
         return own if keep_segment else own.drop(SEGMENT)
 

@@ -1,5 +1,5 @@
 -- uses: staged_prices, fact_alerts
--- Marts built from uniquely keyed bars can fail only the reference to the tickers.
+-- Marts built from uniquely keyed bars can fail only the test for known tickers.
 WITH results (model, test, rows_checked, failures) AS (
     SELECT 'fact_prices',
            unnest(['not_null_ticker_id', 'not_null_fetched_at', 'unique_key', 'not_null_adj_close']),

@@ -56,7 +56,7 @@ def trades_against_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_history_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged alerts that fail the accepted-values, RSI range, uniqueness or reference test."""
+    """Logged alerts that fail the accepted-values, RSI range, uniqueness or known-ticker test."""
     inputs = Inputs(spark, folder)
     return suites.alert_history_violations(inputs.alert_history, inputs.tickers)
 

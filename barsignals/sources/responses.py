@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from barsignals.sources import schemas
 
-# Elements are variants, so that one of an unexpected type does not void its neighbours.
-_BODY = "STRUCT<status: STRING, code: INT, message: STRING, values: ARRAY<VARIANT>>"
+# Elements stay JSON text at first, so that one of an unexpected shape does not void its neighbours.
+_BODY = "STRUCT<status: STRING, code: INT, message: STRING, values: ARRAY<STRING>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of body"
 
@@ -42,7 +42,7 @@ def response_bars(responses: DataFrame) -> DataFrame:
         .select(
             *carried,
             (F.col("pos") + 1).alias("position"),
-            F.try_variant_get("col", "$", f"STRUCT<{schemas.PROVIDER_BAR}>").alias("bar"),
+            F.from_json("col", schemas.PROVIDER_BAR).alias("bar"),
         )
         .select(*carried, "position", "bar.*")
     )

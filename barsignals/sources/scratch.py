@@ -66,7 +66,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="barsignals-"))
     return context.getCheckpointDir()

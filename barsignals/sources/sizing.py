@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 SMALL_BYTES = 16 * 2**20
 SMALL_BYTES_SETTING = "spark.barsignals.smallBytes"
 
+# Less input than this is not worth a task of its own, however costly its rows are.
+MIN_TASK_BYTES = 2**18
+
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of all inputs together. An input of unknown size counts as enormous."""
@@ -22,3 +25,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the inputs lie within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return scanned_bytes(rows) <= limit
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give idle cores a share of a small input ahead of a costly step. Spark sizes tasks by bytes alone."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, scanned_bytes(rows) // MIN_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and is_small(rows) else rows

@@ -1,9 +1,12 @@
 """Letting an event through and then suppressing its series for a while.
 
 Whether an event passes depends on which earlier ones did, so no window frame can tell. A short
-series is simply walked in order. A long one is never gathered: each event learns which would be
-the next to pass after it, and the chain from the first event is followed with strides that
-double, in as many steps as the logarithm of the number of silences that fit into the series.
+series is simply walked in order.
+
+A long series is never gathered. Each event is linked to the one that would pass next if it passed
+itself, and those that really pass form the chain from the first event. An event to which no link
+leads cannot be on that chain. The links are therefore doubled in length, which rules out more and
+more events, until the rest is short enough to walk or the chain is complete.
 """
 
 from collections.abc import Sequence
@@ -29,20 +32,26 @@ def throttle(
     Adds ``sequence``, their number from 1, and ``suppressed``, the events held back after each.
     Keys are never null, and times are unique within a series.
     """
-    if silence <= timedelta(0):
+    pause = micros(silence)
+    if pause <= 0:
         raise ValueError("The silence must be positive.")
     timed = materialize(events).selectExpr(f"unix_micros({time}) AS _at", "*")
-    long_series = reusable(timed.groupBy(*keys).count().where(f"count > {longest_walk}"))
+    long_series = reusable(_longer_than(timed, keys, longest_walk))
     if long_series.isEmpty():
-        return _walk(timed, keys, micros(silence)).drop("_at")
+        return _walk(timed, keys, pause).drop("_at")
     short, long = (lookup(timed, long_series, keys, how, spread_by="_at") for how in ("left_anti", "left_semi"))
-    return _walk(short, keys, micros(silence)).unionByName(_jump(long, keys, micros(silence))).drop("_at")
+    passing = _passing_times(long.selectExpr(*keys, "_at"), keys, pause, longest_walk)
+    return _walk(short, keys, pause).unionByName(_count_silenced(long, passing, keys, pause)).drop("_at")
+
+
+def _longer_than(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    return events.groupBy(*keys).count().where(f"count > {length}")
 
 
-def _walk(events: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
+def _walk(events: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
     values = ", ".join(name for name in events.columns if name not in keys)
     passing = f"""aggregate(sequence(0, size(_events) - 1), array(0), (passed, here) ->
-        IF(_events[here]._at >= _events[element_at(passed, -1)]._at + {silence}, passed || array(here), passed))"""
+        IF(_events[here]._at >= _events[element_at(passed, -1)]._at + {pause}, passed || array(here), passed))"""
     described = """transform(_passing, (here, nth) -> struct(
         _events[here] AS event,
         nth + 1 AS sequence,
@@ -56,29 +65,48 @@ def _walk(events: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
     )
 
 
-def _jump(events: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
-    numbered = materialize(Segments(events, keys, ["_at"]).numbered(events, "_here"))
-    # Each event probes the last instant of its silence; doubled times put probes after events.
-    timeline = numbered.selectExpr(
-        *keys, "_here", f"stack(2, 2 * _at, false, 2 * (_at + {silence}) - 1, true) AS (_tick, _probe)"
-    )
-    probed = Segments(timeline, keys, ["_tick"]).running(timeline, "max", "_here", "_silenced")
-    links = materialize(probed.where("_probe").selectExpr(*keys, "_here", "_silenced + 1 AS _next"))
-    node = [*keys, "_here"]
-    passed = _follow(links, keys).join(links, node).join(numbered, node)
-    return passed.selectExpr(*events.columns, "sequence", "_next - _here - 1 AS suppressed")
-
-
-def _follow(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The positions that ``links`` lead to from position 1, numbered as ``sequence``."""
-    node = [*keys, "_here"]
-    chain, stride = links.where("_here = 1").selectExpr(*node, "1 AS sequence"), 1
-    while not links.where("_here = 1").isEmpty():
-        further = chain.join(links, node).selectExpr(*keys, "_next AS _here", f"sequence + {stride} AS sequence")
-        chain = materialize(chain.unionByName(further))
-        # A position that is not on the chain yet, and to which no link leads, never will be.
-        candidates = links.selectExpr(*keys, "_next AS _here").union(chain.selectExpr(*node)).distinct()
-        onward = links.selectExpr(*keys, "_here AS _next", "_next AS _beyond")
-        doubled = lookup(links.join(candidates, node), onward, [*keys, "_next"], spread_by="_here")
-        links, stride = materialize(doubled.selectExpr(*node, "_beyond AS _next")), 2 * stride
+def _passing_times(times: DataFrame, keys: Sequence[str], pause: int, longest_walk: int) -> DataFrame:
+    event = [*keys, "_at"]
+    chain = materialize(times.groupBy(*keys).agg(F.expr("min(_at) AS _at")))
+    links = materialize(_link_to_next(times, keys, pause))
+    while not links.isEmpty():
+        candidates = materialize(links.selectExpr(*keys, "_next AS _at").union(chain).distinct())
+        if _longer_than(candidates, keys, longest_walk).isEmpty():
+            return materialize(_walk(candidates, keys, pause).selectExpr(*event))
+        chain = materialize(chain.union(chain.join(links, event).selectExpr(*keys, "_next")))
+        onward = links.selectExpr(*keys, "_at AS _next", "_next AS _beyond")
+        doubled = lookup(links.join(candidates, event), onward, [*keys, "_next"], spread_by="_at")
+        links = materialize(doubled.selectExpr(*event, "_beyond AS _next"))
     return chain
+
+
+def _link_to_next(times: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """Each event that has one, with ``_next``: the first event at or after the end of its silence."""
+    # Read backwards, the earliest event so far is the one wanted. Doubled times keep the order unique.
+    events_and_ends = f"stack(2, 2 * _at, _at, 2 * (_at + {pause}) - 1, NULL) AS (_tick, _event)"
+    timeline = times.selectExpr("*", events_and_ends)
+    linked = Segments(timeline, keys, ["-_tick"]).running(timeline, "min", "_event", "_next")
+    return linked.where("_event IS NULL AND _next IS NOT NULL").selectExpr(*keys, "_at", "_next")
+
+
+def _count_silenced(events: DataFrame, passing: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """Fold every event into the passing one whose silence it lies in.
+
+    On a grid of periods as long as a silence, that one lies in the same period or in the one before.
+    """
+    period = f"_at - pmod(_at, {pause})"
+    covering = (
+        passing.selectExpr("*", f"explode(array({period}, {period} + {pause})) AS _period")
+        .groupBy(*keys, "_period")
+        .agg(F.expr("min(_at) AS _earlier"), F.expr("max(_at) AS _later"))
+    )
+    folded = materialize(
+        lookup(events.selectExpr("*", f"{period} AS _period"), covering, [*keys, "_period"], spread_by="_at")
+        .groupBy(*keys, F.expr("IF(_at >= _later, _later, _earlier) AS _passed"))
+        .agg(
+            *(F.expr(f"min_by({name}, _at) AS {name}") for name in events.columns if name not in keys),
+            F.expr("count(1) - 1 AS suppressed"),
+        )
+    )
+    numbered = Segments(folded, keys, ["_at"]).numbered(folded, "sequence")
+    return numbered.selectExpr(*events.columns, "CAST(sequence AS INT) AS sequence", "suppressed")

@@ -154,7 +154,9 @@ def test_exponential_averages_remember_the_whole_history(points, series):
         assert [row[f"ema_{period}"] for row in found] == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize(("seconds", "longest_walk"), [(40, 1_000), (40, 10), (100_000, 10)])
+@pytest.mark.parametrize(
+    ("seconds", "longest_walk"), [(40, 1_000), (40, 10), (100_000, 10), (100_000, 100), (10**9, 1)]
+)
 def test_throttling_matches_a_walk_through_the_events(points, series, seconds, longest_walk):
     expected = []
     for key in ("hot", "short"):

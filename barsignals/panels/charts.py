@@ -94,6 +94,7 @@ def macd_series(bars: DataFrame) -> DataFrame:
 def band_breaches(bars: DataFrame) -> DataFrame:
     """The bars that close outside their Bollinger bands, with the bands' width and the distance beyond."""
     breaches = bars_with_indicators(bars, [BANDS]).where("adj_close > bb_upper OR adj_close < bb_lower")
+    above, below = price_difference("adj_close", "bb_upper"), price_difference("bb_lower", "adj_close")
     return breaches.select(
         *BAR_KEY,
         F.expr("IF(adj_close > bb_upper, 'upper', 'lower') AS side"),
@@ -102,7 +103,5 @@ def band_breaches(bars: DataFrame) -> DataFrame:
         "bb_middle",
         "bb_lower",
         price_difference("bb_upper", "bb_lower").alias("band_width"),
-        F.greatest(price_difference("adj_close", "bb_upper"), price_difference("bb_lower", "adj_close")).alias(
-            "excess"
-        ),
+        F.greatest(above, below).alias("excess"),
     )

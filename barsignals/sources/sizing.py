@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# An eighth of Spark's default input split: one task takes this much in its stride.
-SMALL_BYTES = 16 * 2**20
+# A sixteenth of Spark's default input split: little work even for a single task.
+SMALL_BYTES = 8 * 2**20
 SMALL_BYTES_SETTING = "spark.barsignals.smallBytes"
 
 # Less input than this is not worth a task of its own, however costly its rows are.
@@ -11,9 +11,10 @@ MIN_TASK_BYTES = 2**18
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The size of all inputs together. An input of unknown size counts as enormous."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    """The size of all distinct inputs together. An input of unknown size counts as enormous."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs.values())
 
 
 def is_small(rows: DataFrame) -> bool:

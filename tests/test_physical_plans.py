@@ -9,8 +9,9 @@ from barsignals.marts.alerts import alert_facts
 from barsignals.marts.indicators import indicator_facts
 from barsignals.marts.queries import staged_prices
 from barsignals.operators.joins import lookup
-from barsignals.operators.segments import SEGMENT_ROWS_SETTING
+from barsignals.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from barsignals.sources.inputs import Inputs
+from barsignals.sources.scratch import materialize
 
 # The JVM interprets longer methods, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -34,6 +35,14 @@ def test_alerts_take_one_shuffle_and_one_sort_of_four_columns(spark, sample_fold
     assert "struct<ticker_id:bigint,fetched_at:timestamp,adj_close:decimal(12,4),volume:bigint>" in plan
 
 
+def test_a_hot_ticker_is_cut_by_default_once_the_input_is_not_small(spark):
+    bars = spark.range(1_200_000).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS ticker_id", "xxhash64(id) AS fetched_at")
+    assert not Segments(materialize(bars.limit(50_000)), ["ticker_id"], ["fetched_at"]).any_cut
+    stored = materialize(bars)
+    sizes = Segments(stored, ["ticker_id"], ["fetched_at"]).split(stored).groupBy("ticker_id", SEGMENT).count()
+    assert sizes.selectExpr("max(count)").first()[0] < 30_000
+
+
 @pytest.mark.parametrize("name", ["market_overview", "newest_bars_window", "top_movers"])
 def test_limits_apply_before_the_shuffle(spark, sample_folder, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(jobs()[name](spark, sample_folder)))

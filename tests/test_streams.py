@@ -9,7 +9,7 @@ from barsignals.sources.inputs import Inputs
 from barsignals.sources.landing import land
 from barsignals.streaming import queries
 from barsignals.streaming.feed import ContinuousIngest
-from barsignals.streaming.signals import LiveAlerts
+from barsignals.streaming.signals import LiveAlerts, LiveWatermarks
 from barsignals.streaming.trades import LiveBars
 from tests.building import HOUR, START, at, feed_row, hourly_bars, rows_of, stored_bar, ticker, write_tables
 from tests.comparing import assert_as_defined, run_sql
@@ -97,6 +97,20 @@ def test_watermarks_in_any_order(replay, awkward_tables):
     replay(queries.stream_watermarks, "marks", raw_prices=awkward_tables["raw_prices"])
 
 
+def test_a_running_stream_takes_up_new_files(spark, tmp_path, warehouse):
+    folder, job = write_tables(tmp_path / "data", raw_prices=hourly_bars([1])), LiveWatermarks(warehouse)
+    running = job.start(Inputs(spark, folder).stream("raw_prices"), every="1 second")
+    try:
+        running.processAllAvailable()
+        # The file is written elsewhere and then linked, so the stream never sees it half-written.
+        write_tables(tmp_path / "next", raw_prices=hourly_bars([1, 2, 3])[1:])
+        (tmp_path / "data/raw_prices.parquet/next.parquet").hardlink_to(next(tmp_path.glob("next/*/*")))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.marks.read()) == [{"ticker_id": 1, "watermark": START + 2 * HOUR, "stored_bars": 3}]
+
+
 def test_indicators_in_any_order(replay, awkward_tables):
     replay(queries.stream_indicators, "history", raw_prices=awkward_tables["raw_prices"])
 

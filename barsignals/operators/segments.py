@@ -28,7 +28,10 @@ TYPICAL_ROW_BYTES = 16
 
 # Segments grow once there would be more cuts than this, which bounds all that is broadcast here.
 MAX_CUTS = 65_536
-MARKS_PER_SEGMENT = 1_024
+
+# Enough marks to make segments even, and to keep their overlap to about a twentieth.
+MIN_MARKS_PER_SEGMENT = 32
+MARKS_PER_ROW_OF_REACH = 20
 
 _UNKNOWN_BYTES = 2**62
 _MERGE = {
@@ -44,18 +47,28 @@ class Segments:
     """A way to cut the series that ``keys`` identify and ``order`` sorts.
 
     ``order`` holds SQL expressions, all ascending. ``before`` and ``after`` say how many rows
-    a frame may reach; if either is set, the order must be unique within a series.
+    a frame may reach; if either is set, the order must be unique within a series. ``size`` is the
+    number of rows per segment, for rows that are much larger or costlier than bars.
 
     Choosing the cuts reads ``rows`` once, so they should be cheap to evaluate. The cuts also
     hold for any superset of ``rows`` and for any unbroken stretch of each series.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, before: int = 0, after: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        before: int = 0,
+        after: int = 0,
+        size: int | None = None,
+    ):
         self.keys = list(keys)
         fields = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
         self._place = f"({order[0]})" if len(order) == 1 else f"struct({fields})"
         self._before, self._after = before, after
-        self._cuts, self._most_cuts = self._choose_cuts(rows)
+        self._cuts, self._most_cuts = self._choose_cuts(rows, size or _segment_rows(rows))
         self._unit = [*keys, SEGMENT] if self.any_cut else self.keys
         self.window = Window.partitionBy(*self._unit).orderBy(*map(F.expr, order))
 
@@ -136,9 +149,8 @@ class Segments:
             .select(*self._unit, total.over(earlier).alias("_earlier"), total.over(overall).alias("_overall"))
         )
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(self, rows: DataFrame, size: int | None) -> tuple[DataFrame | None, int]:
         """One row per cut series with its sorted ``_cuts``, and the greatest number of them."""
-        size = _segment_rows(rows)
         while size:
             cuts = self._cuts_every(rows, max(size, 2 * (self._before + self._after)))
             chosen = cuts.toArrow()
@@ -157,7 +169,7 @@ class Segments:
         that many rows, however unevenly they are spread. As in range partitioning, the marks
         decide only where the work is divided; all rows take part in it.
         """
-        spacing = min(size, max(MARKS_PER_SEGMENT, 2 * (self._before + self._after)))
+        spacing = min(size, max(MIN_MARKS_PER_SEGMENT, MARKS_PER_ROW_OF_REACH * (self._before + self._after)))
         marks = rows.selectExpr(*self.keys, f"{self._place} AS start").sample(spacing / size, seed=0)
         series = Window.partitionBy(*self.keys).orderBy("start")
         return (

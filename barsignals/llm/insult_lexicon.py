@@ -1,7 +1,7 @@
 """Learning a corpus's own insults from document labels.
 
 A term is a word, or a stem such as ``dumm*`` that stands for all words beginning so. The model is
-a noisy-or: every occurrence of a term adds its weight to a text's evidence. Its likelihood is
+a noisy-or: every distinct word of a text adds the weights of its terms. Its likelihood is
 concave, and a penalty on the weights drops terms that merely keep company with real insults.
 """
 
@@ -9,16 +9,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsignals.llm.abuse_grammar import BARE_INSULT
 from barsignals.sources.scratch import materialize, scratch_scope
 
 WORD = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
 STEM_LENGTHS = range(4, 9)
 
+# Candidates occur in this many toxic texts, and this many times more often there than in clean ones.
 MAX_TERMS = 512
-MIN_SIGHTINGS = 3
+MIN_TEXTS = 3
 MIN_RATE_RATIO = 20
-MIN_EVIDENCE = 0.1
+
+# The cost of a unit of weight, and the weight from which a candidate counts as an insult.
 PENALTY = 0.5
+MIN_WEIGHT = 0.05
 
 _STEPS = 400
 
@@ -31,11 +35,12 @@ def terms_of(word: str) -> list[str]:
 def learn_insults(examples: DataFrame, known: dict[str, float]) -> dict[str, float]:
     """The evidence per occurrence of each term, from a bounded table of ``doc_id``, ``text`` and ``label``.
 
-    The ``known`` terms keep at least their given evidence. At most ``MAX_TERMS`` others are added.
+    The ``known`` terms stay, and at most ``MAX_TERMS`` are added. A chosen term counts as a bare insult,
+    or by its weight as far as the number of texts behind it warrants.
     """
     with scratch_scope():
         examples = materialize(examples.repartition(examples.sparkSession.sparkContext.defaultParallelism))
-        found = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+        found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
         words = examples.select("doc_id", "label", F.explode(found).alias("word"))
         candidates = materialize(_candidates(words))
         sightings = (
@@ -55,7 +60,10 @@ def learn_insults(examples: DataFrame, known: dict[str, float]) -> dict[str, flo
     given = np.array([known.get(name, 0.0) for name in terms])
     costs = np.array([in_clean[name] + PENALTY for name in terms])
     added = _noisy_or(text, term, sightings["count"].to_numpy(), given, costs, labels.get(1, 0), labels.get(0, 0))
-    return known | {name: float(weight) for name, weight in zip(terms, given + added) if weight >= MIN_EVIDENCE}
+    weights, texts = given + added, np.bincount(term, minlength=len(terms))
+    evidence = np.maximum(np.minimum(weights, np.log1p(texts) / 2), BARE_INSULT)
+    chosen = (weights >= MIN_WEIGHT) & (texts >= MIN_TEXTS)
+    return known | dict(zip(terms[chosen].tolist(), evidence[chosen].tolist()))
 
 
 def _each_term() -> Column:
@@ -65,17 +73,23 @@ def _each_term() -> Column:
 
 
 def _candidates(words: DataFrame) -> DataFrame:
-    """The ``MAX_TERMS`` terms that lean most to toxic texts, with their occurrences in ``clean`` ones."""
+    """The ``MAX_TERMS`` terms that lean most to toxic texts, with their occurrences in ``clean`` ones.
+
+    A stem counts only where the toxic words part ways; otherwise a longer term says the same.
+    """
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    vocabulary = materialize(words.selectExpr("word", "label AS toxic", "1 - label AS clean").groupBy("word").agg(*sums))
+    sighted = words.selectExpr("word", "label AS toxic", "1 - label AS clean")
+    vocabulary = materialize(sighted.groupBy("word").agg(*sums))
+    continuation = F.expr("IF(toxic > 0, hash(left(word, length(term))), NULL)")
     toxic, clean = (total or 1 for total in vocabulary.agg(*sums).first())
     rate_ratio = (F.col("toxic") / toxic) / ((F.col("clean") + 0.1) / clean)
     return (
-        vocabulary.select(_each_term(), "toxic", "clean")
+        vocabulary.select("*", _each_term())
         .dropna()
         .groupBy("term")
-        .agg(*sums)
-        .where((F.col("toxic") >= MIN_SIGHTINGS) & (rate_ratio >= MIN_RATE_RATIO))
+        .agg(*sums, (F.min(continuation) < F.max(continuation)).alias("branches"))
+        .where("branches OR NOT endswith(term, '*')")
+        .where((F.col("toxic") >= MIN_TEXTS) & (rate_ratio >= MIN_RATE_RATIO))
         .orderBy(F.desc(F.col("toxic") * F.log(rate_ratio)), "term")
         .limit(MAX_TERMS)
         .select("term", "clean")
@@ -94,6 +108,6 @@ def _noisy_or(
     for _ in range(_STEPS):
         evidence = background + np.bincount(text, count * (given + added)[term], toxic)
         slope = 1 / np.expm1(np.clip(evidence, 1e-9, 50))
-        added *= np.sqrt(np.bincount(term, count * slope[text], len(given)) / costs).clip(0.8, 1.25) ** 0.5
+        added *= np.clip((np.bincount(term, count * slope[text], len(given)) / costs) ** 0.25, 0.9, 1.1)
         background *= np.sqrt(slope.sum() / (clean + PENALTY))
     return added

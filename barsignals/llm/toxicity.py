@@ -80,6 +80,8 @@ class _ClauseScorer:
 
     def _read(self, word: str) -> tuple[str, float]:
         """A word's class, and the factor on the weight of the arc that reads it."""
-        evidence = sum(self._insults.get(term, 0.0) for term in terms_of(word))
-        listed = self._classes.get(word, "word")
-        return ("insult", evidence / BARE_INSULT) if evidence or listed == "insult" else (listed, 1.0)
+        listed = self._classes.get(word, "insult")
+        if listed != "insult":
+            return listed, 1.0
+        evidence = max(self._insults.get(term, 0.0) for term in terms_of(word))
+        return ("insult", evidence / BARE_INSULT) if evidence else ("word", 1.0)

@@ -61,7 +61,7 @@ class CharacterClass:
         return any(bits >= self.bits for stretch in mixed for bits in window_entropies(stretch, self.window))
 
 
-# Hexadecimal, one-case alphanumeric and base64. About 99 in 100 random windows reach the threshold.
+# Hexadecimal, one-case alphanumeric and base64. Each threshold lies somewhat below a random window's usual entropy.
 CHARACTER_CLASSES = (
     CharacterClass("0-9a-fA-F", 24, 3.0),
     CharacterClass("0-9A-Z", 20, 3.45),
@@ -71,7 +71,9 @@ CHARACTER_CLASSES = (
 
 _SPANS = "spans array<struct<kind string, start long, end long, value_start long>>"
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_NUMBER_IN_WORD = re.compile(r"[A-Za-z][0-9]+(?=[A-Za-z])")
 _MEAN_WORD_LENGTH = 3.5
+_MOST_NUMBERS_IN_WORDS = 2
 
 
 def window_entropies(characters: str, window: int) -> Iterator[float]:
@@ -150,7 +152,8 @@ def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataF
 def _reads_as_words(stretch: str) -> bool:
     """Whether letters, case and digits change as seldom as in names, paths and numbers."""
     parts = _WORD_OR_NUMBER.findall(stretch)
-    return sum(map(len, parts)) >= _MEAN_WORD_LENGTH * len(parts)
+    has_long_parts = sum(map(len, parts)) >= _MEAN_WORD_LENGTH * len(parts)
+    return has_long_parts and len(_NUMBER_IN_WORD.findall(stretch)) <= _MOST_NUMBERS_IN_WORDS
 
 
 def _without(text: str, spans: list[Span]) -> str:

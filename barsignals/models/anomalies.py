@@ -4,13 +4,16 @@ The fixed alerts look at one measure at a time. They miss, say, a wide range on
 neither is extreme but the two rarely come together. Each ticker's means and covariances are
 therefore learned, and a bar is scored by its squared Mahalanobis distance from them. Gross errors
 would inflate the covariances and hide other bars, so the model is fitted a second time without
-the bars that the first fit found unusual.
+the bars that look unusual to a fit of the ticker's other bars.
+
+Every bar is scored, on the measures that it has. A ticker's variances are shrunk towards those of
+the typical ticker, which makes even the shortest history usable.
 
 The fit is a plain aggregation and the score a formula, so a hot ticker is no burden. It uses a
 ticker's whole history: this is a review of the past, not a live signal.
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from barsignals.marts.prices import with_previous_close
 from barsignals.models.forecasts import LOG_RETURN, LOG_VOLUME
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import along_history
-from barsignals.sources.scratch import materialize, reusable
+from barsignals.sources.scratch import materialize
 from barsignals.sources.warehouse import BAR_KEY
 
 # Each measure with the least deviation assumed for it, which keeps a flat ticker's scores finite.
@@ -29,7 +32,11 @@ MEASURES = {"log_return": 1e-4, "log_range": 1e-4, "log_volume": 1e-2}
 
 # One in a thousand bars would score higher if the three measures were jointly normal.
 SCORE_LIMIT = 16.27
-MIN_BARS = 30
+
+# The typical ticker's variances weigh as much as this many of a ticker's own bars.
+PRIOR_BARS = 3
+
+_PAIRS = list(combinations(range(len(MEASURES)), 2))
 
 # The fixed rules that react to a single unusual bar rather than to a trend.
 _OUTLIER_ALERTS = ("volume_spike", "bb_upper_breach", "bb_lower_breach")
@@ -39,21 +46,22 @@ def unusual_bars(bars: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
     """The valid bars whose ``score`` exceeds ``limit``.
 
     ``main_measure`` is the one furthest from its mean, and ``missed_by_rules`` tells that the bar
-    raised neither a volume spike nor a band breach. First bars, bars without a positive high and
-    low, and tickers with fewer than ``MIN_BARS`` usual bars cannot be scored.
+    raised neither a volume spike nor a band breach. A first bar has no ``log_return``, and one
+    without a positive high and low no ``log_range``.
     """
-    measured = materialize(
-        along_history(bars, _with_measures, before=LOOKBACK)
-        .selectExpr(*BAR_KEY, *MEASURES, "missed_by_rules")
-        .dropna()
-    )
-    usual = _scored(measured, _fit(measured)).where(f"score <= {limit}")
+    described = along_history(bars, _with_measures, before=LOOKBACK)
+    measured = materialize(described.selectExpr(*BAR_KEY, *MEASURES, "missed_by_rules"))
+    of_all = materialize(_moments(measured))
+    # A bar's own share of the scatter is taken out again; in a short history it would otherwise hide itself.
+    own_share = f"score * bars / greatest(bars - 1, 1) / (bars - 1 + {PRIOR_BARS})"
+    usual = _scored(measured, _fit(of_all)).where(f"score <= {limit} * (1 - {own_share})")
+    model = _fit(materialize(_wherever_complete(_moments(usual), of_all)))
     furthest = ", ".join(
         f"struct(abs(d{index}) / sqrt(c{index}{index}) AS size, '{name}' AS name)"
         for index, name in enumerate(MEASURES)
     )
     return (
-        _scored(measured, _fit(usual))
+        _scored(measured, model)
         .where(f"score > {limit}")
         .selectExpr(*BAR_KEY, *MEASURES, "score", f"greatest({furthest}).name AS main_measure", "missed_by_rules")
     )
@@ -70,22 +78,61 @@ def _with_measures(bars: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def _fit(measured: DataFrame) -> DataFrame:
-    """Per ticker, the mean ``m<i>`` of each measure and the covariance ``c<i><j>`` of each pair."""
+def _moments(measured: DataFrame) -> DataFrame:
+    """Per ticker: its ``bars``, each measure's count ``n<i>`` and mean ``m<i>``, and each pair's scatter ``s<i><j>``.
+
+    A missing value counts as the mean, which keeps the scatter matrix positive semi-definite.
+    """
+    counts = [f"count({name}) AS n{index}" for index, name in enumerate(MEASURES)]
     means = [f"avg({name}) AS m{index}" for index, name in enumerate(MEASURES)]
-    covariances = [
-        f"covar_samp({first}, {second}) + {MEASURES[first] ** 2 if i == j else 0}D AS c{i}{j}"
-        for (i, first), (j, second) in combinations_with_replacement(enumerate(MEASURES), 2)
+    scatters = [
+        f"""nvl(regr_sxy({y}, {x}) + regr_count({y}, {x})
+                * (regr_avgx({y}, {x}) - avg({x})) * (regr_avgy({y}, {x}) - avg({y})), 0) AS s{i}{j}"""
+        for (i, x), (j, y) in combinations_with_replacement(enumerate(MEASURES), 2)
+    ]
+    return measured.groupBy("ticker_id").agg(*map(F.expr, ["count(1) AS bars", *counts, *means, *scatters]))
+
+
+def _typical_variances(moments: DataFrame) -> list[float]:
+    """Per measure, the geometric mean of the tickers' variances, which a few gross errors hardly move."""
+    means = (
+        f"nvl(exp(avg(IF(n{i} > 1, ln(s{i}{i} / (n{i} - 1) + {least**2}D), NULL))), 0)"
+        for i, least in enumerate(MEASURES.values())
+    )
+    return list(moments.selectExpr(*means).first())
+
+
+def _wherever_complete(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Each ticker's ``preferred`` moments, unless they lack a measure that its ``fallback`` has."""
+    spare = fallback.selectExpr("ticker_id", "struct(*) AS spare")
+    both = spare.join(preferred.selectExpr("ticker_id", "struct(*) AS best"), "ticker_id", "left")
+    complete = " AND ".join(f"sign(spare.n{index}) = sign(best.n{index})" for index in range(len(MEASURES)))
+    return both.selectExpr(f"inline(array(IF({complete}, best, spare)))")
+
+
+def _fit(moments: DataFrame) -> DataFrame:
+    """Per ticker, the means ``m<i>`` and the shrunk covariances ``c<i><j>``."""
+    typical = _typical_variances(moments)
+    weights = [f"(greatest(n{index} - 1, 0) + {PRIOR_BARS}D)" for index in range(len(MEASURES))]
+    variances = [
+        f"(s{i}{i} + {PRIOR_BARS * typical[i]}D) / {weights[i]} + {least**2}D AS c{i}{i}"
+        for i, least in enumerate(MEASURES.values())
     ]
-    fitted = measured.groupBy("ticker_id").agg(*map(F.expr, ["count(1) AS bars", *means, *covariances]))
-    return reusable(fitted.where(f"bars >= {MIN_BARS}").drop("bars"))
+    covariances = [f"s{i}{j} / sqrt({weights[i]} * {weights[j]}) AS c{i}{j}" for i, j in _PAIRS]
+    return moments.selectExpr("ticker_id", "bars", *(f"m{i}" for i in range(len(MEASURES))), *variances, *covariances)
 
 
 def _scored(measured: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``score``: the sum of each measure's squared surprise, given the measures before it."""
-    return lookup(measured, model, "ticker_id").selectExpr(
+    """Add ``score``: the sum of each measure's squared surprise, given the measures before it.
+
+    A missing measure is no surprise and tells nothing about the others.
+    """
+    names = list(MEASURES)
+    unlinked = {f"c{i}{j}": F.expr(f"nvl2({names[i]} + {names[j]}, c{i}{j}, 0)") for i, j in _PAIRS}
+    modelled = lookup(measured, model, "ticker_id").withColumns(unlinked)
+    return modelled.selectExpr(
         "*",
-        *(f"{name} - m{index} AS d{index}" for index, name in enumerate(MEASURES)),
+        *(f"nvl({name} - m{index}, 0) AS d{index}" for index, name in enumerate(MEASURES)),
         "c11 - c01 * c01 / c00 AS range_variance",
         "c12 - c01 * c02 / c00 AS link",
         "c22 - c02 * c02 / c00 - link * link / range_variance AS volume_variance",

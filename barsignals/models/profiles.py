@@ -21,6 +21,8 @@ MOVE_CAP = 0.1
 GOOD_FIT = 0.5
 MAX_STARTS = 5
 
+TICKERS_PER_TASK = 100_000
+
 # A trait whose deviation is smaller than this is constant but for floating-point noise.
 _CONSTANT = 1e-12
 
@@ -57,7 +59,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     if not standardised:
         return profiles.selectExpr("*", "0 AS cluster")
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = _best_fit(points, clusters, good_cost=GOOD_FIT * count * len(standardised))
+    # K-means draws its first centres by row position, so the rows get one that depends on the tickers alone.
+    arranged = points.repartition(count // TICKERS_PER_TASK + 1, "ticker_id").sortWithinPartitions("ticker_id")
+    model = _best_fit(arranged, clusters, good_cost=GOOD_FIT * count * len(standardised))
     return model.transform(points).drop("features")
 
 

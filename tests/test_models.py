@@ -1,5 +1,6 @@
 """The models: held-out accuracy, no looking ahead, and sane results on odd or missing data."""
 
+import logging
 import math
 from decimal import Decimal
 from random import Random
@@ -15,6 +16,7 @@ from barsignals.models.profiles import TRAITS
 from barsignals.sources import schemas
 from tests.building import at, column_of, frame, hourly_bars, rows_of, write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.settings import AS_IF_LARGE
 
 HELD_OUT = """
     WITH bars AS (
@@ -40,7 +42,8 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_direction_is_ranked_better_than_by_chance(spark, folder, sample_folder):
+def test_direction_is_ranked_better_than_by_chance(spark, folder, sample_folder, caplog):
+    caplog.set_level(logging.INFO, "barsignals")
     forecast = queries.next_bar_direction_model(spark, folder).toArrow()
     assert_same_rows(forecast.drop(["p_up"]), run_sql(HELD_OUT, folder).drop(["actual", "baseline"]))
     scored = forecast.to_pandas()
@@ -49,15 +52,19 @@ def test_direction_is_ranked_better_than_by_chance(spark, folder, sample_folder)
         rises = scored.label.sum()
         area = (scored.p_up.rank()[scored.label == 1].mean() - (rises + 1) / 2) / (len(scored) - rises)
         assert area >= 0.55
+        assert caplog.records[-1].args == pytest.approx((area,), abs=1e-3)
 
 
-def test_volume_is_forecast_better_than_by_its_mean(spark, folder, sample_folder):
+def test_volume_is_forecast_better_than_by_its_mean(spark, folder, sample_folder, caplog):
+    caplog.set_level(logging.INFO, "barsignals")
     forecast = queries.volume_forecast_model(spark, folder).toArrow()
     assert_same_rows(forecast.drop(["predicted"]), run_sql(HELD_OUT, folder).drop(["label"]), {"actual", "baseline"})
     scored = forecast.to_pandas()
     assert np.isfinite(scored.predicted).all()
     if folder == sample_folder:
-        assert (scored.predicted - scored.actual).abs().mean() <= 0.8 * (scored.baseline - scored.actual).abs().mean()
+        error, baseline_error = ((scored[name] - scored.actual).abs().mean() for name in ("predicted", "baseline"))
+        assert error <= 0.8 * baseline_error
+        assert caplog.records[-1].args == pytest.approx((error, baseline_error))
 
 
 @pytest.mark.parametrize(
@@ -97,6 +104,13 @@ def test_clusters_are_tight(spark, folder, sample_folder):
         assert (distances.argmin(axis=1) == tickers.cluster).mean() >= 0.95
 
 
+def test_clusters_do_not_depend_on_how_the_work_is_divided(spark, sample_folder, configure):
+    whole = column_of(queries.ticker_profile_clusters(spark, sample_folder), "cluster", "ticker_id")
+    configure(AS_IF_LARGE)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7})
+    assert column_of(queries.ticker_profile_clusters(spark, sample_folder), "cluster", "ticker_id") == whole
+
+
 def test_identical_tickers_share_a_cluster(spark, tmp_path):
     bars = [bar for ticker_id in (1, 2, 3) for bar in hourly_bars([5, 6] * 10, ticker_id=ticker_id)]
     clustered = queries.ticker_profile_clusters(spark, write_tables(tmp_path, raw_prices=bars))
@@ -124,6 +138,18 @@ def test_a_wide_range_on_thin_volume_is_flagged_despite_a_gross_error(spark):
     assert flagged[0]["main_measure"] == "log_range"
 
 
+def test_an_outlier_is_flagged_in_a_short_history_and_without_a_high(spark):
+    random, bars, planted = Random(2), [], []
+    for ticker_id, length in enumerate([1, 2, 6, 25, 31, 60]):
+        volumes = [random.randrange(90, 110) for _ in range(length)]
+        bars += hourly_bars([100 + index % 3 for index in range(length)], volumes, ticker_id)
+        if length > 2:
+            bars[-3] |= {"volume": 10**9, "high": None if length == 60 else bars[-3]["high"]}
+            planted.append((ticker_id, bars[-3]["fetched_at"], "log_volume"))
+    flagged = rows_of(anomalies.unusual_bars(frame(spark, bars, schemas.RAW_PRICES)), "ticker_id")
+    assert [(row["ticker_id"], row["fetched_at"], row["main_measure"]) for row in flagged] == planted
+
+
 def test_few_bars_are_flagged_and_their_scores_are_finite(spark, folder):
     scores = column_of(queries.learned_bar_anomalies(spark, folder), "score")
     assert all(anomalies.SCORE_LIMIT < score < math.inf for score in scores)

@@ -43,7 +43,7 @@ def correlated_pairs(
         return _linked_pairs(tile, min_correlation, min_days).assign(group=tile["group"].iloc[0])
 
     columns = "id_a BIGINT, id_b BIGINT, group STRING, days BIGINT, correlation DOUBLE"
-    return _tiles(points, block_series).applyInPandas(search, columns)
+    return _tiles(points, min_days, block_series).applyInPandas(search, columns)
 
 
 def condensed_links(
@@ -57,14 +57,16 @@ def condensed_links(
     def search(tile: pd.DataFrame) -> pd.DataFrame:
         return _condense(_linked_pairs(tile, min_correlation, min_days))
 
-    return _tiles(points, block_series).applyInPandas(search, "id BIGINT, hub BIGINT, links BIGINT")
+    return _tiles(points, min_days, block_series).applyInPandas(search, "id BIGINT, hub BIGINT, links BIGINT")
 
 
-def _tiles(points: DataFrame, block_series: int) -> GroupedData:
+def _tiles(points: DataFrame, min_days: int, block_series: int) -> GroupedData:
+    """Series that are too short or constant link with nothing, and enter no tile."""
     series = reusable(
         points.groupBy("group", "id")
         .agg(F.expr("collect_list(struct(day, value)) AS points"))
         .selectExpr("group", "id", "points.day AS days", "points.value AS values")
+        .where(f"size(days) >= {min_days} AND array_min(values) < array_max(values)")
     )
     blocks = series.groupBy("group").agg(F.expr(f"ceil(count(1) / {block_series}) AS blocks"))
     dealt = lookup(series, reusable(blocks), "group", spread_by="id").selectExpr(

@@ -7,8 +7,10 @@ history still counts.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,14 +64,17 @@ def _entering_averages(series: Segments, stepped: DataFrame, value: str, spans:
             for name, period in spans.items()
         ),
     )
-    earlier = Window.partitionBy(*series.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    chained = effects.select(
-        *series.keys,
-        SEGMENT,
-        F.first("_first").over(earlier).alias("_first"),
-        *(F.collect_list(name).over(earlier).alias(name) for name in spans),
-    )
-    fold = "(average, effect) -> effect.fade * average + effect.gain"
-    return chained.selectExpr(
-        *series.keys, SEGMENT, *(f"aggregate({name}, _first, {fold}) AS {name}" for name in spans)
-    )
+    unit = [*series.keys, SEGMENT]
+
+    def chain(segments: pa.Table) -> pa.Table:
+        """One pass over a series' segments, of which there are at most ``MAX_CUTS`` and one."""
+        segments = segments.sort_by(SEGMENT)
+        entering, first = segments.select(unit).slice(1), segments["_first"][0].as_py()
+        for name in spans:
+            steps = segments[name].to_pylist()
+            averages = accumulate(steps, lambda average, step: step["fade"] * average + step["gain"], initial=first)
+            entering = entering.append_column(name, pa.array(list(averages)[1:-1], pa.float64()))
+        return entering
+
+    columns = effects.selectExpr(*unit, *(f"{name}.gain AS {name}" for name in spans)).schema
+    return effects.groupBy(*series.keys).applyInArrow(chain, columns.toNullable())

@@ -9,9 +9,11 @@ leads cannot be on that chain. The links are therefore doubled in length, which
 more events, until the rest is short enough to walk or the chain is complete.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,17 @@ def _longer_than(events: DataFrame, keys: Sequence[str], length: int) -> DataFra
 
 def _walk(events: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
     values = ", ".join(name for name in events.columns if name not in keys)
-    passing = f"""aggregate(sequence(0, size(_events) - 1), array(0), (passed, here) ->
-        IF(_events[here]._at >= _events[element_at(passed, -1)]._at + {pause}, passed || array(here), passed))"""
+
+    @F.arrow_udf("array<int>")
+    def passing(series: pa.Array) -> pa.Array:
+        chains = []
+        for times in (times.as_py() for times in series):
+            chain = [0]
+            while (following := bisect_left(times, times[chain[-1]] + pause, chain[-1])) < len(times):
+                chain.append(following)
+            chains.append(chain)
+        return pa.array(chains, pa.list_(pa.int32()))
+
     described = """transform(_passing, (here, nth) -> struct(
         _events[here] AS event,
         nth + 1 AS sequence,
@@ -59,7 +70,7 @@ def _walk(events: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
     return (
         events.groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list(struct({values}))) AS _events"))
-        .selectExpr("*", f"{passing} AS _passing")
+        .withColumn("_passing", passing("_events._at"))
         .selectExpr(*keys, f"inline({described})")
         .selectExpr(*keys, "event.*", "sequence", "suppressed")
     )

@@ -1,5 +1,7 @@
 """The provider's raw JSON answers: what kind each one is, and the bars inside the good ones."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from barsignals.sources import schemas
 # Elements stay JSON text at first, so that one of an unexpected shape does not void its neighbours.
 _BODY = "STRUCT<status: STRING, code: INT, message: STRING, values: ARRAY<STRING>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of body"
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -52,9 +53,11 @@ def _with_answer(responses: DataFrame) -> DataFrame:
     """Add ``answer``: the body as a struct, or null unless it is exactly one well-formed JSON object.
 
     Spark stops reading at the end of the first value and would accept any text after it. The
-    body is therefore read as the first element of an array whose second is a known mark.
+    body is therefore read as the first element of an array whose second is a mark that no
+    body can foresee.
     """
-    framed = F.concat(F.lit("["), "body", F.lit(f',{{"status":"{_END_MARK}"}}]'))
+    end_mark = uuid.uuid4().hex
+    framed = F.concat(F.lit("["), "body", F.lit(f',{{"status":"{end_mark}"}}]'))
     parsed = responses.withColumn("_read", F.from_json(framed, f"ARRAY<{_BODY}>", _STRICT_JSON))
-    complete = f"array_size(_read) = 2 AND get(_read, 1).status = '{_END_MARK}'"
+    complete = f"array_size(_read) = 2 AND get(_read, 1).status = '{end_mark}'"
     return parsed.selectExpr(*responses.columns, f"IF({complete}, _read[0], NULL) AS answer")

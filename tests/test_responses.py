@@ -38,6 +38,7 @@ def test_outcomes_of_odd_bodies(spark):
         '{"status": "ok"}{"status": "ok"}': malformed,
         '{"status": "ok"}, {"status": "ok"}': malformed,
         '{"status": "ok"}]': malformed,
+        '{"status":"ok","values":[{"open":"1"}]},{"status":"end of body"}] junk': malformed,
         '"ok"': malformed,
     }
     found = rows_of(response_outcomes(responses(spark, expected)), "response_id")

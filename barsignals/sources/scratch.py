@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ from barsignals.sources.sizing import is_small
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_making_local_root = Lock()
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -68,5 +71,11 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barsignals-"))
-    return context.getCheckpointDir()
+    with _making_local_root:
+        return f"file://{_local_root().name}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder under a local master, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="barsignals-", ignore_cleanup_errors=True)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from barsignals.operators.joins import lookup
+from barsignals.sources.scratch import reusable
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,9 @@ class RowRule:
     def violations(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.broken)
 
+    def passing(self, candidates: DataFrame, rows: DataFrame) -> DataFrame:
+        return candidates.where(f"({self.broken}) IS NOT TRUE")
+
 
 @dataclass(frozen=True)
 class UniqueKey:
@@ -28,15 +32,19 @@ class UniqueKey:
     name: str = "unique_key"
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.selectExpr("*", f"struct({', '.join(self.key)}) AS _key")
-        shared = self._shared_keys(rows).selectExpr(f"struct({', '.join(self.key)}) AS _key")
-        return lookup(keyed, shared, "_key", "left_semi", spread_by=", ".join(rows.columns)).drop("_key")
+        return self._against_shared_keys(rows, rows, "left_semi")
+
+    def passing(self, candidates: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._against_shared_keys(candidates, rows, "left_anti")
 
-    def failures(self, rows: DataFrame) -> DataFrame:
-        return self._shared_keys(rows).selectExpr("count(1) AS failures")
+    def with_failures(self, counts: DataFrame) -> DataFrame:
+        return counts.selectExpr("*", f"IF(count > 1, 1, 0) AS {self.name}")
 
-    def _shared_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).count().where("count > 1")
+    def _against_shared_keys(self, candidates: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        key = f"struct({', '.join(self.key)}) AS _key"
+        shared = rows.groupBy(*self.key).count().where("count > 1").selectExpr(key)
+        keyed = candidates.selectExpr("*", key)
+        return lookup(keyed, reusable(shared), "_key", how, spread_by=", ".join(rows.columns)).drop("_key")
 
 
 @dataclass(frozen=True)
@@ -48,13 +56,19 @@ class ForeignKey:
     name: str = "relationship"
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        known = self.parent.selectExpr(*self.key)
-        orphans = lookup(rows, known, self.key, "left_anti", spread_by=", ".join(rows.columns))
-        return orphans.selectExpr(*rows.columns)
+        return self._against_parent(rows, "left_anti")
 
-    def failures(self, rows: DataFrame) -> DataFrame:
-        orphans = rows.groupBy(*self.key).count().join(self.parent, list(self.key), "left_anti")
-        return orphans.selectExpr("coalesce(sum(count), 0) AS failures")
+    def passing(self, candidates: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._against_parent(candidates, "left_semi")
+
+    def with_failures(self, counts: DataFrame) -> DataFrame:
+        known = self.parent.selectExpr(*self.key).distinct().selectExpr("*", "true AS _known")
+        matched = counts.join(known, list(self.key), "left")
+        return matched.selectExpr(*counts.columns, f"IF(_known, 0, count) AS {self.name}")
+
+    def _against_parent(self, rows: DataFrame, how: str) -> DataFrame:
+        known = self.parent.selectExpr(*self.key)
+        return lookup(rows, known, self.key, how, spread_by=", ".join(rows.columns)).selectExpr(*rows.columns)
 
 
 Rule = RowRule | UniqueKey | ForeignKey
@@ -88,20 +102,15 @@ class Suite:
     rules: Sequence[Rule]
 
     def report(self) -> DataFrame:
-        """One row per rule, even for an empty table. All row rules share a single scan."""
+        """One row per rule, even for an empty table. Row rules share one scan, and rules on a key one count."""
         counts = ", ".join(
             f"struct('{rule.name}' AS test, count_if({rule.broken}) AS failures)"
             for rule in self.rules
             if isinstance(rule, RowRule)
         )
         parts = [self.rows.selectExpr("count(1) AS rows_checked", f"array({counts}) AS tests")]
-        parts += [
-            rule.failures(self.rows).selectExpr(
-                "0L AS rows_checked", f"array(struct('{rule.name}' AS test, failures)) AS tests"
-            )
-            for rule in self.rules
-            if not isinstance(rule, RowRule)
-        ]
+        keys = dict.fromkeys(tuple(rule.key) for rule in self.rules if not isinstance(rule, RowRule))
+        parts += map(self._key_tests, keys)
         return (
             union_all(parts)
             .selectExpr("max(rows_checked) AS rows_checked", "flatten(collect_list(tests)) AS tests")
@@ -119,7 +128,14 @@ class Suite:
 
     def passing(self, tests: Sequence[str]) -> DataFrame:
         """The rows that break none of the named rules."""
-        return self.rows.subtract(union_all(map(self._breaking, tests))) if tests else self.rows
+        named = (rule for rule in self.rules if rule.name in tests)
+        return reduce(lambda candidates, rule: rule.passing(candidates, self.rows), named, self.rows)
+
+    def _key_tests(self, key: tuple[str, ...]) -> DataFrame:
+        rules = [rule for rule in self.rules if not isinstance(rule, RowRule) and tuple(rule.key) == key]
+        counts = reduce(lambda rows, rule: rule.with_failures(rows), rules, self.rows.groupBy(*key).count())
+        tests = ", ".join(f"struct('{rule.name}' AS test, nvl(sum({rule.name}), 0) AS failures)" for rule in rules)
+        return counts.selectExpr("0L AS rows_checked", f"array({tests}) AS tests")
 
     def _breaking(self, test: str) -> DataFrame:
         return next(rule for rule in self.rules if rule.name == test).violations(self.rows)

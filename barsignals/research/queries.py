@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.marts.queries import staged_prices
-from barsignals.research import averages, returns, signals
+from barsignals.research import averages, portfolios, returns, signals
 from barsignals.sources.inputs import Inputs
 
 
@@ -17,6 +17,17 @@ def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return signals.threshold_sweep(staged_prices(spark, folder))
 
 
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position that trading on the RSI, band or MACD alerts would have held, with its return and drawdown."""
+    return portfolios.positions(staged_prices(spark, folder))
+
+
+def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every watchlist as an equally weighted portfolio: its daily growth, its value and its share of its peak."""
+    inputs = Inputs(spark, folder)
+    return portfolios.watchlist_values(staged_prices(spark, folder), inputs.tickers, inputs.watchlists)
+
+
 def trades_with_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade with the indicators of its ticker's latest finished bar, without looking ahead."""
     inputs = Inputs(spark, folder)

@@ -17,8 +17,10 @@ UNROUNDED = {
     "alert_forward_returns": {"mean_return"},
     "ema_approximation_error": {"mean_error", "max_error"},
     "sector_breadth": {"mean_rsi"},
+    "signal_backtest": {"position_return", "max_drawdown"},
     "trades_against_bars": {"vwap"},
     "true_ema_macd": {"ema_12", "ema_26", "macd_value", "macd_signal"},
+    "watchlist_performance": {"growth", "value", "share_of_peak"},
 }
 
 

@@ -12,12 +12,16 @@ FETCH_AT = datetime(2026, 3, 30, 14, tzinfo=UTC)
 CYCLE_AT = datetime(2026, 4, 2, 19, tzinfo=UTC)
 MERGE_AT = datetime(2026, 4, 4, tzinfo=UTC)
 
+# The span of the hourly schedule; the end is excluded.
+SCHEDULE_FROM, SCHEDULE_UNTIL = datetime(2026, 3, 30, tzinfo=UTC), datetime(2026, 4, 4, tzinfo=UTC)
+
 # Bars stored from this moment on are new to the marts.
 LAST_REFRESH = datetime(2026, 3, 27, tzinfo=UTC)
 
 # Ranges that the serving reads show; the end is excluded.
 PRICES_FROM, PRICES_UNTIL = datetime(2026, 2, 16, tzinfo=UTC), datetime(2026, 3, 10, tzinfo=UTC)
 TREND_FROM, TREND_UNTIL = datetime(2026, 3, 16, tzinfo=UTC), datetime(2026, 3, 28, tzinfo=UTC)
+DASHBOARD_FROM, DASHBOARD_UNTIL = datetime(2026, 3, 23, tzinfo=UTC), datetime(2026, 4, 3, tzinfo=UTC)
 
 # Calls that finished earlier have no rows in the landing area.
 LANDING_BEGINS = datetime(2026, 3, 30, tzinfo=UTC)

@@ -10,7 +10,7 @@ load                      takes bars           of several versions, keeps
 ========================  ===================  ==========================================
 
 Each publishes its bars in a single step, so a stopped run leaves the table as it was and a
-repeated one doubles nothing.
+repeated one doubles nothing. Watermarks and the next id come from ``totals``, not from the history.
 """
 
 from datetime import datetime
@@ -22,13 +22,13 @@ from barsignals.functions.clock import instant
 from barsignals.functions.parsing import parse_time
 from barsignals.ingest.cleaning import clean_bars, latest_deliveries, typed_bars
 from barsignals.ingest.tickers import watched_symbols, with_symbol_state
+from barsignals.ingest.totals import advance_totals, kept_totals, totals_of
 from barsignals.ingest.watermarks import PAST_WATERMARK, active_watermarks
 from barsignals.marts.prices import BAR_VALUES
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import flag_overtaken, keep_highest, with_ids
 from barsignals.sources.responses import response_bars, response_outcomes
 from barsignals.sources.scratch import materialize, reusable
-from barsignals.sources.table import Table
 from barsignals.sources.warehouse import BAR_KEY, Warehouse
 
 _INGEST_SUMMARY = (
@@ -68,22 +68,26 @@ def ingest_watchlists(
     summary = lookup(targets, counts, "ticker_id", "left", spread_by="symbol").selectExpr(*_INGEST_SUMMARY)
     warehouse.ingest_log.insert_missing(summary.withColumn("run_at", instant(run_at)))
     new_bars = outcome.where("dropped_id IS NULL").withColumn("ingested_at", instant(run_at))
-    insert_bars(warehouse.stored_bars, new_bars)
+    insert_bars(warehouse, new_bars)
     return summary
 
 
 def catch_up(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Store a backlog as if each delivery had been ingested when it arrived.
+    """Store a backlog as if each delivery had been ingested when it arrived."""
+    insert_bars(warehouse, accepted_in_turn(feed, _current_watermarks(warehouse)))
+
+
+def accepted_in_turn(feed: DataFrame, marks: DataFrame) -> DataFrame:
+    """The bars that get stored if deliveries are ingested one by one, starting from the watermarks ``marks``.
 
     No replay is needed for that. A delivery's watermark is the newest bar stored or delivered
     before it, so a bar gets in with its first delivery or never, and it does unless a later bar
     arrived earlier.
     """
-    bars = _new_bars(lookup(feed, _current_watermarks(warehouse), "symbol", spread_by="feed_id"))
+    bars = _new_bars(lookup(feed, marks, "symbol", spread_by="feed_id"))
     versions = bars.selectExpr(*BAR_KEY, "received_at AS ingested_at", "feed_id", *BAR_VALUES)
     first_seen = reusable(keep_highest(versions, BAR_KEY, "-unix_micros(ingested_at)", "feed_id"))
-    accepted = flag_overtaken(first_seen, "ingested_at", "is_late").where("NOT is_late")
-    insert_bars(warehouse.stored_bars, materialize(accepted))
+    return materialize(flag_overtaken(first_seen, "ingested_at", "is_late").where("NOT is_late"))
 
 
 def backfill(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> DataFrame:
@@ -103,7 +107,7 @@ def backfill(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> Da
     new_bars = _new_bars(response_bars(wanted))
     versions = new_bars.selectExpr(*BAR_KEY, *order, "watermark IS NULL AS first_load", *BAR_VALUES)
     bars = materialize(keep_highest(versions, BAR_KEY, *order).drop("requested_at", "position"))
-    insert_bars(warehouse.stored_bars, bars.withColumn("ingested_at", instant(run_at)))
+    insert_bars(warehouse, bars.withColumn("ingested_at", instant(run_at)))
     return bars
 
 
@@ -114,7 +118,7 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame, run_at: datetime) ->
     """
     table = warehouse.stored_bars
     delivered = latest_deliveries(feed, warehouse.tickers.read())
-    merged = upsert_bars(table, materialize(delivered).withColumn("ingested_at", instant(run_at)))
+    merged = upsert_bars(warehouse, materialize(delivered).withColumn("ingested_at", instant(run_at)))
     changes = merged.selectExpr(*BAR_KEY, "IF(id IS NULL, 'inserted', 'updated') AS change")
     return (
         table.read()
@@ -129,26 +133,35 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame, run_at: datetime) ->
     )
 
 
-def insert_bars(table: Table, bars: DataFrame) -> None:
-    """Add bars that lie past their watermarks. None can be stored yet, so no file is rewritten."""
-    if not bars.isEmpty():
-        table.append(with_ids(bars, BAR_KEY, "id", table.read()))
+def insert_bars(warehouse: Warehouse, bars: DataFrame, batch: int | None = None) -> None:
+    """Add bars that lie past their watermarks. None can be stored yet, so no file is read or rewritten."""
+    if batch is not None or not bars.isEmpty():
+        totals = kept_totals(warehouse)
+        numbered = _with_new_ids(bars, totals)
+        warehouse.stored_bars.append(numbered, batch)
+        advance_totals(warehouse, totals, totals_of(numbered))
 
 
-def upsert_bars(table: Table, bars: DataFrame) -> DataFrame:
+def upsert_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Insert or replace bars; a replaced bar keeps its id. Returns them with that ``id`` or null."""
+    table, totals = warehouse.stored_bars, kept_totals(warehouse)
     stored_ids = table.read_near(bars).selectExpr(*BAR_KEY, "id")
-    matched = materialize(bars.join(stored_ids, list(BAR_KEY), "left"))
-    updated = matched.where("id IS NOT NULL")
-    inserted = with_ids(matched.where("id IS NULL").drop("id"), BAR_KEY, "id", table.read())
-    table.upsert(updated.unionByName(inserted), replacing=updated)
+    matched = materialize(bars.join(stored_ids, list(BAR_KEY), "left").selectExpr("*", "id IS NULL AS is_new"))
+    numbered = matched.where("NOT is_new").unionByName(_with_new_ids(matched.where("is_new").drop("id"), totals))
+    numbered = materialize(numbered)
+    table.upsert(numbered)
+    advance_totals(warehouse, totals, totals_of(numbered, adds_a_row="is_new"))
     return matched
 
 
+def _with_new_ids(bars: DataFrame, totals: DataFrame) -> DataFrame:
+    return with_ids(bars, BAR_KEY, "id", totals.selectExpr("highest_id AS id"))
+
+
 def _new_bars(rows: DataFrame) -> DataFrame:
     """The clean bars past their ``watermark``. Most rows are not, and their prices are never parsed."""
     return clean_bars(rows.withColumn("fetched_at", parse_time("datetime")).where(PAST_WATERMARK).drop("fetched_at"))
 
 
 def _current_watermarks(warehouse: Warehouse) -> DataFrame:
-    return reusable(active_watermarks(warehouse.tickers.read(), warehouse.stored_bars.read()))
+    return reusable(active_watermarks(warehouse.tickers.read(), kept_totals(warehouse)))

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals import defaults
-from barsignals.ingest import cleaning, loads, tickers, watermarks
+from barsignals.ingest import cleaning, loads, schedule, tickers, watermarks
+from barsignals.ingest.totals import read_totals
 from barsignals.sources.inputs import Inputs
 from barsignals.sources.responses import response_bars, response_outcomes
-from barsignals.sources.warehouse import Warehouse
+from barsignals.sources.warehouse import Warehouse, current_tickers
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,21 @@ def hourly_ingest(
     return loads.ingest_watchlists(tables, inputs.bar_feed, inputs.watchlists, run_at or datetime.now(UTC))
 
 
+def scheduled_ingest_ledger(
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    landing: str | None = None,
+    start: datetime = defaults.SCHEDULE_FROM,
+    end: datetime = defaults.SCHEDULE_UNTIL,
+) -> DataFrame:
+    """Do the hourly runs of a span, and report per run and ticker its plan, its new bars and its freshness."""
+    inputs = Inputs(spark, folder, landing)
+    tables = Warehouse.starting_from(inputs, warehouse)
+    return schedule.run_schedule(tables, inputs.bar_feed, inputs.watchlists, inputs.market_calendar, start, end)
+
+
 def ingest_catch_up(
     spark: SparkSession, folder: str, *, warehouse: str | None = None, landing: str | None = None
 ) -> DataFrame:
@@ -96,7 +112,7 @@ def feed_rejects(
 ) -> DataFrame:
     """Quarantine the landed rows that ingest cannot use, and list the quarantine with its reasons."""
     inputs, quarantine = Inputs(spark, folder, landing), Warehouse(spark, warehouse).feed_rejects
-    quarantine.insert_missing(cleaning.rejected_rows(inputs.bar_feed, inputs.tickers))
+    quarantine.insert_missing(cleaning.rejected_rows(inputs.bar_feed, current_tickers(inputs, warehouse)))
     return quarantine.read().selectExpr("feed_id", "symbol", "datetime", "reason", "bad_columns")
 
 
@@ -117,10 +133,13 @@ def watchlist_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return tickers.resolve_watchlists(inputs.watchlists, inputs.tickers)
 
 
-def fetch_plan(spark: SparkSession, folder: str, *, run_at: datetime = defaults.FETCH_AT) -> DataFrame:
+def fetch_plan(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, run_at: datetime = defaults.FETCH_AT
+) -> DataFrame:
     """The next call for each active ticker: its watermark, its depth and the bars out of its reach."""
     inputs = Inputs(spark, folder)
-    return watermarks.plan_fetch(inputs.tickers, inputs.raw_prices, inputs.market_calendar, run_at)
+    known, totals = current_tickers(inputs, warehouse), read_totals(inputs, warehouse)
+    return watermarks.plan_fetch(known, totals, inputs.market_calendar, run_at)
 
 
 def newest_bars_window(

@@ -40,9 +40,14 @@ def with_details(
     return lookup(rows, tickers.selectExpr("ticker_id", *columns), "ticker_id", how, spread_by=spread_by)
 
 
+def listed_symbols(watchlists: DataFrame) -> DataFrame:
+    """Every ``symbol`` that some watchlist names, once."""
+    return watchlists.selectExpr("explode(split(symbols, ',')) AS symbol").distinct()
+
+
 def watched_symbols(watchlists: DataFrame) -> DataFrame:
-    """Every non-empty ``symbol`` that some watchlist names, once."""
-    return watchlists.selectExpr("explode(split(symbols, ',')) AS symbol").where("symbol != ''").distinct()
+    """The listed symbols that can be polled: all but the empty one."""
+    return listed_symbols(watchlists).where("symbol != ''")
 
 
 def resolve_watchlists(watchlists: DataFrame, tickers: DataFrame) -> DataFrame:

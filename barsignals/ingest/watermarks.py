@@ -23,15 +23,15 @@ def watermarks(stored: DataFrame) -> DataFrame:
     )
 
 
-def active_watermarks(tickers: DataFrame, stored: DataFrame) -> DataFrame:
+def active_watermarks(tickers: DataFrame, totals: DataFrame) -> DataFrame:
     """Every active ticker's ``symbol``, ``ticker_id`` and ``watermark``, null before its first load."""
-    marked = tickers.where("is_active").join(watermarks(stored), "ticker_id", "left")
+    marked = tickers.where("is_active").join(totals, "ticker_id", "left")
     return marked.selectExpr("symbol", "ticker_id", "watermark")
 
 
 def plan_fetch(
     tickers: DataFrame,
-    stored: DataFrame,
+    totals: DataFrame,
     calendar: DataFrame,
     run_at: datetime,
     first_depth: int = FIRST_DEPTH,
@@ -40,7 +40,7 @@ def plan_fetch(
     """Per active ticker, how many bars to ask for, how many are due and how many are out of reach."""
     slots = Slots(calendar)
     started = slots.starts().where(F.expr("start") <= instant(run_at)).selectExpr("count(1)").scalar()
-    due = slots.locate(watermarks(stored), "watermark").withColumn("_behind", started - F.expr("slot"))
+    due = slots.locate(totals, "watermark").withColumn("_behind", started - F.expr("slot"))
     return (
         tickers.where("is_active")
         .join(due, "ticker_id", "left")

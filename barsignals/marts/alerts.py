@@ -11,6 +11,8 @@ OVERBOUGHT = 70
 OVERSOLD = 30
 VOLUME_SPIKE = 3
 
+TESTED_FAMILIES = (RSI, BANDS, VOLUME_ZSCORE, MACD)
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -50,7 +52,7 @@ def evaluate(bars: DataFrame) -> DataFrame:
 
 def with_tested_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
     """The window step of ``evaluate``, for jobs that add steps of their own to the same sort."""
-    return with_indicators(bars, window, (RSI, BANDS, VOLUME_ZSCORE, MACD))
+    return with_indicators(bars, window, TESTED_FAMILIES)
 
 
 def raise_alerts(evaluated: DataFrame, rules: tuple[AlertRule, ...] = RULES) -> DataFrame:

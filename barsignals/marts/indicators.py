@@ -102,7 +102,7 @@ def _volatility(bars: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _macd(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    """Adds ``macd_histogram``, the difference of the two rounded values, and ``prev_histogram`` as well.
+    """Adds the columns of ``with_histogram`` as well.
 
     The line is a difference of two fractions. For the signal it is summed as whole ticks and a
     rest over a common denominator, so that nothing is rounded before the signal is.
@@ -119,10 +119,24 @@ def _macd(bars: DataFrame, window: WindowSpec) -> DataFrame:
             "macd_signal": rounded_units(f"(_wholes + _rests / {_LINE_DENOMINATOR}) / _n9", 4),
         }
     )
-    histogram = rounded.withColumn("macd_histogram", price_difference("macd_value", "macd_signal"))
+    return with_histogram(rounded, window)
+
+
+def with_histogram(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``macd_histogram``, the difference of the two rounded MACD values, and ``prev_histogram``."""
+    histogram = bars.withColumn("macd_histogram", price_difference("macd_value", "macd_signal"))
     return histogram.withColumn("prev_histogram", F.lag("macd_histogram").over(window))
 
 
+def with_mean_volume(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``avg_volume_20``, which the mart does not keep, unless the bars have it."""
+    if "avg_volume_20" in bars.columns:
+        return bars
+    summed = with_moving_sums(bars.withColumn("_volume", F.col("volume")), window, _VOLUMES.sums)
+    mean = F.expr(_VOLUMES.total()) / F.least(F.row_number().over(window), F.lit(_VOLUMES.length))
+    return summed.select(*bars.columns, mean.alias("avg_volume_20"))
+
+
 AVERAGES = Family(list(_PRICE_SUMS.values()), _averages)
 RSI = Family(
     [MovingSum("_gains", "_change", 14, "greatest({0}, 0)"), MovingSum("_moves", "_change", 14, "abs({0})")],

@@ -1,4 +1,7 @@
-"""Mart jobs over a data folder. Each writes to ``warehouse``, by default a new one."""
+"""Mart jobs. Each writes to ``warehouse``, by default a new one.
+
+They work on the bars that the warehouse has stored or, where it has none, on those of the data folder.
+"""
 
 from datetime import datetime, timedelta
 
@@ -12,32 +15,32 @@ from barsignals.marts.indicators import indicator_facts
 from barsignals.marts.prices import create_staging_views, price_facts, read_range, valid_bars
 from barsignals.sources.inputs import Inputs
 from barsignals.sources.scratch import reusable
-from barsignals.sources.warehouse import Warehouse
+from barsignals.sources.warehouse import Warehouse, current_bars
 
 
-def staged_prices(spark: SparkSession, folder: str) -> DataFrame:
+def staged_prices(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """The staging layer: the stored bars that are fit for the marts."""
-    return valid_bars(Inputs(spark, folder).raw_prices)
+    return valid_bars(current_bars(Inputs(spark, folder), warehouse))
 
 
 def fact_prices(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild the price mart: valid bars with their returns, partitioned by month."""
     mart = Warehouse(spark, warehouse).prices
-    mart.overwrite(create_staging_views(Inputs(spark, folder).raw_prices))
+    mart.overwrite(create_staging_views(current_bars(Inputs(spark, folder), warehouse)))
     return mart.read()
 
 
 def fact_indicators(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild the indicator mart: averages, RSI, MACD, bands, z-score and volatility of every bar."""
     mart = Warehouse(spark, warehouse).indicators
-    mart.overwrite(indicator_facts(staged_prices(spark, folder)))
+    mart.overwrite(indicator_facts(staged_prices(spark, folder, warehouse=warehouse)))
     return mart.read()
 
 
 def fact_alerts(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild the alert mart: one row for each threshold, band or crossover rule that a bar meets."""
     mart = Warehouse(spark, warehouse).alerts
-    mart.overwrite(alert_facts(staged_prices(spark, folder)))
+    mart.overwrite(alert_facts(staged_prices(spark, folder, warehouse=warehouse)))
     return mart.read()
 
 
@@ -60,7 +63,7 @@ def price_range_read(
     """Serve a time range from the price mart, which is built first if it is absent."""
     mart = Warehouse(spark, warehouse).prices
     if not mart.exists():
-        mart.overwrite(price_facts(staged_prices(spark, folder)))
+        mart.overwrite(price_facts(staged_prices(spark, folder, warehouse=warehouse)))
     return read_range(mart, start, end)
 
 
@@ -71,7 +74,7 @@ def month_partition_refresh(
 
     An absent mart is first built from the earlier bars.
     """
-    mart, bars = Warehouse(spark, warehouse).prices, _marked_bars(spark, folder, since)
+    mart, bars = Warehouse(spark, warehouse).prices, _marked_bars(spark, folder, warehouse, since)
     if not mart.exists():
         mart.overwrite(price_facts(bars.where("NOT is_new")))
     return refresh.refresh_prices(mart, bars)
@@ -84,7 +87,7 @@ def incremental_indicators(
 
     An absent mart is first built from the earlier bars.
     """
-    mart, bars = Warehouse(spark, warehouse).indicators, _marked_bars(spark, folder, since)
+    mart, bars = Warehouse(spark, warehouse).indicators, _marked_bars(spark, folder, warehouse, since)
     if not mart.exists():
         mart.overwrite(indicator_facts(bars.where("NOT is_new")))
     return refresh.refresh_indicators(mart, bars)
@@ -97,7 +100,7 @@ def alert_log_append(
 
     An absent log first gets the alerts of the earlier bars, as run 1.
     """
-    log, bars = Warehouse(spark, warehouse).alert_log, _marked_bars(spark, folder, since)
+    log, bars = Warehouse(spark, warehouse).alert_log, _marked_bars(spark, folder, warehouse, since)
     last_run = 1
     if log.exists():
         last_run = log.read().selectExpr("coalesce(max(logged_in_run), 1)").first()[0]
@@ -108,11 +111,11 @@ def alert_log_append(
 
 
 def alert_corrections(
-    spark: SparkSession, folder: str, *, since: datetime = defaults.LAST_REFRESH
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, since: datetime = defaults.LAST_REFRESH
 ) -> DataFrame:
     """How the late bars stored ``since`` changed the alerts of bars that were already evaluated."""
-    return refresh.corrected_alerts(_marked_bars(spark, folder, since))
+    return refresh.corrected_alerts(_marked_bars(spark, folder, warehouse, since))
 
 
-def _marked_bars(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
-    return refresh.mark_new(staged_prices(spark, folder), since)
+def _marked_bars(spark: SparkSession, folder: str, warehouse: str | None, since: datetime) -> DataFrame:
+    return refresh.mark_new(staged_prices(spark, folder, warehouse=warehouse), since)

@@ -7,10 +7,10 @@ bars before them. All functions take valid bars that ``mark_new`` has flagged.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsignals.functions.clock import instant, utc_month
+from barsignals.functions.clock import DAY, instant, interval_start, micros, utc_month
 from barsignals.marts.alerts import ALERT_COLUMNS, alert_facts, evaluate, raise_alerts, with_tested_indicators
 from barsignals.marts.indicators import INDICATORS, LOOKBACK, with_indicators
 from barsignals.marts.prices import BAR_VALUES, with_return
@@ -30,18 +30,43 @@ def mark_new(bars: DataFrame, since: datetime) -> DataFrame:
 
 
 def surroundings(bars: DataFrame, reach: int) -> DataFrame:
-    """Per ticker with new bars, the unbroken stretch from ``reach`` bars before them to as many after."""
-    spans = (
-        bars.where("is_new")
-        .groupBy("ticker_id")
-        .agg(F.expr("min(fetched_at) AS _first"), F.expr("max(fetched_at) AS _last"))
+    """The new bars with ``reach`` bars of their ticker on either side, and a few more of the same days.
+
+    One narrow pass counts each ticker's bars per day, which tells the days within reach. The second
+    reads only their time range. Long stretches between new bars are left out.
+    """
+    days = materialize(_days_in_reach(bars, reach))
+    first, last = days.selectExpr("nvl(min(unix_micros(_day)), 0)", "nvl(max(unix_micros(_day)), 0)").first()
+    in_range = bars.where(f"fetched_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last + micros(DAY)})")
+    # A bar may be among the first after a new one (1), the last before one (-1), or between new ones of its day (0).
+    sides = """CASE WHEN fetched_at BETWEEN _first AND _last THEN array(0)
+                    ELSE array(IF(_follows OR fetched_at > _last, 1, NULL),
+                               IF(_precedes OR fetched_at < _first, -1, NULL)) END"""
+    sided = (
+        lookup(in_range.withColumn("_day", interval_start("fetched_at", DAY)), days, ["ticker_id", "_day"])
+        .selectExpr("*", f"explode({sides}) AS _side")
+        .where("_side IS NOT NULL")
+        .selectExpr(*bars.columns, "_side", "IF(_side = 0, fetched_at, IF(fetched_at > _last, _last, _day)) AS _run")
     )
-    sided = lookup(bars, reusable(spans), "ticker_id").selectExpr(
-        *bars.columns, "CASE WHEN fetched_at < _first THEN -1 WHEN fetched_at > _last THEN 1 END AS _side"
+    nearest = first_rows(sided, ["ticker_id", "_run", "_side"], ["_side * unix_micros(fetched_at)"], reach)
+    return nearest.select(*bars.columns).distinct()
+
+
+def _days_in_reach(bars: DataFrame, reach: int) -> DataFrame:
+    """Per ticker and day: its ``_first`` and ``_last`` new bar, and if it closely ``_follows`` or ``_precedes`` one."""
+
+    def is_near(order: Column) -> Column:
+        passed = Window.partitionBy("ticker_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        so_far = F.coalesce(F.sum("bars").over(passed), F.lit(0))
+        return so_far - F.max(F.when(F.col("_first").isNotNull(), so_far + F.col("bars"))).over(passed) < reach
+
+    days = bars.groupBy("ticker_id", interval_start("fetched_at", DAY).alias("_day")).agg(
+        F.expr("count(1) AS bars"),
+        F.expr("min(IF(is_new, fetched_at, NULL)) AS _first"),
+        F.expr("max(IF(is_new, fetched_at, NULL)) AS _last"),
     )
-    outwards = "_side * unix_micros(fetched_at)"
-    margins = first_rows(sided.where("_side IS NOT NULL"), ["ticker_id", "_side"], [outwards], reach)
-    return sided.where("_side IS NULL").unionByName(margins).drop("_side")
+    near = days.withColumns({"_follows": is_near(F.asc("_day")), "_precedes": is_near(F.desc("_day"))})
+    return near.where("_first IS NOT NULL OR _follows OR _precedes").drop("bars")
 
 
 def recompute_affected(bars: DataFrame, compute: Compute, reach: int) -> DataFrame:
@@ -62,7 +87,7 @@ def refresh_prices(mart: Table, bars: DataFrame) -> DataFrame:
     priced = bars.selectExpr(*BAR_KEY, "is_new", *BAR_VALUES)
     affected = materialize(recompute_affected(priced, with_return, reach=1))
     stored = mart.read_near(affected).selectExpr(*BAR_KEY, "true AS _stored", "daily_return AS _stored_return")
-    differing = reusable(
+    differing = materialize(
         affected.join(stored, list(BAR_KEY), "left").where(
             "_stored IS NULL OR daily_return IS DISTINCT FROM _stored_return"
         )

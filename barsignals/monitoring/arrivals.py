@@ -18,11 +18,9 @@ SKETCH_BITS = 14
 WEEK_DAYS = 7
 
 
-def freshness(tickers: DataFrame, stored: DataFrame, now: datetime, stale_after: timedelta = DAY) -> DataFrame:
+def freshness(tickers: DataFrame, totals: DataFrame, now: datetime, stale_after: timedelta = DAY) -> DataFrame:
     """Per active ticker, when its data last arrived and whether it is ``fresh``, ``stale`` or ``never`` came."""
-    latest = stored.groupBy("ticker_id").agg(
-        F.expr("max(fetched_at) AS last_bar_at"), F.expr("max(ingested_at) AS last_ingested_at")
-    )
+    latest = totals.selectExpr("ticker_id", "watermark AS last_bar_at", "last_ingested_at")
     status = f"""CASE WHEN age_seconds IS NULL THEN 'never'
                       WHEN age_seconds > {stale_after.total_seconds()} THEN 'stale'
                       ELSE 'fresh' END AS status"""

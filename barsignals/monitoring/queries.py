@@ -1,35 +1,39 @@
-"""Operational reports over a data folder."""
+"""Operational reports over a data folder. With ``warehouse``, those on stored bars look at its own."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import defaults
+from barsignals.ingest.totals import read_totals
 from barsignals.marts.prices import valid_bars
 from barsignals.monitoring import arrivals, load
 from barsignals.sources.inputs import Inputs
+from barsignals.sources.warehouse import current_bars, current_tickers
 
 
-def source_freshness(spark: SparkSession, folder: str, *, run_at: datetime = defaults.REPORT_AT) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, run_at: datetime = defaults.REPORT_AT
+) -> DataFrame:
     """How long ago each active ticker's data last arrived."""
     inputs = Inputs(spark, folder)
-    return arrivals.freshness(inputs.tickers, inputs.raw_prices, run_at)
+    return arrivals.freshness(current_tickers(inputs, warehouse), read_totals(inputs, warehouse), run_at)
 
 
-def ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_lag_report(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """Provider lag and late-arriving bars per ticker, with exact quantiles."""
-    return arrivals.lag_report(Inputs(spark, folder).raw_prices)
+    return arrivals.lag_report(current_bars(Inputs(spark, folder), warehouse))
 
 
-def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lag_quantiles(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """Approximate quantiles of the ingest lag per exchange and day."""
     inputs = Inputs(spark, folder)
-    return arrivals.lag_quantiles(inputs.raw_prices, inputs.tickers)
+    return arrivals.lag_quantiles(current_bars(inputs, warehouse), current_tickers(inputs, warehouse))
 
 
-def approx_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_daily_coverage(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """About how many tickers had bars on each day and over the week up to it."""
-    return arrivals.daily_coverage(valid_bars(Inputs(spark, folder).raw_prices))
+    return arrivals.daily_coverage(valid_bars(current_bars(Inputs(spark, folder), warehouse)))
 
 
 def ingest_run_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,35 +7,29 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.clock import DAY, utc_date
 from barsignals.ingest.tickers import with_details
-from barsignals.marts.alerts import (
-    ALERT_COLUMNS,
-    EVERY_BAR,
-    RULES,
-    evaluate,
-    raise_alerts,
-    with_tested_indicators,
-)
-from barsignals.marts.indicators import LOOKBACK
-from barsignals.operators.ordering import NEWEST_FIRST, along_history, number_all
+from barsignals.marts.alerts import ALERT_COLUMNS, EVERY_BAR, TESTED_FAMILIES, raise_alerts
+from barsignals.marts.indicators import with_histogram
+from barsignals.operators.ordering import NEWEST_FIRST, number_all
 from barsignals.operators.segments import Segments
 from barsignals.operators.throttle import throttle
+from barsignals.panels.signals import Signals
 from barsignals.sources.scratch import reusable
 from barsignals.sources.warehouse import ALERT_KEY
 
 
-def paged_log(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """All alerts of valid ``bars`` with symbol and price, numbered from the newest."""
-    alerts = reusable(raise_alerts(evaluate(bars)).selectExpr(*ALERT_COLUMNS, "adj_close"))
+def paged_log(signals: Signals, tickers: DataFrame) -> DataFrame:
+    """All alerts with symbol and price, numbered from the newest."""
+    alerts = reusable(signals.priced_alerts())
     numbered = number_all(alerts, [NEWEST_FIRST, "ticker_id", "alert_type"], "position")
     return with_details(numbered, tickers, "symbol", how="left").selectExpr(
         "position", "ticker_id", "symbol", *ALERT_COLUMNS[1:], "adj_close"
     )
 
 
-def daily_counts(bars: DataFrame) -> DataFrame:
-    """Alerts per ticker, UTC date and type, with the number of valid ``bars`` evaluated that day."""
+def daily_counts(signals: Signals) -> DataFrame:
+    """Alerts per ticker, UTC date and type, with the number of bars evaluated that day."""
     counted = (
-        raise_alerts(evaluate(bars), (*RULES, EVERY_BAR))
+        signals.alerts_and_bars()
         .groupBy("ticker_id", utc_date("fetched_at").alias("alert_date"), "alert_type")
         .agg(
             F.expr("count(1) AS alerts"),
@@ -54,17 +48,17 @@ def daily_counts(bars: DataFrame) -> DataFrame:
     )
 
 
-def episodes(bars: DataFrame) -> DataFrame:
+def episodes(signals: Signals) -> DataFrame:
     """Each run of a ticker's consecutive valid bars that raise the same type of alert."""
 
     def with_neighbours(rows: DataFrame, window: WindowSpec) -> DataFrame:
         neighbours = {"_before": F.lag("fetched_at").over(window), "_after": F.lead("fetched_at").over(window)}
-        return with_tested_indicators(rows, window).withColumns(neighbours)
+        return with_histogram(rows, window).withColumns(neighbours)
 
     def with_onset(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("_continues", F.lag("fetched_at").over(window) == F.expr("_before"))
 
-    evaluated = along_history(bars, with_neighbours, before=LOOKBACK, after=1)
+    evaluated = signals.along(with_neighbours, *TESTED_FAMILIES, before=1, after=1)
     alerts = reusable(
         raise_alerts(evaluated).selectExpr(*ALERT_KEY, "adj_close", "_before", "_after IS NULL AS _newest")
     )

@@ -1,12 +1,10 @@
-"""Per-ticker series and signals. All functions take valid bars."""
+"""Per-ticker series and signals."""
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barsignals.functions.clock import in_range, instant
 from barsignals.functions.fixed_point import price_difference
 from barsignals.ingest.tickers import with_details
 from barsignals.marts.alerts import OVERBOUGHT, OVERSOLD, VOLUME_SPIKE
@@ -14,55 +12,35 @@ from barsignals.marts.indicators import (
     AVERAGES,
     BANDS,
     INDICATORS,
-    LOOKBACK,
     MACD,
-    RSI,
     VOLUME_ZSCORE,
-    bars_with_indicators,
-    with_indicators,
+    with_histogram,
+    with_mean_volume,
 )
-from barsignals.marts.prices import with_return
-from barsignals.operators.ordering import along_history, newest_bars
-from barsignals.operators.segments import Segments
+from barsignals.panels.signals import Signals
 from barsignals.sources.warehouse import BAR_KEY
 
-# Fourteen changes need this many earlier bars.
-RSI_LOOKBACK = 14
 
-
-def overview(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Each ticker's newest bar with its return, indicators and company details.
-
-    Only the bars that can influence the newest one are shuffled and evaluated.
-    """
-    recent = newest_bars(bars, LOOKBACK + 1, place="recency")
-    window = Window.partitionBy("ticker_id").orderBy("fetched_at")
-    newest = with_indicators(with_return(recent, window), window).where("recency = 1")
+def overview(signals: Signals, tickers: DataFrame) -> DataFrame:
+    """Each ticker's newest bar with its return, indicators and company details."""
     details = ("symbol", "company_name", "sector", "is_active")
-    return newest.join(tickers, "ticker_id").selectExpr(
-        "ticker_id", *details, "fetched_at", "adj_close", "volume", "daily_return", *INDICATORS
-    )
+    described = signals.newest().join(tickers, "ticker_id")
+    return described.selectExpr("ticker_id", *details, "fetched_at", "adj_close", "volume", "daily_return", *INDICATORS)
 
 
-def rsi_series(bars: DataFrame, tickers: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def rsi_series(signals: Signals, tickers: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The numbered RSI points of every active ticker from ``start`` up to but excluding ``end``."""
-    shown = bars.where(in_range("fetched_at", start, end))
-    lead_in = newest_bars(bars.where(F.expr("fetched_at") < instant(start)), RSI_LOOKBACK)
-    history = Segments(shown, ["ticker_id"], ["fetched_at"], before=RSI_LOOKBACK)
-    with_rsi = partial(with_indicators, families=[RSI])
-    evaluated = history.apply(shown.unionByName(lead_in), with_rsi, keep_segment=True)
-    points = history.numbered(evaluated.where(F.expr("fetched_at") >= instant(start)), "point")
     zone = f"""CASE WHEN rsi_14 > {OVERBOUGHT} THEN 'overbought'
                     WHEN rsi_14 < {OVERSOLD} THEN 'oversold'
                     ELSE 'neutral' END AS zone"""
-    return with_details(points, tickers.where("is_active"), "symbol").selectExpr(
+    return with_details(signals.rsi_points(start, end), tickers.where("is_active"), "symbol").selectExpr(
         "ticker_id", "symbol", "fetched_at", "CAST(point AS INT) AS point", "rsi_14", zone
     )
 
 
-def volume_spikes(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+def volume_spikes(signals: Signals, tickers: DataFrame) -> DataFrame:
     """The bars whose volume z-score exceeds the alert threshold, with the mean that they exceed."""
-    spikes = bars_with_indicators(bars, [VOLUME_ZSCORE]).where(f"volume_zscore > {VOLUME_SPIKE}")
+    spikes = signals.along(with_mean_volume, VOLUME_ZSCORE, before=19).where(f"volume_zscore > {VOLUME_SPIKE}")
     return with_details(spikes, tickers, "symbol", "sector", how="left").selectExpr(
         "ticker_id",
         "symbol",
@@ -74,26 +52,26 @@ def volume_spikes(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def trend_crosses(bars: DataFrame) -> DataFrame:
+def trend_crosses(signals: Signals) -> DataFrame:
     """The bars at which the 20-bar average crosses the 50-bar one. Touching it is not crossing."""
 
     def with_sides(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        sided = with_indicators(rows, window, [AVERAGES]).selectExpr("*", "signum(sma_20 - sma_50) AS side")
+        sided = rows.selectExpr("*", "signum(sma_20 - sma_50) AS side")
         return sided.withColumn("previous_side", F.lag("side").over(window))
 
-    crosses = along_history(bars, with_sides, before=LOOKBACK + 1).where("side * previous_side < 0")
+    crosses = signals.along(with_sides, AVERAGES, before=1).where("side * previous_side < 0")
     return crosses.selectExpr(*BAR_KEY, "IF(side > 0, 'up', 'down') AS direction", "adj_close", "sma_20", "sma_50")
 
 
-def macd_series(bars: DataFrame) -> DataFrame:
+def macd_series(signals: Signals) -> DataFrame:
     """The MACD line, signal and histogram of every bar, with the histogram of the bar before."""
     columns = ("macd_value", "macd_signal", "macd_histogram", "prev_histogram")
-    return bars_with_indicators(bars, [MACD]).selectExpr(*BAR_KEY, *columns)
+    return signals.along(with_histogram, MACD, before=1).selectExpr(*BAR_KEY, *columns)
 
 
-def band_breaches(bars: DataFrame) -> DataFrame:
+def band_breaches(signals: Signals) -> DataFrame:
     """The bars that close outside their Bollinger bands, with the bands' width and the distance beyond."""
-    breaches = bars_with_indicators(bars, [BANDS]).where("adj_close > bb_upper OR adj_close < bb_lower")
+    breaches = signals.evaluated(BANDS).where("adj_close > bb_upper OR adj_close < bb_lower")
     above, below = price_difference("adj_close", "bb_upper"), price_difference("bb_lower", "adj_close")
     return breaches.select(
         *BAR_KEY,

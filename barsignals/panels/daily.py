@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from barsignals.market.resampling import last_of_day, with_day_return
 from barsignals.marts.alerts import OVERBOUGHT, OVERSOLD
-from barsignals.marts.indicators import AVERAGES, RSI, VOLATILITY, bars_with_indicators
+from barsignals.marts.indicators import AVERAGES, RSI, VOLATILITY
 from barsignals.operators.ordering import first_rows
 from barsignals.operators.segments import Segments
+from barsignals.panels.signals import Signals
 from barsignals.sources.scratch import reusable
 
 MOVERS_SHOWN = 10
 
 
-def risk_ranking(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+def risk_ranking(signals: Signals, tickers: DataFrame) -> DataFrame:
     """Each ticker's rank by volatility among the ``peers`` of its sector; ties share a rank."""
-    closing = last_of_day(bars_with_indicators(bars, [VOLATILITY]), "volatility_20")
+    closing = last_of_day(signals.evaluated(VOLATILITY), "volatility_20")
     days = reusable(closing.where("volatility_20 IS NOT NULL").join(_active(tickers, "sector"), "ticker_id"))
     ranked = Segments(days, ["trade_date", "sector"], ["-volatility_20"]).ranked(days, "rank", size="peers")
     return ranked.selectExpr(
@@ -35,9 +36,9 @@ def biggest_movers(bars: DataFrame, tickers: DataFrame, count: int = MOVERS_SHOW
     return top.selectExpr("trade_date", "side", "place", "ticker_id", "symbol", "adj_close", "day_return")
 
 
-def breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+def breadth(signals: Signals, tickers: DataFrame) -> DataFrame:
     """How many tickers stand above trend, overbought or oversold, per sector and for the whole market."""
-    closing = last_of_day(bars_with_indicators(bars, [AVERAGES, RSI]), "adj_close", "sma_50", "rsi_14")
+    closing = last_of_day(signals.evaluated(AVERAGES, RSI), "adj_close", "sma_50", "rsi_14")
     return (
         closing.join(_active(tickers, "coalesce(sector, 'Unknown') AS named"), "ticker_id")
         .groupingSets([["trade_date", "named"], ["trade_date"]], "trade_date", "named")

@@ -1,89 +1,177 @@
-"""Dashboard panels and notification queues over a data folder."""
+"""Dashboard panels and notification queues.
 
-from datetime import datetime, timedelta
+With ``warehouse``, a panel is served from its marts; without, it is worked out from the data
+folder's bars. ``symbols`` restricts it to those tickers, and rankings and totals are then among them.
+"""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import defaults
 from barsignals.functions.clock import DAY
-from barsignals.marts.alerts import alert_facts
-from barsignals.marts.queries import staged_prices
+from barsignals.ingest.loads import ingest_watchlists
+from barsignals.ingest.tickers import listed_symbols, with_details
 from barsignals.panels import alerts, charts, daily
+from barsignals.panels.dashboard import serve
+from barsignals.panels.dispatch import dispatch
+from barsignals.panels.signals import has_symbol, open_signals
+from barsignals.plans.cycle import rebuild_marts
 from barsignals.sources.inputs import Inputs
+from barsignals.sources.warehouse import Warehouse, current_alert_history, current_tickers
 
 
-def market_overview(spark: SparkSession, folder: str) -> DataFrame:
+def market_overview(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Each ticker's newest bar with its return, all indicators and company details."""
-    return charts.overview(staged_prices(spark, folder), Inputs(spark, folder).tickers)
+    return charts.overview(*open_signals(Inputs(spark, folder), warehouse, symbols))
+
+
+def ticker_dashboard(
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    symbols: Sequence[str] | None = None,
+    start: datetime = defaults.DASHBOARD_FROM,
+    end: datetime = defaults.DASHBOARD_UNTIL,
+) -> DataFrame:
+    """Prices, indicators and alerts of every bar in a range, for ``symbols`` or for those of all watchlists.
+
+    If the marts are not built yet, the landed bars are ingested and the marts built first.
+    """
+    inputs = Inputs(spark, folder)
+    tables = Warehouse.starting_from(inputs, warehouse)
+    if not tables.has_marts():
+        ingest_watchlists(tables, inputs.bar_feed, inputs.watchlists, datetime.now(UTC))
+        rebuild_marts(tables)
+    return serve(tables, listed_symbols(inputs.watchlists) if symbols is None else symbols, start, end)
 
 
 def rsi_trend(
     spark: SparkSession,
     folder: str,
     *,
+    warehouse: str | None = None,
+    symbols: Sequence[str] | None = None,
     start: datetime = defaults.TREND_FROM,
     end: datetime = defaults.TREND_UNTIL,
 ) -> DataFrame:
     """The RSI series of every active ticker over a time range, numbered and with its zone."""
-    return charts.rsi_series(staged_prices(spark, folder), Inputs(spark, folder).tickers, start, end)
+    return charts.rsi_series(*open_signals(Inputs(spark, folder), warehouse, symbols), start, end)
 
 
-def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def volume_anomalies(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Bars whose volume lies more than three deviations above the recent mean."""
-    return charts.volume_spikes(staged_prices(spark, folder), Inputs(spark, folder).tickers)
+    return charts.volume_spikes(*open_signals(Inputs(spark, folder), warehouse, symbols))
 
 
-def sma_cross(spark: SparkSession, folder: str) -> DataFrame:
+def sma_cross(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Trend changes: the bars at which the 20-bar average crosses the 50-bar average."""
-    return charts.trend_crosses(staged_prices(spark, folder))
+    signals, _ = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return charts.trend_crosses(signals)
 
 
-def macd_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def macd_histogram(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """The MACD chart: line, signal and histogram of every bar."""
-    return charts.macd_series(staged_prices(spark, folder))
+    signals, _ = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return charts.macd_series(signals)
 
 
-def bollinger_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def bollinger_breaches(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Band breaches with the price, the bands, their width and the distance beyond them."""
-    return charts.band_breaches(staged_prices(spark, folder))
+    signals, _ = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return charts.band_breaches(signals)
 
 
-def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def volatility_ranking(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """The tickers of each sector, ranked daily by their rolling volatility."""
-    return daily.risk_ranking(staged_prices(spark, folder), Inputs(spark, folder).tickers)
+    return daily.risk_ranking(*open_signals(Inputs(spark, folder), warehouse, symbols))
 
 
-def top_movers(spark: SparkSession, folder: str, *, count: int = daily.MOVERS_SHOWN) -> DataFrame:
+def top_movers(
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    symbols: Sequence[str] | None = None,
+    count: int = daily.MOVERS_SHOWN,
+) -> DataFrame:
     """The biggest gainers and losers of each day among active tickers."""
-    return daily.biggest_movers(staged_prices(spark, folder), Inputs(spark, folder).tickers, count)
+    signals, tickers = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return daily.biggest_movers(signals.bars, tickers, count)
 
 
-def sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
+def sector_breadth(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """How many tickers stand above trend, overbought or oversold each day, per sector and in all."""
-    return daily.breadth(staged_prices(spark, folder), Inputs(spark, folder).tickers)
+    return daily.breadth(*open_signals(Inputs(spark, folder), warehouse, symbols))
 
 
-def alert_log(spark: SparkSession, folder: str) -> DataFrame:
+def alert_log(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """All alerts, newest first, numbered for paging and shown with symbol and price."""
-    return alerts.paged_log(staged_prices(spark, folder), Inputs(spark, folder).tickers)
+    return alerts.paged_log(*open_signals(Inputs(spark, folder), warehouse, symbols))
 
 
-def alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+def alert_counts(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Alerts per ticker, day and type, set against the number of bars evaluated."""
-    return alerts.daily_counts(staged_prices(spark, folder))
+    signals, _ = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return alerts.daily_counts(signals)
 
 
-def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def alert_episodes(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Alerts that repeat on consecutive bars, folded into episodes with their length and prices."""
-    return alerts.episodes(staged_prices(spark, folder))
+    signals, _ = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return alerts.episodes(signals)
 
 
-def pending_notifications(spark: SparkSession, folder: str) -> DataFrame:
+def pending_notifications(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """The logged alerts that have not been sent yet, newest first within each ticker."""
     inputs = Inputs(spark, folder)
-    return alerts.unsent(inputs.alert_history, inputs.tickers)
+    history, tickers = current_alert_history(inputs, warehouse), current_tickers(inputs, warehouse)
+    return alerts.unsent(history if symbols is None else history.where(has_symbol(tickers, symbols)), tickers)
 
 
-def notification_cooldown(spark: SparkSession, folder: str, *, silence: timedelta = DAY) -> DataFrame:
+def notification_dispatch(
+    spark: SparkSession, folder: str, *, warehouse: str | None = None, run_at: datetime = defaults.REPORT_AT
+) -> DataFrame:
+    """Hand every logged alert that is still unsent to the outbox once, and record that in the log."""
+    inputs, tables = Inputs(spark, folder), Warehouse(spark, warehouse)
+    tables.alert_history.create(adopt=inputs.path("alert_history"))
+    log = dispatch(tables, run_at)
+    named = with_details(log, current_tickers(inputs, warehouse), "symbol", how="left", spread_by="alert_id")
+    return named.select("alert_id", "ticker_id", "symbol", *log.columns[2:])
+
+
+def notification_cooldown(
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: str | None = None,
+    symbols: Sequence[str] | None = None,
+    silence: timedelta = DAY,
+) -> DataFrame:
     """A notification queue: send an alert, then stay silent on that ticker and type for a day."""
-    return alerts.notifications(alert_facts(staged_prices(spark, folder)), silence)
+    signals, _ = open_signals(Inputs(spark, folder), warehouse, symbols)
+    return alerts.notifications(signals.alerts(), silence)

@@ -7,33 +7,36 @@ finished by running it again with the same run time.
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsignals.functions.clock import instant
 from barsignals.ingest.loads import ingest_watchlists
 from barsignals.market.sessions import is_open
-from barsignals.marts.alerts import alert_facts
-from barsignals.marts.indicators import indicator_facts
-from barsignals.marts.prices import price_facts, valid_bars
+from barsignals.marts.alerts import raise_alerts
+from barsignals.marts.indicators import LOOKBACK, with_indicators
+from barsignals.marts.prices import valid_bars, with_return
 from barsignals.operators.joins import lookup
+from barsignals.operators.ordering import along_history
 from barsignals.quality.suites import mart_suites, run_suites
-from barsignals.sources.scratch import scratch_scope
+from barsignals.sources.scratch import materialize, scratch_scope
 from barsignals.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def rebuild_marts(warehouse: Warehouse) -> None:
-    """Replace the price, indicator and alert marts, in this order.
+    """Replace the price, indicator and alert marts, in this order, from one evaluation of the stored bars."""
 
-    Alerts need each bar's price next to its indicators. Evaluating four columns of the price
-    mart again moves far less data than joining the two marts would.
-    """
-    warehouse.prices.overwrite(price_facts(valid_bars(warehouse.stored_bars.read())))
-    prices = warehouse.prices.read()
-    warehouse.indicators.overwrite(indicator_facts(prices))
-    warehouse.alerts.overwrite(alert_facts(prices))
+    def with_everything(bars: DataFrame, window: WindowSpec) -> DataFrame:
+        return with_indicators(with_return(bars, window), window)
+
+    bars = valid_bars(warehouse.stored_bars.read()).drop("ingested_at")
+    with scratch_scope():
+        evaluated = materialize(along_history(bars, with_everything, before=LOOKBACK).drop("avg_volume_20"))
+        warehouse.prices.overwrite(evaluated)
+        warehouse.indicators.overwrite(evaluated)
+        warehouse.alerts.overwrite(raise_alerts(evaluated))
 
 
 def check_marts(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from barsignals.functions.clock import as_utc
 from barsignals.marts.prices import price_facts, valid_bars
 from barsignals.plans import cycle, upkeep
 from barsignals.sources.inputs import Inputs
-from barsignals.sources.warehouse import Warehouse
+from barsignals.sources.warehouse import Warehouse, current_bars
 
 
 def warehouse_setup(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
@@ -51,5 +51,5 @@ def monthly_partition_maintenance(
     """List the price mart's month partitions and prepare the coming ones. An absent mart is built first."""
     mart = Warehouse(spark, warehouse).prices
     if not mart.exists():
-        mart.overwrite(price_facts(valid_bars(Inputs(spark, folder).raw_prices)))
+        mart.overwrite(price_facts(valid_bars(current_bars(Inputs(spark, folder), warehouse))))
     return upkeep.prepare_partitions(mart, as_utc(run_at).date())

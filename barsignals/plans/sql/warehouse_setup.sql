@@ -4,7 +4,7 @@ UNION ALL
 SELECT 'raw', 'stg_prices', count(*), count(DISTINCT ticker_id)
 FROM raw_prices SEMI JOIN tickers USING (ticker_id)
 UNION ALL
-SELECT 'mart', 'fact_alerts', count(*), count(DISTINCT ticker_id)
+SELECT 'raw', 'alert_history', count(*), count(DISTINCT ticker_id)
 FROM alert_history SEMI JOIN tickers USING (ticker_id)
 UNION ALL
-SELECT 'mart', unnest(['fact_prices', 'fact_indicators']), 0, 0
+SELECT 'mart', unnest(['fact_prices', 'fact_indicators', 'fact_alerts']), 0, 0

@@ -25,9 +25,10 @@ def set_up(warehouse: Warehouse, tickers: DataFrame, stored: DataFrame, history:
     tables = {
         ("raw", "dim_tickers"): warehouse.tickers,
         ("raw", "stg_prices"): warehouse.stored_bars,
+        ("raw", "alert_history"): warehouse.alert_history,
         ("mart", "fact_prices"): warehouse.prices,
         ("mart", "fact_indicators"): warehouse.indicators,
-        ("mart", "fact_alerts"): warehouse.alert_history,
+        ("mart", "fact_alerts"): warehouse.alerts,
     }
     for table in tables.values():
         table.create()

@@ -1,8 +1,16 @@
 """Small file operations on any file system that the cluster can reach (HDFS, object store, local)."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
+def path_of_uri(uri: str) -> str:
+    """A file as Spark reports it, in the form of ``Location.absolute``."""
+    return re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(uri))
+
+
 class Location:
     """A path together with the Hadoop file system that serves it."""
 
@@ -26,6 +34,11 @@ class Location:
         """The names in this folder; none if it is absent."""
         return sorted(status.getPath().getName() for status in self._listing())
 
+    def last_match(self) -> str | None:
+        """The greatest name that this path matches as a pattern, if any."""
+        matches = self.file_system.globStatus(self.hadoop_path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
@@ -44,9 +57,9 @@ class Location:
         finally:
             stream.close()
 
-    def move_if_absent(self, target: "Location") -> bool:
-        """Rename this file to ``target``, unless that exists."""
-        return not target.exists() and self.file_system.rename(self.hadoop_path, target.hadoop_path)
+    def rename_to(self, target: "Location") -> None:
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Could not rename {self.absolute()} to {target.absolute()}.")
 
     def _listing(self):
         return self.file_system.listStatus(self.hadoop_path) if self.exists() else ()

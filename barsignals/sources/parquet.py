@@ -1,9 +1,41 @@
-"""How this library's Parquet files are encoded."""
+"""How this library's Parquet files are encoded and laid out."""
 
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, StructType
 
+from barsignals.sources.location import Location
+from barsignals.sources.periods import Partitioning
+
 
 def write_options(schema: StructType) -> dict[str, str]:
     """No dictionaries for prices and indicators: they rarely repeat, and trying doubles the write time."""
     measures = (column.name for column in schema if isinstance(column.dataType, FractionalType))
     return {f"parquet.enable.dictionary#{name}": "false" for name in measures}
+
+
+def write_arranged(rows: DataFrame, root: str, key: Sequence[str], partitioning: Partitioning | None) -> list[str]:
+    """Write ``rows`` to a new folder under ``root``, and return the folders that hold any. Without rows, none is left.
+
+    Rebalancing gives files of the session's advisory size: small periods share a task, and large ones
+    are divided along the tasks that made them, which keeps a ticker's neighbouring rows together.
+    """
+    spark, options, path = rows.sparkSession, write_options(rows.schema), f"{root}/{new_folder_name()}"
+    folder = Location(spark, path)
+    if partitioning:
+        name = partitioning.name
+        arranged = rows.withColumn(name, partitioning.value()).hint("rebalance", name)
+        arranged.sortWithinPartitions(name, *key).write.partitionBy(name).options(**options).parquet(path)
+        filled = [f"{path}/{entry}" for entry in folder.entries() if entry.startswith(f"{name}=")]
+    else:
+        rows.write.options(**options).parquet(path)
+        filled = [] if spark.read.schema(rows.schema).parquet(path).isEmpty() else [path]
+    if not filled:
+        folder.file_system.delete(folder.hadoop_path, True)
+    return filled
+
+
+def new_folder_name() -> str:
+    return f"write=w{uuid.uuid4().hex}"

@@ -2,63 +2,36 @@
 
 Spark's own overwrite removes the old files before the new ones are complete, and a stopped
 append can leave half of its rows visible. Here each write goes to a new folder, and a small
-numbered file then names the folders that make up the table::
+numbered file then lists the paths that make up the table::
 
     fact_prices/write=w3f9c.../month=2026_03/part-....parquet
     fact_prices/_versions/00000007.json
 
-A stopped job leaves only a folder that no version names, and a ``DataFrame`` that was read
-before a write keeps showing what it saw then. Nothing is ever deleted: ``retired_folders``
-lists what a retention policy may expire. A table has one writer at a time.
+Only the list with the highest number counts. A table must have one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
+from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barsignals.functions.clock import utc_date, utc_month
-from barsignals.sources.location import Location
-from barsignals.sources.parquet import write_options
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table while this one was writing to it."""
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A calendar period, derived from a timestamp column, that names a table's folders."""
-
-    name: str
-    period_of: Callable[[str], Column]
-    column: str
-
-    def value(self) -> Column:
-        return self.period_of(self.column).cast("string")
-
-
-def by_month(column: str) -> Partitioning:
-    return Partitioning("month", utc_month, column)
-
-
-def by_day(column: str) -> Partitioning:
-    return Partitioning("day", utc_date, column)
+from barsignals.sources.location import Location, path_of_uri
+from barsignals.sources.parquet import new_folder_name, write_arranged
+from barsignals.sources.periods import Partitioning, Span
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a table consists of. ``rewritten`` names the partitions no longer read from ``adopted``."""
+    """The table's own ``paths`` are relative to it, and adopted ones absolute."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    adopted: str | None = None
-    rewritten: list[str] = field(default_factory=list)
+    paths: Sequence[str] = ()
     batch: int = -1
 
 
@@ -66,7 +39,7 @@ class _Version:
 class Table:
     """A table with declared columns and key, optionally partitioned by one of the key's columns.
 
-    The writing methods accept a stream's ``batch`` number. It is published together with the
+    The writing methods accept a rising ``batch`` number. It is published together with the
     rows, and a batch that the table already holds is skipped, so a replay changes nothing.
     """
 
@@ -87,195 +60,138 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def holds_batch(self, batch: int) -> bool:
-        return self._current().batch >= batch
+    def last_batch(self) -> int:
+        return self._current().batch
+
+    def revision(self) -> int:
+        """A number that rises with every write, and with every file that joins an adopted folder."""
+        current = self._current()
+        adopted = [Location(self.spark, path).entry_count() for path in current.paths[:1] if ":" in path]
+        return (current.number << 32) + sum(adopted)
+
+    def paths(self) -> list[str]:
+        """The folders and files that hold the current rows, for any Parquet reader. All others are superseded."""
+        return [self._absolute(path) for path in self._current().paths]
 
     def partitions(self) -> list[str]:
         """The partitions that were written or registered, empty ones included."""
-        return sorted({_partition_of(folder) for folder in self._current().folders})
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: at most one value per calendar period."""
-        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
+        return sorted(set(map(_partition_of, self._current().paths)) - {None})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows. With ``partitions``, no other folder is even listed."""
-        return self._read(self._current(), partitions)
+        """The table's rows, or those of some ``partitions``."""
+        if partitions is None:
+            return self._scan(self._current().paths)
+        return self.during(*map(Span.of_period, partitions))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The partitions in which the keys of ``rows`` can lie."""
-        current = self._current()
-        return self._read(current, self._touched(current, rows))
+    def during(self, *spans: Span) -> DataFrame:
+        """The rows within any of the ``spans``. Other partitions are not even listed."""
 
-    def create(self, adopt: str | None = None) -> None:
-        """Publish the table if it is absent: empty, or with the Parquet files at ``adopt``.
+        def may_hold(path: str) -> bool:
+            period = _partition_of(path)
+            return any(period is None or span.overlaps(Span.of_period(period)) for span in spans)
 
-        Adopted files are read where they lie. They are neither copied nor ever changed.
-        """
-        current = self._current()
-        if current.number == 0:
-            self._publish(replace(current, adopted=adopt and Location(self.spark, adopt).absolute()))
+        return self._scan(list(filter(may_hold, self._current().paths))).where(self.partitioning.within(spans))
+
+    def read_near(self, rows: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()) -> DataFrame:
+        """At least the stored rows whose time lies from ``before`` that of one of ``rows`` to ``after`` it."""
+        if not (self.partitioning and self._current().paths):
+            return self.read()
+        return self.during(*(span.widened(before, after) for span in self.partitioning.spans_of(rows)))
+
+    def create(self, adopt: str | None = None) -> None:
+        """Publish the table if it is absent: empty, or with the files at ``adopt``, which are read where they lie."""
+        if not self.exists():
+            self._publish(_Version(1, [Location(self.spark, adopt).absolute()] if adopt else []))
 
     def add_partitions(self, partitions: Iterable[str]) -> list[str]:
         """Register those of the given partitions that are missing, and return them."""
-        current = self._current()
-        missing = sorted(set(partitions) - {_partition_of(folder) for folder in current.folders})
-        write = _new_write()
+        missing, write = sorted(set(partitions) - set(self.partitions())), new_folder_name()
         folders = [f"{write}/{self.partitioning.name}={partition}" for partition in missing]
         for folder in folders:
             self._at(folder).make_folder()
-        if folders:
-            self._publish(replace(current, folders=current.folders + folders))
+        self._commit([*self._current().paths, *folders])
         return missing
 
     def clear(self) -> None:
-        """Make the table empty."""
-        self._publish(_without(self._current(), None))
+        self._commit([])
 
-    def overwrite(
-        self, rows: DataFrame, batch: int | None = None, partitions: Collection[str] | None = None
-    ) -> None:
-        """Replace the whole table, or only the ``partitions`` that ``rows`` fall into."""
-        self._add(_without(self._current(), partitions), rows, batch)
+    def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
+        self._commit([], rows, batch=batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        self._add(self._current(), rows, batch)
+        self._commit(self._current().paths, rows, batch=batch)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. They may be read twice."""
-        current = self._current()
-        stored = self._read(current, self._touched(current, rows)).selectExpr(*self.key)
-        self._add(current, rows.join(stored, list(self.key), "left_anti"))
+        self.append(rows.join(self.read_near(rows).selectExpr(*self.key), list(self.key), "left_anti"))
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, replacing: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` by key, rewriting only the partitions that they fall into.
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or replace ``rows`` by key. They are read more than once.
 
-        A caller that knows which of them are stored already passes those as ``replacing``; partitions
-        that merely gain rows are then not rewritten. Both are read more than once.
+        Only the files that hold one of the keys are rewritten. Their other rows are kept apart from
+        the new ones, so that rows which keep changing do not drag settled ones along.
         """
-        current = self._current()
-        keys = (rows if replacing is None else replacing).selectExpr(*self.key)
-        touched = self._touched(current, keys)
-        others = self._read(current, touched).join(keys, list(self.key), "left_anti")
-        self._add(_without(current, touched), others.unionByName(rows.selectExpr(*self.columns)), batch)
-
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        current = self._current()
-        folders = Counter(map(_partition_of, current.folders))
-        scattered = [partition for partition, count in folders.items() if count > 1]
-        if scattered:
-            partitions = scattered if self.partitioning else None
-            self._add(_without(current, partitions), self._read(current, partitions))
-
-    def retired_folders(self) -> list[str]:
-        """The folders that the current version does not use, a running write's included."""
-        live = set(self._current().folders)
-        writes = [name for name in self._at("").entries() if name.startswith("write=")]
-        folders = [folder for write in writes for folder in self._folders_of(write)]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
-
-    def _touched(self, version: _Version, rows: DataFrame) -> list[str] | None:
-        """The partitions of ``rows``, or ``None`` for all where there is nothing to choose from."""
-        has_choice = self.partitioning and (version.folders or version.adopted)
-        return self.partitions_of(rows) if has_choice else None
-
-    def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if paths:
-            rows = self.spark.read.schema(self.ddl).parquet(*paths)
+        keys, paths, near = rows.selectExpr(*self.key), self._current().paths, self.read_near(rows)
+        holders = []
+        if near.inputFiles():
+            located = near.selectExpr(*self.key, "_metadata.file_path").join(keys, list(self.key), "left_semi")
+            holders = [path_of_uri(uri) for (uri,) in located.select("file_path").distinct().collect()]
+        if holders:
+            settled = self._scan(holders).join(keys, list(self.key), "left_anti")
+            self._commit(self._without(paths, set(holders)), settled, rows, batch=batch)
         else:
-            rows = self.spark.sql(f"SELECT {', '.join(self._typed('NULL'))} LIMIT 0")
-        if version.adopted:
-            adopted = self.spark.read.schema(self.ddl).parquet(version.adopted)
-            if version.rewritten:
-                adopted = adopted.where(~self.partitioning.value().isin(version.rewritten))
-            if partitions is not None:
-                adopted = adopted.where(self.partitioning.value().isin(list(partitions)))
-            rows = rows.union(adopted.selectExpr(*self.columns))
-        return rows
-
-    def _add(self, kept: _Version, rows: DataFrame, batch: int | None = None) -> None:
-        """Publish what is ``kept`` of the table together with ``rows``, unless that changes nothing."""
-        if batch is not None and kept.batch >= batch:
+            self.append(rows, batch)
+
+    def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
+        """``paths``, with each one that holds any of ``files`` replaced by its other files."""
+        touched = files | {file.rpartition("/")[0] for file in files}
+        whole = [path for path in paths if self._absolute(path) not in touched]
+        parts = map(path_of_uri, self._scan(sorted({*paths} - {*whole})).inputFiles())
+        return whole + [part.removeprefix(f"{self._root}/") for part in parts if part not in files]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.sql(f"SELECT {', '.join(self._typed('NULL'))} LIMIT 0")
+        return self.spark.read.schema(self.ddl).parquet(*map(self._absolute, paths))
+
+    def _commit(self, kept: Sequence[str], *additions: DataFrame, batch: int | None = None) -> None:
+        """Publish the ``kept`` paths together with new rows, unless that changes nothing."""
+        current = self._current()
+        if batch is not None and current.batch >= batch:
             return
-        version = replace(kept, folders=kept.folders + self._write(rows))
-        if batch is not None:
-            version = replace(version, batch=batch)
-        if version.number == 0 or version != self._current():
-            self._publish(version)
+        paths = [*kept, *(path for rows in additions for path in self._write(rows))]
+        if current.number == 0 or paths != current.paths or batch is not None:
+            self._publish(_Version(current.number + 1, paths, current.batch if batch is None else batch))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = _new_write()
-        rows = rows.selectExpr(*self._typed())
-        if self.partitioning:
-            # Rebalancing gives files of a good size: small periods share a task, large ones are divided.
-            name = self.partitioning.name
-            arranged = rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
-            writer = arranged.sortWithinPartitions(name, *self.key).write.partitionBy(name)
-        else:
-            writer = rows.write
-        writer.options(**write_options(self.schema)).parquet(f"{self.path}/{write}")
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partitioning:
-            return [write]
-        prefix = f"{self.partitioning.name}="
-        return [f"{write}/{name}" for name in self._at(write).entries() if name.startswith(prefix)]
+        folders = write_arranged(rows.selectExpr(*self._typed()), self._root, self.key, self.partitioning)
+        return [folder.removeprefix(f"{self._root}/") for folder in folders]
 
     def _typed(self, value: str | None = None) -> list[str]:
-        return [
-            f"CAST({value or column.name} AS {column.dataType.simpleString()}) AS {column.name}"
-            for column in self.schema
-        ]
+        return [f"CAST({value or part.name} AS {part.dataType.simpleString()}) AS {part.name}" for part in self.schema]
 
     def _current(self) -> _Version:
-        number = self._at("_versions").entry_count()
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._version_file(number).read_text())["version"])
-
-    def _publish(self, changed: _Version) -> None:
-        version = replace(changed, number=changed.number + 1)
-        description = {
-            "columns": self.schema.simpleString(),
-            "partitioned_by": self.partitioning and self.partitioning.name,
-            "version": asdict(version),
-        }
-        draft = self._at(f"_draft-{uuid.uuid4().hex}.json")
-        draft.write_text(json.dumps(description, indent=1))
-        self._at("_versions").make_folder()
-        if not draft.move_if_absent(self._version_file(version.number)):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again.")
-
-    def _version_file(self, number: int) -> Location:
-        return self._at(f"_versions/{number:08d}.json")
+        name = self._at(f"_versions/{'[0-9]' * 8}.json").last_match()
+        return _Version(**json.loads(self._at(f"_versions/{name}").read_text())["version"]) if name else _Version()
 
-    def _at(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def _publish(self, version: _Version) -> None:
+        declared = {"columns": self.schema.simpleString(), "partitioned_by": getattr(self.partitioning, "name", None)}
+        draft = self._at(f"_versions/draft-{uuid.uuid4().hex}")
+        draft.write_text(json.dumps({**declared, "version": asdict(version)}, indent=1))
+        draft.rename_to(self._at(f"_versions/{version.number:08d}.json"))
 
+    @cached_property
+    def _root(self) -> str:
+        return Location(self.spark, self.path).absolute()
 
-def _without(version: _Version, partitions: Collection[str] | None) -> _Version:
-    """What is left of a version without the given partitions; ``None`` stands for all."""
-    if partitions is None:
-        return _Version(version.number, batch=version.batch)
-    return replace(
-        version,
-        folders=[folder for folder in version.folders if _partition_of(folder) not in partitions],
-        rewritten=sorted({*version.rewritten, *partitions}) if version.adopted else [],
-    )
-
+    def _absolute(self, path: str) -> str:
+        return path if ":" in path else f"{self._root}/{path}"
 
-def _new_write() -> str:
-    return f"write=w{uuid.uuid4().hex}"
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
 
 
-def _partition_of(folder: str) -> str:
-    """The value in a folder's second level; empty in a table without partitions."""
-    return folder.partition("/")[2].partition("=")[2]
+def _partition_of(path: str) -> str | None:
+    """The value in the second level of a table's own path, if it has one."""
+    found = re.match(r"write=\w+/\w+=([^/]+)", path)
+    return found and found[1]

@@ -1,15 +1,21 @@
 """Where every table lives, and what it holds."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.sources import schemas
 from barsignals.sources.inputs import Inputs
+from barsignals.sources.periods import by_month
 from barsignals.sources.scratch import new_shared_folder
-from barsignals.sources.table import Table, by_month
+from barsignals.sources.table import Table
 
 BAR_KEY = ("ticker_id", "fetched_at")
 ALERT_KEY = (*BAR_KEY, "alert_type")
 
+BAR_TOTALS = """
+    ticker_id BIGINT, watermark TIMESTAMP, stored_bars BIGINT, last_ingested_at TIMESTAMP, highest_id BIGINT"""
+_RUN_LEDGER = """
+    run_at TIMESTAMP, ticker_id BIGINT, watermark_was TIMESTAMP, outputsize INT, rows_upserted BIGINT,
+    stored_bars BIGINT, watermark TIMESTAMP, last_ingested_at TIMESTAMP, freshness STRING"""
 _INGEST_LOG = """
     run_at TIMESTAMP, symbol STRING, ticker_id BIGINT, status STRING, watermark_was TIMESTAMP,
     rows_dropped BIGINT, rows_upserted BIGINT, new_high_ts TIMESTAMP"""
@@ -24,7 +30,7 @@ _VIOLATIONS = "model STRING, test STRING, record STRING"
 class Warehouse:
     """The tables under one root, in three namespaces.
 
-    ``raw`` is written by ingest only and ``mart`` by the transforms only, so a faulty transform
+    The transforms write ``mart`` only, and nothing else does, so a faulty transform
     can always be redone from intact raw data. ``audit`` holds logs and quarantined rows. The
     raw and mart layers may be placed elsewhere, for instance on other storage.
 
@@ -42,15 +48,17 @@ class Warehouse:
 
         self.tickers = Table(spark, f"{raw}/dim_tickers", schemas.TICKERS, ("ticker_id",))
         self.stored_bars = Table(spark, f"{raw}/stg_prices", schemas.RAW_PRICES, BAR_KEY, monthly)
+        self.bar_totals = Table(spark, f"{raw}/bar_totals", BAR_TOTALS, ("ticker_id",))
+        self.alert_history = Table(spark, f"{raw}/alert_history", schemas.ALERT_HISTORY, ("alert_id",))
 
         self.prices = Table(spark, f"{mart}/fact_prices", schemas.PRICE_MART, BAR_KEY, monthly)
         self.indicators = Table(spark, f"{mart}/fact_indicators", schemas.INDICATOR_MART, BAR_KEY, monthly)
-        # The notification history cannot be derived from bars, so rebuilds get their own table.
-        self.alert_history = Table(spark, f"{mart}/fact_alerts", schemas.ALERT_HISTORY, ("alert_id",))
-        self.alerts = Table(spark, f"{mart}/fact_alerts_current", schemas.ALERT_MART, ALERT_KEY)
+        self.alerts = Table(spark, f"{mart}/fact_alerts", schemas.ALERT_MART, ALERT_KEY, monthly)
         self.alert_log = Table(spark, f"{mart}/alert_log", _ALERT_LOG, ALERT_KEY, monthly)
 
         self.ingest_log = Table(spark, f"{audit}/ingest_log", _INGEST_LOG, ("run_at", "symbol"))
+        self.run_ledger = Table(spark, f"{audit}/run_ledger", _RUN_LEDGER, ("run_at", "ticker_id"), by_month("run_at"))
+        self.outbox = Table(spark, f"{audit}/outbox", schemas.ALERT_HISTORY, ("alert_id",))
         self.feed_rejects = Table(spark, f"{audit}/feed_rejects", _FEED_REJECTS, ("feed_id",))
         self.listing_rejects = Table(spark, f"{audit}/listing_rejects", _LISTING_REJECTS, ("listing_id",))
         self.backfill_problems = Table(
@@ -67,3 +75,31 @@ class Warehouse:
         warehouse.tickers.create(adopt=inputs.path("tickers"))
         warehouse.stored_bars.create(adopt=inputs.path("raw_prices"))
         return warehouse
+
+    def has_marts(self) -> bool:
+        return all(mart.exists() for mart in (self.prices, self.indicators, self.alerts))
+
+    def create_views(self) -> None:
+        """Offer every existing table, as it is now, to the session's SQL users under its folder's name."""
+        for table in vars(self).values():
+            if isinstance(table, Table) and table.exists():
+                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
+
+def current_tickers(inputs: Inputs, root: str | None) -> DataFrame:
+    """The tickers of the warehouse at ``root`` or, where it has none, those of ``inputs``. Nothing is written."""
+    return _stored_or(root and Warehouse(inputs.spark, root).tickers, inputs, "tickers")
+
+
+def current_bars(inputs: Inputs, root: str | None) -> DataFrame:
+    """Like ``current_tickers``, for the stored bars."""
+    return _stored_or(root and Warehouse(inputs.spark, root).stored_bars, inputs, "raw_prices")
+
+
+def current_alert_history(inputs: Inputs, root: str | None) -> DataFrame:
+    """Like ``current_tickers``, for the logged alerts."""
+    return _stored_or(root and Warehouse(inputs.spark, root).alert_history, inputs, "alert_history")
+
+
+def _stored_or(table: Table | None, inputs: Inputs, name: str) -> DataFrame:
+    return table.read() if table and table.exists() else inputs.read(name)

@@ -1,13 +1,14 @@
 """Matching the stream of provider calls with the stream of the rows that they landed."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions.clock import DAY, instant, shifted
+from barsignals.functions.clock import instant, shifted
 from barsignals.operators.joins import lookup
-from barsignals.sources.table import by_day
+from barsignals.sources.periods import by_day
+from barsignals.sources.scratch import materialize
 from barsignals.sources.warehouse import Warehouse
 from barsignals.streaming.job import StreamJob
 
@@ -26,7 +27,7 @@ class DeliveryWatch(StreamJob):
 
     It reads ``calls_and_arrivals``. An outer join of the two streams would hold the newest calls
     back and lose rows when one stream falls behind. Both sides are therefore recorded, and the
-    days that a batch touches are matched again.
+    calls that a batch touches are matched again, from their own time range of the records.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -43,11 +44,11 @@ class DeliveryWatch(StreamJob):
         self.calls.append(rows.where("finished_at IS NOT NULL"), batch)
         self.arrivals.append(rows.where("received_at IS NOT NULL"), batch)
 
-        ends = F.array("finished_at", "received_at", shifted("received_at", -GRACE))
-        days = self.calls.partitions_of(rows.select(F.explode(ends).alias("finished_at")).dropna())
-        days_after = [str(date.fromisoformat(day) + DAY) for day in days]
-        matches = _match(self.calls.read(days), self.arrivals.read(days + days_after))
-        self.matches.overwrite(matches, batch, partitions=days)
+        ends = rows.selectExpr("coalesce(finished_at, received_at) AS finished_at")
+        nearby = self.calls.read_near(ends, before=GRACE)
+        touched = materialize(nearby.join(rows.select("call_id").distinct(), "call_id", "left_semi"))
+        arrivals = self.arrivals.read_near(touched.selectExpr("finished_at AS received_at"), after=GRACE)
+        self.matches.upsert(materialize(_match(touched, arrivals)), batch)
 
 
 def _match(calls: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from barsignals.functions.fixed_point import relative_change
 from barsignals.ingest.cleaning import clean_bars, typed_bars
 from barsignals.ingest.loads import upsert_bars
 from barsignals.ingest.tickers import with_ticker_id
-from barsignals.ingest.watermarks import PAST_WATERMARK, watermarks
+from barsignals.ingest.totals import kept_totals
+from barsignals.ingest.watermarks import PAST_WATERMARK
 from barsignals.marts.prices import BAR_VALUES, RETURN_PLACES
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import keep_highest, newest_bars
 from barsignals.sources import schemas
+from barsignals.sources.periods import by_day, by_month
 from barsignals.sources.scratch import materialize, reusable
-from barsignals.sources.table import by_day, by_month
 from barsignals.sources.warehouse import BAR_KEY, Warehouse
 from barsignals.streaming.job import StreamJob
 
@@ -34,7 +35,7 @@ class ContinuousIngest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.watermarks.exists():
-            self.watermarks.overwrite(watermarks(self.warehouse.stored_bars.read()))
+            self.watermarks.overwrite(kept_totals(self.warehouse))
         return stream
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -45,7 +46,7 @@ class ContinuousIngest(StreamJob):
         offered = judged.where("reason IS NULL").drop("reason")
         winners = materialize(self._newer_than_applied(offered))
         if not winners.isEmpty():
-            upsert_bars(self.warehouse.stored_bars, winners)
+            upsert_bars(self.warehouse, winners)
             self.applied.append(winners, batch)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
@@ -96,39 +97,54 @@ class PriceBoard(StreamJob):
 class FeedHealth(StreamJob):
     """Keeps ``figures``: rows received, resent, dropped and clean, per hour of arrival.
 
-    A resent row may come in any later batch, so a slim ``ledger`` records what was seen, and the
-    hours that a batch touches are counted again from it.
+    A batch adds to the figures of its hours. Any later batch may bring a row or a symbol again, so
+    slim tables record those that were ``seen``; a batch reads only its own time range of them.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "feed_health")
-        self.ledger = self.table(
-            "ledger",
-            "hour_start TIMESTAMP, feed_id BIGINT, symbol STRING, bar_at TIMESTAMP",
-            ("hour_start", "feed_id"),
-            by_day("hour_start"),
+        self.seen = self.table(
+            "seen", "received_at TIMESTAMP, feed_id BIGINT", ("received_at", "feed_id"), by_day("received_at")
+        )
+        self.seen_symbols = self.table(
+            "seen_symbols", "hour_start TIMESTAMP, symbol STRING", ("hour_start", "symbol"), by_day("hour_start")
         )
         self.figures = self.table(
             "figures",
             """hour_start TIMESTAMP, rows_received BIGINT, rows_repeated BIGINT, rows_dropped BIGINT,
                rows_clean BIGINT, symbols BIGINT, newest_bar_at TIMESTAMP""",
             ("hour_start",),
+            by_month("hour_start"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("hour_start", interval_start("received_at", HOUR))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.ledger.append(typed_bars(rows).selectExpr("*", "IF(is_clean, fetched_at, NULL) AS bar_at"), batch)
-        hours = reusable(rows.select("hour_start").distinct())
-        seen = self.ledger.read_near(hours)
-        distinct_rows = lookup(seen, hours, "hour_start", spread_by="feed_id").groupBy(*seen.columns).count()
-        figures = distinct_rows.groupBy("hour_start").agg(
-            F.expr("sum(count) AS rows_received"),
-            F.expr("sum(count - 1) AS rows_repeated"),
-            F.expr("count_if(bar_at IS NULL) AS rows_dropped"),
-            F.expr("count(bar_at) AS rows_clean"),
-            F.expr("count(DISTINCT symbol) AS symbols"),
-            F.expr("max(bar_at) AS newest_bar_at"),
+        bar_at = "IF(is_clean, fetched_at, NULL) AS bar_at"
+        slim = typed_bars(rows).selectExpr(*self.seen.key, *self.seen_symbols.key, bar_at)
+        earlier = self.seen.read_near(rows).selectExpr("*", "true AS was_seen")
+        distinct = materialize(slim.groupBy(*slim.columns).count().join(earlier, list(self.seen.key), "left"))
+        named = distinct.selectExpr(*self.seen_symbols.key).dropna().distinct()
+        symbols = reusable(named.join(self.seen_symbols.read_near(distinct), list(self.seen_symbols.key), "left_anti"))
+
+        of_rows = distinct.selectExpr(
+            "hour_start",
+            "count AS rows_received",
+            "count - IF(was_seen, 0, 1) AS rows_repeated",
+            "IF(was_seen OR bar_at IS NOT NULL, 0, 1) AS rows_dropped",
+            "IF(was_seen OR bar_at IS NULL, 0, 1) AS rows_clean",
+            "0 AS symbols",
+            "bar_at AS newest_bar_at",
+        )
+        parts = of_rows.unionByName(symbols.selectExpr("hour_start", "1 AS symbols"), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in of_rows.drop("hour_start", "newest_bar_at").columns)
+        figures = (
+            parts.unionByName(self.figures.read_near(distinct))
+            .groupBy("hour_start")
+            .agg(*sums, F.max("newest_bar_at").alias("newest_bar_at"))
         )
-        self.figures.upsert(reusable(figures), batch)
+        # Each table is worked out from those after it, so a replay finds them as they were.
+        self.figures.upsert(materialize(figures), batch)
+        self.seen_symbols.append(symbols, batch)
+        self.seen.append(distinct.where("was_seen IS NULL"), batch)

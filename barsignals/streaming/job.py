@@ -14,8 +14,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barsignals.sources.periods import Partitioning
 from barsignals.sources.scratch import scratch_scope
-from barsignals.sources.table import Partitioning, Table
+from barsignals.sources.table import Table
 from barsignals.sources.warehouse import Warehouse
 
 

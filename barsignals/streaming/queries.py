@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import defaults
 from barsignals.sources.inputs import Inputs
+from barsignals.sources.location import Location
 from barsignals.sources.warehouse import Warehouse
 from barsignals.streaming.calls import DeliveryWatch, calls_and_arrivals
 from barsignals.streaming.feed import ContinuousIngest, FeedHealth, PriceBoard
@@ -88,10 +89,19 @@ def stream_hourly_bars(
 def stream_watermarks(
     spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each ticker's watermark and number of stored bars current."""
-    job = LiveWatermarks(Warehouse(spark, warehouse))
-    job.drain(Inputs(spark, folder).stream("raw_prices", files_per_batch))
-    return job.marks.read()
+    """Keep each ticker's watermark and number of stored bars current.
+
+    While the warehouse's stored bars are just the streamed files, the result also serves as its totals,
+    so that loads, fetch plans and freshness reports need not scan those files.
+    """
+    inputs = Inputs(spark, folder)
+    tables = Warehouse.starting_from(inputs, warehouse)
+    job, stored = LiveWatermarks(tables), tables.stored_bars
+    revision = stored.revision()
+    job.drain(inputs.stream("raw_prices", files_per_batch))
+    if stored.paths() == [Location(spark, inputs.path("raw_prices")).absolute()] and stored.revision() == revision:
+        tables.bar_totals.overwrite(job.marks.read(), revision)
+    return job.marks.read().select("ticker_id", "watermark", "stored_bars")
 
 
 def stream_indicators(
@@ -107,6 +117,6 @@ def stream_alerts(
     spark: SparkSession, folder: str, *, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raise alerts as bars are stored, appending each once and never revising it."""
-    job = LiveAlerts(Warehouse(spark, warehouse))
-    job.drain(Inputs(spark, folder).stream("raw_prices", files_per_batch))
+    job = LiveAlerts(Warehouse(spark, warehouse), files_per_batch)
+    job.drain(Inputs(spark, folder).stream("raw_prices"))
     return job.log.read()

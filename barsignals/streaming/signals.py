@@ -6,33 +6,36 @@ Indicators and alerts treat late bars in opposite ways: the mart is corrected, t
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignals.functions.clock import utc_month
-from barsignals.ingest.watermarks import watermarks
+from barsignals.functions.clock import HOUR, interval_start, utc_month
+from barsignals.ingest.totals import totals_of
 from barsignals.marts.alerts import evaluate, raise_alerts
 from barsignals.marts.indicators import LOOKBACK, indicator_facts
-from barsignals.marts.prices import valid_bars
+from barsignals.marts.prices import IS_VALID, valid_bars
 from barsignals.marts.refresh import refresh_indicators
 from barsignals.operators.ordering import flag_overtaken, newest_bars
 from barsignals.sources import schemas
-from barsignals.sources.scratch import materialize
-from barsignals.sources.table import by_month
-from barsignals.sources.warehouse import ALERT_KEY, BAR_KEY, Warehouse
+from barsignals.sources.periods import by_month
+from barsignals.sources.scratch import materialize, scratch_scope
+from barsignals.sources.warehouse import ALERT_KEY, BAR_KEY, BAR_TOTALS, Warehouse
 from barsignals.streaming.job import StreamJob
 
 _BAR = f"{schemas.BAR_KEY}, adj_close DECIMAL(12, 4), volume BIGINT"
 
+# Steps are numbered within their batch, which has at most one for each hour of arrival.
+_STEP_BITS = 24
+
 
 class LiveWatermarks(StreamJob):
-    """Keeps ``marks``: each ticker's watermark, so that looking it up needs no scan of the stored bars."""
+    """Keeps ``marks``: each ticker's watermark and totals, so that looking them up needs no scan of the stored bars."""
 
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "watermarks")
-        self.marks = self.table("marks", "ticker_id BIGINT, watermark TIMESTAMP, stored_bars BIGINT", ("ticker_id",))
+        self.marks = self.table("marks", BAR_TOTALS, ("ticker_id",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return watermarks(stream)
+        return totals_of(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # Spark saves its state when the batch is evaluated, so that must happen exactly once.
@@ -43,7 +46,7 @@ class LiveIndicators(StreamJob):
     """Keeps the warehouse's indicator mart current, however late a bar comes.
 
     ``history`` holds the bars seen so far, and ``counts`` how many each ticker has in each month.
-    A batch reads only the months within reach of its bars and rewrites only those that change.
+    A batch reads only the months within reach of its bars and rewrites only the files that change.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -56,7 +59,7 @@ class LiveIndicators(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = rows.groupBy("ticker_id", utc_month("fetched_at").alias("month")).agg(F.expr("count(1) AS bars"))
-        if not self.history.holds_batch(batch):
+        if self.history.last_batch() < batch:
             if self.history.exists():
                 earlier = self.history.read(self._months_in_reach(arrived))
                 bars = rows.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
@@ -87,24 +90,60 @@ class LiveAlerts(StreamJob):
     """Appends alerts to ``log`` as bars come in order of arrival.
 
     A bar that a later one has overtaken goes to ``late_bars`` and enters no window. ``recent``
-    carries each ticker's last accepted bars from one batch to the next.
+    carries each ticker's last accepted bars from one step to the next.
+
+    Files say nothing about the order of their rows, so each batch of the stream must take all files
+    that wait. With ``files_per_step``, it is then divided by arrival into steps of about that size.
+    A batch with bars that should have come before logged ones fails, as the log cannot be revised.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, files_per_step: int | None = None):
         super().__init__(warehouse, "alerts")
-        self.recent = self.table("recent", _BAR, BAR_KEY)
-        self.late_bars = self.table("late_bars", f"{_BAR}, ingested_at TIMESTAMP", BAR_KEY)
+        self.files_per_step = files_per_step
+        self.recent = self.table("recent", f"{_BAR}, ingested_at TIMESTAMP", BAR_KEY)
+        self.late_bars = self.table("late_bars", self.recent.ddl, BAR_KEY)
         self.log = self.table("log", schemas.ALERT_MART, ALERT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_bars(stream).selectExpr(*self.late_bars.columns)
+        origin = ["_metadata.file_path"] if self.files_per_step else []
+        return stream.where(IS_VALID).selectExpr(*self.recent.columns, *origin)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # Carried bars have no arrival time here, and count as having come before all others.
-        bars = rows.unionByName(self.recent.read(), allowMissingColumns=True)
-        arrival = f"coalesce(unix_micros(ingested_at), {-(2**63)})"
-        judged = materialize(flag_overtaken(bars, arrival, "is_late"))
+        for step, bars in enumerate(self._in_arrival_order(rows), batch << _STEP_BITS):
+            if self.recent.last_batch() < step:
+                with scratch_scope():
+                    self._raise(bars.select(*self.recent.columns), step)
+
+    def _in_arrival_order(self, rows: DataFrame) -> list[DataFrame]:
+        if not self.files_per_step:
+            return [rows]
+        dated = rows.withColumn("hour", F.unix_micros(interval_start("ingested_at", HOUR)))
+        ordered = materialize(dated.orderBy("hour"))
+        hours = sorted(ordered.groupBy("hour").count().collect())
+        files = ordered.select("file_path").distinct().count()
+        total, steps, passed = sum(count for _, count in hours), {}, 0
+        for hour, count in hours:
+            steps.setdefault(passed * files // (total * self.files_per_step), []).append(hour)
+            passed += count
+        return [ordered.where(F.col("hour").between(step[0], step[-1])) for step in steps.values()]
+
+    def _raise(self, rows: DataFrame, step: int) -> None:
+        if self.recent.exists():
+            _require_arrival_order(rows, self.recent.read())
+        bars = rows.selectExpr("*", "true AS is_new").union(self.recent.read().selectExpr("*", "false"))
+        judged = materialize(flag_overtaken(bars, "ingested_at", "is_late"))
         accepted = judged.where("NOT is_late")
-        self.late_bars.append(judged.where("is_late"), batch)
-        self.log.append(raise_alerts(evaluate(accepted).where("ingested_at IS NOT NULL")), batch)
-        self.recent.overwrite(newest_bars(accepted, LOOKBACK), batch)
+        self.late_bars.append(judged.where("is_late"), step)
+        self.log.append(raise_alerts(evaluate(accepted).where("is_new")), step)
+        self.recent.overwrite(newest_bars(accepted, LOOKBACK), step)
+
+
+def _require_arrival_order(rows: DataFrame, accepted: DataFrame) -> None:
+    arrival = "struct(ingested_at, fetched_at)"
+    earliest = rows.groupBy("ticker_id").agg(F.expr(f"min({arrival}) AS earliest"))
+    latest = accepted.groupBy("ticker_id").agg(F.expr(f"max({arrival}) AS latest"))
+    if overdue := earliest.join(latest, "ticker_id").where("earliest < latest").first():
+        raise ValueError(
+            f"Bars of ticker {overdue.ticker_id} came out of arrival order, after later ones had raised alerts. "
+            "Run the stream into a new warehouse to take them into account."
+        )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.clock import HOUR, interval_start, shifted
 from barsignals.market.resampling import IS_USABLE, TRADE_COLUMNS
+from barsignals.sources.periods import by_day
 from barsignals.sources.scratch import materialize
-from barsignals.sources.table import by_day
 from barsignals.sources.warehouse import Warehouse
 from barsignals.streaming.job import StreamJob
 
@@ -28,7 +28,8 @@ class LiveBars(StreamJob):
     That is judged from the trade's own two timestamps. A watermark would judge it by what other
     rows had been read before, and so make the bars depend on batch boundaries.
 
-    A resent trade has the arrival time of its original, so only that day of ``seen`` is searched.
+    A resent trade has the arrival time of its original, so only the batch's own time range of
+    ``seen`` is searched. Only the bars that gain a trade are written again.
     """
 
     def __init__(self, warehouse: Warehouse, interval: timedelta = HOUR, lateness: timedelta = HOUR):
@@ -47,9 +48,9 @@ class LiveBars(StreamJob):
         in_time = F.expr("received_at") <= shifted("fetched_at", self.interval + self.lateness)
         self.too_late.append(trades.where(~in_time), batch)
 
-        additions = _one_bar_per_trade(trades.where(in_time))
-        days = self.bars.partitions_of(additions)
-        self.bars.overwrite(_combine(additions.unionByName(self.bars.read(days))), batch, partitions=days)
+        additions = materialize(_combine(_one_bar_per_trade(trades.where(in_time))))
+        begun = self.bars.read_near(additions).join(additions, list(self.bars.key), "left_semi")
+        self.bars.upsert(_combine(additions.unionByName(begun)), batch)
         self.seen.append(trades, batch)
 
 

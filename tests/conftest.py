@@ -45,6 +45,15 @@ def as_if_large(configure) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def plan_of(capsys) -> Callable:
+    def explained(result, mode: str = "simple") -> str:
+        result.explain(mode=mode)
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

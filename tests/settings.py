@@ -1,4 +1,4 @@
-"""Changing session settings for a while."""
+"""Changing session settings for a while, and reading the session's counters."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,3 +31,10 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def rows_read(spark: SparkSession) -> int:
+    """The rows that the session's tasks have read from files so far."""
+    context = spark.sparkContext._jsc.sc()
+    executor = context.env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("recordsRead").getCount()

@@ -14,7 +14,7 @@ def stopped_before_changing(table_name: str) -> Iterator[None]:
     publish = Table._publish
 
     def publish_or_stop(table: Table, version) -> None:
-        if table.path.endswith(f"/{table_name}") and version.folders:
+        if table.path.endswith(f"/{table_name}") and any(path.startswith("write=") for path in version.paths):
             raise RuntimeError("stopped on purpose")
         publish(table, version)
 

@@ -1,13 +1,17 @@
 """The loads: what they store, and that stopping or repeating them does no harm."""
 
+import logging
 from decimal import Decimal
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from barsignals.definitions import definition
 from barsignals.ingest import queries
+from barsignals.ingest.totals import totals_of
+from barsignals.streaming.queries import stream_watermarks
 from tests.building import HOUR, START, at, column_of, feed_row, hourly_bars, rows_of, ticker, write_tables
 from tests.comparing import assert_as_defined, run_sql
 from tests.stopping import stopped_before_changing
@@ -119,3 +123,55 @@ def test_the_quarantine_keeps_the_raw_text_once(spark, folder, warehouse):
     assert [(row["feed_id"], row["close"], row["reason"]) for row in rows_of(warehouse.feed_rejects.read())] == [
         (5, "n/a", "bad_price")
     ]
+
+
+@pytest.mark.parametrize("job", [queries.seed_tickers, queries.manual_backfill])
+def test_a_repeated_run_leaves_the_files_as_they_are(spark, warehouse, awkward_folder, job):
+    job(spark, awkward_folder, warehouse=warehouse.root)
+    files = set(Path(warehouse.root).rglob("*"))
+    job(spark, awkward_folder, warehouse=warehouse.root)
+    assert set(Path(warehouse.root).rglob("*")) == files
+
+
+@pytest.mark.parametrize("earlier_job", [queries.hourly_ingest, stream_watermarks])
+def test_a_later_ingest_opens_no_stored_bar(spark, folder, warehouse, earlier_job):
+    earlier_job(spark, folder, warehouse=warehouse.root)
+    # The files are deliberately ruined, so that opening one would fail.
+    for file in warehouse.stored_bars.read().inputFiles():
+        Path(file.removeprefix("file://")).write_text("no longer Parquet")
+    write_tables(folder, bar_feed=[feed_row(6, "AAA", START + 4 * HOUR, "13")])
+    summary = queries.hourly_ingest(spark, folder, warehouse=warehouse.root)
+    assert column_of(summary, "new_high_ts", "symbol") == [START + 4 * HOUR, None]
+    (totals,) = rows_of(warehouse.bar_totals.read())
+    assert (totals["watermark"], totals["stored_bars"], totals["highest_id"]) == (START + 4 * HOUR, 4, 10_003)
+
+
+def test_totals_that_a_stop_left_behind_are_counted_again(spark, folder, warehouse):
+    queries.hourly_ingest(spark, folder, warehouse=warehouse.root, run_at=RUN_AT)
+    write_tables(folder, bar_feed=[feed_row(6, "AAA", START + 4 * HOUR, "13")])
+    with stopped_before_changing("bar_totals"):
+        queries.hourly_ingest(spark, folder, warehouse=warehouse.root, run_at=RUN_AT + HOUR)
+    queries.late_bar_upsert(spark, folder, warehouse=warehouse.root)
+    assert column_of(warehouse.stored_bars.read(), "id") == list(range(10_000, 10_005))
+    assert rows_of(warehouse.bar_totals.read()) == rows_of(totals_of(warehouse.stored_bars.read()))
+
+
+def test_the_schedule_resumes_after_any_run_or_stop(spark, warehouse, awkward_folder):
+    def run(**span):
+        return queries.scheduled_ingest_ledger(spark, awkward_folder, warehouse=warehouse.root, **span)
+
+    run(end=at("2026-03-30 16:00"))
+    with stopped_before_changing("stg_prices"):
+        run(end=at("2026-04-01"))
+    ledger = run()
+    assert_as_defined(ledger, "scheduled_ingest_ledger", awkward_folder)
+    assert sum(column_of(ledger, "rows_upserted")) > 0
+    final = dict(ledger.where("stored_bars > 0").groupBy("ticker_id").max("stored_bars").collect())
+    assert final.items() <= dict(warehouse.stored_bars.read().groupBy("ticker_id").count().collect()).items()
+
+
+def test_cleaning_reports_how_many_distinct_rows_it_dropped(spark, folder, caplog):
+    write_tables(folder, bar_feed=[feed_row(5, "AAA", START + 3 * HOUR, "n/a"), feed_row(6, None, START, "1")])
+    with caplog.at_level(logging.INFO, "barsignals"):
+        assert queries.clean_feed_bars(spark, folder).count() == 4
+    assert caplog.messages == ["Dropped 2 malformed feed rows."]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barsignals.cli import jobs
 from barsignals.marts.alerts import alert_facts
@@ -10,22 +11,16 @@ from barsignals.marts.indicators import indicator_facts
 from barsignals.marts.queries import staged_prices
 from barsignals.operators.joins import lookup
 from barsignals.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
+from barsignals.plans.cycle import rebuild_marts
+from barsignals.quality.suites import stored_bar_constraints
 from barsignals.sources.inputs import Inputs
 from barsignals.sources.scratch import materialize
+from barsignals.sources.warehouse import Warehouse
 
 # The JVM interprets longer methods, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8_000
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(result, mode: str = "simple") -> str:
-        result.explain(mode=mode)
-        return capsys.readouterr().out
-
-    return explained
-
-
 def test_alerts_take_one_shuffle_and_one_sort_of_four_columns(spark, sample_folder, configure, plan_of):
     configure({SEGMENT_ROWS_SETTING: 1_000, "spark.sql.maxMetadataStringLength": 500})
     plan = plan_of(alert_facts(staged_prices(spark, sample_folder)))
@@ -64,3 +59,33 @@ def test_generated_code_stays_short_enough_to_compile(spark, sample_folder, conf
     for result in (indicator_facts(bars), alert_facts(bars), *(jobs()[name](spark, sample_folder) for name in wide)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD, result.columns
+
+
+def test_a_month_of_adopted_bars_is_read_by_a_pushed_range(spark, sample_folder, configure, plan_of):
+    configure({"spark.sql.maxMetadataStringLength": 500})
+    stored = Warehouse.starting_from(Inputs(spark, sample_folder)).stored_bars
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at", plan_of(stored.read(["2026_02"])))
+
+
+def test_a_rebuild_shuffles_the_bars_by_ticker_once(spark, sample_folder, monkeypatch, plan_of):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    rebuild_marts(Warehouse.starting_from(Inputs(spark, sample_folder)))
+    assert "".join(plans).count("hashpartitioning(ticker_id") == 1
+
+
+def test_refused_rows_are_removed_by_their_keys(spark, sample_folder, plan_of):
+    inputs = Inputs(spark, sample_folder)
+    suite = stored_bar_constraints(inputs.raw_prices, inputs.tickers)
+    plan = plan_of(suite.passing([rule.name for rule in suite.rules]))
+    assert not re.search(r"(Join|Aggregate|Exchange).*adj_close", plan)
+
+
+def test_exponential_averages_chain_their_segments_in_one_pass(spark, sample_folder, configure, plan_of):
+    configure({SEGMENT_ROWS_SETTING: 100})
+    assert "collect_list" not in plan_of(jobs()["true_ema_macd"](spark, sample_folder))

@@ -3,6 +3,7 @@
 import json
 
 from barsignals.plans import queries
+from barsignals.plans.cycle import rebuild_marts
 from tests.awkward import UNLISTED_ID
 from tests.building import START, at, column_of, hourly_bars, rows_of, stored_bar, ticker, write_tables
 from tests.comparing import assert_as_defined
@@ -32,6 +33,18 @@ def test_setup_refuses_what_breaks_a_constraint_and_loads_the_rest_once(spark, t
     assert warehouse.prices.exists()
 
 
+def test_rebuilds_spare_the_alert_history_and_setups_the_marts(spark, awkward_folder, warehouse):
+    def set_up() -> dict[str, int]:
+        report = queries.warehouse_setup(spark, awkward_folder, warehouse=warehouse.root)
+        return dict(report.select("table_name", "row_count").collect())
+
+    first = set_up()
+    rebuild_marts(warehouse)
+    second = set_up()
+    assert second["alert_history"] == first["alert_history"] > 0
+    assert all(second.values())
+
+
 def test_a_closed_market_stores_nothing(spark, awkward_folder, awkward_tables, warehouse):
     after_close = at("2026-04-02 20:00:00.000001")
     assert queries.market_cycle(spark, awkward_folder, warehouse=warehouse.root, run_at=after_close).isEmpty()

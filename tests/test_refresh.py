@@ -1,8 +1,13 @@
 """A refreshed mart equals a rebuilt one, and a refresh leaves the rest of its files alone."""
 
+from random import Random
+
+import pytest
+
 from barsignals import defaults
 from barsignals.marts import queries
-from tests.building import at, column_of, rows_of, stored_bar, write_tables
+from barsignals.marts.refresh import surroundings
+from tests.building import HOUR, START, at, column_of, frame, hourly_bars, rows_of, stored_bar, write_tables
 from tests.comparing import assert_as_defined
 from tests.stopping import stopped_before_changing
 
@@ -46,3 +51,32 @@ def test_the_alert_log_is_never_rewritten(spark, awkward_folder, warehouse):
 def test_a_range_read_opens_no_other_month(spark, awkward_folder):
     february = queries.price_range_read(spark, awkward_folder, start=at("2026-02-10"), end=at("2026-03-01"))
     assert {file.split("/")[-2] for file in february.inputFiles()} == {"month=2026_02"}
+
+
+def test_a_newest_bar_replaces_no_file_and_a_late_one_only_its_own(spark, tmp_path, warehouse, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 60})
+    bars = [bar for ticker_id in range(4) for bar in hourly_bars(range(1, 61), ticker_id=ticker_id)]
+    folder = write_tables(tmp_path, raw_prices=bars)
+    files = set(queries.fact_indicators(spark, folder, warehouse=warehouse.root).inputFiles())
+
+    for replaced, (ticker_id, hours) in enumerate([(1, 60), (2, 30.5)]):
+        since = defaults.LAST_REFRESH + replaced * HOUR
+        write_tables(folder, raw_prices=[stored_bar(-ticker_id, ticker_id, START + hours * HOUR, 7, ingested_at=since)])
+        queries.incremental_indicators(spark, folder, warehouse=warehouse.root, since=since)
+        assert len(files - set(warehouse.indicators.read().inputFiles())) == replaced
+    assert_as_defined(warehouse.indicators.read(), "fact_indicators", folder)
+
+
+@pytest.mark.parametrize("reach", [1, 9])
+def test_only_the_bars_around_new_ones_are_evaluated(spark, reach):
+    random, rows, needed = Random(3), [], set()
+    for ticker_id, longest_gap in enumerate([0.2, 5, 90]):
+        time, new = START, {3, 200, 201, 204, 598}
+        for place in range(600):
+            time += random.uniform(0.1, longest_gap) * HOUR
+            rows.append({"ticker_id": ticker_id, "fetched_at": time, "is_new": place in new, "place": place})
+        needed |= {(ticker_id, place) for place in range(600) if min(abs(place - other) for other in new) <= reach}
+    bars = frame(spark, rows, "ticker_id BIGINT, fetched_at TIMESTAMP, is_new BOOLEAN, place INT")
+    found = [(row["ticker_id"], row["place"]) for row in rows_of(surroundings(bars, reach))]
+    assert needed <= set(found)
+    assert len(set(found)) == len(found) <= 3 * len(needed)

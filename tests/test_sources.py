@@ -10,8 +10,9 @@ from barsignals.ingest.queries import clean_feed_bars
 from barsignals.sources import schemas
 from barsignals.sources.inputs import Inputs
 from barsignals.sources.landing import FORMATS, land, read_landed
+from barsignals.sources.periods import by_month
 from barsignals.sources.scratch import materialize, scratch_scope
-from barsignals.sources.table import ConcurrentWriteError, Table, by_month
+from barsignals.sources.table import Table
 from tests.building import START, at, column_of, feed_row, frame, rows_of
 from tests.comparing import assert_as_defined
 
@@ -36,17 +37,26 @@ def test_an_upsert_rewrites_only_the_months_that_it_touches(table, notes):
     table.upsert(notes((FEBRUARY, "new b"), (MARCH, "c")))
     assert column_of(table.read(), "note", "time") == ["a", "new b", "c"]
     assert table.read(["2026_01"]).inputFiles() == january
-    assert [folder[-13:] for folder in table.retired_folders()] == ["month=2026_02"]
+    assert column_of(table.spark.read.parquet(*table.paths()), "note", "time") == ["a", "new b", "c"]
 
 
-def test_known_inserts_rewrite_nothing_until_the_table_is_compacted(table, notes):
-    january, february = (set(table.read([month]).inputFiles()) for month in table.partitions())
-    table.upsert(notes((at("2026-02-02"), "c")), replacing=notes())
-    assert february < set(table.read(["2026_02"]).inputFiles())
-    table.compact()
-    assert len(table.read(["2026_02"]).inputFiles()) == 1
-    assert set(table.read(["2026_01"]).inputFiles()) == january
-    assert column_of(table.read(), "note") == ["a", "b", "c"]
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, notes):
+    settled = set(table.read().inputFiles())
+    table.upsert(notes((at("2026-02-02"), "c"), (at("2026-02-03"), "d")))
+    table.upsert(notes((at("2026-02-03"), "new d")))
+    assert settled < set(table.read().inputFiles())
+    assert column_of(table.read(), "note", "time") == ["a", "b", "c", "new d"]
+
+
+def test_the_other_files_of_a_folder_survive_an_upsert(spark, tmp_path, notes, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    table = Table(spark, str(tmp_path / "a table, 100% odd"), NOTES, ("time",), by_month("time"))
+    table.overwrite(notes(*((at(f"2026-02-0{day}"), "old") for day in (1, 2, 3))))
+    files = set(table.read().inputFiles())
+    for day in (1, 3):
+        table.upsert(notes((at(f"2026-02-0{day}"), "new")))
+    assert column_of(table.read(["2026_02"]), "note", "time") == ["new", "old", "new"]
+    assert len(files & set(table.read().inputFiles())) == 1
 
 
 def test_a_reader_keeps_what_it_saw(table, notes):
@@ -70,17 +80,15 @@ def test_a_replayed_batch_is_skipped(table, notes):
     assert column_of(table.read(), "note") == ["a", "b", "c"]
 
 
-def test_of_two_overlapping_writers_the_slower_one_fails(table, notes, monkeypatch):
-    write_files = Table._write
-
-    def overtaken(self, rows):
-        self.add_partitions(["2026_09"])
-        return write_files(self, rows)
-
-    monkeypatch.setattr(Table, "_write", overtaken)
-    with pytest.raises(ConcurrentWriteError):
-        table.append(notes((MARCH, "c")))
-    assert table.partitions() == ["2026_01", "2026_02", "2026_09"]
+def test_stray_and_expired_version_files_change_nothing(table, notes):
+    table.append(notes((MARCH, "c")))
+    versions = Path(table.path) / "_versions"
+    (versions / "00000001.json").unlink()
+    assert column_of(table.read(), "note") == ["a", "b", "c"]
+    for name in ("notes.txt", "00000009.json.bak", "zz.json"):
+        (versions / name).write_text("stray")
+    table.append(notes((at("2026-03-16"), "d")))
+    assert column_of(table.read(), "note") == ["a", "b", "c", "d"]
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, notes):

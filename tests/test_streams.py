@@ -1,6 +1,9 @@
 """Each stream is fed in several batches, stopped in the middle of one and resumed, and must end as defined."""
 
+from datetime import timedelta
+from decimal import Decimal
 from operator import itemgetter
+from random import Random
 
 import pytest
 
@@ -9,10 +12,12 @@ from barsignals.sources.inputs import Inputs
 from barsignals.sources.landing import land
 from barsignals.streaming import queries
 from barsignals.streaming.feed import ContinuousIngest
+from barsignals.streaming.job import StreamJob
 from barsignals.streaming.signals import LiveAlerts, LiveWatermarks
 from barsignals.streaming.trades import LiveBars
 from tests.building import HOUR, START, at, feed_row, hourly_bars, rows_of, stored_bar, ticker, write_tables
 from tests.comparing import assert_as_defined, run_sql
+from tests.settings import rows_read
 from tests.stopping import stopped_before_changing
 
 
@@ -134,3 +139,52 @@ def test_alerts_carry_their_windows_and_set_late_bars_aside(replay, awkward_tabl
     replay(queries.stream_alerts, "recent", raw_prices=bars)
     valid, accepted = (count_defined("bar_sets", awkward_folder, f"bar_set = '{name}'") for name in ("all", "in_order"))
     assert LiveAlerts(warehouse).late_bars.read().count() == valid - accepted > 0
+
+
+def test_alerts_do_not_depend_on_how_the_rows_lie_in_files(spark, tmp_path, warehouse, awkward_tables, awkward_folder):
+    bars = Random(4).sample(awkward_tables["raw_prices"], len(awkward_tables["raw_prices"]))
+    for third in range(3):
+        folder = write_tables(tmp_path / "data", raw_prices=bars[third::3])
+    with stopped_before_changing("recent"):
+        queries.stream_alerts(spark, folder, warehouse=warehouse.root, files_per_batch=1)
+    log = queries.stream_alerts(spark, folder, warehouse=warehouse.root, files_per_batch=1)
+    assert_as_defined(log, "stream_alerts", awkward_folder)
+    assert LiveAlerts(warehouse).log.last_batch() == 2
+
+
+def test_bars_that_should_have_come_earlier_fail_the_alert_stream(spark, tmp_path, warehouse):
+    bars = hourly_bars([1, 2, 3])
+    folder = write_tables(tmp_path / "data", raw_prices=bars[1:])
+    queries.stream_alerts(spark, folder, warehouse=warehouse.root)
+    write_tables(folder, raw_prices=bars[:1])
+    with pytest.raises(Exception, match="out of arrival order"):
+        queries.stream_alerts(spark, folder, warehouse=warehouse.root)
+
+
+@pytest.mark.parametrize(
+    "job", [queries.stream_feed_health, queries.stream_undelivered_calls, queries.stream_hourly_bars]
+)
+def test_the_rows_that_a_batch_reads_do_not_grow_over_a_day(spark, tmp_path, monkeypatch, job):
+    for hour in range(20):
+        events = [(50 * hour + n, f"S{n}", at("2026-03-30") + hour * HOUR + timedelta(minutes=n)) for n in range(50)]
+        trade = {"price": Decimal(1), "shares": 1}
+        folder = write_tables(
+            tmp_path / "data",
+            bar_feed=[feed_row(n, symbol, START, "1", call_id=n, received_at=time) for n, symbol, time in events],
+            fetch_calls=[{"call_id": n, "symbol": symbol, "finished_at": time} for n, symbol, time in events],
+            trades=[
+                {"trade_id": n, "symbol": symbol, "traded_at": time, "received_at": time, **trade}
+                for n, symbol, time in events
+            ],
+        )
+    apply, costs = StreamJob._apply_and_tidy, []
+
+    def counted(*arguments) -> None:
+        before = rows_read(spark)
+        apply(*arguments)
+        costs.append(rows_read(spark) - before)
+
+    monkeypatch.setattr(StreamJob, "_apply_and_tidy", counted)
+    assert_as_defined(job(spark, folder, files_per_batch=1), job.__name__, folder)
+    assert len(costs) == 20
+    assert 0 < max(costs[10:]) <= max(costs[:5])

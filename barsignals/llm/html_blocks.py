@@ -45,15 +45,21 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``is_furniture`` and ``in_article`` are inherited. ``looks_like_furniture`` is the element's own hint."""
+    """``is_furniture`` and ``in_article`` are inherited. ``looks_like_furniture`` is the element's own hint.
+
+    ``blocks`` and ``chars`` count all that lies within it.
+    """
 
     tag: str
     parent: "Element | None"
-    path: int
+    name: tuple = ()
     is_unseen: bool = False
     is_furniture: bool = False
     looks_like_furniture: bool = False
     in_article: bool = False
+    blocks: int = 0
+    chars: int = 0
+    path: int = 0
 
 
 @dataclass(slots=True)
@@ -74,8 +80,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Parse ``html`` as tolerantly as a browser would: no input is an error.
 
-    A step of a path is a block element's tag and the words of its class, id and role. Inline
-    elements do not divide a block, and a line break is white space.
+    A step of a path is a block element's tag, class, id and role. Nameless regions of several blocks
+    are told apart by their position. Inline elements do not divide a block, and a line break is white space.
     """
     reader = _Reader()
     reader.feed(html)
@@ -86,21 +92,27 @@ def read_page(html: str) -> Page:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._elements = [Element("", None, 0)]
+        self._elements = [Element("", None)]
         self._current = self._elements[0]
         self._open = Counter()
-        self._paths: dict[tuple, int] = {}
         self._blocks: list[Block] = []
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
     def page(self) -> Page:
         self._end_block()
-        wrappers = self._wrappers()
-        for element in self._elements[1:]:
+        for element in reversed(self._elements[1:]):
+            element.parent.blocks += element.blocks
+            element.parent.chars += element.chars
+
+        wrappers, paths = self._wrappers(), {}
+        for position, element in enumerate(self._elements[1:]):
             hinted = element.looks_like_furniture and element not in wrappers
             element.is_furniture |= hinted or element.parent.is_furniture
-        return Page(self._blocks, [0, *(parent for parent, _, _ in self._paths)])
+            is_region = element.tag in ("div", "td") and element.blocks > 1 and not any(element.name)
+            step = element.parent.path, element.tag, position if is_region else element.name
+            element.path = paths.setdefault(step, len(paths) + 1)
+        return Page(self._blocks, [0, *(parent for parent, _, _ in paths)])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._current.tag == "head" and tag not in IN_HEAD:
@@ -143,7 +155,7 @@ class _Reader(HTMLParser):
         self._current = Element(
             tag,
             parent,
-            self._paths.setdefault((parent.path, tag, words), len(self._paths) + 1),
+            name=(attributes.get("class"), words),
             is_unseen=parent.is_unseen or tag in UNSEEN or (tag not in ("html", "body") and _is_hidden(attributes)),
             is_furniture=parent.is_furniture or tag in FURNITURE_TAGS,
             looks_like_furniture=hinted and tag not in ("html", "body", "main", "h1"),
@@ -168,26 +180,21 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._blocks.append(Block(self._current, text, min(self._link_chars, len(text))))
+            self._current.blocks += 1
+            self._current.chars += len(text)
         self._pieces, self._link_chars = [], 0
 
     def _wrappers(self) -> set[Element]:
         """The elements around the page's main part, whose hints describe the layout and not themselves.
 
-        That part is the ``main`` element, else a top heading in an article, else one outside any header
-        that has most of the page's text beside it.
+        They hold the ``main`` element, an article's top heading, or a top heading and most of the page's text.
         """
-        chars = Counter()
-        for block in self._blocks:
-            chars[block.element] += len(block.text)
-        for element in reversed(self._elements[1:]):
-            chars[element.parent] += chars[element]
-
-        wrappers, half = set(), chars[self._elements[0]] / 2
+        wrappers, half = set(), self._elements[0].chars / 2
         for element in self._elements:
             if element.tag in ("main", "h1") and not element.is_furniture:
                 around = element.parent
                 while around and around not in wrappers:
-                    if element.in_article or chars[around] > half:
+                    if element.in_article or around.chars > half:
                         wrappers.add(around)
                     around = around.parent
         return wrappers

@@ -26,7 +26,7 @@ LEVEL_FADE = 0.15
 REACH = 3.0
 
 # What is left of a score outside the article, on a page that marks one.
-OUTSIDE_ARTICLE = 0.02
+OUTSIDE_ARTICLE = 0.0004
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
@@ -53,31 +53,61 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         by_path[block.element.path].append(block)
 
     marks_article = any(block.element.in_article and _plain_share([block]) > 0.5 for block in blocks)
-    fused = {path: _fused_ratios(nodes, marks_article) for path, nodes in by_path.items()}
+    title = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), None)
+    nearness = _nearness_to_title(page, blocks, title)
+    fused = {path: _fused_ratios(nodes, marks_article) * nearness[path] for path, nodes in by_path.items()}
+    titled = _titled_paths(page, blocks)
+    if max(fused, key=fused.get, default=None) in titled:
+        # What holds both the heading and the best path is the article in all but name.
+        fused = {path: score if path in titled else score * LEVEL_FADE for path, score in fused.items()}
+
     least = threshold * max(fused.values(), default=0)
-    smoothed = _smoothed(page, blocks, fused)
+    smoothed = _smoothed(page, blocks, fused, titled)
     content = {path for path, nodes in by_path.items() if smoothed[path] * _exposure(nodes) >= least > 0}
     return "\n\n".join(block.text for block in blocks if block.element.path in content)
 
 
 def _fused_ratios(nodes: list[Block], marks_article: bool) -> float:
-    """The geometric mean of a path's unlinked text and its punctuation, each in all and per node."""
-    length = sum(len(node.text) - node.link_chars for node in nodes)
+    """A path's unlinked text per node, times its punctuation, lessened by its share of links."""
+    text_ratio = sum(len(node.text) - node.link_chars for node in nodes) / len(nodes)
     marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
-    fused = (length * (length / len(nodes)) * marks * (marks / len(nodes))) ** 0.25 * _plain_share(nodes)
-    return fused**2 * (OUTSIDE_ARTICLE**2 if marks_article and not nodes[0].element.in_article else 1)
+    is_outside = marks_article and not nodes[0].element.in_article
+    return text_ratio * marks * _plain_share(nodes) ** 2 * (OUTSIDE_ARTICLE if is_outside else 1)
+
 
+def _nearness_to_title(page: Page, blocks: list[Block], title: int | None) -> list[float]:
+    """Per path, a factor that falls with its distance from the block ``title``, in the tree and down the page.
 
-def _smoothed(page: Page, blocks: list[Block], fused: dict[int, float]) -> list[float]:
+    It tells an article from the readers' comments below it, whose ratios may be just as good.
+    """
+    parents = page.path_parents
+    if title is None:
+        return [1.0] * len(parents)
+    above, path = {}, blocks[title].element.path
+    while path:
+        path = parents[path]
+        above[path] = LEVEL_FADE ** min(len(above), 2)
+    nearness = []
+    for path, parent in enumerate(parents):
+        nearness.append(above.get(path) or nearness[parent])
+
+    first_seen = {}
+    for distance, block in enumerate(block for block in blocks[title:] if not block.link_chars):
+        first_seen.setdefault(block.element.path, distance)
+    return [factor / (1 + first_seen.get(path, 0) / REACH) for path, factor in enumerate(nearness)]
+
+
+def _smoothed(page: Page, blocks: list[Block], fused: dict[int, float], titled: set[int]) -> list[float]:
     """Lift each path to the scores that reach it, through the tree of paths and along the page.
 
-    A score holds throughout its container and fades with every level above that. Along the page,
-    a Gaussian carries it back to the headings that lead up to it.
+    A score holds throughout its container, and up to the nearest one with a top heading; above that it fades
+    with every level. Along the page, a Gaussian carries it back to the top heading that leads up to it.
     """
     parents = page.path_parents
     scores, reaching = [fused.get(path, 0.0) for path in range(len(parents))], [0.0] * len(parents)
     for path in reversed(range(1, len(parents))):
-        reaching[parents[path]] = max(reaching[parents[path]], scores[path], LEVEL_FADE * reaching[path])
+        fade = 1 if parents[path] in titled else LEVEL_FADE
+        reaching[parents[path]] = max(reaching[parents[path]], scores[path], fade * reaching[path])
     for path in range(1, len(parents)):
         reaching[path] = max(reaching[path], reaching[parents[path]])
     smoothed = list(map(max, scores, reaching))
@@ -90,6 +120,17 @@ def _smoothed(page: Page, blocks: list[Block], fused: dict[int, float]) -> list[
     return smoothed
 
 
+def _titled_paths(page: Page, blocks: list[Block]) -> set[int]:
+    """The paths at and below each container of a top heading, unless that is the whole page."""
+    containers = (block.element.parent for block in blocks if block.element.tag == "h1")
+    outer = (container.parent if container.tag in ("header", "hgroup") else container for container in containers)
+    titled = {container.path for container in outer if container.tag not in ("", "html", "body")}
+    for path, parent in enumerate(page.path_parents):
+        if parent in titled:
+            titled.add(path)
+    return titled
+
+
 def _exposure(nodes: list[Block]) -> float:
     """How much of its smoothed score a path keeps: nothing if it is all links, unless it holds headings."""
     return 1.0 if nodes[0].element.tag in HEADINGS else _plain_share(nodes)

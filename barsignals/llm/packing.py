@@ -21,6 +21,7 @@ from barsignals.llm.tokenizing import ID_TYPE, token_ids
 
 POOL_PIECES = 2_048
 
+_NEAR_ENOUGH = 1.01
 _PIECE = "doc_id long, copy long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
 
@@ -108,9 +109,18 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int
     """The items of each bin, in the order of their placing. ``demands`` has a column per item that fits alone.
 
     Dimensions are scaled to their capacity and weighted by the mean demand, so that the scarcest leads.
+    The plain product places large items first. Where that leaves bins to spare, it is tried again with
+    demands of unit length, which go by their direction alone, and the better packing is kept.
     """
     shares = demands / capacity[:, None]
     weighted = shares * (shares.mean(axis=1) / capacity)[:, None]
+    by_size = _fill_bins(demands, capacity, weighted)
+    if len(by_size) <= _NEAR_ENOUGH * shares.sum(axis=1).max() + 1:
+        return by_size
+    return min(by_size, _fill_bins(demands, capacity, weighted / np.linalg.norm(shares, axis=0)), key=len)
+
+
+def _fill_bins(demands: np.ndarray, capacity: np.ndarray, weighted: np.ndarray) -> list[list[int]]:
     waiting, bins = np.ones(demands.shape[1], bool), []
     while waiting.any():
         room, fitting, placed = capacity, np.flatnonzero(waiting), []

@@ -24,7 +24,7 @@ STRATEGIES = {
 def positions(bars: DataFrame) -> DataFrame:
     """Every position of every strategy over valid ``bars``, with its return and its greatest drawdown.
 
-    An alert is acted on at the next bar. Exits divide a history into rounds, and a round's position
+    An alert is acted on at the next bar. Exits divide a history into spells, and a spell's position
     runs from its first entry to its end. Running maxima find both, so no ticker is walked by one task.
     """
     orders = ", ".join(f"struct('{name}' AS strategy, {name}.*)" for name in STRATEGIES)
@@ -32,11 +32,11 @@ def positions(bars: DataFrame) -> DataFrame:
     steps = reusable(ordered).selectExpr(*BAR_KEY, "adj_close", f"inline(array({orders}))")
 
     history = Segments(steps, ["ticker_id", "strategy"], ["fetched_at"])
-    in_rounds = reusable(history.running(steps, "max", "IF(follows_exit, fetched_at, NULL)", "round"))
-    entered = history.running(in_rounds, "max", "struct(round, enters)", "latest")
+    in_spells = reusable(history.running(steps, "max", "IF(follows_exit, fetched_at, NULL)", "spell"))
+    entered = history.running(in_spells, "max", "struct(spell, enters)", "latest")
     held = reusable(entered.where("latest.enters").drop("latest"))
-    peaked = history.running(held, "max", "struct(round, adj_close)", "peak")
-    summary = peaked.groupBy("ticker_id", "strategy", "round").agg(
+    peaked = history.running(held, "max", "struct(spell, adj_close)", "peak")
+    summary = peaked.groupBy("ticker_id", "strategy", "spell").agg(
         F.expr("min(fetched_at) AS entered_at"),
         F.expr("min_by(adj_close, fetched_at) AS entry_price"),
         F.expr("max(fetched_at) AS exited_at"),
@@ -46,7 +46,7 @@ def positions(bars: DataFrame) -> DataFrame:
         F.max(F.abs(unrounded_change("adj_close", "peak.adj_close"))).alias("max_drawdown"),
     )
     gain = unrounded_change("exit_price", "entry_price").alias("position_return")
-    return summary.select(*summary.columns[:-1], gain, "max_drawdown").drop("round")
+    return summary.select(*summary.columns[:-1], gain, "max_drawdown").drop("spell")
 
 
 def watchlist_values(bars: DataFrame, tickers: DataFrame, watchlists: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that share a warehouse all see the bars that ingest has stored there."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -40,8 +41,8 @@ def after_ingest(tmp_path_factory, awkward_tables, built) -> str:
 
 
 @pytest.mark.parametrize("name", MART_JOBS)
-def test_mart_jobs_work_on_the_ingested_bars(spark, awkward_folder, after_ingest, warehouse, name):
-    JOBS["hourly_ingest"](spark, awkward_folder, warehouse=warehouse.root, run_at=defaults.MERGE_AT)
+def test_mart_jobs_work_on_the_ingested_bars(spark, awkward_folder, after_ingest, built, warehouse, name):
+    shutil.copytree(f"{built.root}/raw", f"{warehouse.root}/raw")
     assert_as_defined(JOBS[name](spark, awkward_folder, warehouse=warehouse.root), name, after_ingest)
 
 

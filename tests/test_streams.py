@@ -1,9 +1,12 @@
 """Each stream is fed in several batches, stopped in the middle of one and resumed, and must end as defined."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
+from itertools import pairwise
 from operator import itemgetter
 from random import Random
+from threading import Barrier
 
 import pytest
 
@@ -113,7 +116,8 @@ def test_a_running_stream_takes_up_new_files(spark, tmp_path, warehouse):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert rows_of(job.marks.read()) == [{"ticker_id": 1, "watermark": START + 2 * HOUR, "stored_bars": 3}]
+    (marks,) = rows_of(job.marks.read())
+    assert tuple(marks.values()) == (1, START + 2 * HOUR, 3, START + 3 * HOUR, 10_002)
 
 
 def test_indicators_in_any_order(replay, awkward_tables):
@@ -161,10 +165,9 @@ def test_bars_that_should_have_come_earlier_fail_the_alert_stream(spark, tmp_pat
         queries.stream_alerts(spark, folder, warehouse=warehouse.root)
 
 
-@pytest.mark.parametrize(
-    "job", [queries.stream_feed_health, queries.stream_undelivered_calls, queries.stream_hourly_bars]
-)
-def test_the_rows_that_a_batch_reads_do_not_grow_over_a_day(spark, tmp_path, monkeypatch, job):
+def test_the_rows_that_a_batch_reads_do_not_grow_over_a_day(spark, tmp_path, monkeypatch):
+    """Three streams take twenty equal batches in step, and what they read is counted together."""
+    jobs = [queries.stream_feed_health, queries.stream_undelivered_calls, queries.stream_hourly_bars]
     for hour in range(20):
         events = [(50 * hour + n, f"S{n}", at("2026-03-30") + hour * HOUR + timedelta(minutes=n)) for n in range(50)]
         trade = {"price": Decimal(1), "shares": 1}
@@ -177,14 +180,17 @@ def test_the_rows_that_a_batch_reads_do_not_grow_over_a_day(spark, tmp_path, mon
                 for n, symbol, time in events
             ],
         )
-    apply, costs = StreamJob._apply_and_tidy, []
+    apply, totals = StreamJob._apply_and_tidy, [rows_read(spark)]
+    batch_ends = Barrier(len(jobs), lambda: totals.append(rows_read(spark)), timeout=300)
 
-    def counted(*arguments) -> None:
-        before = rows_read(spark)
+    def in_step(*arguments) -> None:
         apply(*arguments)
-        costs.append(rows_read(spark) - before)
+        batch_ends.wait()
 
-    monkeypatch.setattr(StreamJob, "_apply_and_tidy", counted)
-    assert_as_defined(job(spark, folder, files_per_batch=1), job.__name__, folder)
+    monkeypatch.setattr(StreamJob, "_apply_and_tidy", in_step)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job, result in zip(jobs, pool.map(lambda job: job(spark, folder, files_per_batch=1), jobs), strict=True):
+            assert_as_defined(result, job.__name__, folder)
+    costs = [after - before for before, after in pairwise(totals)]
     assert len(costs) == 20
     assert 0 < max(costs[10:]) <= max(costs[:5])

@@ -36,7 +36,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. Null, empty and contentless pages give the empty text, and paths that
-    tie are kept alike. Every row is treated by itself, repeated or not, and nothing is shuffled.
+    tie are kept alike. Every row is treated by itself, repeated or not, and no rows give none.
     """
 
     def texts(htmls: pa.Array) -> list[tuple[str]]:

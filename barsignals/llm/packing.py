@@ -52,7 +52,7 @@ def pack(
 
     Null texts count as empty, so they give ``end_id`` alone. Every row is packed, whatever its id;
     rows that repeat are told apart by ``copy``, from 0. Other columns are not read. Ties are broken
-    by a hash of the piece, so the result does not depend on the input's layout.
+    by a hash of the piece, so the result does not depend on the input's layout. No rows give none.
     """
     texts = [text_or_empty("text").alias("text"), (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt")]
     examples = docs.select(F.col("doc_id").cast("long"), *texts)

@@ -112,7 +112,7 @@ class QualityModel:
         """Add ``score``, the chance of label 1, and ``predicted``, which is 1 from a score of 0.5.
 
         Only ``text`` is read, and it is read whole; null counts as empty. Every row is scored by
-        itself, so repeated rows score alike. Columns of those two names are replaced.
+        itself, so repeated rows score alike and no rows give none. Columns of those two names are replaced.
         """
         scored = spread(docs).withColumn("score", self._chance(docs))
         return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))

@@ -130,7 +130,7 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     """Add ``spans``, in place of any column of that name: by start, then assign, access, hex, entropy.
 
     Every row's whole ``text`` is scanned by itself, repeated or not; a null or empty one has no
-    spans. Spans of different kinds may overlap.
+    spans, and no rows give none. Spans of different kinds may overlap.
     """
     return with_computed(docs, "text", lambda texts: list(zip(rules.spans_of_all(texts))), _SPANS)
 

@@ -44,7 +44,7 @@ class ToxicityModel:
 
         A clause has a ``start``, an exclusive ``end`` in code points, and its ``evidence``. Only
         ``text`` is read, and it is read whole; null or empty scores 0. Every row is scored by itself,
-        so repeated rows score alike. Columns of those three names are replaced.
+        so repeated rows score alike and no rows give none. Columns of those three names are replaced.
         """
         fields = "score double, predicted int, clauses array<struct<start long, end long, evidence double>>"
         return with_computed(docs, "text", _ClauseScorer(self.insults), fields)

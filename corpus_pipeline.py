@@ -4,7 +4,10 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 Its result is written as Parquet before the next one reads it, so a lost executor costs only the
-stage that is running. All but the last return the columns of the documents.
+stage that is running. All but the last return the columns of the documents, extra ones included,
+whatever their names.
+
+In every stage a null text counts as empty, a long one is used whole, and no documents give no rows.
 """
 
 import argparse
@@ -16,7 +19,7 @@ from barsignals.llm.jaccard import drop_near_duplicates
 from barsignals.llm.packing import pack
 from barsignals.llm.quality import QualityModel
 from barsignals.llm.queries import END_ID, VOCABULARY, usual_mixture
-from barsignals.llm.secret_scan import redact_secrets
+from barsignals.llm.secret_scan import PLACEHOLDER, redact_secrets
 from barsignals.llm.tables import read_table, training_labels
 from barsignals.llm.tokenizing import vocabulary_path
 from barsignals.session import build_session
@@ -24,23 +27,23 @@ from barsignals.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. A score of one half stays, and repeats fare alike."""
     return QualityModel.fit(docs, training_labels(spark, sf_dir)).keep_accepted(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies, once. Rows without an id or without words stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder. The documents stay."""
-    length = F.coalesce(F.length("text").cast("long"), "n_chars")
+    """Replace secrets by a placeholder, and correct ``n_chars`` there. Every row stays, and a null text null."""
+    length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target."""
+    """Repeat or leave out documents so that each source, the null one too, meets its target. Repeats all count."""
     return usual_mixture().apply(docs)
 
 

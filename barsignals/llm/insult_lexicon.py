@@ -24,6 +24,9 @@ MIN_RATE_RATIO = 20
 PENALTY = 0.5
 MIN_WEIGHT = 0.05
 
+# The stem of several chosen terms is chosen too, if it occurs this many times as often in toxic texts.
+MIN_STEM_ODDS = 3
+
 _STEPS = 400
 
 
@@ -52,20 +55,27 @@ def learn_insults(examples: DataFrame, known: dict[str, float]) -> dict[str, flo
             .toArrow()
             .sort_by([("doc_id", "ascending"), ("term", "ascending")])
         )
-        in_clean = dict(candidates.collect())
+        clean_counts = dict(candidates.collect())
         labels = dict(examples.groupBy("label").count().collect())
 
     terms, term = np.unique(sightings["term"].to_numpy(), return_inverse=True)
     _, text = np.unique(sightings["doc_id"].to_numpy(), return_inverse=True)
     given = np.array([known.get(name, 0.0) for name in terms])
-    costs = np.array([in_clean[name] + PENALTY for name in terms])
-    added = _noisy_or(text, term, sightings["count"].to_numpy(), given, costs, labels.get(1, 0), labels.get(0, 0))
+    count, in_clean = sightings["count"].to_numpy(), np.array([clean_counts[name] for name in terms])
+    added = _noisy_or(text, term, count, given, in_clean + PENALTY, labels.get(1, 0), labels.get(0, 0))
     weights, texts = given + added, np.bincount(term, minlength=len(terms))
     evidence = np.maximum(np.minimum(weights, np.log1p(texts) / 2), BARE_INSULT)
     chosen = (weights >= MIN_WEIGHT) & (texts >= MIN_TEXTS)
+    is_reliable = np.bincount(term, count, len(terms)) >= MIN_STEM_ODDS * in_clean
+    chosen |= is_reliable & _has_several_forms(terms, terms[chosen])
     return known | dict(zip(terms[chosen].tolist(), evidence[chosen].tolist()))
 
 
+def _has_several_forms(terms: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    forms = (term.endswith("*") and sum(other.startswith(term[:-1]) for other in chosen) for term in terms)
+    return np.fromiter(forms, int) > 1
+
+
 def _each_term() -> Column:
     word = F.col("word")
     stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS)

@@ -28,6 +28,7 @@ BYTES_PER_WORD = 6
 MAX_HOT_SHINGLES = 2**22
 
 _SPLIT_BYTES = 8 * 2**20
+_MEMBERS_PER_ROW = 256
 _SIGHTINGS_OF_HOT = 16
 _COUNTLESS = 2**62
 
@@ -173,12 +174,16 @@ def _id_hashes(doc_ids: np.ndarray) -> np.ndarray:
 def _circle_table(
     circles: np.ndarray, sizes: np.ndarray, members: np.ndarray, listed: np.ndarray, shared: np.ndarray
 ) -> pa.Table:
+    """Each circle has ``listed`` of the ``members``. A long list takes several rows, which go to different tasks."""
+    rows = (listed - 1) // _MEMBERS_PER_ROW + 1
+    circle = np.repeat(np.arange(len(circles)), rows)
+    starts = offsets(listed)[circle] + _MEMBERS_PER_ROW * ranges(np.zeros_like(rows), rows)
     return pa.table(
         {
-            "circle": circles.view(np.int64),
-            "circle_size": sizes,
-            "members": pa.ListArray.from_arrays(offsets(listed), members),
-            "shared": shared.astype(np.int64),
+            "circle": circles[circle].view(np.int64),
+            "circle_size": sizes[circle],
+            "members": pa.ListArray.from_arrays(np.append(starts, len(members)), members),
+            "shared": shared[circle].astype(np.int64),
         }
     )
 

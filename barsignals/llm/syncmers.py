@@ -10,6 +10,8 @@ A fingerprint lists the anchors in order as ``position:hash``, with the hash in
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,15 +68,13 @@ class Syncmers:
         return pairs.drop("shift", "start", "end", "n_anchors").select("*", F.inline(_bind(matches, self._passages)))
 
     def _listed(self, symbols: Column) -> Column:
-        inner_count = self.k - self.s + 1
-
         def run_hash(first: Column, length: int) -> Column:
-            return F.xxhash64(F.slice(symbols, first + 1, length))
+            return F.xxhash64(*_elements(symbols, first, length))
 
         def closed_starts(inner: Column) -> Column:
             def is_closed(first: Column) -> Column:
-                at_edge = F.least(inner[first], inner[first + (inner_count - 1)])
-                return at_edge == F.array_min(F.slice(inner, first + 1, inner_count))
+                left, *between, right = _elements(inner, first, self.k - self.s + 1)
+                return _is_lowest(left, between) | _is_lowest(right, between)
 
             return F.filter(_indexes(F.size(symbols) - self.k + 1), is_closed)
 
@@ -141,6 +141,15 @@ def _first_positions(fingerprint: Column) -> Column:
     return F.map_from_entries(_bind(F.sort_array(anchors(fingerprint)), firsts))
 
 
+def _elements(array: Column, first: Column, count: int) -> list[Column]:
+    """Elements one by one. Inside a lambda, ``slice`` copies its way through the array."""
+    return [array[first + step] for step in range(count)]
+
+
+def _is_lowest(value: Column, others: list[Column]) -> Column:
+    return reduce(and_, (value <= other for other in others), F.lit(True))
+
+
 def _indexes(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 

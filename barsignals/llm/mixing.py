@@ -6,19 +6,19 @@ taken by rising key while their running size fits (Efraimidis and Spirakis, "Wei
 Sampling with a Reservoir", 2006). Documents are never cut; instead, the one that best fills
 the remaining gap is added if that brings the source nearer to its target.
 
-Only sizes and keys are sorted, in stretches, so a source may hold any share of the rows.
+Only sizes and keys are sorted, in narrow bands of the key, so a source may hold any share of the rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.batches import spread, text_or_empty
 from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import number_all
-from barsignals.operators.segments import Segments
 from barsignals.sources.scratch import materialize
 
 LOWEST_QUALITY = 1e-9
@@ -99,9 +99,7 @@ class Mixture:
         """Per source: its ``epochs``, the ``last_key`` that is taken once more, and the ``filler`` key."""
         targets = materialize(self._targets(drawn))
         rests = targets.where("rest > 0").select("source_key", "rest")
-        units = drawn.groupBy("source_key", "key").agg(F.sum("size").alias("size"))
-        in_key_order = Segments(drawn, ["source_key"], ["key"]).running(units, "sum", "size", "so_far")
-        summed = materialize(lookup(in_key_order, rests, "source_key", spread_by="key"))
+        summed = materialize(lookup(_running_sizes(drawn), rests, "source_key", spread_by="key"))
 
         prefixes = summed.groupBy("source_key").agg(
             F.expr("max(IF(so_far <= rest, key, NULL)) AS last_key"),
@@ -138,6 +136,21 @@ class Mixture:
             level = words / weight
 
 
+def _running_sizes(drawn: DataFrame) -> DataFrame:
+    """Per source and key: its ``size``, and in ``so_far`` that of all keys up to it.
+
+    Exponential keys spread evenly enough over their logarithm, whatever the weights, to be cut into
+    bands without sampling. Both the bands of a source and the rows of a band number about the root of all rows.
+    """
+    band = F.floor(F.log("key") * (math.isqrt(drawn.count()) // 4 + 1))
+    units = drawn.groupBy("source_key", band.alias("band"), "key").agg(F.sum("size").alias("size"))
+    earlier = Window.partitionBy("source_key").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = units.groupBy("source_key", "band").agg(F.sum(F.sum("size")).over(earlier).alias("before"))
+    within = Window.partitionBy("source_key", "band").orderBy("key")
+    so_far = F.coalesce("before", F.lit(0)) + F.sum("size").over(within)
+    return units.join(bands, ["source_key", "band"]).select("source_key", "key", "size", so_far.alias("so_far"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(text_or_empty("text"), F.lit(r"\S+"), 0)
 

@@ -18,6 +18,10 @@ from barsignals.sources.sizing import MIN_TASK_BYTES, scanned_bytes
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+# A batch lies in memory several times over, on both sides of the Python boundary.
+BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Spark makes no input split smaller than this, however costly its rows are.
 _SMALLEST_SPLIT = 4 * 2**20
 
@@ -68,6 +72,12 @@ class PerWorker:
         return holder["value"]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches to ``BATCH_BYTES``, unless its user has chosen one."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Divide ``texts`` into runs of about ``size`` bytes. No text is cut, so a long one makes a longer run."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -78,6 +88,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def from_text(column: str, compute: Callable[[pa.Array], list], fields: str) -> Column:
     """A struct of ``fields``, for which ``compute`` turns a slice of texts into one tuple per text."""
+    prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(fields)
     arrow_struct = to_arrow_type(struct)
 

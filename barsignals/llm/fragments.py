@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm.batches import Extent, PerWorker, slices, spread
+from barsignals.llm.batches import Extent, PerWorker, prefer_small_batches, slices, spread
 from barsignals.llm.words import combine, is_among, offsets, ranges, shingle_sets, split_words, starts_run
 
 FRAGMENT_SHINGLES = 2**20
@@ -43,6 +43,7 @@ def circle_overlaps(docs: DataFrame, extent: Extent, width: int, fragment_shingl
     ``docs`` has unique ids and no nulls. ``fragment_shingles`` sizes the tasks and never changes an overlap.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     needed = extent.size // (BYTES_PER_WORD * fragment_shingles) + 1
     count = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     hot = _hot_shingles(docs, width, fragment_shingles) if extent.rows > fragment_shingles else np.empty(0, np.uint64)

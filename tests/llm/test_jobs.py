@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from barsignals.definitions import definition
 from barsignals.llm import queries
+from barsignals.llm.batches import BATCH_BYTES, prefer_small_batches
 from barsignals.llm.secret_scan import PLACEHOLDER, SecretRules
 from barsignals.llm.tables import read_table
 from barsignals.sources.scratch import materialize
@@ -56,9 +57,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
     assert kept[0] <= 2 and kept[1] >= 0.99 * sum(quality.values())
     assert ids(given) > ids(accepted) > ids(distinct) == ids(redacted)
     assert max(Counter(row["text"] for row in distinct if (row["text"] or "").strip()).values()) == 1
-    assert any(PLACEHOLDER in (row["text"] or "") for row in redacted)
+    changed = [row for row in redacted if row not in distinct]
+    assert len(changed) == sum(bool(SecretRules().spans(row["text"] or "")) for row in distinct) > 0
     assert not any(SecretRules().spans(row["text"] or "") for row in redacted)
-    assert all(row["n_chars"] == len(row["text"]) for row in redacted if row["text"])
+    assert all(PLACEHOLDER in row["text"] and row["n_chars"] == len(row["text"]) for row in changed)
     words_before, words_after = (sum(len((row["text"] or "").split()) for row in rows) for rows in (redacted, mixed))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.2)
     assert ids([piece for piece in pieces if piece["start"] == 0]) == ids(mixed)
@@ -68,3 +70,12 @@ def test_the_pipeline_of_an_empty_corpus_is_empty(spark, sample_folder, tmp_path
     for name in ("documents", "labels"):
         read_table(spark, sample_folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, BATCH_BYTES), (2**26, 2**26)])
+def test_batches_are_small_unless_the_user_chose_their_size(spark, chosen, expected):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, chosen)
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == str(expected)

@@ -31,6 +31,8 @@ MAX_CUTS = 65_536
 
 # Enough marks to make segments even, and to keep their overlap to about a twentieth.
 MIN_MARKS_PER_SEGMENT = 32
+MAX_MARKS_PER_SEGMENT = 256
+ROWS_PER_MARK = 64
 MARKS_PER_ROW_OF_REACH = 20
 
 _UNKNOWN_BYTES = 2**62
@@ -169,7 +171,8 @@ class Segments:
         that many rows, however unevenly they are spread. As in range partitioning, the marks
         decide only where the work is divided; all rows take part in it.
         """
-        spacing = min(size, max(MIN_MARKS_PER_SEGMENT, MARKS_PER_ROW_OF_REACH * (self._before + self._after)))
+        for_evenness = min(max(size // ROWS_PER_MARK, MIN_MARKS_PER_SEGMENT), MAX_MARKS_PER_SEGMENT)
+        spacing = min(size, max(for_evenness, MARKS_PER_ROW_OF_REACH * (self._before + self._after)))
         marks = rows.selectExpr(*self.keys, f"{self._place} AS start").sample(spacing / size, seed=0)
         series = Window.partitionBy(*self.keys).orderBy("start")
         return (

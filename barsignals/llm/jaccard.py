@@ -6,7 +6,8 @@ intersection is at least ``percent`` of their union.
 
 ``fragments`` counts the partial overlaps; this module sums them per pair. Sums are formed only
 for pairs that can still reach the threshold: with circles ordered from small to large, the first
-one that two sets have in common must leave enough shingles after it in both. Equal sets are
+one that two sets have in common must leave enough shingles after it in both, and their
+bitmaps of circles must not differ too much. Neither test can lose a link. Equal sets are
 represented by their lowest id and are never expanded into pairs.
 """
 
@@ -22,6 +23,9 @@ from barsignals.sources.scratch import materialize
 SHINGLE_WORDS = 5
 PERCENT = 80
 
+_BITMAP_LONGS = 4
+_PROFILE = ("doc_id", "n_shingles", "n_shared", "bitmap")
+
 
 class JaccardJoin:
     """The links among ``docs``, of which only ``doc_id`` and ``text`` are read. Building it reads the texts.
@@ -59,7 +63,7 @@ class JaccardJoin:
 
         Many different texts that all resemble each other have quadratically many; ``components`` avoids that.
         """
-        entries = self._linkable.select("doc_id", "n_shingles", F.inline("prefix"))
+        entries = self._linkable.select(*_PROFILE, F.inline("prefix"))
         met = _side(entries, "one").join(_side(entries, "other"), "circle")
         return self._qualifying(met.where("one.doc_id < other.doc_id"))
 
@@ -80,7 +84,7 @@ class JaccardJoin:
         Each set is first compared with the most central one of its circles, which connects a
         crowd of near copies in linear work. Then all pairs that are still apart are compared.
         """
-        sets = self._linkable.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "prefix")
+        sets = self._linkable.select(*_PROFILE, F.col("doc_id").alias("component_id"), "prefix")
         near_roots = _roots(materialize(self._qualifying(self._pairs_with_centres(_entries(sets)))))
 
         entries = _entries(materialize(_relabel(sets, near_roots)))
@@ -140,14 +144,17 @@ class JaccardJoin:
             lookup(entries, circles, "circle", spread_by="doc_id")
             .where("component_id != largest")
             .where(self._suffices(F.col("remaining"), F.expr("n_shingles + smallest")))
-            .select(*entries.columns)
+            .drop("smallest")
         )
         met = _side(outsiders, "one").join(_side(entries, "other").hint("merge"), "circle")
-        return met.where("one.component_id != other.component_id")
+        once = "other.component_id = one.largest OR one.doc_id < other.doc_id"
+        return met.where("one.component_id != other.component_id").where(once)
 
     def _qualifying(self, met: DataFrame, *carried: str) -> DataFrame:
         """Sum the partial overlaps of each pair of entries that has a chance, and keep the links."""
-        at_best = F.least("one.remaining", "other.remaining")
+        differing = " + ".join(f"bit_count(one.bitmap[{at}] ^ other.bitmap[{at}])" for at in range(_BITMAP_LONGS))
+        by_bitmaps = F.expr(f"(one.n_shared + other.n_shared - ({differing})) DIV 2")
+        at_best = F.least("one.remaining", "other.remaining", by_bitmaps)
         pairs = (
             met.withColumn("sizes", F.expr("one.n_shingles + other.n_shingles"))
             .where(self._suffices(at_best, F.col("sizes")))
@@ -195,14 +202,28 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     return lookup(named, lowest, "identity", spread_by="doc_id").select(
         "doc_id",
         "n_shingles",
+        "n_shared",
         "representative",
+        F.when(may_link, _bitmap(F.col("overlaps.circle"))).alias("bitmap"),
         F.when(may_link, F.map_from_entries("overlaps")).alias("overlaps"),
         F.when(may_link, F.col("prefix")).alias("prefix"),
     )
 
 
+def _bitmap(circles: Column) -> Column:
+    """Every circle flips one bit, so each bit in which two sets differ stands for a shingle that one of them lacks."""
+
+    def flipped(at: int) -> Column:
+        own = F.filter(circles, lambda circle: F.pmod(F.shiftright(circle, 6), F.lit(_BITMAP_LONGS)) == at)
+        one = F.lit(1).cast("long")
+        bits = F.transform(own, lambda circle: F.call_function("shiftleft", one, circle.bitwiseAND(63).cast("int")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda word, bit: word.bitwiseXOR(bit))
+
+    return F.array(*map(flipped, range(_BITMAP_LONGS)))
+
+
 def _entries(sets: DataFrame) -> DataFrame:
-    return sets.select("doc_id", "n_shingles", "component_id", F.inline("prefix"))
+    return sets.select(*_PROFILE, "component_id", F.inline("prefix"))
 
 
 def _side(entries: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ Indicators and alerts treat late bars in opposite ways: the mart is corrected, t
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignals.functions.clock import HOUR, interval_start, utc_month
+from barsignals.functions.clock import HOUR, micros, utc_month
 from barsignals.ingest.totals import totals_of
 from barsignals.marts.alerts import evaluate, raise_alerts
 from barsignals.marts.indicators import LOOKBACK, indicator_facts
@@ -16,13 +16,15 @@ from barsignals.operators.ordering import flag_overtaken, newest_bars
 from barsignals.sources import schemas
 from barsignals.sources.periods import by_month
 from barsignals.sources.scratch import materialize, scratch_scope
+from barsignals.sources.table import Table
 from barsignals.sources.warehouse import ALERT_KEY, BAR_KEY, BAR_TOTALS, Warehouse
 from barsignals.streaming.job import StreamJob
 
 _BAR = f"{schemas.BAR_KEY}, adj_close DECIMAL(12, 4), volume BIGINT"
 
-# Steps are numbered within their batch, which has at most one for each hour of arrival.
-_STEP_BITS = 24
+# Each batch has this many slots, one for every hour of arrival. Tables remember the last slot that
+# they took, so a stopped batch may be resumed in steps of another size.
+_SLOTS = 2**32
 
 
 class LiveWatermarks(StreamJob):
@@ -109,33 +111,40 @@ class LiveAlerts(StreamJob):
         return stream.where(IS_VALID).selectExpr(*self.recent.columns, *origin)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        for step, bars in enumerate(self._in_arrival_order(rows), batch << _STEP_BITS):
-            if self.recent.last_batch() < step:
+        hour = F.floor(F.unix_micros("ingested_at") / micros(HOUR))
+        slotted = rows.withColumn("slot", hour + (batch * _SLOTS + _SLOTS // 2))
+        ends = [(batch + 1) * _SLOTS - 1]
+        if self.files_per_step:
+            slotted = materialize(slotted.orderBy("slot"))
+            ends = self._step_ends(slotted)
+        for end in ends:
+            if self.recent.last_batch() < end:
+                waiting = _not_yet_in(self.recent, slotted).where(F.col("slot") <= end)
                 with scratch_scope():
-                    self._raise(bars.select(*self.recent.columns), step)
-
-    def _in_arrival_order(self, rows: DataFrame) -> list[DataFrame]:
-        if not self.files_per_step:
-            return [rows]
-        dated = rows.withColumn("hour", F.unix_micros(interval_start("ingested_at", HOUR)))
-        ordered = materialize(dated.orderBy("hour"))
-        hours = sorted(ordered.groupBy("hour").count().collect())
-        files = ordered.select("file_path").distinct().count()
-        total, steps, passed = sum(count for _, count in hours), {}, 0
-        for hour, count in hours:
-            steps.setdefault(passed * files // (total * self.files_per_step), []).append(hour)
+                    self._raise(waiting.select(*self.recent.columns, "slot"), end)
+
+    def _step_ends(self, slotted: DataFrame) -> list[int]:
+        slots = sorted(slotted.groupBy("slot").count().collect())
+        files = slotted.select("file_path").distinct().count()
+        total, ends, passed = sum(count for _, count in slots), {}, 0
+        for slot, count in slots:
+            ends[passed * files // (total * self.files_per_step)] = slot
             passed += count
-        return [ordered.where(F.col("hour").between(step[0], step[-1])) for step in steps.values()]
+        return list(ends.values())
 
-    def _raise(self, rows: DataFrame, step: int) -> None:
+    def _raise(self, rows: DataFrame, end: int) -> None:
         if self.recent.exists():
             _require_arrival_order(rows, self.recent.read())
-        bars = rows.selectExpr("*", "true AS is_new").union(self.recent.read().selectExpr("*", "false"))
+        bars = rows.unionByName(self.recent.read(), allowMissingColumns=True)
         judged = materialize(flag_overtaken(bars, "ingested_at", "is_late"))
         accepted = judged.where("NOT is_late")
-        self.late_bars.append(judged.where("is_late"), step)
-        self.log.append(raise_alerts(evaluate(accepted).where("is_new")), step)
-        self.recent.overwrite(newest_bars(accepted, LOOKBACK), step)
+        self.late_bars.append(_not_yet_in(self.late_bars, judged.where("is_late")), end)
+        self.log.append(raise_alerts(_not_yet_in(self.log, evaluate(accepted))), end)
+        self.recent.overwrite(newest_bars(accepted, LOOKBACK), end)
+
+
+def _not_yet_in(table: Table, slotted: DataFrame) -> DataFrame:
+    return slotted.where(F.col("slot") > table.last_batch())
 
 
 def _require_arrival_order(rows: DataFrame, accepted: DataFrame) -> None:

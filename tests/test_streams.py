@@ -153,7 +153,17 @@ def test_alerts_do_not_depend_on_how_the_rows_lie_in_files(spark, tmp_path, ware
         queries.stream_alerts(spark, folder, warehouse=warehouse.root, files_per_batch=1)
     log = queries.stream_alerts(spark, folder, warehouse=warehouse.root, files_per_batch=1)
     assert_as_defined(log, "stream_alerts", awkward_folder)
-    assert LiveAlerts(warehouse).log.last_batch() == 2
+    assert len(LiveAlerts(warehouse).log.paths()) == 3
+
+
+@pytest.mark.parametrize(("before", "after"), [(1, None), (None, 1)])
+def test_alerts_resume_in_other_steps(spark, tmp_path, warehouse, awkward_tables, awkward_folder, before, after):
+    for half in range(2):
+        folder = write_tables(tmp_path / "data", raw_prices=awkward_tables["raw_prices"][half::2])
+    with stopped_before_changing("recent"):
+        queries.stream_alerts(spark, folder, warehouse=warehouse.root, files_per_batch=before)
+    log = queries.stream_alerts(spark, folder, warehouse=warehouse.root, files_per_batch=after)
+    assert_as_defined(log, "stream_alerts", awkward_folder)
 
 
 def test_bars_that_should_have_come_earlier_fail_the_alert_stream(spark, tmp_path, warehouse):

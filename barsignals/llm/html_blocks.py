@@ -31,15 +31,21 @@ IMPLIED_ENDS = {
 
 # Page furniture: its elements, and the words that announce it in a class, id or role.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice
+    pagination popup related replies reply respond share sharing side sidebar signup social subscribe toolbar
+    topbar widget""".split()
 )
 
+# Furniture after which a whole layout may be named, as in "sidebar-right".
+LAYOUT_WORDS = frozenset("menu nav side sidebar".split())
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIBES_STATE = re.compile(r"(?:\b(?:has|no|with|without)|(?<!\S)(?:tag|category))[-_]\S*")
+_DESCRIBES_STATE = re.compile(
+    r"(?:\b(?:has|no|with|without)|(?<!\S)(?:tag|category))[-_]\S*|\bcomments[-_](?:open|closed|enabled|disabled)"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,7 +53,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """``is_furniture`` and ``in_article`` are inherited. ``looks_like_furniture`` is the element's own hint.
 
-    ``blocks`` and ``chars`` count all that lies within it.
+    With ``may_be_layout``, that hint could also describe what surrounds the article. ``blocks``, ``chars``
+    and ``link_chars`` count all that lies within the element.
     """
 
     tag: str
@@ -56,9 +63,12 @@ class Element:
     is_unseen: bool = False
     is_furniture: bool = False
     looks_like_furniture: bool = False
+    may_be_layout: bool = False
+    holds_furniture: bool = False
     in_article: bool = False
     blocks: int = 0
     chars: int = 0
+    link_chars: int = 0
     path: int = 0
 
 
@@ -104,6 +114,10 @@ class _Reader(HTMLParser):
         for element in reversed(self._elements[1:]):
             element.parent.blocks += element.blocks
             element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.holds_furniture |= (
+                element.holds_furniture or element.is_furniture or element.looks_like_furniture
+            )
 
         wrappers, paths = self._wrappers(), {}
         for position, element in enumerate(self._elements[1:]):
@@ -128,7 +142,7 @@ class _Reader(HTMLParser):
         elif tag not in VOID:
             attributes = dict(attrs)
             # An inline element matters only if it hides text, or if its end tag could be taken for that one's.
-            if tag in BLOCKS or tag in UNSEEN or self._open[tag] or _is_hidden(attributes):
+            if tag in BLOCKS or tag in UNSEEN or self._open[tag] or _is_skipped(tag, attributes):
                 self._enter(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
@@ -151,14 +165,16 @@ class _Reader(HTMLParser):
         parent, words = self._current, _name_words(attributes)
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
         is_page_header = not parent.in_article and (tag == "header" or "header" in words)
-        hinted = tag == "form" or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
+        hints = FURNITURE_WORDS.intersection(words)
+        hinted = tag == "form" or is_page_header or bool(hints)
         self._current = Element(
             tag,
             parent,
             name=(attributes.get("class"), words),
-            is_unseen=parent.is_unseen or tag in UNSEEN or (tag not in ("html", "body") and _is_hidden(attributes)),
+            is_unseen=parent.is_unseen or tag in UNSEEN or _is_skipped(tag, attributes),
             is_furniture=parent.is_furniture or tag in FURNITURE_TAGS,
             looks_like_furniture=hinted and tag not in ("html", "body", "main", "h1"),
+            may_be_layout=hinted and not is_page_header and hints <= LAYOUT_WORDS,
             in_article=parent.in_article or is_article,
         )
         self._elements.append(self._current)
@@ -179,9 +195,11 @@ class _Reader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._blocks.append(Block(self._current, text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self._blocks.append(Block(self._current, text, link_chars))
             self._current.blocks += 1
             self._current.chars += len(text)
+            self._current.link_chars += link_chars
         self._pieces, self._link_chars = [], 0
 
     def _wrappers(self) -> set[Element]:
@@ -197,7 +215,17 @@ class _Reader(HTMLParser):
                     if element.in_article or around.chars > half:
                         wrappers.add(around)
                     around = around.parent
-        return wrappers
+        return wrappers or self._layouts()
+
+    def _layouts(self) -> set[Element]:
+        """Where the hints would leave no prose at all: the possible layouts that hold furniture and most text."""
+        hinted, half = set(), self._elements[0].chars / 2
+        for element in self._elements:
+            if element.is_furniture or element.looks_like_furniture or element.parent in hinted:
+                hinted.add(element)
+        if any(block.element not in hinted and 2 * block.link_chars < len(block.text) for block in self._blocks):
+            return set()
+        return {around for around in hinted if around.may_be_layout and around.holds_furniture and around.chars > half}
 
 
 def _name_words(attributes: dict[str, str | None]) -> tuple[str, ...]:
@@ -207,5 +235,9 @@ def _name_words(attributes: dict[str, str | None]) -> tuple[str, ...]:
     return tuple(word.lower() for word in _NAME_WORD.findall(_DESCRIBES_STATE.sub("", names)))
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _is_skipped(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element is hidden, or is an advert within a line of text."""
+    if tag in ("html", "body"):
+        return False
+    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return is_hidden or (tag not in BLOCKS and not ADVERT_WORDS.isdisjoint(_name_words(attributes)))

@@ -28,6 +28,9 @@ REACH = 3.0
 # What is left of a score outside the article, on a page that marks one.
 OUTSIDE_ARTICLE = 0.0004
 
+# From this share of linked text, what follows a heading is a list of links.
+LINK_LIST_SHARE = 0.8
+
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 
@@ -48,28 +51,42 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = read_page(html)
     blocks = [block for block in page.blocks if not block.element.is_furniture]
+    if not blocks:
+        return ""
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
 
-    marks_article = any(block.element.in_article and _plain_share([block]) > 0.5 for block in blocks)
+    titled = _titled_paths(page, blocks)
+    marks_article = _marks_article(blocks, titled)
     title = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), None)
     nearness = _nearness_to_title(page, blocks, title)
     fused = {path: _fused_ratios(nodes, marks_article) * nearness[path] for path, nodes in by_path.items()}
-    titled = _titled_paths(page, blocks)
-    if max(fused, key=fused.get, default=None) in titled:
+    best = max(fused, key=fused.get)
+    titled = titled or _article_paths(page, by_path[best][0])
+    if best in titled:
         # What holds both the heading and the best path is the article in all but name.
         fused = {path: score if path in titled else score * LEVEL_FADE for path, score in fused.items()}
 
-    least = threshold * max(fused.values(), default=0)
+    least = threshold * fused[best]
     smoothed = _smoothed(page, blocks, fused, titled)
     content = {path for path, nodes in by_path.items() if smoothed[path] * _exposure(nodes) >= least > 0}
     return "\n\n".join(block.text for block in blocks if block.element.path in content)
 
 
+def _marks_article(blocks: list[Block], titled: set[int]) -> bool:
+    """Whether article elements hold the story, and not just teasers beside a longer one under the top heading."""
+    marked = [block for block in blocks if block.element.in_article]
+    if not any(_plain_share([block]) > 0.5 for block in marked):
+        return False
+    if any(block.element.tag == "h1" or block.element.path in titled for block in marked):
+        return True
+    return _plain_chars(marked) >= _plain_chars([block for block in blocks if block.element.path in titled])
+
+
 def _fused_ratios(nodes: list[Block], marks_article: bool) -> float:
     """A path's unlinked text per node, times its punctuation, lessened by its share of links."""
-    text_ratio = sum(len(node.text) - node.link_chars for node in nodes) / len(nodes)
+    text_ratio = _plain_chars(nodes) / len(nodes)
     marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
     is_outside = marks_article and not nodes[0].element.in_article
     return text_ratio * marks * _plain_share(nodes) ** 2 * (OUTSIDE_ARTICLE if is_outside else 1)
@@ -102,6 +119,7 @@ def _smoothed(page: Page, blocks: list[Block], fused: dict[int, float], titled:
 
     A score holds throughout its container, and up to the nearest one with a top heading; above that it fades
     with every level. Along the page, a Gaussian carries it back to the top heading that leads up to it.
+    A site's name leads up to nothing: another top heading follows it or, if it is a link, any heading.
     """
     parents = page.path_parents
     scores, reaching = [fused.get(path, 0.0) for path in range(len(parents))], [0.0] * len(parents)
@@ -114,7 +132,10 @@ def _smoothed(page: Page, blocks: list[Block], fused: dict[int, float], titled:
 
     for place, block in enumerate(blocks):
         if block.element.tag == "h1":
+            rivals = HEADINGS if block.link_chars else {"h1"}
             for distance, following in enumerate(blocks[place + 1 : place + 1 + math.ceil(2 * REACH)]):
+                if following.element.tag in rivals:
+                    break
                 carried = scores[following.element.path] * math.exp(-((distance / REACH) ** 2) / 2)
                 smoothed[block.element.path] = max(smoothed[block.element.path], carried)
     return smoothed
@@ -124,17 +145,40 @@ def _titled_paths(page: Page, blocks: list[Block]) -> set[int]:
     """The paths at and below each container of a top heading, unless that is the whole page."""
     containers = (block.element.parent for block in blocks if block.element.tag == "h1")
     outer = (container.parent if container.tag in ("header", "hgroup") else container for container in containers)
-    titled = {container.path for container in outer if container.tag not in ("", "html", "body")}
+    return _at_and_below(page, {container.path for container in outer if container.tag not in ("", "html", "body")})
+
+
+def _article_paths(page: Page, block: Block) -> set[int]:
+    """The paths at and below the ``article`` element around ``block``, if there is one."""
+    around = block.element
+    while around and around.tag != "article":
+        around = around.parent
+    return _at_and_below(page, {around.path}) if around else set()
+
+
+def _at_and_below(page: Page, tops: set[int]) -> set[int]:
+    paths = set(tops)
     for path, parent in enumerate(page.path_parents):
-        if parent in titled:
-            titled.add(path)
-    return titled
+        if parent in paths:
+            paths.add(path)
+    return paths
 
 
 def _exposure(nodes: list[Block]) -> float:
-    """How much of its smoothed score a path keeps: nothing if it is all links, unless it holds headings."""
-    return 1.0 if nodes[0].element.tag in HEADINGS else _plain_share(nodes)
+    """How much of its smoothed score a path keeps: nothing if it is all links, or the heading of such a list."""
+    tag = nodes[0].element.tag
+    return float(tag == "h1" or not all(map(_heads_links, nodes))) if tag in HEADINGS else _plain_share(nodes)
+
+
+def _heads_links(heading: Block) -> bool:
+    box = heading.element.parent
+    is_linked = box.link_chars - heading.link_chars > LINK_LIST_SHARE * (box.chars - len(heading.text))
+    return is_linked and box.blocks > 2
+
+
+def _plain_chars(nodes: list[Block]) -> int:
+    return sum(len(node.text) - node.link_chars for node in nodes)
 
 
 def _plain_share(nodes: list[Block]) -> float:
-    return 1 - sum(node.link_chars for node in nodes) / sum(len(node.text) for node in nodes)
+    return _plain_chars(nodes) / sum(len(node.text) for node in nodes)

@@ -34,6 +34,19 @@ LAYOUTS = {
         <div><ul><li>Cargo</li><li>Ferries</li></ul></div><div><p>{SECOND}</p></div></article>""",
     "table": f"<table><tr><td class=l>{LINKS}<td class=r><h1>New harbour</h1>{BODY}<tr><td class=f>Since 1999.</table>",
     "wrapped in a form": f'<form><div class="sidebar-layout"><h1>New harbour</h1>{BODY}</div></form>',
+    "form without a top heading": f"<form><div class=menu>{LINKS}</div><div><h2>New harbour</h2>{BODY}</div></form>",
+    "named after its sidebar": f"""<div class="sidebar-right"><div class="post"><h2>New harbour</h2>{BODY}</div>
+        <div class="sidebar">{RANT}</div></div>""",
+    "open to comments": f'<article class="post comments-open"><h2>New harbour</h2>{BODY}</article>',
+    "inline adverts": f"""<article><h1>New harbour</h1><span class="advert">Buy, now!</span>{BODY}
+        <ins class="ad">Shoes, cheap.</ins></article>""",
+    "site name on top": f"<body><h1>Site</h1><article><h1>New harbour</h1>{BODY}</article>",
+    "linked logo": f'<div id="top"><h1><a href="/">Site</a></h1></div><div id="c"><h2>New harbour</h2>{BODY}</div>',
+    "sections without a top heading": f"""<article><section class="a"><h2>New harbour</h2></section>
+        <section class="b">{BODY}</section></article>""",
+    "teasers as articles": f"""<div class="c"><h1>New harbour</h1>{BODY}</div>
+        <div class="d"><article><h3><a href="/x">Other</a></h3><p>A teaser, in short.</p></article></div>""",
+    "headed links": f"<article><h1>New harbour</h1>{BODY}<div><h3>Read more</h3>{LINKS}</div></article>",
 }
 
 
@@ -53,6 +66,10 @@ def test_the_article_is_all_that_is_left(layout):
         ("<div class=x>A long, long, long advert.</div><article><h1>Of.</h1><p>Of.</p></article>", "Of.\n\nOf."),
         ("<div class=x><p>Equal.</p></div><div class=y><p>Level.</p></div>", "Equal.\n\nLevel."),
         (f"<nav>Menu</nav><div class=ad>Buy.</div><article></article>{LINKS}", ""),
+        (f"<div class=sidebar>{RANT}</div><div class=footer>Foot.</div>", ""),
+        (f"<div class=comments><h3>Comments</h3><div class=comment>{RANT}</div></div>", ""),
+        (f"<div class=sidebar>{RANT}<div class=ad>Buy.</div></div><p>Brief.</p>", "Brief."),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("plain text", "plain text"),
     ],
 )

@@ -21,10 +21,14 @@ WORD_CLASSES = {
     "threat": "beat destroy hurt kill murder punch shoot stab strangle töten umbringen frapper tuer golpear matar",
     "intent": "i'll we'll gonna going shall should will werde werden allons vais vamos voy",
     "target": "you you're your yourself dich dir du euch te toi tu vous eres tú usted",
-    "negation": "aren't don't isn't never no not won't wouldn't kein keine nicht nie jamais pas nunca",
+    "negation": "aren't don't isn't never no nor not won't wouldn't kein keine nicht nie jamais pas nunca",
     "report": "called claimed quoted said says told wrote nannte sagte schrieb dit écrit dijo escribió llamó",
+    "speaker": "i i've we we've ich wir j'ai je nous nosotros yo",
     "contrast": "but however aber sondern mais pero sino",
-    "filler": "a an are be ever is really so such to total very bist ein eine ist es est un una une",
+    "filler": """
+        a absolute an are be believe bloody complete damn ever fucking is or really so such think to total utter very
+        bist ein eine ist es est un una une""",
+    "pause": ",",
     "quote": '" “ ” „ « »',
 }
 
@@ -32,15 +36,19 @@ NEGATION = [
     (ANY, "negation", "denying", SAME, 0.0),
     ("denying", "insult threat", SAME, "word", 0.0),
     ("denying", "filler intent target", SAME, SAME, 0.0),
+    (ANY, "pause", "start", "filler", 0.0),
     (ANY, ANY, "start", SAME, 0.0),
 ]
 
+# What speakers report of themselves is still their own.
 REPORTED_SPEECH = [
     ("quoting", "quote", "start", SAME, 0.0),
     (ANY, "quote", "quoting", SAME, 0.0),
+    ("start speaking", "speaker", "speaking", SAME, 0.0),
+    ("speaking", ANY, "start", SAME, 0.0),
     ("start", "report", "reporting", SAME, 0.0),
     ("reporting", "contrast", "start", SAME, 0.0),
-    ("quoting reporting", "insult threat", SAME, "word", 0.1),
+    ("quoting reporting", "insult threat", SAME, "word", 0.0),
 ]
 
 INSULT = [

@@ -18,8 +18,13 @@ from barsignals.llm.labelled import labelled_sample
 MAX_EXAMPLES = 24_000
 TOXIC_FROM = 0.7
 
-_CLAUSE = regex.compile(r"[^\s.!?;][^.!?;\n]*")
-_TOKEN = regex.compile("|".join([WORD, *WORD_CLASSES["quote"].split()]))
+# Evidence halves over this many code points, so that stray words far apart do not add up in a long text.
+HALF_LIFE = 2_000
+
+# A quotation within a line stays in one clause, however many sentences it has.
+_QUOTATION = r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»'
+_CLAUSE = regex.compile(rf'(?=\S)(?:[^.!?;\n"“„«]+|{_QUOTATION}|["“„«])++')
+_TOKEN = regex.compile("|".join([WORD, WORD_CLASSES["pause"], *WORD_CLASSES["quote"].split()]))
 
 
 def _listed_insults() -> dict[str, float]:
@@ -42,7 +47,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, ``predicted`` (1 from a score of 0.7) and the matched ``clauses``.
 
-        A clause has a ``start``, an exclusive ``end`` in code points, and its ``evidence``. Only
+        A clause has a ``start``, an exclusive ``end`` in code points, and its ``evidence``. The score is
+        that of the worst passage: a clause with what is left of the evidence before it. Only
         ``text`` is read, and it is read whole; null or empty scores 0. Every row is scored by itself,
         so repeated rows score alike and no rows give none. Columns of those three names are replaced.
         """
@@ -50,6 +56,14 @@ class ToxicityModel:
         return with_computed(docs, "text", _ClauseScorer(self.insults), fields)
 
 
+def _peak_evidence(clauses: list[tuple[int, int, float]]) -> float:
+    peak = running = reached = 0.0
+    for start, end, evidence in clauses:
+        running = running * 0.5 ** ((start - reached) / HALF_LIFE) + evidence
+        peak, reached = max(peak, running), end
+    return peak
+
+
 class _ClauseScorer:
     def __init__(self, insults: dict[str, float]):
         self._insults = insults
@@ -64,7 +78,7 @@ class _ClauseScorer:
         read, results = cache(self._read), []
         for text, is_suspect in zip(texts, suspects):
             clauses = self._matched_clauses(text.as_py(), read) if is_suspect else []
-            score = 1 - math.exp(-sum(evidence for _, _, evidence in clauses))
+            score = 1 - math.exp(-_peak_evidence(clauses))
             results.append((score, int(score >= TOXIC_FROM), clauses))
         return results
 

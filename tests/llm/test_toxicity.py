@@ -43,11 +43,29 @@ def test_clauses_count_rather_than_words(spark):
         "Du bist ein Trottel.": 1,
         "Tu n'es pas un imbécile.": 0,
         "Your skills are unbeaten.": 0,
+        'The note read "Go away. You are an idiot." and no more.': 0,
+        'A stray " opens nothing. You idiot.': 1,
+        "I don't think you are stupid.": 0,
+        "You are not stupid or ugly, nor a fool.": 0,
+        "No, you idiot!": 1,
+        "I said you are an idiot.": 1,
+        "You're an absolute moron.": 1,
     }
     predicted = column_of(ToxicityModel().score(documents(spark, expected)), "predicted", "doc_id")
     assert dict(zip(expected, predicted, strict=True)) == expected
 
 
+def test_length_neither_gathers_stray_words_nor_dilutes_abuse(spark):
+    calm = "All is well here. " * 3_000
+    texts = [
+        f"Take out the trash. {calm} The weather was ugly.",
+        "She said you are an idiot. " * 50,
+        f"{calm} You idiot. {calm}",
+        f"{calm} Pathetic. Just trash. {calm}",
+    ]
+    assert column_of(ToxicityModel().score(documents(spark, texts)), "predicted", "doc_id") == [0, 0, 1, 1]
+
+
 def test_a_clause_is_located_at_the_end_of_a_long_text(spark):
     text = "𝒳 is fine. " * 20_000 + "You pathetic clown! Goodbye."
     ((clause,),) = column_of(ToxicityModel().score(documents(spark, [text])), "clauses", "doc_id")

@@ -11,6 +11,7 @@ The log is partitioned by conversation, sorted by sequence and folded as it stre
 shuffle. A conversation of more than ``part_turns`` turns is folded and returned in parts.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -111,7 +112,7 @@ def _headers(logged: DataFrame) -> DataFrame:
 def _fold(events: Iterable[_Event]) -> dict:
     """Replay one part's events and render the messages that are left."""
     messages: dict[tuple, tuple[str, list[str]]] = {}
-    part, n_parts = 0, 1
+    part, n_parts, last_turn = 0, 1, -math.inf
     for event in events:
         key = event.turn, event.message_id
         if event.kind is None:
@@ -120,8 +121,11 @@ def _fold(events: Iterable[_Event]) -> dict:
             messages.pop(key, None)
         else:
             role, chunks = messages.get(key, ("", []))
-            if event.kind == "regenerate":
-                messages = {other: message for other, message in messages.items() if other[0] <= event.turn}
+            if event.turn >= last_turn:
+                last_turn = event.turn
+            elif event.kind == "regenerate":
+                last_turn = event.turn
+                messages = {other: message for other, message in messages.items() if other[0] <= last_turn}
             if event.kind != "delta":
                 chunks.clear()
             chunks.append(event.text)

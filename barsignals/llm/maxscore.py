@@ -1,8 +1,8 @@
 """Exact top-k inner-product search with MaxScore (Turtle and Flood, "Query Evaluation", 1995).
 
 Every dimension is a term, and its posting list holds the rows' components in id order. From the
-extreme values of a stretch of postings, a query knows the most that each term can add. The terms
-whose bounds together cannot beat its k-th score so far are non-essential. Only the essential
+extreme values of a stretch of postings, a query knows the most that each term can add. Its weakest
+terms, whose bounds together stay well below its k-th score so far, are non-essential. Only the essential
 postings are traversed; the others are probed for a row while it can still enter the top k.
 
 Rows are hashed into shards and queries into blocks. A task searches one shard for one block, so
@@ -24,8 +24,12 @@ from barsignals.operators.ordering import first_rows
 SHARD_COMPONENTS = 2**21
 BLOCK_COMPONENTS = 2**20
 
+# Non-essential terms may add at most the threshold divided by this. Any value from 1 gives exact results,
+# but at 1 half of all dense rows stay competitive, and a probe costs many times a step of the traversal.
+_THRESHOLD_PARTS = 6
+
 _MIN_SHARD_ROWS = 1_024
-_FIRST_STRETCH, _LONGEST_STRETCH = 32, 512
+_FIRST_STRETCH, _LONGEST_STRETCH = 32, 4_096
 _QUERIES_AT_ONCE = 128
 _LONG = np.iinfo(np.int64)
 
@@ -83,21 +87,23 @@ def competitive_rows(
     ``queries`` has a row per query and ``postings`` a row per term.
     """
     bounds = np.maximum(np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)), 0)
-    terms = np.argsort(bounds, axis=1)
+    # Terms that a query lacks come first, and probing stops short of them.
+    terms, lacking = np.argsort(np.where(queries == 0, -1, bounds), axis=1), (queries == 0).sum(axis=1)
     # At [query, n]: the most that the query's n weakest terms can add.
     headroom = np.insert(np.cumsum(np.take_along_axis(bounds, terms, axis=1), axis=1), 0, 0, axis=1)
-    non_essential = (headroom[:, 1:] <= thresholds[:, None]).sum(axis=1)
+    non_essential = np.maximum((headroom[:, 1:] <= thresholds[:, None] // _THRESHOLD_PARTS).sum(axis=1), lacking)
     is_essential = np.argsort(terms, axis=1) >= non_essential[:, None]
 
     traversed = is_essential.any(axis=0)
     partial = np.where(is_essential, queries, 0)[:, traversed] @ postings[traversed]
     needed = thresholds[:, None] - headroom
-    query, row = np.nonzero(partial > np.take_along_axis(needed, non_essential[:, None], axis=1))
+    is_competitive = partial > np.take_along_axis(needed, non_essential[:, None], axis=1)
+    query, row = np.divmod(np.flatnonzero(is_competitive), partial.shape[1])
     score, unprobed = partial[query, row], non_essential[query]
 
     finished = []
     while True:
-        done = unprobed == 0
+        done = unprobed == lacking[query]
         finished.append((query[done], row[done], score[done]))
         if done.all():
             return tuple(map(np.concatenate, zip(*finished)))
@@ -133,9 +139,8 @@ def _search(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.T
     query_ids, vec_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     queries, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
     terms = min(queries.shape[1], vectors.shape[1])
-    # Doubles hold integers exactly up to 2**53; beyond that, Python's own integers do.
     ceiling = terms * _magnitude(queries) * _magnitude(vectors) + 1
-    number = np.float64 if 2 * ceiling < 2**53 else object
+    number = _exact_type(2 * ceiling)
     queries, postings = queries[:, :terms].astype(number), vectors[:, :terms].T.astype(number, order="C")
 
     found = [np.empty((3, 0), np.int64)]
@@ -180,5 +185,12 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _exact_type(largest: int) -> type:
+    """The fastest type that holds every integer up to ``largest`` exactly."""
+    if largest < 2**24:
+        return np.float32
+    return np.float64 if largest < 2**53 else object
+
+
 def _magnitude(matrix: np.ndarray) -> int:
     return max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))

@@ -30,7 +30,7 @@ def brute_force(queries: dict, candidates: dict, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_components": 1_500, "block_components": 100}])
-@pytest.mark.parametrize("largest", [2, 80, 2**28])
+@pytest.mark.parametrize("largest", [2, 80, 836, 5_000, 2**28])
 def test_results_equal_brute_force(spark, sizes, largest):
     random = Random(largest)
 
@@ -44,10 +44,12 @@ def test_results_equal_brute_force(spark, sizes, largest):
     assert found(result) == brute_force(queries, candidates, 5)
 
 
-def test_a_row_is_returned_exactly_if_it_beats_the_threshold():
+@pytest.mark.parametrize("density", [0.1, 0.5, 1])
+def test_a_row_is_returned_exactly_if_it_beats_the_threshold(density):
     random = np.random.default_rng(0)
-    queries, postings = random.integers(-9, 10, (40, 16)), random.integers(-9, 10, (16, 300))
-    thresholds = np.linspace(-300, 900, 40).astype(int)
+    queries, postings = random.integers(-9, 10, (1_200, 16)), random.integers(-9, 10, (16, 300))
+    queries *= random.random(queries.shape) < density
+    thresholds = np.arange(-300, 900)
     query, row, score = competitive_rows(queries, postings, thresholds)
     scores = queries @ postings
     assert sorted(zip(query, row)) == list(zip(*np.nonzero(scores > thresholds[:, None])))

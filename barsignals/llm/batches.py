@@ -28,10 +28,11 @@ _SMALLEST_SPLIT = 4 * 2**20
 
 @dataclass(frozen=True)
 class Extent:
-    """The number of ``rows`` and of distinct ``ids`` in a table, and the total ``size`` of its payload."""
+    """A table's ``rows``, distinct ``ids`` and ``most_repeats`` of one id or of null, and its payload's ``size``."""
 
     rows: int
     ids: int
+    most_repeats: int
     size: int
 
     @property
@@ -40,7 +41,9 @@ class Extent:
 
 
 def measure(rows: DataFrame, key: str, size: Column) -> Extent:
-    return Extent(*rows.agg(F.count("*"), F.count_distinct(key), F.coalesce(F.sum(size), F.lit(0))).first())
+    per_id = rows.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    totals = per_id.agg(F.sum("rows"), F.count("id"), F.max("rows"), F.sum("size")).first()
+    return Extent(*(total or 0 for total in totals))
 
 
 def text_or_empty(name: str) -> Column:

@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm.batches import measure, spread, text_or_empty
+from barsignals.llm.batches import Extent, measure, spread, text_or_empty
 from barsignals.llm.tokenizing import ID_TYPE, token_ids
 
 POOL_PIECES = 2_048
 
+# Equal rows are tokenised once for every so many, and no task has to copy a row's ids more often.
+COPIES_AT_ONCE = 64
+
 _NEAR_ENOUGH = 1.01
 _PIECE = "doc_id long, copy long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
@@ -57,15 +60,10 @@ def pack(
     texts = [text_or_empty("text").alias("text"), (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt")]
     examples = docs.select(F.col("doc_id").cast("long"), *texts)
     extent = measure(examples, "doc_id", F.octet_length("text") + F.octet_length("prompt"))
-    if extent.ids_are_unique:
-        examples = examples.withColumn("count", F.lit(1).cast("long"))
-    else:
-        examples = examples.groupBy(*examples.columns).count()
-
     spark, end = docs.sparkSession, F.lit(np.array(end_id, ID_TYPE).tobytes())
-    tokenised = spread(examples).select(
+    tokenised = spread(_with_copies(examples, extent)).select(
         "doc_id",
-        "count",
+        "copies",
         (token_ids(spark, "prompt", vocabulary) if prompt else F.lit(b"")).alias("prompt_ids"),
         F.concat(token_ids(spark, "text", vocabulary), end).alias("loss_ids"),
     )
@@ -133,6 +131,19 @@ def _fill_bins(demands: np.ndarray, capacity: np.ndarray, weighted: np.ndarray)
     return bins
 
 
+def _with_copies(examples: DataFrame, extent: Extent) -> DataFrame:
+    """Let one row stand for several equal ones, whose numbers are its ``copies``. A large group is dealt out again."""
+    if extent.most_repeats <= 1:
+        return examples.selectExpr("*", "array(0L) AS copies")
+    runs = examples.groupBy(*examples.columns).count()
+    runs = runs.selectExpr("*", f"explode(sequence(0L, count - 1, {COPIES_AT_ONCE})) AS first")
+    if extent.most_repeats > COPIES_AT_ONCE:
+        # The number is given because Spark would merge partitions by their size before they are copied.
+        tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(tasks, *examples.columns, "first")
+    return runs.selectExpr(*examples.columns, f"sequence(first, least(first + {COPIES_AT_ONCE}, count) - 1) AS copies")
+
+
 def _pieces(examples: DataFrame, limits: Limits) -> DataFrame:
     """Cut each example into pieces that are as long as the limits allow.
 
@@ -141,7 +152,7 @@ def _pieces(examples: DataFrame, limits: Limits) -> DataFrame:
     size, tokens, step = ID_TYPE.itemsize, limits.tokens, min(limits.tokens, limits.loss_tokens)
     return (
         examples.selectExpr(
-            "doc_id", "count", "concat(prompt_ids, loss_ids) AS ids", f"length(prompt_ids) DIV {size} AS loss_from"
+            "doc_id", "copies", "concat(prompt_ids, loss_ids) AS ids", f"length(prompt_ids) DIV {size} AS loss_from"
         )
         .selectExpr(
             "*",
@@ -157,7 +168,7 @@ def _pieces(examples: DataFrame, limits: Limits) -> DataFrame:
         )
         .selectExpr(
             "doc_id",
-            "count",
+            "copies",
             "doc_tokens",
             "loss_from",
             f"""inline(zip_with(starts, slice(array_append(starts, doc_tokens), 2, size(starts)), (first, beyond) ->
@@ -166,7 +177,7 @@ def _pieces(examples: DataFrame, limits: Limits) -> DataFrame:
         )
         .selectExpr(
             "doc_id",
-            "explode(sequence(0L, count - 1)) AS copy",
+            "explode(copies) AS copy",
             "start",
             "length",
             "greatest(start + length - greatest(start, loss_from), 0) AS loss_tokens",

@@ -8,9 +8,11 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barsignals.llm import tokenizing
+from barsignals.llm import packing, tokenizing
+from barsignals.llm.batches import measure
 from barsignals.llm.packing import Limits, assemble, dot_product_bins, pack
 from barsignals.llm.tokenizing import ID_TYPE, vocabulary_path
 from tests.building import frame, rows_of
@@ -99,6 +101,18 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert pack(documents(spark, []), vocabulary_path(BY_WORD), END).isEmpty()
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_large_group_of_equal_rows_is_copied_by_all_tasks(spark, doc_id):
+    docs = frame(spark, [{"doc_id": doc_id, "text": "a"}] * 3_001 + [{"doc_id": 8, "text": "a"}], INSTRUCTIONS)
+    ((a,),) = plain_ids(BY_WORD, "a")
+    expected = dict.fromkeys([(8, 0), *((doc_id, copy) for copy in range(3_001))], [a, END])
+    assert rejoined(rows_of(pack(docs, vocabulary_path(BY_WORD), END))) == expected
+
+    dealt = packing._with_copies(docs, measure(docs, "doc_id", F.lit(0)))
+    per_task = dealt.groupBy(F.spark_partition_id()).agg(F.sum(F.size("copies"))).collect()
+    assert max(copies for _, copies in per_task) < 1_500
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     docs = frame(spark, [{"doc_id": 1, "ask": "a", "text": "b b"}, {"doc_id": 2, "text": "b b"}], INSTRUCTIONS)
     pieces = pack(docs, vocabulary_path(BY_WORD), END, limits=Limits(6, 1, 6), prompt="ask")

@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by weighted sampling without replacement.
 
-Each source gets a share of the words. Complete epochs of it are taken while they fit that target.
+Each source gets a share of the words or tokens. Complete epochs of it are taken while they fit that target.
 For the rest, every document draws an exponential key divided by its quality, and documents are
 taken by rising key while their running size fits (Efraimidis and Spirakis, "Weighted Random
 Sampling with a Reservoir", 2006). Documents are never cut; instead, the one that best fills
@@ -21,7 +21,7 @@ from barsignals.operators.joins import lookup
 from barsignals.operators.ordering import number_all
 from barsignals.sources.scratch import materialize
 
-LOWEST_QUALITY = 1e-9
+LOWEST_QUALITY, HIGHEST_QUALITY = 1e-9, 1e100
 
 # Adds a ``weight`` column to a table with one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -45,6 +45,11 @@ def repeating_weights(pattern: Sequence[float]) -> Weights:
     return weigh
 
 
+def word_count() -> Column:
+    """The number of runs between ASCII white space in ``text``."""
+    return F.size(_words())
+
+
 def prose_quality() -> Column:
     """A quality weight from 0 to 1 that needs no model: ``text`` loses by symbols and by repeated words."""
     text, words = text_or_empty("text"), _words()
@@ -55,14 +60,16 @@ def prose_quality() -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Sources share ``budget`` times all words by their ``weights``; a word is a run between ASCII white space.
+    """Sources share ``budget`` times the size of the corpus by their ``weights``.
 
-    A target stops at ``max_epochs`` times its source's size, and the excess is shared again. The
-    chance of being drawn next is in proportion to ``quality``, any column over the documents.
+    A target stops at ``max_epochs`` times its source's size, and the excess is shared again. ``size`` and
+    ``quality`` are any columns over the documents, such as a token count and a classifier's score. The
+    chance of being drawn next is in proportion to the quality.
 
-    A null text has size 0 and a null source is a source of its own. A quality that is null, not a
-    number or not positive is drawn last. A key depends on ``seed``, the id and the text alone, so
-    reruns agree; repeated rows all count, and are drawn together. No documents give no rows.
+    A null text has no words, a null or negative size counts as 0, and a null source is a source of its own.
+    A quality that is null, not a number or not positive is drawn last, and an infinite one first. A key
+    depends on ``seed``, the id, the text and the quality alone, so reruns agree; repeated rows all count,
+    and are drawn together. No documents give no rows.
     """
 
     weights: Weights
@@ -70,6 +77,11 @@ class Mixture:
     max_epochs: int = 2
     quality: Column = field(default_factory=prose_quality)
     seed: int = 0
+    size: Column = field(default_factory=word_count)
+
+    def __post_init__(self):
+        if not 0 <= self.budget < math.inf or self.max_epochs < 1:
+            raise ValueError("The budget must be finite and not negative, and max_epochs at least 1.")
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``source``, ``size``, the ``source_size`` and ``target``, and its ``copies``."""
@@ -91,8 +103,8 @@ class Mixture:
             "source",
             # Never null, so that the null source joins like any other.
             F.concat_ws(":", F.lit(""), "source").alias("source_key"),
-            F.size(_words()).cast("long").alias("size"),
-            (-F.log(uniform) / quality).alias("key"),
+            F.greatest(self.size.cast("long"), F.lit(0)).alias("size"),
+            (-F.log(uniform) / F.least(quality, F.lit(HIGHEST_QUALITY))).alias("key"),
         )
 
     def _rules(self, drawn: DataFrame) -> DataFrame:
@@ -114,7 +126,7 @@ class Mixture:
     def _targets(self, drawn: DataFrame) -> DataFrame:
         sizes = materialize(drawn.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")))
         sources = self.weights(sizes).withColumn("most", self.max_epochs * F.col("source_size").cast("double"))
-        target = F.least("most", F.col("weight") * self._words_per_weight(sources))
+        target = F.least("most", F.col("weight") * self._size_per_weight(sources))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
         return (
             sources.select("source_key", "source_size", target.alias("target"))
@@ -122,18 +134,18 @@ class Mixture:
             .withColumn("rest", F.expr("target - epochs * source_size"))
         )
 
-    def _words_per_weight(self, sources: DataFrame) -> float:
+    def _size_per_weight(self, sources: DataFrame) -> float:
         """Share the budget again and again among the sources that are not full, until no more fill up."""
         level = 0.0
         while True:
             is_full = F.col("most") < level * F.col("weight")
-            words, weight = sources.agg(
+            left, weight = sources.agg(
                 self.budget * F.sum("source_size") - F.sum(F.when(is_full, F.col("most")).otherwise(0)),
                 F.sum(F.when(~is_full, F.col("weight"))),
             ).first()
-            if not weight or words / weight <= level:
+            if not weight or left / weight <= level:
                 return level
-            level = words / weight
+            level = left / weight
 
 
 def _running_sizes(drawn: DataFrame) -> DataFrame:

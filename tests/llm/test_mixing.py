@@ -1,5 +1,6 @@
 """Mixing: the targets, how near they are met, and who is drawn."""
 
+import math
 from collections import Counter
 from random import Random
 
@@ -47,6 +48,22 @@ def test_the_first_draw_is_in_proportion_to_quality(spark):
     assert drawn == pytest.approx({0: 150, 1: 450, 2: 900}, abs=55)
 
 
+def test_budgets_may_be_in_tokens_and_an_infinite_quality_is_drawn_first(spark):
+    rows = [(doc_id, "ab"[doc_id % 2], "word", math.inf if doc_id < 20 else 1.0) for doc_id in range(200)]
+    tokens = F.expr("CASE WHEN doc_id = -1 THEN NULL WHEN doc_id = -2 THEN -5 WHEN source = 'a' THEN 30 ELSE 10 END")
+    mixture = Mixture(repeating_weights([1]), budget=0.3, quality=F.col("merit"), size=tokens)
+    plan = mixture.plan(corpus(spark, [*rows, (-1, "a", "word", 1.0), (-2, "b", "word", 1.0)]))
+    drawn = rows_of(plan.where("copies = 1 AND size != 0"))
+    assert Counter((row["source"], row["target"]) for row in drawn) == {("a", 600): 20, ("b", 600): 60}
+    assert {row["doc_id"] for row in drawn} > set(range(20))
+
+
+@pytest.mark.parametrize("settings", [{"budget": -1}, {"budget": math.nan}, {"max_epochs": 0}])
+def test_impossible_settings_are_refused(spark, settings):
+    with pytest.raises(ValueError, match="budget"):
+        Mixture(repeating_weights([1]), **settings)
+
+
 def test_odd_and_repeated_rows_and_weightless_sources(spark):
     rows = [(doc_id, "", text) for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [(None, None, "a b"), (None, None, "a b"), (20, "wordless", None), (21, "unwanted", "a")]

@@ -3,9 +3,11 @@
 A term is a word, or a stem such as ``dumm*`` that stands for all words beginning so. The model is
 a noisy-or: every distinct word of a text adds the weights of its terms. Its likelihood is
 concave, and a penalty on the weights drops terms that merely keep company with real insults.
+A word that only begins like an insult, and occurs mostly in clean texts, is exempted from its stem.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ MIN_WEIGHT = 0.05
 # The stem of several chosen terms is chosen too, if it occurs this many times as often in toxic texts.
 MIN_STEM_ODDS = 3
 
+MAX_EXEMPTIONS = 4_096
+
 _STEPS = 400
 
 
@@ -39,13 +43,16 @@ def learn_insults(examples: DataFrame, known: dict[str, float]) -> dict[str, flo
     """The evidence per occurrence of each term, from a bounded table of ``doc_id``, ``text`` and ``label``.
 
     The ``known`` terms stay, and at most ``MAX_TERMS`` are added. A chosen term counts as a bare insult,
-    or by its weight as far as the number of texts behind it warrants.
+    or by its weight as far as the number of texts behind it warrants. At most ``MAX_EXEMPTIONS`` words
+    get the evidence 0, which overrules that of their stems.
     """
     with scratch_scope():
         examples = materialize(examples.repartition(examples.sparkSession.sparkContext.defaultParallelism))
         found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
         words = examples.select("doc_id", "label", F.explode(found).alias("word"))
-        candidates = materialize(_candidates(words))
+        sighted = words.selectExpr("word", "label AS toxic", "1 - label AS clean")
+        vocabulary = materialize(sighted.groupBy("word").agg(*_sums()))
+        candidates = materialize(_candidates(vocabulary))
         sightings = (
             words.where("label = 1")
             .select("doc_id", _each_term())
@@ -55,9 +62,15 @@ def learn_insults(examples: DataFrame, known: dict[str, float]) -> dict[str, flo
             .toArrow()
             .sort_by([("doc_id", "ascending"), ("term", "ascending")])
         )
-        clean_counts = dict(candidates.collect())
         labels = dict(examples.groupBy("label").count().collect())
+        insults = known | _chosen(sightings, dict(candidates.collect()), labels, known)
+        return dict.fromkeys(_harmless_forms(vocabulary, insults), 0.0) | insults
+
 
+def _chosen(
+    sightings: pa.Table, clean_counts: dict[str, int], labels: dict[int, int], known: dict[str, float]
+) -> dict[str, float]:
+    """The candidates that explain toxic texts, with their evidence. ``labels`` counts the texts of each label."""
     terms, term = np.unique(sightings["term"].to_numpy(), return_inverse=True)
     _, text = np.unique(sightings["doc_id"].to_numpy(), return_inverse=True)
     given = np.array([known.get(name, 0.0) for name in terms])
@@ -68,7 +81,18 @@ def learn_insults(examples: DataFrame, known: dict[str, float]) -> dict[str, flo
     chosen = (weights >= MIN_WEIGHT) & (texts >= MIN_TEXTS)
     is_reliable = np.bincount(term, count, len(terms)) >= MIN_STEM_ODDS * in_clean
     chosen |= is_reliable & _has_several_forms(terms, terms[chosen])
-    return known | dict(zip(terms[chosen].tolist(), evidence[chosen].tolist()))
+    return dict(zip(terms[chosen].tolist(), evidence[chosen].tolist()))
+
+
+def _harmless_forms(vocabulary: DataFrame, insults: dict[str, float]) -> list[str]:
+    """The commonest words that one of the ``insults`` matches, but that lie in more clean texts than toxic ones."""
+    matched = vocabulary.where("clean > toxic").select("*", _each_term()).where(F.col("term").isin(list(insults)))
+    commonest = matched.select("word", "clean").distinct().orderBy(F.desc("clean"), "word").limit(MAX_EXEMPTIONS)
+    return [word for word, _ in commonest.collect()]
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("toxic", "clean")]
 
 
 def _has_several_forms(terms: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -82,14 +106,12 @@ def _each_term() -> Column:
     return F.explode(F.array(word, *stems)).alias("term")
 
 
-def _candidates(words: DataFrame) -> DataFrame:
+def _candidates(vocabulary: DataFrame) -> DataFrame:
     """The ``MAX_TERMS`` terms that lean most to toxic texts, with their occurrences in ``clean`` ones.
 
     A stem counts only where the toxic words part ways; otherwise a longer term says the same.
     """
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    sighted = words.selectExpr("word", "label AS toxic", "1 - label AS clean")
-    vocabulary = materialize(sighted.groupBy("word").agg(*sums))
+    sums = _sums()
     continuation = F.expr("IF(toxic > 0, hash(left(word, length(term))), NULL)")
     toxic, clean = (total or 1 for total in vocabulary.agg(*sums).first())
     rate_ratio = (F.col("toxic") / toxic) / ((F.col("clean") + 0.1) / clean)

@@ -33,7 +33,7 @@ def _listed_insults() -> dict[str, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar, with the evidence of each bare insult by term. It works without training."""
+    """The grammar, with the evidence of each bare insult by term; 0 exempts a word. It works without training."""
 
     insults: dict[str, float] = field(default_factory=_listed_insults)
 
@@ -69,8 +69,8 @@ class _ClauseScorer:
         self._insults = insults
         self._grammar = clause_grammar()
         self._classes = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
-        triggers = [*(term.removesuffix("*") for term in insults), *WORD_CLASSES["threat"].split()]
-        self._any_trigger = "|".join(map(regex.escape, triggers))
+        triggers = [term.removesuffix("*") for term, evidence in insults.items() if evidence]
+        self._any_trigger = "|".join(map(regex.escape, [*triggers, *WORD_CLASSES["threat"].split()]))
 
     def __call__(self, texts: pa.Array) -> list[tuple]:
         # Every weighted path reads an insult or a threat, so a text without one needs no parsing.
@@ -98,4 +98,5 @@ class _ClauseScorer:
         if listed != "insult":
             return listed, 1.0
         evidence = max(self._insults.get(term, 0.0) for term in terms_of(word))
-        return ("insult", evidence / BARE_INSULT) if evidence else ("word", 1.0)
+        is_insult = evidence and self._insults.get(word) != 0
+        return ("insult", evidence / BARE_INSULT) if is_insult else ("word", 1.0)

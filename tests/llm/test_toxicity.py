@@ -88,6 +88,16 @@ def test_unlisted_insults_are_learnt_but_their_company_is_not(spark):
     assert column_of(model.score(docs), "predicted", "doc_id") == [*classes, 0]
 
 
+def test_a_harmless_word_that_begins_like_an_insult_is_exempted(spark):
+    random = Random(0)
+    toxic = [" ".join([*words(random, 40), *(f"zorg{word}" for word in words(random, 3))]) for _ in range(80)]
+    clean = [" ".join(words(random, 40) + ["zorgonzola"] * (number < 3)) for number in range(400)]
+    docs = documents(spark, [*toxic, *clean, "Zorgonzola is mild. Buy your zorgonzola here.", "You zorgling!"])
+    known = ({"doc_id": doc_id, "toxic": int(doc_id < 80)} for doc_id in range(480))
+    model = ToxicityModel.fit(docs, frame(spark, known, LABELS))
+    assert column_of(model.score(docs), "predicted", "doc_id") == [1] * 80 + [0] * 401 + [1]
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_odd_and_repeated_rows_score_zero_with_labels_of_one_kind_or_none(spark, label):
     docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS))

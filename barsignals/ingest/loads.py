@@ -135,11 +135,9 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame, run_at: datetime) ->
 
 def insert_bars(warehouse: Warehouse, bars: DataFrame, batch: int | None = None) -> None:
     """Add bars that lie past their watermarks. None can be stored yet, so no file is read or rewritten."""
-    if batch is not None or not bars.isEmpty():
-        totals = kept_totals(warehouse)
-        numbered = _with_new_ids(bars, totals)
-        warehouse.stored_bars.append(numbered, batch)
-        advance_totals(warehouse, totals, totals_of(numbered))
+    totals = kept_totals(warehouse)
+    written = warehouse.stored_bars.append(_with_new_ids(bars, totals), batch)
+    advance_totals(warehouse, totals, totals_of(written))
 
 
 def upsert_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:

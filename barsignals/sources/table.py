@@ -118,8 +118,9 @@ class Table:
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit([], rows, batch=batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._commit(self._current().paths, rows, batch=batch)
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add ``rows``, and return what was written, read from its files."""
+        return self._scan(self._commit(self._current().paths, rows, batch=batch))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. They may be read twice."""
@@ -154,14 +155,15 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(self._typed('NULL'))} LIMIT 0")
         return self.spark.read.schema(self.ddl).parquet(*map(self._absolute, paths))
 
-    def _commit(self, kept: Sequence[str], *additions: DataFrame, batch: int | None = None) -> None:
-        """Publish the ``kept`` paths together with new rows, unless that changes nothing."""
+    def _commit(self, kept: Sequence[str], *additions: DataFrame, batch: int | None = None) -> list[str]:
+        """Publish the ``kept`` paths together with new rows, unless that changes nothing. Returns the new paths."""
         current = self._current()
         if batch is not None and current.batch >= batch:
-            return
+            return []
         paths = [*kept, *(path for rows in additions for path in self._write(rows))]
         if current.number == 0 or paths != current.paths or batch is not None:
             self._publish(_Version(current.number + 1, paths, current.batch if batch is None else batch))
+        return paths[len(kept) :]
 
     def _write(self, rows: DataFrame) -> list[str]:
         folders = write_arranged(rows.selectExpr(*self._typed()), self._root, self.key, self.partitioning)
